@@ -13,7 +13,6 @@ from tierhouse.sources.scratch import materialize
 _POSITION_BITS = 33
 # A view cuts its rows into at most 2 ** _RANGE_BITS ranges.
 _RANGE_BITS = 12
-_COPIES_PER_CHUNK = 100_000
 
 
 def dense_key(df: DataFrame, order: Sequence[str], key: str, first: int = 1) -> DataFrame:
@@ -38,41 +37,27 @@ def dense_key(df: DataFrame, order: Sequence[str], key: str, first: int = 1) ->
     return stored.withColumn(key, F.col(key) + shift)
 
 
-def dense_key_sql(source: str, columns: Sequence[str], order: Sequence[str], key: str) -> str:
+def dense_key_sql(
+    source: str, columns: Sequence[str], order: Sequence[str], key: str, *, sample: str, sampled_columns: int
+) -> str:
     """A query that numbers the rows of the query `source` like `dense_key` but stores nothing, for a view.
 
-    The range bounds are the rows with the smallest hashes: a sample that is the same wherever it is evaluated.
-    Identical rows are counted first and numbered as a block.
+    `sample` is a cheaper relation that has the first `sampled_columns` of `order`. Its rows with the smallest
+    hashes are the range bounds, which makes them the same wherever they are evaluated. Any bounds give the
+    right keys; good ones give even ranges. A row finds its range by binary search.
     """
-    listed = ", ".join(columns)
+    listed, leading = ", ".join(columns), f"struct({', '.join(order[:sampled_columns])})"
     steps = ", ".join(str(1 << bit) for bit in reversed(range(_RANGE_BITS)))
+    search = f"aggregate(array({steps}), 0, (n, step) -> IF(get(_bounds, n + step - 1) <= {leading}, n + step, n))"
+    bounds = f"SELECT {leading} AS _bound FROM {sample} ORDER BY xxhash64(_bound), _bound LIMIT {(1 << _RANGE_BITS) - 1}"
     return f"""
-        WITH blocks AS (
-            SELECT {listed}, struct({", ".join(order)}) AS _sort, count(*) AS _copies
-            FROM ({source})
-            GROUP BY {listed}
-        ), bounded AS (
-            SELECT *, (
-                SELECT sort_array(collect_list(_sort))
-                FROM (SELECT _sort FROM blocks ORDER BY xxhash64(_sort), _sort LIMIT {(1 << _RANGE_BITS) - 1})
-            ) AS _bounds
-            FROM blocks
-        ), ranged AS (
-            SELECT {listed}, _sort, _copies,
-                aggregate(array({steps}), 0, (n, step) -> IF(get(_bounds, n + step - 1) <= _sort, n + step, n))
-                    AS _range
-            FROM bounded
+        WITH ranged AS (
+            SELECT {listed}, coalesce({search}, 0) AS _range
+            FROM (SELECT *, (SELECT sort_array(collect_list(_bound)) FROM ({bounds})) AS _bounds FROM ({source}))
         ), offsets AS (
-            SELECT _range, sum(sum(_copies)) OVER (ORDER BY _range) - sum(_copies) AS _before
-            FROM ranged
-            GROUP BY _range
-        ), numbered AS (
-            SELECT /*+ BROADCAST(offsets) */ {listed}, _copies,
-                _before + sum(_copies) OVER (PARTITION BY _range ORDER BY _sort ROWS UNBOUNDED PRECEDING) AS _last
-            FROM ranged JOIN offsets USING (_range)
+            SELECT _range, sum(count(*)) OVER (ORDER BY _range) - count(*) AS _before FROM ranged GROUP BY _range
         )
-        SELECT {key}, {listed}
-        FROM numbered
-        LATERAL VIEW explode(sequence(_last - _copies + 1, _last, {_COPIES_PER_CHUNK})) AS _first
-        LATERAL VIEW explode(sequence(_first, least(_first + {_COPIES_PER_CHUNK - 1}, _last))) AS {key}
+        SELECT /*+ BROADCAST(offsets) */
+            _before + row_number() OVER (PARTITION BY _range ORDER BY {", ".join(order)}) AS {key}, {listed}
+        FROM ranged JOIN offsets USING (_range)
     """

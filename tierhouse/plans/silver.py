@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Iterable
-from dataclasses import dataclass, field
+from dataclasses import dataclass, field, replace
 from datetime import date, datetime
 from functools import partial
 
@@ -14,6 +14,7 @@ from tierhouse.functions.dates import month_start
 from tierhouse.plans.cleaning import clean_table, has_impossible_date
 from tierhouse.plans.runs import LoadRefused, Prepared, Run, Step, run_steps
 from tierhouse.schemas import CREATED_AT, FEEDS, ORDER_MONTH, PRODUCTS, SALES, UPDATED_AT
+from tierhouse.session import gather
 from tierhouse.sources.tables import Table
 from tierhouse.sources.warehouse import BRONZE, QUALITY, SILVER, Warehouse
 
@@ -86,9 +87,12 @@ def _prepare(warehouse: Warehouse, table: str, settings: SilverSettings) -> Prep
 
 
 def _prepare_sales(warehouse: Warehouse, table: str, settings: SilverSettings) -> Prepared:
-    rejects = impossible_dates(warehouse).draft(warehouse.table(BRONZE, table).read().where(has_impossible_date()))
-    publish_rejects = partial(impossible_dates(warehouse).publish, rejects)
-    if settings.strict_dates and rejects.rows:
-        return Prepared(None, None, rejects.rows, publish_rejects, ImpossibleDates(rejects.rows))
-    prepared = _prepare(warehouse, table, settings)
-    return Prepared(prepared.rows, prepared.rows_read, rejects.rows, publish_rejects)
+    quarantine = impossible_dates(warehouse)
+    list_rejects = partial(quarantine.draft, warehouse.table(BRONZE, table).read().where(has_impossible_date()))
+    prepare = partial(_prepare, warehouse, table, settings)
+    if not settings.strict_dates:
+        rejects, prepared = gather(warehouse.spark, [list_rejects, prepare])
+    else:
+        rejects = list_rejects()
+        prepared = Prepared(None, refusal=ImpossibleDates(rejects.rows)) if rejects.rows else prepare()
+    return replace(prepared, rows_rejected=rejects.rows, publish_rejects=partial(quarantine.publish, rejects))
