@@ -47,7 +47,8 @@ def order_value_quantiles(sales: DataFrame) -> DataFrame:
         F.count("*").alias("order_count"),
         F.percentile_approx("value", list(quantiles.values()), _RANK_ACCURACY).alias("values"),
     )
-    return years.select("order_year", "order_count", *(F.get("values", no).alias(name) for no, name in enumerate(quantiles)))
+    values = (F.get("values", no).alias(name) for no, name in enumerate(quantiles))
+    return years.select("order_year", "order_count", *values)
 
 
 def heavy_keys(df: DataFrame, columns: Sequence[str], min_share: float = 0.0045) -> DataFrame:
@@ -78,7 +79,8 @@ def key_overlap(lookups: Mapping[str, tuple[DataFrame, DataFrame]]) -> DataFrame
     sides = ("left", "right")
     partials = [sketch(name, side, keys) for name, pair in lookups.items() for side, keys in zip(sides, pair)]
     names = summary_frame(partials[0].sparkSession, ([name] for name in lookups), "lookup string")
-    merged = union_all([names, *partials]).groupBy("lookup").agg(*(F.theta_union_agg(side, _LOG_SLOTS).alias(side) for side in sides))
+    unions = (F.theta_union_agg(side, _LOG_SLOTS).alias(side) for side in sides)
+    merged = union_all([names, *partials]).groupBy("lookup").agg(*unions)
     left, right = (F.theta_sketch_estimate(side) for side in sides)
     shared = F.least(F.theta_sketch_estimate(F.theta_intersection(*sides)), left, right)
     return merged.select("lookup", left.alias("left_keys"), right.alias("right_keys"), shared.alias("shared_keys"))

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterable
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -10,32 +12,36 @@ from tierhouse.incremental.deliveries import Redelivery
 from tierhouse.operators.joins import join_on, measured
 from tierhouse.operators.keys import dense_key
 from tierhouse.plans.cleaning import clean_sales
-from tierhouse.plans.gold import FACT_PARTITIONS, LATE_CUSTOMER, stored_facts
+from tierhouse.plans.gold import AWAITING_CUSTOMER, FACT_PARTITIONS, LATE_CUSTOMER, stored_facts
 from tierhouse.schemas import EXTRACT_DT, ORDER_MONTH
 from tierhouse.sources.frames import summary_frame, union_all
+from tierhouse.sources.scratch import job_scratch
 from tierhouse.sources.tables import Table
 
 # The day on which a late customer arrived and the fact got its key.
 RESOLVED_ON = "dwh_resolved_dt"
 
 
-def refresh_facts(table: Table, extracts: DataFrame, customers: DataFrame, products: DataFrame) -> list:
+def refresh_facts(table: Table, extracts: DataFrame, customers: DataFrame, products: DataFrame) -> set[str | None]:
     """Apply raw sales extracts to a partitioned fact table, with keys from the given dimensions.
 
     Resent orders are replaced as a whole. Returns the partitions that were rewritten; no other file is touched.
     """
     partition_by = _partition_column(table)
-    change = Redelivery(table.read(), extracts.withColumnRenamed("sls_ord_num", "order_number"), "order_number")
-    return change.apply(table, stored_facts(clean_sales(change.incoming), customers, products, partition_by))
+    with job_scratch(table.spark):
+        change = Redelivery(table.read(), extracts.withColumnRenamed("sls_ord_num", "order_number"), "order_number")
+        rows = stored_facts(clean_sales(change.incoming), customers, products, partition_by)
+        return change.apply_by_partition(table, rows)
 
 
-def compare_months(before: DataFrame, after: DataFrame, rewritten: list) -> DataFrame:
+def compare_months(before: DataFrame, after: DataFrame, rewritten: Iterable[str | None]) -> DataFrame:
     """Rows and sales per month in two versions of the fact table, and whether the month was rewritten."""
 
     def monthly(facts: DataFrame, side: str) -> DataFrame:
         return facts.groupBy(ORDER_MONTH).agg(F.count("*").alias(f"rows_{side}"), F.sum("sales").alias(f"sales_{side}"))
 
-    flags = summary_frame(before.sparkSession, ((month, True) for month in rewritten), f"{ORDER_MONTH} date, rewritten boolean")
+    flags = summary_frame(before.sparkSession, ([month] for month in rewritten), "month string")
+    flags = flags.select(F.col("month").cast("date").alias(ORDER_MONTH), F.lit(True).alias("rewritten"))
     measures = (total(name).alias(name) for name in ("rows_before", "rows_after", "sales_before", "sales_after"))
     months = union_all([monthly(before, "before"), monthly(after, "after"), flags]).groupBy(ORDER_MONTH)
     return months.agg(*measures, (F.count("rewritten") > 0).alias("rewritten"))
@@ -52,7 +58,8 @@ def extend_key_map(table: Table, extracts: DataFrame) -> None:
     arrivals = extracts.groupBy(F.col("cst_id").alias("customer_id")).agg(F.min(EXTRACT_DT).alias("added_dt"))
     new = join_on(arrivals.dropna(), known.select("customer_id").distinct(), ["customer_id"], "left_anti")
     last_key = known.agg(F.max("customer_key")).first()[0] or 0
-    table.append(dense_key(new, ["added_dt", "customer_id"], "customer_key", first=last_key + 1))
+    with job_scratch(table.spark):
+        table.append(dense_key(new, ["added_dt", "customer_id"], "customer_key", first=last_key + 1))
 
 
 def rekey_late_facts(table: Table, key_map: DataFrame) -> None:
@@ -62,17 +69,18 @@ def rekey_late_facts(table: Table, key_map: DataFrame) -> None:
     `AWAITING_CUSTOMER`.
     """
     partition_by = _partition_column(table)
-    added = key_map.where(F.col("added_dt").isNotNull())
-    added = measured(added.select(F.col("customer_id").alias(LATE_CUSTOMER), F.col("customer_key").alias("_key"), "added_dt"), "late-keys")
+    added = key_map.dropna(subset="added_dt").select("customer_id", "customer_key", "added_dt")
+    resolved = {"customer_key": F.coalesce("customer_key", "_key"), RESOLVED_ON: F.col("_added")}
 
     def resolve(facts: DataFrame) -> DataFrame:
-        resolved = {"customer_key": F.coalesce("customer_key", "_key"), RESOLVED_ON: F.col("added_dt")}
-        keyed = join_on(facts, added, [LATE_CUSTOMER]).withColumns(resolved).drop("_key", "added_dt")
+        keyed = join_on(facts, late_keys, [LATE_CUSTOMER]).withColumns(resolved).drop("_key", "_added")
         return keyed.withColumn(partition_by, FACT_PARTITIONS[partition_by]())
 
-    waiting = table.read().where(F.col("customer_key").isNull() & F.col(LATE_CUSTOMER).isNotNull())
-    resolvable = join_on(waiting, added, [LATE_CUSTOMER], "left_semi")
-    table.update(resolve, [row[0] for row in resolvable.select(partition_by).distinct().collect()])
+    with job_scratch(table.spark):
+        late_keys = measured(added.toDF(LATE_CUSTOMER, "_key", "_added"), "late-keys")
+        candidates = table.read([1] if partition_by == AWAITING_CUSTOMER else None)
+        resolvable = join_on(candidates.where(F.col("customer_key").isNull()), late_keys, [LATE_CUSTOMER], "left_semi")
+        table.update(resolve, [row[0] for row in resolvable.select(partition_by).distinct().collect()])
 
 
 def late_facts(facts: DataFrame) -> DataFrame:

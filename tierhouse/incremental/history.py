@@ -5,9 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tierhouse.operators.versions import latest_per_key
+from tierhouse.operators.versions import as_of_lookup, latest_per_key
 from tierhouse.plans.cleaning import CUSTOMER_ATTRIBUTES, clean_customer_records, customer_precedence
-from tierhouse.plans.star import PRODUCT_COLUMNS
+from tierhouse.plans.star import PRODUCT_COLUMNS, SALES_NAMES, renamed
 from tierhouse.schemas import EXTRACT_DT
 from tierhouse.sources.frames import union_all
 
@@ -33,6 +33,23 @@ def customer_versions(raw_customers: DataFrame, extracts: DataFrame) -> DataFram
     )
 
 
+def sales_at_customer_version(sales: DataFrame, versions: DataFrame) -> DataFrame:
+    """Each silver sales line once, with the buyer as `customer_versions` shows them on the day of the order.
+
+    The star schema credits all of a buyer's sales to their present state, so a wedding rewrites past reports.
+    """
+    lines = renamed(sales, SALES_NAMES).select("order_number", "customer_id", "order_date", "sales")
+    states = versions.selectExpr(
+        "cst_id AS customer_id",
+        "version_no",
+        "valid_from",
+        "is_current",
+        "cst_marital_status AS marital_status",
+        "cst_gndr AS gender",
+    )
+    return as_of_lookup(lines, states, "customer_id", "order_date", "valid_from")
+
+
 def product_dimension_diff(old: DataFrame, new: DataFrame) -> DataFrame:
     """Per product number, whether a rebuild adds, removes, changes or merely renumbers it.
 

@@ -64,7 +64,7 @@ def apply_daily_extracts(spark: SparkSession, data_dir: str, cut_offs: Sequence[
 
 def refresh_fact_months(spark: SparkSession, data_dir: str) -> DataFrame:
     """Apply the sales extracts to a fact table stored by month, and compare each month before and after."""
-    star, table = _store_facts(spark, data_dir, Warehouse.temporary(spark), ORDER_MONTH)
+    star, table = _store_facts(Warehouse.temporary(spark), data_dir, ORDER_MONTH)
     before = table.read()
     rewritten = facts.refresh_facts(table, read_daily_extracts(spark, data_dir).sales, star.customers, star.products)
     return facts.compare_months(before, table.read(), rewritten)
@@ -73,11 +73,15 @@ def refresh_fact_months(spark: SparkSession, data_dir: str) -> DataFrame:
 def customer_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store every state that each customer has had, with the days on which it held."""
     table = Warehouse.temporary(spark).table(SILVER, "customer_history")
-    full, extracts = read_full_extract(spark, data_dir), read_daily_extracts(spark, data_dir)
-    table.replace(history.customer_versions(full.customers, extracts.customers))
+    table.replace(_customer_versions(spark, data_dir))
     return table.read()
 
 
+def sales_at_customer_version(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every sales line with the marital status and gender that its buyer had on the order date."""
+    return history.sales_at_customer_version(silver_of(spark, data_dir).sales, _customer_versions(spark, data_dir))
+
+
 def extend_customer_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     """The customer key map after new customers were added to it; the dimension's keys stay as they were."""
     return _extended_key_map(Warehouse.temporary(spark), star_of(spark, data_dir).customers, data_dir)
@@ -86,7 +90,7 @@ def extend_customer_keys(spark: SparkSession, data_dir: str) -> DataFrame:
 def rekey_late_facts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give stored facts the key of a customer who arrived after the sale, and list all facts that had to wait."""
     warehouse = Warehouse.temporary(spark)
-    star, table = _store_facts(spark, data_dir, warehouse, AWAITING_CUSTOMER)
+    star, table = _store_facts(warehouse, data_dir, AWAITING_CUSTOMER)
     facts.rekey_late_facts(table, _extended_key_map(warehouse, star.customers, data_dir))
     return facts.late_facts(table.read())
 
@@ -105,8 +109,13 @@ def dim_products_rebuild_diff(spark: SparkSession, data_dir: str) -> DataFrame:
     return history.product_dimension_diff(old, new)
 
 
-def _store_facts(spark: SparkSession, data_dir: str, warehouse: Warehouse, partition_by: str) -> tuple[DerivedStar, Table]:
-    silver, table = silver_of(spark, data_dir), warehouse.table(GOLD, FACT_SALES)
+def _customer_versions(spark: SparkSession, data_dir: str) -> DataFrame:
+    full, extracts = read_full_extract(spark, data_dir), read_daily_extracts(spark, data_dir)
+    return history.customer_versions(full.customers, extracts.customers)
+
+
+def _store_facts(warehouse: Warehouse, data_dir: str, partition_by: str) -> tuple[DerivedStar, Table]:
+    silver, table = silver_of(warehouse.spark, data_dir), warehouse.table(GOLD, FACT_SALES)
     star = DerivedStar(silver)
     rows = stored_facts(silver.sales, *star.dimensions(), partition_by)
     table.replace(described(rows, FACT_SALES), partition_by)

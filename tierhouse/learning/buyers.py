@@ -61,9 +61,9 @@ def repeat_purchase_scores(sales: DataFrame, cutoff: date, horizon: timedelta) -
         learner = LogisticRegression(weightCol="count", regParam=1 / sum(outcomes.values()), maxIter=40, tol=1e-5)
         model = learner.fit(assembler.transform(examples.withColumn("label", F.col("bought_again").cast("double"))))
         # As an expression, scoring stays in generated code and ships no model object to the tasks.
-        odds = sum((F.col(name) * float(weight) for name, weight in zip(features, model.coefficients)), F.lit(model.intercept))
-        probability = 1 / (1 + F.exp(-odds))
-    return scored.select("customer_id", "last_order_date", "bought_again", F.round(probability, 6).alias("probability"))
+        terms = (F.col(name) * float(weight) for name, weight in zip(features, model.coefficients))
+        probability = F.round(1 / (1 + F.exp(-sum(terms, F.lit(model.intercept)))), 6)
+    return scored.select("customer_id", "last_order_date", "bought_again", probability.alias("probability"))
 
 
 def _snapshots(sales: DataFrame, cutoff: date, horizon: timedelta) -> DataFrame:
@@ -72,7 +72,8 @@ def _snapshots(sales: DataFrame, cutoff: date, horizon: timedelta) -> DataFrame:
     days = purchases(sales).select(F.col("sls_cust_id").alias("customer_id"), day).distinct()
     cutoffs = F.lit([cutoff - horizon * back for back in range(_TRAINING_HORIZONS + 1)])
     age = F.datediff(as_of, day)
-    snapshots = days.withColumn("cutoff", F.explode(cutoffs)).groupBy("customer_id", as_of).agg(
+    histories = days.withColumn("cutoff", F.explode(cutoffs)).groupBy("customer_id", as_of)
+    snapshots = histories.agg(
         F.min(F.when(age > 0, day)).alias("first_order_date"),
         F.max(F.when(age > 0, day)).alias("last_order_date"),
         F.count_if(age > 0).alias("order_days"),

@@ -3,15 +3,27 @@
 from __future__ import annotations
 
 from itertools import pairwise
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tierhouse.functions.amounts import total
 from tierhouse.plans.star import Star
+from tierhouse.sources.frames import union_all
 from tierhouse.sources.scratch import materialize
 
 _MONTHS = range(1, 13)
+# Pearson's statistic over twelve months is about this large for a category that has just the common season.
+_NOISE = len(_MONTHS) - 1.0
+
+
+class _Business(NamedTuple):
+    """What all categories share: next year's growth factor, each month's share so far, and its correction."""
+
+    growth: float
+    season: list[float]
+    drift: list[float]
 
 
 def forecast_demand(star: Star, first_year: int, forecast_year: int) -> DataFrame:
@@ -21,39 +33,51 @@ def forecast_demand(star: Star, first_year: int, forecast_year: int) -> DataFram
     season. Trend and season are learned from all categories together. A category keeps as much of its own season
     as counting noise cannot explain, so small ones borrow from the rest.
     """
-    year, month, lines = F.col("year"), F.col("month"), F.col("lines")
-    dated = star.sales("category", "order_date").dropna().withColumns({"year": F.year("order_date"), "month": F.month("order_date")})
-    counts = dated.where(year.between(first_year, forecast_year)).groupBy("category", year, month).agg(F.count("*").alias("lines"))
-    counts = materialize(counts, "monthly-lines")
+    counts = materialize(_monthly_lines(star, first_year, forecast_year), "monthly-lines")
+    training = counts.where(F.col("year") < forecast_year).groupBy("year", "month").sum("lines")
+    overall = {(year, month): lines for year, month, lines in training.collect()}
+    history = [[overall.get((year, month), 0) for month in _MONTHS] for year in range(first_year, forecast_year)]
+    business = _learn_business(history)
 
-    years = range(first_year, forecast_year)
-    overall = {(y, m): n for y, m, n in counts.where(year < forecast_year).groupBy(year, month).sum("lines").collect()}
-    growth, season, drift = _learn_business([[overall.get((y, m), 0) for m in _MONTHS] for y in years])
+    # Ordered, so that floating-point sums come out the same on every run.
+    category = Window.partitionBy("category").orderBy("month")
+    category = category.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    month, trained_total = F.col("month"), F.col("trained_total")
+    months = _calendar_months(counts, forecast_year).withColumn("trained_total", F.sum("trained").over(category))
 
-    every_month = counts.select("category").distinct().withColumns({"month": F.explode(F.lit(list(_MONTHS))), "lines": F.lit(0)})
-    months = counts.unionByName(every_month, allowMissingColumns=True).groupBy("category", month).agg(
-        total(F.when(year < forecast_year, lines)).alias("trained"),
-        total(F.when(year == forecast_year, lines)).alias("actual_lines"),
-        total(F.when(year == forecast_year - 1, lines)).alias("prior_year_lines"),
-    )
-    category = Window.partitionBy("category")
-    months = months.withColumn("trained_total", F.sum("trained").over(category)).where(F.col("trained_total") > 0)
-    usual, own = F.element_at(F.lit(season), month), F.col("trained") / F.col("trained_total")
-    # Pearson's statistic for twelve months is about 11 if the category has the common season.
-    pearson = F.sum(F.try_divide(F.col("trained_total") * F.pow(own - usual, 2), usual)).over(category.orderBy(month).rowsBetween(-11, 11))
-    trust = 1 - 11 / F.greatest(pearson, F.lit(11.0))
-    share = (usual + trust * (own - usual)) * F.element_at(F.lit(drift), month)
-    return months.select(
+    usual, own = F.element_at(F.lit(business.season), month), F.col("trained") / trained_total
+    pearson = F.sum(F.try_divide(trained_total * F.pow(own - usual, 2), usual)).over(category)
+    trust = 1 - _NOISE / F.greatest(pearson, F.lit(_NOISE))
+    share = (usual + trust * (own - usual)) * F.element_at(F.lit(business.drift), month)
+    return months.where(trained_total > 0).select(
         "category",
         F.make_date(F.lit(forecast_year), month, F.lit(1)).alias("forecast_month"),
         "actual_lines",
         "prior_year_lines",
-        (F.sum("prior_year_lines").over(category) * growth * share).alias("forecast_lines"),
+        (F.sum("prior_year_lines").over(category) * business.growth * share).alias("forecast_lines"),
+    )
+
+
+def _monthly_lines(star: Star, first_year: int, last_year: int) -> DataFrame:
+    year, month = F.year("order_date"), F.month("order_date")
+    lines = star.sales("category", "order_date").dropna().where(year.between(first_year, last_year))
+    return lines.groupBy("category", year.alias("year"), month.alias("month")).agg(F.count("*").alias("lines"))
+
+
+def _calendar_months(counts: DataFrame, forecast_year: int) -> DataFrame:
+    """Twelve rows per category: the lines of all training years, of the forecast year and of the one before."""
+    year, lines = F.col("year"), F.col("lines")
+    every_month = counts.select("category").distinct().withColumn("month", F.explode(F.lit(list(_MONTHS))))
+    months = union_all([counts, every_month]).groupBy("category", "month")
+    return months.agg(
+        total(F.when(year < forecast_year, lines)).alias("trained"),
+        total(F.when(year == forecast_year, lines)).alias("actual_lines"),
+        total(F.when(year == forecast_year - 1, lines)).alias("prior_year_lines"),
     )
 
 
-def _learn_business(history: list[list[int]]) -> tuple[float, list[float], list[float]]:
-    """From total lines by year and month: next year's growth factor, each month's share, and its correction.
+def _learn_business(history: list[list[int]]) -> _Business:
+    """Learn from the total lines by year and month.
 
     The yearly rise is damped by the rate at which it has been fading. Growth also tilts a year toward its later
     months; the correction swaps the tilt of the past years for that of the next.
@@ -68,4 +92,4 @@ def _learn_business(history: list[list[int]]) -> tuple[float, list[float], list[
     past_rate = sum(rises) / len(rises) / (sum(totals) / len(totals) or 1)
     next_rate = next_rise / (totals[-1] + next_rise or 1)
     change = min(max(next_rate - past_rate, -1.0), 1.0)
-    return growth, season, [1 + change * (month - 6.5) / 12 for month in _MONTHS]
+    return _Business(growth, season, [1 + change * (month - 6.5) / 12 for month in _MONTHS])

@@ -85,7 +85,7 @@ def _people(silver: Layer) -> DataFrame:
         votes = values.groupBy("customer_number", name).count()
         return latest_per_key(votes, ["customer_number"], [F.desc("count"), F.col(name)]).drop("count")
 
-    people = renamed(silver.customers, CUSTOMER_NAMES).withColumn("customer_number", repaired_number(F.col("customer_number")))
+    people = renamed(silver.customers.withColumn("cst_key", repaired_number(F.col("cst_key"))), CUSTOMER_NAMES)
     for attribute in (
         usual(silver.erp_customers, "birth_date", F.col("bdate")),
         usual(silver.erp_customers, "erp_gender", known(decode(F.col("gen"), _GENDERS))),
@@ -109,7 +109,8 @@ def _people(silver: Layer) -> DataFrame:
 def _by_name_and_birth(people: DataFrame, min_probability: float) -> DataFrame:
     """Names that are one typing error apart share a spelling with at most one letter left out."""
     name = F.col("name")
-    spellings = F.transform(F.sequence(F.lit(0), F.length(name)), lambda at: F.concat(F.left(name, at), F.substr(name, at + 2)))
+    gaps = F.sequence(F.lit(0), F.length(name))
+    spellings = F.transform(gaps, lambda gap: F.concat(F.left(name, gap), F.substr(name, gap + 2)))
     spelled = people.select("customer_id", "birth_date", F.explode(F.array_distinct(spellings)).alias("spelling"))
     fields = ["spelling", "birth_date"]
     blocks = spelled.groupBy(*fields).agg(F.count("*").alias("size")).where(F.col("size") > 1)
@@ -136,7 +137,8 @@ def _by_name_alone(people: DataFrame, min_probability: float) -> DataFrame:
 
     all_dated, rarity = F.col("dated") == F.col("size"), F.floor("log_chance").alias("rarity")
     share = (F.count_if("one_birth") + 1) / (F.count("*") + 2)
-    reliable = blocks.where(all_dated).groupBy(rarity).agg(share.alias("share")).where(F.col("share") >= min_probability)
+    shares = blocks.where(all_dated).groupBy(rarity).agg(share.alias("share"))
+    reliable = shares.where(F.col("share") >= min_probability)
     likely = blocks.where(~all_dated & F.col("one_birth")).select(*fields, rarity).join(reliable, "rarity", "left_semi")
     return join_on(people, likely, fields, "left_semi").select("customer_id", F.array(*fields).alias("link"))
 

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from datetime import date
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tierhouse.functions.amounts import default_null
@@ -12,11 +12,13 @@ from tierhouse.operators.joins import join_on, measured
 from tierhouse.operators.keys import dense_key
 from tierhouse.operators.partitions import repeat_rows
 from tierhouse.operators.versions import current_only, top_per_key
+from tierhouse.sources.frames import union_all
 from tierhouse.sources.scratch import materialize
 
 # The shelf that holds the whole catalog. No category id is this long.
 _ALL_PRODUCTS = "all products"
 _MAX_LOYALTY = 0.9
+_PAIR = ["customer_id", "product_number"]
 
 
 def recommend(sales: DataFrame, products: DataFrame, cutoff: date, count: int = 5) -> DataFrame:
@@ -31,22 +33,41 @@ def recommend(sales: DataFrame, products: DataFrame, cutoff: date, count: int =
     catalog = current_only(products, "prd_end_dt").where(F.col("sls_prd_key") != "")
     catalog = catalog.groupBy(F.col("sls_prd_key").alias("product_number")).agg(F.min("cat_id").alias("category"))
     catalog = measured(catalog, "catalog")
-    bought = sales.where(F.col("sls_order_dt") < F.lit(cutoff))
-    bought = bought.selectExpr("sls_cust_id AS customer_id", "sls_prd_key AS product_number").dropna().distinct()
-    history = materialize(join_on(bought, catalog, ["product_number"], "inner"), "history")
+    bought = sales.where(F.col("sls_order_dt") < F.lit(cutoff)).select("sls_cust_id", "sls_prd_key").toDF(*_PAIR)
+    history = materialize(join_on(bought.dropna().distinct(), catalog, ["product_number"], "inner"), "history")
 
-    shelf = F.explode(F.array("category", F.lit(_ALL_PRODUCTS))).alias("shelf")
+    scored = _score_front_of_shelves(history, _stock_shelves(catalog, history), count)
+    # What a buyer owns is taken out in the same shuffle that merges a product's scores from its two shelves.
+    owned = history.select(*_PAIR, F.lit(True).alias("owned"))
+    merged = union_all([scored, owned]).groupBy(*_PAIR).agg(*(F.max(name).alias(name) for name in ("score", "owned")))
+    best_first = [F.desc("score"), F.col("product_number")]
+    offers = top_per_key(merged.where(F.col("owned").isNull()), ["customer_id"], best_first, count, "offer_rank")
+    return offers.select("customer_id", "offer_rank", "product_number", "score")
+
+
+def _shelves() -> Column:
+    """A product stands on its category's shelf and on that of the whole catalog."""
+    return F.explode(F.array("category", F.lit(_ALL_PRODUCTS))).alias("shelf")
+
+
+def _stock_shelves(catalog: DataFrame, history: DataFrame) -> DataFrame:
+    """All shelves end to end, each with its most bought products first, numbered through in a column `place`."""
     popular = join_on(catalog, history.groupBy("product_number").count(), ["product_number"])
     buyers = default_null(F.col("count"))
-    stock = popular.select(shelf, (-buyers).alias("rank_by"), "product_number", buyers.alias("buyers"))
-    stock = dense_key(stock, ["shelf", "rank_by", "product_number"], "place")
+    stock = popular.select(_shelves(), (-buyers).alias("rank_by"), "product_number", buyers.alias("buyers"))
+    return dense_key(stock, ["shelf", "rank_by", "product_number"], "place")
+
+
+def _score_front_of_shelves(history: DataFrame, stock: DataFrame, count: int) -> DataFrame:
+    """On each of a buyer's shelves, score `count` more products than they have picked there."""
     shelves = stock.groupBy("shelf").agg(
         F.min("place").alias("first_place"), F.count("*").alias("products"), F.sum("buyers").alias("shelf_buyers")
     )
-    picks = materialize(history.select("customer_id", shelf).groupBy("customer_id", "shelf").agg(F.count("*").alias("picks")), "picks")
+    picks = history.select("customer_id", _shelves()).groupBy("customer_id", "shelf").agg(F.count("*").alias("picks"))
+    picks = materialize(picks, "picks")
     loyalty, all_picks = _learn_loyalty(picks)
 
-    # The chance of the next pick per buyer of a product, up to a factor that is the same for all of a buyer's shelves.
+    # A product's chance of being the next pick, per buyer that it has and up to a factor for each customer.
     own = F.when(F.col("shelf") != _ALL_PRODUCTS, loyalty * F.col("picks") / F.col("shelf_buyers")).otherwise(0.0)
     visits = join_on(picks, shelves, ["shelf"]).select(
         "customer_id",
@@ -56,12 +77,7 @@ def recommend(sales: DataFrame, products: DataFrame, cutoff: date, count: int =
     )
     places = repeat_rows(visits, "depth", "offset").withColumn("place", F.col("first_place") + F.col("offset"))
     seen = join_on(places, stock.select("place", "product_number", "buyers"), ["place"], "inner")
-    pair = ["customer_id", "product_number"]
-    scored = seen.select(*pair, (F.col("appeal") * F.col("buyers")).alias("score"), F.lit(False).alias("owned"))
-    scored = scored.unionByName(history.select(*pair, F.lit(0.0).alias("score"), F.lit(True).alias("owned")))
-    new = scored.groupBy(*pair).agg(F.max("score").alias("score"), F.max("owned").alias("owned")).where(~F.col("owned"))
-    offers = top_per_key(new, ["customer_id"], [F.desc("score"), F.col("product_number")], count, "offer_rank")
-    return offers.select("customer_id", "offer_rank", "product_number", "score")
+    return seen.select(*_PAIR, (F.col("appeal") * F.col("buyers")).alias("score"))
 
 
 def _learn_loyalty(picks: DataFrame) -> tuple[float, int]:
@@ -74,7 +90,8 @@ def _learn_loyalty(picks: DataFrame) -> tuple[float, int]:
     # Decimals add up the same in any order.
     alike = buyers.agg(F.avg(F.try_divide("alike", count * (count - 1))))
     categories = own.groupBy("shelf").agg(F.sum("picks").alias("picks"))
-    all_picks, squares, observed = categories.agg(F.sum("picks"), F.sum(count * count)).withColumn("alike", alike.scalar()).first()
+    sums = categories.agg(F.sum("picks"), F.sum(count * count))
+    all_picks, squares, observed = sums.withColumn("alike", alike.scalar()).first()
     if observed is None or squares == all_picks**2:
         return 0.0, all_picks or 1
     by_chance = int(squares) / all_picks**2

@@ -47,4 +47,5 @@ def _terms() -> Column:
     """The words of the name, the category, and the cost's order of magnitude."""
     words = F.regexp_extract_all(F.lower(F.coalesce("product_name", F.lit(""))), F.lit(r"[\p{L}\p{N}]+"), 0)
     magnitude = F.floor(F.log2(F.greatest("cost", F.lit(1))))
-    return F.concat(words, F.array(F.concat_ws("=", F.lit("category"), "category_id"), F.concat(F.lit("cost="), magnitude)))
+    category, cost = F.concat_ws("=", F.lit("category"), "category_id"), F.concat(F.lit("cost="), magnitude)
+    return F.concat(words, F.array(category, cost))

@@ -27,7 +27,8 @@ def connected_components(nodes: DataFrame, memberships: DataFrame) -> DataFrame:
     labelled = join_on(nodes.toDF("node"), edges.toDF("node", "low"), ["node"])
     labelled = labelled.select("node", F.coalesce("low", "node").alias("component"))
     leaves = edges.groupBy(F.col("low").alias("component")).count()
-    return join_on(labelled, leaves, ["component"]).select("node", "component", (default_null(F.col("count")) + 1).alias("size"))
+    size = default_null(F.col("count")) + 1
+    return join_on(labelled, leaves, ["component"]).select("node", "component", size.alias("size"))
 
 
 def _smallest_neighbours(edges: DataFrame, name: str) -> DataFrame:
@@ -36,7 +37,8 @@ def _smallest_neighbours(edges: DataFrame, name: str) -> DataFrame:
 
 def _large_star(edges: DataFrame) -> DataFrame:
     """Tie each node's larger neighbours to the smallest node around it."""
-    return join_on(edges, _smallest_neighbours(edges, "low"), ["low"]).select("high", F.coalesce("_smallest", "low").alias("low"))
+    tied = join_on(edges, _smallest_neighbours(edges, "low"), ["low"])
+    return tied.select("high", F.coalesce("_smallest", "low").alias("low"))
 
 
 def _small_star(edges: DataFrame) -> DataFrame:

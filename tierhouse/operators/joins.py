@@ -44,7 +44,10 @@ def lookup(
     Spark cannot split the right side of a left join. If `table` has a crowded key, the matches come from an
     inner join, which splits on either side, and the rest from an anti join.
     """
-    if fits_broadcast(table) or not _has_crowded_key(table, keys, crowded_rows):
+    if fits_broadcast(table):
+        added = [name for name in table.columns if name not in keys]
+        return rows.join(table, list(keys), "left").select(*rows.columns, *added)
+    if not _has_crowded_key(table, keys, crowded_rows):
         return join_on(rows, table, keys)
     unmatched = join_on(rows, table.select(*keys).distinct(), keys, "left_anti")
     return join_on(rows, table, keys, "inner").unionByName(unmatched, allowMissingColumns=True)

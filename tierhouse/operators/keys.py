@@ -44,20 +44,25 @@ def dense_key_sql(
 
     `sample` is a cheaper relation that has the first `sampled_columns` of `order`. Its rows with the smallest
     hashes are the range bounds, which makes them the same wherever they are evaluated. Any bounds give the
-    right keys; good ones give even ranges. A row finds its range by binary search.
+    right keys; good ones give even ranges. A row finds its range by binary search. The offsets have one row per
+    range, and a reader that doesn't ask for the key pays for none of this.
     """
     listed, leading = ", ".join(columns), f"struct({', '.join(order[:sampled_columns])})"
     steps = ", ".join(str(1 << bit) for bit in reversed(range(_RANGE_BITS)))
-    search = f"aggregate(array({steps}), 0, (n, step) -> IF(get(_bounds, n + step - 1) <= {leading}, n + step, n))"
-    bounds = f"SELECT {leading} AS _bound FROM {sample} ORDER BY xxhash64(_bound), _bound LIMIT {(1 << _RANGE_BITS) - 1}"
+    search = f"aggregate(array({steps}), 0, (n, step) -> IF(get(_bounds, n + step - 1) <= _place, n + step, n))"
     return f"""
-        WITH ranged AS (
-            SELECT {listed}, coalesce({search}, 0) AS _range
-            FROM (SELECT *, (SELECT sort_array(collect_list(_bound)) FROM ({bounds})) AS _bounds FROM ({source}))
+        WITH bounds AS (
+            SELECT {leading} AS _bound FROM {sample}
+            ORDER BY xxhash64(_bound), _bound LIMIT {(1 << _RANGE_BITS) - 1}
+        ), placed AS (
+            SELECT *, {leading} AS _place, (SELECT sort_array(collect_list(_bound)) FROM bounds) AS _bounds
+            FROM ({source})
+        ), ranged AS (
+            SELECT {listed}, coalesce({search}, 0) AS _range FROM placed
         ), offsets AS (
             SELECT _range, sum(count(*)) OVER (ORDER BY _range) - count(*) AS _before FROM ranged GROUP BY _range
         )
         SELECT /*+ BROADCAST(offsets) */
             _before + row_number() OVER (PARTITION BY _range ORDER BY {", ".join(order)}) AS {key}, {listed}
-        FROM ranged JOIN offsets USING (_range)
+        FROM ranged LEFT JOIN offsets USING (_range)
     """

@@ -37,7 +37,8 @@ def exact_quantiles(
     bands = bands.withColumns({"_before": through - F.col("_band_rows"), "_total": F.sum("_band_rows").over(group)})
     before, after = F.col("_before"), F.col("_before") + F.col("_band_rows")
     holds_one = F.array(*(reaches(after, q) & ~reaches(before, q) for q in quantiles.values()))
-    wanted = join_on(counts, bands.where(F.array_contains(holds_one, True)), [*keys, "_band"], "inner", nulls_match=True)
+    bands = bands.where(F.array_contains(holds_one, True))
+    wanted = join_on(counts, bands, [*keys, "_band"], "inner", nulls_match=True)
 
     in_band = F.sum("_rows").over(Window.partitionBy(*keys, "_band").orderBy(value))
     placed = wanted.withColumn("_position", before + in_band)

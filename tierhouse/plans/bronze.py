@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from tierhouse.plans.runs import LoadRefused, Prepared, Run, Step, run_steps
 from tierhouse.schemas import FEEDS, Feed
-from tierhouse.sources.csv import bad_lines, parse_delivered_lines, read_feed
+from tierhouse.sources.csv import bad_lines, draft_feed, parse_delivered_lines
 from tierhouse.sources.frames import union_all
 from tierhouse.sources.tables import Table
 from tierhouse.sources.warehouse import BRONZE, QUALITY, Warehouse
@@ -46,10 +46,8 @@ def load_bronze(
 def bronze_steps(
     warehouse: Warehouse, source_dir: str, error_limit: int | None, tables: Iterable[str] = tuple(FEEDS)
 ) -> list[Step]:
-    return [
-        Step(BRONZE, warehouse.table(BRONZE, table), partial(_prepare, warehouse, source_dir, FEEDS[table], error_limit))
-        for table in tables
-    ]
+    prepare = partial(_prepare, warehouse, source_dir, error_limit)
+    return [Step(BRONZE, warehouse.table(BRONZE, table), partial(prepare, FEEDS[table])) for table in tables]
 
 
 def quarantine(warehouse: Warehouse) -> Table:
@@ -62,13 +60,20 @@ def find_bad_lines(lines: DataFrame) -> DataFrame:
     return union_all(bad_lines(parse_delivered_lines(lines, feed)) for feed in FEEDS.values())
 
 
-def _prepare(warehouse: Warehouse, source_dir: str, feed: Feed, error_limit: int | None) -> Prepared:
-    rows, bad = read_feed(warehouse.spark, source_dir, feed)
-    rejects = quarantine(warehouse).draft(bad, partition_by="feed")
-    publish_rejects = partial(quarantine(warehouse).publish_partitions, rejects, [feed.table])
-    if error_limit is not None and rejects.rows > error_limit:
-        over_limit = bad.groupBy("file_name").count().where(F.col("count") > error_limit)
-        if first := over_limit.orderBy("file_name").first():
-            return Prepared(None, None, rejects.rows, publish_rejects, TooManyBadLines(*first, error_limit))
-    draft = warehouse.table(BRONZE, feed.table).draft(rows)
-    return Prepared(draft, draft.rows + rejects.rows, rejects.rows, publish_rejects)
+def _prepare(warehouse: Warehouse, source_dir: str, error_limit: int | None, feed: Feed) -> Prepared:
+    rows, bad = draft_feed(warehouse.table(BRONZE, feed.table), source_dir, feed)
+    held = quarantine(warehouse)
+    rejects = held.draft(bad, partition_by="feed")
+    may_exceed = error_limit is not None and rejects.rows > error_limit
+    return Prepared(
+        rows,
+        rows_read=rows.rows + rejects.rows,
+        rows_rejected=rejects.rows,
+        publish_rejects=partial(held.publish_partitions, rejects, [feed.table]),
+        error=_first_file_over(error_limit, held.read_draft(rejects)) if may_exceed else None,
+    )
+
+
+def _first_file_over(error_limit: int, bad: DataFrame) -> TooManyBadLines | None:
+    first = bad.groupBy("file_name").count().where(F.col("count") > error_limit).orderBy("file_name").first()
+    return first and TooManyBadLines(first["file_name"], first["count"], error_limit)

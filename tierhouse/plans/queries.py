@@ -9,7 +9,6 @@ from tierhouse.plans.cleaning import PRODUCT_COLUMNS
 from tierhouse.plans.extract import silver_of, star_of, warehouse_of
 from tierhouse.schemas import CATEGORIES
 from tierhouse.sources.layers import AS_OF, LOAD_TIME, read_csv_lines
-from tierhouse.sources.scratch import materialize
 from tierhouse.sources.warehouse import GOLD, QUALITY, SILVER, Warehouse
 
 
@@ -97,5 +96,5 @@ def publish_valid_facts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store sound and faulty fact rows apart, and report how many rows met which fate."""
     warehouse = Warehouse.temporary(spark)
     published, held_back = warehouse.table(GOLD, "valid_sales"), warehouse.table(QUALITY, "held_back_sales")
-    publishing.publish_valid_facts(materialize(star_of(spark, data_dir).facts, "facts"), published, held_back)
+    publishing.publish_valid_facts(star_of(spark, data_dir).facts, published, held_back)
     return publishing.describe_outcomes(published.read(), held_back.read())

@@ -4,15 +4,18 @@ from __future__ import annotations
 
 import json
 import time
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import asdict, astuple, dataclass, replace
 from datetime import UTC, datetime
+from functools import partial
+from typing import Any
 
 from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame
 
 from tierhouse.session import concurrently
 from tierhouse.sources.frames import summary_frame
+from tierhouse.sources.scratch import job_scratch
 from tierhouse.sources.tables import Draft, Table
 from tierhouse.sources.warehouse import Warehouse
 
@@ -31,13 +34,14 @@ class LoadRefused(Exception):
 
 @dataclass(frozen=True)
 class Prepared:
-    """A step's output before anyone can see it. A refused step has no `rows` but still keeps its rejects."""
+    """A step's output before anyone can see it. With an `error`, only its rejects will be published."""
 
-    rows: Draft | None
+    rows: Draft | None = None
     rows_read: int | None = None
     rows_rejected: int | None = None
     publish_rejects: Callable[[], None] | None = None
-    refusal: LoadRefused | None = None
+    error: Exception | None = None
+    seconds: float | None = None
 
 
 @dataclass(frozen=True)
@@ -102,17 +106,38 @@ class RunLog:
         return f"{self._folder}/{job}/{run_no:08d}"
 
 
-@dataclass(frozen=True)
 class Run:
-    """What a run did: one entry per step, and the error that stopped it, if any."""
+    """One run of a job: a log entry per step, the seconds that it took, and the error that stopped it, if any."""
 
-    warehouse: Warehouse
-    steps: list[LogEntry]
-    seconds: float
-    error: Exception | None
+    def __init__(self, warehouse: Warehouse, job: str):
+        self.spark, self.job = warehouse.spark, job
+        self._log, self._started = RunLog(warehouse), time.monotonic()
+        self.number = self._log.last_run_no(job) + 1
+        self.steps: list[LogEntry] = []
+        self.seconds: float | None = None
+        self.error: Exception | None = None
 
     def frame(self) -> DataFrame:
-        return summary_frame(self.warehouse.spark, map(astuple, self.steps), LOG_SCHEMA)
+        """The steps' log entries."""
+        return summary_frame(self.spark, map(astuple, self.steps), LOG_SCHEMA)
+
+    def finished_before(self) -> dict[tuple[str, str], LogEntry]:
+        """The steps that the job's previous run left complete, by layer and table."""
+        entries = self._log.entries(self.job, self.number - 1)
+        return {(entry.layer, entry.table_name): entry for entry in entries if entry.status in (LOADED, KEPT)}
+
+    def record(self, step: Step, status: str, **details: Any) -> None:
+        entry = self._write(len(self.steps) + 1, status, layer=step.layer, table_name=step.table.name, **details)
+        self.steps.append(entry)
+
+    def finish(self) -> None:
+        self.seconds = time.monotonic() - self._started
+        self._write(0, FAILED if self.error else LOADED, seconds=self.seconds)
+
+    def _write(self, step_no: int, status: str, **details: Any) -> LogEntry:
+        if status == FAILED:
+            details["error_kind"], details["error_message"] = describe_error(self.error)
+        return self._log.write(LogEntry(self.job, self.number, step_no, status=status, **details))
 
 
 def run_steps(
@@ -129,84 +154,54 @@ def run_steps(
     order: after the first failure, earlier tables are loaded and all others are as they were. With `resume`,
     a step that the job's last run finished is kept, unless its table, inputs or settings have changed since.
     """
-    log, started = RunLog(warehouse), time.monotonic()
-    last_run_no = log.last_run_no(job)
-    finished = {}
-    if resume:
-        finished = {(e.layer, e.table_name): e for e in log.entries(job, last_run_no) if e.status in (LOADED, KEPT)}
-
-    entries: list[LogEntry] = []
-    error = None
-    for stage in stages:
-        blanks = [
-            LogEntry(job, last_run_no + 1, step_no, step.layer, step.table.name)
-            for step_no, step in enumerate(stage, start=len(entries) + 1)
-        ]
-        outcomes = ((blank, None) for blank in blanks) if error else _run_stage(warehouse, stage, blanks, finished)
-        for entry, step_error in outcomes:
-            entries.append(log.write(entry))
-            error = error or step_error
-
-    seconds = time.monotonic() - started
-    whole = LogEntry(job, last_run_no + 1, 0, status=LOADED, seconds=seconds)
-    log.write(_failed(whole, error) if error else whole)
-    if error and raise_errors:
-        raise error
-    return Run(warehouse, entries, seconds, error)
-
-
-def _run_stage(
-    warehouse: Warehouse, stage: Sequence[Step], blanks: list[LogEntry], finished: dict[tuple, LogEntry]
-) -> Iterator[tuple[LogEntry, Exception | None]]:
-    earlier = [finished.get((step.layer, step.table.name)) for step in stage]
-    kept = [entry if entry and entry.state == step.state() else None for step, entry in zip(stage, earlier)]
-    due = [_Attempt(step) for step, entry in zip(stage, kept) if entry is None]
-    with concurrently(warehouse.spark, (attempt.prepare for attempt in due)) as futures:
-        pending, stopped = zip(due, futures), False
-        for blank, entry in zip(blanks, kept):
-            if stopped:
-                yield blank, None
-            elif entry:
-                yield replace(blank, status=KEPT, rows_written=entry.rows_written, state=entry.state), None
+    run = Run(warehouse, job)
+    finished = run.finished_before() if resume else {}
+    with job_scratch(warehouse.spark):
+        for stage in stages:
+            _run_stage(run, stage, finished)
+    run.finish()
+    if run.error and raise_errors:
+        raise run.error
+    return run
+
+
+def _run_stage(run: Run, stage: Sequence[Step], finished: Mapping[tuple[str, str], LogEntry]) -> None:
+    earlier = {step: finished.get((step.layer, step.table.name)) for step in stage}
+    kept = {step: entry for step, entry in earlier.items() if entry and entry.state == step.state()}
+    due = [] if run.error else [step for step in stage if step not in kept]
+    with concurrently(run.spark, (partial(_prepare, step) for step in due)) as futures:
+        preparing = dict(zip(due, futures))
+        for step in stage:
+            if run.error:
+                run.record(step, SKIPPED)
+            elif step in kept:
+                run.record(step, KEPT, rows_written=kept[step].rows_written, state=kept[step].state)
             else:
-                attempt, future = next(pending)
-                entry, error = attempt.publish(future.result, blank)
-                stopped = error is not None
-                yield entry, error
-
-
-class _Attempt:
-    """One try at a step, timed without the wait for the steps before it."""
-
-    def __init__(self, step: Step):
-        self._step = step
-        self._seconds = 0.0
-
-    def prepare(self) -> Prepared:
-        started = time.monotonic()
-        try:
-            return self._step.prepare()
-        finally:
-            self._seconds = time.monotonic() - started
-
-    def publish(self, result: Callable[[], Prepared], entry: LogEntry) -> tuple[LogEntry, Exception | None]:
-        try:
-            prepared = result()
-            entry = replace(entry, rows_read=prepared.rows_read, rows_rejected=prepared.rows_rejected)
-            if prepared.publish_rejects:
-                prepared.publish_rejects()
-            if prepared.refusal:
-                raise prepared.refusal
-            self._step.table.publish(prepared.rows)
-        except Exception as error:
-            return _failed(replace(entry, seconds=self._seconds), error), error
-        rows, state = prepared.rows.rows, self._step.state()
-        return replace(entry, status=LOADED, rows_written=rows, seconds=self._seconds, state=state), None
-
-
-def _failed(entry: LogEntry, error: Exception) -> LogEntry:
-    kind, message = describe_error(error)
-    return replace(entry, status=FAILED, error_kind=kind, error_message=message)
+                _publish(run, step, preparing[step].result())
+
+
+def _prepare(step: Step) -> Prepared:
+    started = time.monotonic()
+    try:
+        prepared = step.prepare()
+    except Exception as error:
+        prepared = Prepared(error=error)
+    return replace(prepared, seconds=time.monotonic() - started)
+
+
+def _publish(run: Run, step: Step, prepared: Prepared) -> None:
+    measures = {"rows_read": prepared.rows_read, "rows_rejected": prepared.rows_rejected, "seconds": prepared.seconds}
+    try:
+        if prepared.publish_rejects:
+            prepared.publish_rejects()
+        if prepared.error:
+            raise prepared.error
+        step.table.publish(prepared.rows)
+    except Exception as error:
+        run.error = error
+        run.record(step, FAILED, **measures)
+    else:
+        run.record(step, LOADED, rows_written=prepared.rows.rows, state=step.state(), **measures)
 
 
 def describe_error(error: Exception) -> tuple[str, str]:

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Iterable
-from dataclasses import dataclass, field, replace
+from dataclasses import dataclass, field
 from datetime import date, datetime
 from functools import partial
 
@@ -11,13 +11,14 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tierhouse.functions.dates import month_start
-from tierhouse.plans.cleaning import clean_table, has_impossible_date
+from tierhouse.plans.cleaning import clean_sales, clean_table, has_impossible_date
 from tierhouse.plans.runs import LoadRefused, Prepared, Run, Step, run_steps
 from tierhouse.schemas import CREATED_AT, FEEDS, ORDER_MONTH, PRODUCTS, SALES, UPDATED_AT
-from tierhouse.session import gather
-from tierhouse.sources.tables import Table
+from tierhouse.sources.tables import Table, clustered
 from tierhouse.sources.warehouse import BRONZE, QUALITY, SILVER, Warehouse
 
+_RAW_LINE = "dwh_raw_line"
+
 
 class ImpossibleDates(LoadRefused):
     def __init__(self, rows: int):
@@ -53,7 +54,7 @@ def silver_steps(warehouse: Warehouse, settings: SilverSettings, tables: Iterabl
         Step(
             SILVER,
             warehouse.table(SILVER, table),
-            partial(_prepare_sales if table == SALES else _prepare, warehouse, table, settings),
+            partial(_prepare, warehouse, table, settings),
             reads=(warehouse.table(BRONZE, table),),
             settings=f"as_of={settings.as_of} strict={settings.strict_dates} by_month={settings.sales_by_month}",
         )
@@ -77,22 +78,34 @@ def with_audit(df: DataFrame, load_time: datetime, *, updatable: bool = True) ->
     return stamped.withColumn(UPDATED_AT, F.lit(None).cast("timestamp_ntz")) if updatable else stamped
 
 
+def by_order_month(sales: DataFrame) -> DataFrame:
+    """Cleaned sales lines, ready to be written to a table that is partitioned by month."""
+    return clustered(sales.withColumn(ORDER_MONTH, month_start(F.col("sls_order_dt"))), ORDER_MONTH)
+
+
 def _prepare(warehouse: Warehouse, table: str, settings: SilverSettings) -> Prepared:
-    raw = warehouse.table(BRONZE, table).read()
+    raw, target = warehouse.table(BRONZE, table).read().select(*FEEDS[table].columns), warehouse.table(SILVER, table)
+    if table == SALES:
+        return _prepare_sales(raw, target, impossible_dates(warehouse), settings)
     rows = with_audit(clean_table(table, raw, settings.as_of), settings.load_time, updatable=table != PRODUCTS)
-    partition_by = None
-    if table == SALES and settings.sales_by_month:
-        rows, partition_by = rows.withColumn(ORDER_MONTH, month_start(F.col("sls_order_dt"))), ORDER_MONTH
-    return Prepared(warehouse.table(SILVER, table).draft(rows, partition_by), rows_read=raw.count())
-
-
-def _prepare_sales(warehouse: Warehouse, table: str, settings: SilverSettings) -> Prepared:
-    quarantine = impossible_dates(warehouse)
-    list_rejects = partial(quarantine.draft, warehouse.table(BRONZE, table).read().where(has_impossible_date()))
-    prepare = partial(_prepare, warehouse, table, settings)
-    if not settings.strict_dates:
-        rejects, prepared = gather(warehouse.spark, [list_rejects, prepare])
-    else:
-        rejects = list_rejects()
-        prepared = Prepared(None, refusal=ImpossibleDates(rejects.rows)) if rejects.rows else prepare()
-    return replace(prepared, rows_rejected=rejects.rows, publish_rejects=partial(quarantine.publish, rejects))
+    return Prepared(target.draft(rows), rows_read=raw.count())
+
+
+def _prepare_sales(raw: DataFrame, target: Table, quarantine: Table, settings: SilverSettings) -> Prepared:
+    if settings.strict_dates:
+        rejects = quarantine.draft(raw.where(has_impossible_date()))
+        if rejects.rows:
+            publish = partial(quarantine.publish, rejects)
+            return Prepared(rows_rejected=rejects.rows, publish_rejects=publish, error=ImpossibleDates(rejects.rows))
+
+    # A line with an impossible date takes its raw form along in a hidden column, so that bronze is read once.
+    lines = clean_sales(raw.withColumn(_RAW_LINE, F.when(has_impossible_date(), F.struct(*raw.columns))))
+    lines = with_audit(lines, settings.load_time)
+    rows = target.draft(by_order_month(lines), ORDER_MONTH) if settings.sales_by_month else target.draft(lines)
+    rejects = quarantine.draft(target.read_draft(rows).dropna(subset=_RAW_LINE).select(f"{_RAW_LINE}.*"))
+    return Prepared(
+        rows.select(name for name in rows.schema.names if name != _RAW_LINE),
+        rows_read=raw.count(),
+        rows_rejected=rejects.rows,
+        publish_rejects=partial(quarantine.publish, rejects),
+    )

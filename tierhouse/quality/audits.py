@@ -13,7 +13,8 @@ from tierhouse.functions.text import UNKNOWN, survivorship
 from tierhouse.operators.joins import join_on, measured
 from tierhouse.operators.partitions import repeat_rows
 from tierhouse.operators.quantiles import exact_quantiles
-from tierhouse.operators.versions import latest_per_key
+from tierhouse.operators.rules import any_of
+from tierhouse.operators.versions import current_only, latest_per_key
 from tierhouse.plans import cleaning
 from tierhouse.plans.star import Star
 from tierhouse.schemas import SALES_DATES
@@ -48,31 +49,38 @@ def reconcile_layers(raw_sales: DataFrame, sales: DataFrame, star: Star) -> Data
 
 
 def sales_repairs(raw_sales: DataFrame) -> DataFrame:
-    """Per cleaned column and kind of fault: the rows hit, those left null, and the net change in money."""
-    cleaned = cleaning.cleaned_sales_columns()
-
-    def repair(name: str) -> Column:
-        raw, result = F.col(name), cleaned[name]
-        cause = F.when(raw.isNull(), "missing").when(raw == 0, "zero")
-        if name in SALES_DATES:
-            cause = cause.when(~has_date_length(raw), "wrong_length").when(result.isNull(), "impossible")
-            change = F.lit(None).cast("bigint")
-        else:
-            cause = cause.when(raw < 0, "negative")
-            change = default_null(result) - default_null(raw)
-        if name == "sls_sales":
-            cause = cause.when(raw != line_amount(F.col("sls_quantity"), F.col("sls_price")), "mismatch")
-        return F.struct(cause.alias("cause"), result.isNull().alias("nulled"), change.alias("change"))
-
-    repairs = raw_sales.select(*(repair(name).alias(name) for name in cleaned))
-    faults = repairs.unpivot([], list(cleaned), "column_name", "repair").where(F.col("repair.cause").isNotNull())
-    return faults.groupBy("column_name", F.col("repair.cause").alias("cause")).agg(
-        F.count("*").alias("row_count"),
-        F.count_if("repair.nulled").alias("null_after"),
-        F.sum("repair.change").alias("net_change"),
+    """Per cleaned column and kind of fault: the rows hit, those left null, and the net change in money.
+
+    Each column's scan reads only what its rule needs, and passes on only the faulty values.
+    """
+
+    def faults(name: str, cleaned: Column) -> DataFrame:
+        change = F.lit(None) if name in SALES_DATES else default_null(cleaned) - default_null(F.col(name))
+        return raw_sales.select(
+            F.lit(name).alias("column_name"),
+            _fault(name, cleaned).alias("cause"),
+            cleaned.isNull().alias("nulled"),
+            change.cast("bigint").alias("change"),
+        ).dropna(subset="cause")
+
+    faulty = union_all(faults(name, cleaned) for name, cleaned in cleaning.cleaned_sales_columns().items())
+    return faulty.groupBy("column_name", "cause").agg(
+        F.count("*").alias("row_count"), F.count_if("nulled").alias("null_after"), F.sum("change").alias("net_change")
     )
 
 
+def _fault(name: str, cleaned: Column) -> Column:
+    """What is wrong with a raw sales value; null if nothing is."""
+    raw = F.col(name)
+    cause = F.when(raw.isNull(), "missing").when(raw == 0, "zero")
+    if name in SALES_DATES:
+        return cause.when(~has_date_length(raw), "wrong_length").when(cleaned.isNull(), "impossible")
+    cause = cause.when(raw < 0, "negative")
+    if name == "sls_sales":
+        return cause.when(raw != line_amount(F.col("sls_quantity"), F.col("sls_price")), "mismatch")
+    return cause
+
+
 def dropped_customers(raw_customers: DataFrame) -> DataFrame:
     """The cleaned records that don't reach silver, each with the reason and the date of the record that did."""
     columns = cleaning.CUSTOMER_COLUMNS
@@ -123,6 +131,49 @@ def unshared_customer_numbers(silver: Layer) -> DataFrame:
     return counts.where(F.least(*lists) == 0)
 
 
+def unmatched_sales(silver: Layer, extracts: Layer) -> DataFrame:
+    """Why sales lines will get no customer or product key, and how many keys, lines and sales that concerns.
+
+    The cause tells who has to act. `missing`: the line has no key. `misspelled`: it would match without its
+    padding or in capitals. `arrives_later`: one of the raw daily `extracts` brings it. `unknown`: nothing does.
+    """
+    links = {
+        "customer": ("sls_cust_id", silver.customers.select("cst_id"), extracts.customers.select("cst_id")),
+        "product": (
+            "sls_prd_key",
+            current_only(silver.products, "prd_end_dt").select("sls_prd_key"),
+            cleaning.clean_product_records(extracts.products).select("sls_prd_key"),
+        ),
+    }
+    keys = union_all(
+        _unmatched_keys(silver.sales, *sides).withColumn("dimension", F.lit(name)) for name, sides in links.items()
+    )
+    return keys.groupBy("dimension", "cause").agg(
+        F.count("key").alias("key_count"), F.sum("lines").alias("line_count"), total("sales").alias("total_sales")
+    )
+
+
+def _unmatched_keys(sales: DataFrame, column: str, known: DataFrame, arriving: DataFrame) -> DataFrame:
+    """Sales are reduced to a row per key first, so the joins see neither their volume nor their skew."""
+
+    def listed(df: DataFrame, key: str, flag: str) -> DataFrame:
+        return df.select(F.col(df.columns[0]).cast("string").alias(key)).distinct().withColumn(flag, F.lit(True))
+
+    keys = sales.groupBy(F.col(column).alias("key")).agg(F.count("*").alias("lines"), F.sum("sls_sales").alias("sales"))
+    unmatched = keys.join(known.toDF("key").distinct(), "key", "left_anti")
+    text = F.col("key").cast("string")
+    unmatched = unmatched.withColumns({"key": text, "tidied": F.upper(F.trim(text))})
+    unmatched = join_on(unmatched, listed(known, "tidied", "is_misspelled"), ["tidied"])
+    unmatched = join_on(unmatched, listed(arriving, "key", "arrives"), ["key"])
+    cause = (
+        F.when(F.col("key").isNull(), "missing")
+        .when(F.col("is_misspelled"), "misspelled")
+        .when(F.col("arrives"), "arrives_later")
+        .otherwise("unknown")
+    )
+    return unmatched.select("key", cause.alias("cause"), "lines", "sales")
+
+
 def gender_sources(silver: Layer) -> DataFrame:
     """Each pairing of CRM and ERP gender: how often it occurs, who supplies the gold value, and if they clash."""
     crm = silver.customers.groupBy(F.col("cst_key").alias("cid"), F.col("cst_gndr").alias("crm_gender"))
@@ -155,6 +206,21 @@ def repeated_sales_lines(sales: DataFrame) -> DataFrame:
     return pairs.where(F.col("line_count") > 1)
 
 
+def contradictory_orders(sales: DataFrame) -> DataFrame:
+    """Orders whose lines name different buyers, order dates or due dates, with the extremes of each.
+
+    These belong to the order, but the feed repeats them on every line. Where they differ, reports count the order
+    under two buyers or in two months. A null contradicts nothing.
+    """
+    shared = {"customer_id": "sls_cust_id", "order_date": "sls_order_dt", "due_date": "sls_due_dt"}
+    extremes = []
+    for name, column in shared.items():
+        extremes += [F.min(column).alias(f"min_{name}"), F.max(column).alias(f"max_{name}")]
+    orders = sales.dropna(subset="sls_ord_num").groupBy(F.col("sls_ord_num").alias("order_number"))
+    orders = orders.agg(F.count("*").alias("line_count"), total("sls_sales").alias("total_sales"), *extremes)
+    return orders.where(any_of(F.col(f"min_{name}") < F.col(f"max_{name}") for name in shared))
+
+
 def price_outliers(sales: DataFrame, factor: int = 5) -> DataFrame:
     """Lines priced over `factor` times their product's median, or under that fraction of it.
 

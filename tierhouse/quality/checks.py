@@ -12,6 +12,7 @@ from tierhouse.functions.amounts import default_null
 from tierhouse.operators import rules
 from tierhouse.operators.rules import ValueRule
 from tierhouse.operators.versions import current_only
+from tierhouse.plans.cleaning import clean_sales
 from tierhouse.plans.star import customer_rows, product_rows
 from tierhouse.quality.suites import plausible_raw_date
 from tierhouse.sources.frames import union_all
@@ -37,13 +38,13 @@ CODE_COLUMNS = {
 
 def primary_key_violations(bronze: Layer, silver: Layer) -> DataFrame:
     """Null and repeated customer and product ids in both layers, with their row counts."""
-    return union_all(
-        rules.unique_not_null(key)
-        .findings(layer[table])
-        .select(F.lit(name).alias("layer"), F.lit(table).alias("table_name"), F.col(key).alias("key_value"), "row_count")
-        for name, layer in ((BRONZE, bronze), (SILVER, silver))
-        for table, key in PRIMARY_KEYS.items()
-    )
+
+    def violations(name: str, layer: Layer, table: str) -> DataFrame:
+        found = rules.unique_not_null(PRIMARY_KEYS[table]).findings(layer[table]).toDF("key_value", "row_count")
+        return found.select(F.lit(name).alias("layer"), F.lit(table).alias("table_name"), "*")
+
+    layers = {BRONZE: bronze, SILVER: silver}
+    return union_all(violations(name, layer, table) for name, layer in layers.items() for table in PRIMARY_KEYS)
 
 
 def padded_values(silver: Layer) -> DataFrame:
@@ -65,6 +66,15 @@ def implausible_raw_dates(sales: DataFrame, columns: Iterable[str] = schemas.SAL
     return found.withColumn("raw_value", F.nullif("raw_value", F.lit(0)))
 
 
+def misordered_sales(raw_sales: DataFrame) -> DataFrame:
+    """The cleaned lines that were ordered after they were shipped or due.
+
+    Integer dates sort like the days that they spell, so only lines that are out of order as delivered are cleaned.
+    """
+    in_order = rules.ordered(*schemas.SALES_DATES)
+    return in_order.findings(clean_sales(in_order.findings(raw_sales)))
+
+
 def lookup_sides(silver: Layer) -> dict[str, tuple[DataFrame, DataFrame]]:
     """For each join of the gold build, the keys that seek and the keys that are looked up, as `key`."""
 

@@ -1,4 +1,4 @@
-"""Column statistics of raw tables."""
+"""Column statistics, for a first look at raw tables and for the catalog of finished ones."""
 
 from __future__ import annotations
 
@@ -12,54 +12,55 @@ from tierhouse.functions.amounts import total
 from tierhouse.functions.text import is_blank, is_padded
 from tierhouse.sources.frames import summary_frame, union_all
 
+_STATISTICS = ("row_count", "null_count", "distinct_count", "min_value", "max_value")
+_COLUMNS_SCHEMA = (
+    "column_no int, table_name string, position int, column_name string, data_type string, description string"
+)
+
 
 def profile_columns(tables: Mapping[str, DataFrame]) -> DataFrame:
-    """Nulls, exact distinct values and range of every text, date or integer column, plus blanks and padding.
-
-    Each table is read once. Values are counted before the shuffle, and all statistics come from those counts.
-    """
-    spark = next(iter(tables.values())).sparkSession
-    fields = [(table, field) for table, df in tables.items() for field in df.schema]
-    cells = union_all(
-        df.select(F.inline(F.array(*(_cell(no, field) for no, (of, field) in enumerate(fields) if of == table))))
-        for table, df in tables.items()
+    """Nulls, exact distinct values and range of every text, date or integer column, plus blanks and padding."""
+    is_text = F.col("data_type") == StringType().simpleString()
+    for_text = (F.when(is_text, F.col(name)).alias(name) for name in ("blank_count", "padded_count", "max_length"))
+    return _profile(tables).select("table_name", "column_name", *_STATISTICS, *for_text)
+
+
+def data_catalog(tables: Mapping[str, DataFrame]) -> DataFrame:
+    """Every column's position, type and stored description, beside statistics of what it holds."""
+    return _profile(tables).select("table_name", "position", "column_name", "data_type", "description", *_STATISTICS)
+
+
+def _profile(tables: Mapping[str, DataFrame]) -> DataFrame:
+    """Each table is read once. Values are counted before the shuffle, and all statistics come from those counts."""
+    columns, cells = [], []
+    for table, df in tables.items():
+        numbered = list(enumerate(df.schema, start=len(columns)))
+        cells.append(df.select(F.inline(F.array(*(_cell(no, field) for no, field in numbered)))))
+        columns += [
+            (no, table, position, field.name, field.dataType.simpleString(), field.metadata.get("comment"))
+            for position, (no, field) in enumerate(numbered, start=1)
+        ]
+    statistics = _statistics(union_all(cells).groupBy("column_no", "text", "number").count())
+    return (
+        summary_frame(statistics.sparkSession, columns, _COLUMNS_SCHEMA)
+        .join(statistics, "column_no", "left")
+        .fillna(0, subset=[name for name in statistics.columns if name.endswith("_count")])
+        .withColumns({"min_value": _shown(F.col("least")), "max_value": _shown(F.col("greatest"))})
     )
+
+
+def _statistics(value_counts: DataFrame) -> DataFrame:
     text, number, rows = F.col("text"), F.col("number"), F.col("count")
     is_null = text.isNull() & number.isNull()
-    statistics = (
-        cells.groupBy("column_no", "text", "number")
-        .count()
-        .groupBy("column_no")
-        .agg(
-            F.sum(rows).alias("row_count"),
-            total(F.when(is_null, rows)).alias("null_count"),
-            F.count_if(~is_null).alias("distinct_count"),
-            F.struct(F.min(text).alias("text"), F.min(number).alias("number")).alias("least"),
-            F.struct(F.max(text).alias("text"), F.max(number).alias("number")).alias("greatest"),
-            total(F.when(is_blank(text), rows)).alias("blank_count"),
-            total(F.when(is_padded(text) & ~is_blank(text), rows)).alias("padded_count"),
-            F.max(F.length(text)).alias("max_length"),
-        )
-    )
-    columns = summary_frame(
-        spark,
-        ((no, table, field.name, field.dataType.typeName()) for no, (table, field) in enumerate(fields)),
-        "column_no int, table_name string, column_name string, type string",
-    )
-    is_text = F.col("type") == StringType.typeName()
-    counts = ["row_count", "null_count", "distinct_count", "blank_count", "padded_count"]
-    return (
-        columns.join(statistics, "column_no", "left")
-        .fillna(0, subset=counts)
-        .select(
-            "table_name",
-            "column_name",
-            *counts[:3],
-            _shown(F.col("least")).alias("min_value"),
-            _shown(F.col("greatest")).alias("max_value"),
-            *(F.when(is_text, F.col(name)).alias(name) for name in counts[3:]),
-            "max_length",
-        )
+    return value_counts.groupBy("column_no").agg(
+        F.sum(rows).alias("row_count"),
+        F.sum(F.when(is_null, rows)).alias("null_count"),
+        F.count_if(~is_null).alias("distinct_count"),
+        F.struct(F.min(text).alias("text"), F.min(number).alias("number")).alias("least"),
+        F.struct(F.max(text).alias("text"), F.max(number).alias("number")).alias("greatest"),
+        F.sum(F.when(is_blank(text), rows)).alias("blank_count"),
+        F.sum(F.when(is_padded(text) & ~is_blank(text), rows)).alias("padded_count"),
+        F.max(F.length(text)).alias("max_length"),
     )
 
 
@@ -75,5 +76,6 @@ def _cell(column_no: int, field: StructField) -> Column:
 
 def _shown(extreme: Column) -> Column:
     as_date = F.date_from_unix_date(extreme["number"].cast("int")).cast("string")
-    number = F.when(F.col("type") == DateType.typeName(), as_date).otherwise(extreme["number"].cast("string"))
+    is_date = F.col("data_type") == DateType().simpleString()
+    number = F.when(is_date, as_date).otherwise(extreme["number"].cast("string"))
     return F.coalesce(extreme["text"], number)

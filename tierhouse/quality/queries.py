@@ -4,22 +4,22 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tierhouse.plans.build import stored_suite
 from tierhouse.plans.cleaning import PRODUCT_COLUMNS, clean_layer
 from tierhouse.plans.extract import silver_of, star_of, warehouse_of
-from tierhouse.plans.gold import load_gold, read_star
+from tierhouse.plans.gold import load_gold
 from tierhouse.plans.star import DerivedStar
 from tierhouse.quality import audits, checks
-from tierhouse.quality.profile import profile_columns
+from tierhouse.quality.profile import data_catalog, profile_columns
 from tierhouse.quality.suites import SALES_AMOUNTS, gold_suite, silver_suite
-from tierhouse.schemas import FEEDS
-from tierhouse.sources.layers import AS_OF, read_full_extract
-from tierhouse.sources.warehouse import BRONZE, SILVER
+from tierhouse.schemas import FEEDS, GOLD_COLUMNS
+from tierhouse.sources.layers import AS_OF, read_daily_extracts, read_full_extract
+from tierhouse.sources.warehouse import GOLD, SILVER
 
 
 def silver_quality_suite(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load silver, run its sixteen checks on the stored tables and report each outcome."""
-    warehouse = warehouse_of(spark, data_dir)
-    suite = silver_suite(warehouse.read_layer(BRONZE), warehouse.read_layer(SILVER), AS_OF)
+    suite = stored_suite(warehouse_of(spark, data_dir), SILVER, AS_OF)
     return suite.run(spark).select("check_no", "table_name", "findings", "status")
 
 
@@ -27,7 +27,7 @@ def gold_quality_suite(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load silver and gold, run the six gold checks on the stored tables and report each outcome."""
     warehouse = warehouse_of(spark, data_dir)
     load_gold(warehouse)
-    return gold_suite(read_star(warehouse)).run(spark).select("check_name", "rows_checked", "findings", "status")
+    return stored_suite(warehouse, GOLD, AS_OF).run(spark).select("check_name", "rows_checked", "findings", "status")
 
 
 def check_primary_keys(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -64,7 +64,7 @@ def check_raw_sales_dates(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def check_sales_date_order(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sales lines ordered after they were shipped or due."""
-    return _silver_findings(spark, data_dir, "sales_date_order")
+    return checks.misordered_sales(read_full_extract(spark, data_dir).sales)
 
 
 def check_sales_amounts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -93,6 +93,13 @@ def profile_bronze_columns(spark: SparkSession, data_dir: str) -> DataFrame:
     return profile_columns({table: bronze[table] for table in FEEDS})
 
 
+def gold_data_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load gold and document it for analysts: each stored column's type, description, nulls, variety and range."""
+    warehouse = warehouse_of(spark, data_dir)
+    load_gold(warehouse)
+    return data_catalog({table: warehouse.table(GOLD, table).read() for table in GOLD_COLUMNS})
+
+
 def layer_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Monthly sales rows and amounts in all three layers, with the effects of repairs and of join fan-out."""
     bronze = read_full_extract(spark, data_dir)
@@ -120,6 +127,11 @@ def audit_crm_erp_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     return audits.unshared_customer_numbers(silver_of(spark, data_dir))
 
 
+def audit_unmatched_sales(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Why sales find no customer or product: a missing, misspelled, late or unknown key."""
+    return audits.unmatched_sales(silver_of(spark, data_dir), read_daily_extracts(spark, data_dir))
+
+
 def audit_gender_sources(spark: SparkSession, data_dir: str) -> DataFrame:
     """How often CRM and ERP disagree on gender, and which of them supplies the gold value."""
     return audits.gender_sources(silver_of(spark, data_dir))
@@ -130,6 +142,11 @@ def audit_repeated_sales_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     return audits.repeated_sales_lines(silver_of(spark, data_dir).sales)
 
 
+def audit_contradictory_orders(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Orders whose lines disagree on the buyer, the order date or the due date."""
+    return audits.contradictory_orders(silver_of(spark, data_dir).sales)
+
+
 def audit_price_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sales lines priced far from their product's median."""
     return audits.price_outliers(silver_of(spark, data_dir).sales)

@@ -17,7 +17,8 @@ from tierhouse.sources.scratch import materialize
 
 def product_pairs(sales: DataFrame, min_orders: int = 3) -> DataFrame:
     """Product pairs that share at least `min_orders` orders. A lift above 1 is more than chance would give."""
-    members = materialize(sales.select("sls_ord_num", "sls_prd_key").dropna().distinct().toDF("group", "item"), "orders")
+    members = sales.select("sls_ord_num", "sls_prd_key").dropna().distinct()
+    members = materialize(members.toDF("group", "item"), "orders")
     all_orders = members.agg(F.count_distinct("group")).scalar()
     popularity = measured(members.groupBy("item").count().where(F.col("count") >= min_orders), "product-orders")
 
@@ -33,7 +34,8 @@ def category_sets(
 ) -> DataFrame:
     """All sets of category ids, of any size, that enough orders contain, mined with parallel FP-growth."""
     categories = current_only(products, "prd_end_dt").select("sls_prd_key", "cat_id").dropna().distinct()
-    lines = lookup(sales.select("sls_ord_num", "sls_prd_key").dropna(), measured(categories, "categories"), ["sls_prd_key"])
+    lines = sales.select("sls_ord_num", "sls_prd_key").dropna()
+    lines = lookup(lines, measured(categories, "categories"), ["sls_prd_key"])
     # A basket holds each category once, so its size doesn't depend on the number of lines.
     baskets = lines.dropna().groupBy("sls_ord_num").agg(F.collect_set("cat_id").alias("items")).select("items")
     baskets = materialize(baskets, "baskets")

@@ -5,7 +5,7 @@ from __future__ import annotations
 from datetime import date
 from fractions import Fraction
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tierhouse.functions.amounts import total
@@ -66,6 +66,8 @@ def rfm_scores(sales: DataFrame, as_of: date) -> DataFrame:
     values = buyers.withColumns(merits).unpivot([], list(merits), "score", "merit")
     quintiles = {f"q{grade}": Fraction(grade, _GRADES) for grade in range(1, _GRADES)}
     cuts = {score: found for score, *found in exact_quantiles(values, ["score"], "merit", quintiles).collect()}
-    return buyers.withColumns(
-        {score: sum(((merit > cut).cast("int") for cut in cuts.get(score, ())), F.lit(1)) for score, merit in merits.items()}
-    )
+
+    def grade(score: str) -> Column:
+        return sum(((merits[score] > cut).cast("int") for cut in cuts.get(score, ())), F.lit(1))
+
+    return buyers.withColumns({score: grade(score) for score in merits})

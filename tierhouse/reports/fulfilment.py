@@ -56,7 +56,11 @@ def open_backlog(sales: DataFrame, first_day: date, last_day: date) -> DataFrame
         named = (amount.cast("bigint").alias(name) for amount, name in zip(amounts, measures))
         return F.struct(F.greatest(day, F.lit(first_day)).alias("snapshot_date"), *named)
 
-    steps = [change(ordered, lines, value, zero), change(overdue_from, zero, zero, overdue), change(shipped, -lines, -value, -overdue)]
+    steps = [
+        change(ordered, lines, value, zero),
+        change(overdue_from, zero, zero, overdue),
+        change(shipped, -lines, -value, -overdue),
+    ]
     changes = spans.select(F.inline(F.array(*steps))).where(F.col("snapshot_date") <= F.lit(last_day))
     calendar = sales.sparkSession.range((last_day - first_day).days + 1, numPartitions=1)
     calendar = calendar.select(F.date_add(F.lit(first_day), F.col("id").cast("int")).alias("snapshot_date"))

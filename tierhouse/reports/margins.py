@@ -17,7 +17,9 @@ def sales_at_version(sales: DataFrame, products: DataFrame) -> DataFrame:
     """
     in_force = F.col("end_date").isNull() | (F.col("end_date") >= F.col("start_date"))
     versions = renamed(products, PRODUCT_NAMES).where(in_force)
-    versions = versions.selectExpr("product_number", "product_id", "category_id", "start_date AS version_start", "cost AS unit_cost")
+    versions = versions.selectExpr(
+        "product_number", "product_id", "category_id", "start_date AS version_start", "cost AS unit_cost"
+    )
     precedence = [F.desc_nulls_last(name) for name in ("product_id", "unit_cost", "category_id")]
     versions = latest_per_key(versions, ["product_number", "version_start"], precedence)
 
@@ -28,8 +30,8 @@ def sales_at_version(sales: DataFrame, products: DataFrame) -> DataFrame:
 
 def quarterly_margins(priced: DataFrame) -> DataFrame:
     """Gross margin per category and quarter, over the lines of `sales_at_version` that have one."""
-    margin = F.col("margin")
-    quarters = priced.dropna(subset="margin").groupBy("category_id", F.trunc("order_date", "quarter").alias("order_quarter"))
+    margin, quarter = F.col("margin"), F.trunc("order_date", "quarter").alias("order_quarter")
+    quarters = priced.dropna(subset="margin").groupBy("category_id", quarter)
     return quarters.agg(
         F.count("*").alias("line_count"),
         F.sum("sales").alias("total_sales"),

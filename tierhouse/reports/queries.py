@@ -7,7 +7,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from tierhouse.plans.extract import silver_of, star_of
-from tierhouse.reports import baskets, buyers, dimensions, fulfilment, margins, sales
+from tierhouse.reports import baskets, buyers, fulfilment, margins, sales, tables
 from tierhouse.sources.layers import AS_OF
 from tierhouse.sources.warehouse import GOLD, Warehouse
 
@@ -16,17 +16,17 @@ REPORTING_PERIOD = (date(2021, 1, 1), date(2025, 12, 31))
 
 def report_customers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store and return the customer report: age, orders, spending and first and last purchase."""
-    return _stored("report_customers", dimensions.customer_report(star_of(spark, data_dir), AS_OF))
+    return _stored(spark, data_dir, tables.CUSTOMER_REPORT)
 
 
 def report_products(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store and return the product report: orders, buyers, sales and average selling price."""
-    return _stored("report_products", dimensions.product_report(star_of(spark, data_dir)))
+    return _stored(spark, data_dir, tables.PRODUCT_REPORT)
 
 
 def report_sales_monthly(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store and return monthly sales with the year to date and the growth on the year before."""
-    return _stored("report_sales_monthly", sales.monthly_report(star_of(spark, data_dir)))
+    return _stored(spark, data_dir, tables.MONTHLY_REPORT)
 
 
 def sales_cube(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -81,7 +81,7 @@ def frequent_category_sets(spark: SparkSession, data_dir: str) -> DataFrame:
     return baskets.category_sets(silver.sales, silver.products)
 
 
-def _stored(name: str, report: DataFrame) -> DataFrame:
-    table = Warehouse.temporary(report.sparkSession).table(GOLD, name)
-    table.replace(report)
-    return table.read()
+def _stored(spark: SparkSession, data_dir: str, report: str) -> DataFrame:
+    warehouse = Warehouse.temporary(spark)
+    tables.load_reports(warehouse, star_of(spark, data_dir), AS_OF, tables=[report])
+    return warehouse.table(GOLD, report).read()

@@ -12,10 +12,11 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, StringType
 
-from tierhouse.operators.joins import measured
+from tierhouse.operators.joins import join_on
 from tierhouse.schemas import Feed, Field
 from tierhouse.sources.files import Files, escape_glob
 from tierhouse.sources.scratch import materialize
+from tierhouse.sources.tables import Draft, Table
 
 # Why a line is bad, in the order in which the reasons apply.
 REASONS = ("field_count", "bad_integer", "bad_date", "too_long")
@@ -31,10 +32,9 @@ def parse_lines(lines: DataFrame, feed: Feed) -> DataFrame:
     Adds the feed's columns, and `reason` and `bad_column`, which are null for a good line.
     """
     fields, values, fault = _parsing_columns(feed)
-    # Going through a generator keeps the optimizer from repeating the split in every filter on a field.
+    # Going through generators keeps the optimizer from repeating the split and the checks in every later filter.
     split = lines.withColumn("_fields", F.explode(F.array(fields)))
-    checked = split.withColumns(values).withColumn("_fault", fault)
-    return checked.select(*lines.columns, *feed.columns, "_fault.reason", "_fault.bad_column")
+    return split.withColumns(values).select(*lines.columns, *feed.columns, F.inline(F.array(fault)))
 
 
 def parse_delivered_lines(lines: DataFrame, feed: Feed) -> DataFrame:
@@ -42,41 +42,53 @@ def parse_delivered_lines(lines: DataFrame, feed: Feed) -> DataFrame:
     return parse_lines(lines.where((F.col("feed") == feed.table) & _is_data_line()), feed)
 
 
-def good_rows(parsed: DataFrame) -> DataFrame:
-    return parsed.where(F.col("reason").isNull())
-
-
 def bad_lines(parsed: DataFrame) -> DataFrame:
     return parsed.where(F.col("reason").isNotNull()).select(*REJECT_COLUMNS)
 
 
-def read_feed(spark: SparkSession, source_dir: str, feed: Feed) -> tuple[DataFrame, DataFrame]:
-    """Parse a feed's files once; returns the good rows, and the bad lines with their file and line number.
+def draft_lines(table: Table, parsed: DataFrame) -> tuple[Draft, Draft]:
+    """Write parsed lines once, as a draft of the good ones and one of the bad ones, which keep their text."""
+    is_good = F.col("reason").isNull()
+    return table.draft_apart(parsed.withColumn("line_text", F.when(~is_good, F.col("line_text"))), is_good)
+
+
+def draft_feed(table: Table, source_dir: str, feed: Feed) -> tuple[Draft, DataFrame]:
+    """Parse a feed's files once; returns a draft of the good rows, and the bad lines with file and line number.
 
-    Large files are read in parallel splits. A split doesn't know how many lines precede it, so the parsed
-    rows are stored with their position, and headers and line numbers follow from the extent of each split.
+    Large files are read in parallel splits. A split doesn't know how many lines precede it, so the lines are
+    written with their position, and headers and line numbers follow from the extent of each split.
     """
-    base, lines = _scan_files(spark, source_dir, feed)
-    is_bad = F.col("reason").isNotNull()
-    parsed = parse_lines(lines, feed).withColumn("line_text", F.when(is_bad, F.col("line_text")))
-    parsed = materialize(parsed, f"parsed-{feed.table}")
-    extents = parsed.groupBy("_path", "_split").agg(F.min("_position").alias("_first"), F.count("*").alias("_lines"))
-    extents = measured(extents, "csv-splits")
+    base, lines = _scan_files(table.spark, source_dir, feed)
+    rows, rejects = draft_lines(table, parse_lines(lines, feed))
+    good, bad = table.read_draft(rows), table.read_draft(rejects)
+    splits = materialize(_describe_splits(good.union(bad)), "csv-splits")
 
-    headers = extents.where(F.col("_split") == 0).select(F.col("_first").alias("_position"))
-    rows = good_rows(parsed).join(headers, "_position", "left_anti").select(*feed.columns)
+    # A header fails as data unless all of the feed's columns are text. Only then are the rows written twice.
+    passed_headers = splits.where((F.col("_split") == 0) & F.col("_first_is_good"))
+    if not passed_headers.isEmpty():
+        data = good.join(passed_headers, F.col("_position") == F.col("_first"), "left_anti")
+        rows = table.draft(data.select(*feed.columns))
 
-    earlier_lines = F.sum("_lines").over(Window.partitionBy("_path").orderBy("_split")) - F.col("_lines")
     path = F.url_decode(F.replace("_path", F.lit("+"), F.lit("%2B")))
-    located = parsed.where(is_bad).join(extents.withColumn("_before", earlier_lines), ["_path", "_split"])
-    located = located.withColumns(
+    located = join_on(bad, splits, ["_path", "_split"]).withColumns(
         {
             "feed": F.lit(feed.table),
             "file_name": F.substr(path, F.lit(len(base) + 2)),
-            "line_no": F.col("_before") + F.col("_position") - F.col("_first") + 1,
+            "line_no": F.col("_lines_before") + F.col("_position") - F.col("_first") + 1,
         }
     )
-    return rows, bad_lines(located.where(_is_data_line()))
+    return rows.select(feed.columns), bad_lines(located.where(_is_data_line()))
+
+
+def _describe_splits(lines: DataFrame) -> DataFrame:
+    """Per split of a file: the position of its first line, whether that is good, and the lines before it."""
+    splits = lines.groupBy("_path", "_split").agg(
+        F.min("_position").alias("_first"),
+        F.min_by(F.col("reason").isNull(), "_position").alias("_first_is_good"),
+        F.count("*").alias("_lines"),
+    )
+    through_split = F.sum("_lines").over(Window.partitionBy("_path").orderBy("_split"))
+    return splits.withColumn("_lines_before", through_split - F.col("_lines"))
 
 
 def _is_data_line() -> Column:

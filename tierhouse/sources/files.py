@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from contextlib import contextmanager
 from uuid import uuid4
 
 from pyspark.sql import SparkSession
@@ -51,6 +53,16 @@ class Files:
         if self._system.exists(target) or not self._system.rename(pending, target):
             raise FileExistsError(f"{path} was created by another writer")
 
+    @contextmanager
+    def temporary_folder(self, parent: str) -> Iterator[str]:
+        """Create a new folder with a random name inside `parent`, and remove that new folder after the block."""
+        own = self._path(f"{parent}/job-{uuid4().hex}")
+        self._system.mkdirs(own)
+        try:
+            yield own.toString()
+        finally:
+            self._system.delete(own, True)
+
     def _matches(self, folder: str, pattern: str):
         return self._system.globStatus(self._path(f"{escape_glob(folder)}/{pattern}")) or []
 

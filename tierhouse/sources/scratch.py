@@ -3,11 +3,17 @@
 from __future__ import annotations
 
 import tempfile
+from collections.abc import Iterator
+from contextlib import contextmanager
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tierhouse.sources.files import Files, escape_glob
+
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
+# A thread-local Spark property, so that the threads which a job starts inherit it and other jobs don't see it.
+_JOB_FOLDER = "tierhouse.jobFolder"
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -27,12 +33,27 @@ def scratch_path(spark: SparkSession, purpose: str) -> str:
     return f"{shared_folder(spark)}/tierhouse/{purpose}-{uuid4().hex}"
 
 
+@contextmanager
+def job_scratch(spark: SparkSession) -> Iterator[None]:
+    """Keep what is materialized inside the block only until it ends. For jobs that store their results in tables."""
+    context, parent = spark.sparkContext, f"{shared_folder(spark)}/tierhouse"
+    outer = context.getLocalProperty(_JOB_FOLDER)
+    with Files(spark, parent).temporary_folder(parent) as folder:
+        context.setLocalProperty(_JOB_FOLDER, folder)
+        try:
+            yield
+        finally:
+            context.setLocalProperty(_JOB_FOLDER, outer)
+
+
 def materialize(df: DataFrame, purpose: str) -> DataFrame:
     """Compute `df` once and read it back from the shared folder.
 
     Parquet rather than `checkpoint()`, so that later steps prune columns and Spark knows the true size when
     it decides whether to broadcast.
     """
-    path = scratch_path(df.sparkSession, purpose)
+    spark = df.sparkSession
+    job_folder = spark.sparkContext.getLocalProperty(_JOB_FOLDER)
+    path = f"{job_folder}/{purpose}-{uuid4().hex}" if job_folder else scratch_path(spark, purpose)
     df.write.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
+    return spark.read.schema(df.schema).parquet(escape_glob(path))

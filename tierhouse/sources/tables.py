@@ -9,12 +9,13 @@ Nothing is deleted; `Table.unused_folders` tells a retention job what may go. On
 from __future__ import annotations
 
 import json
-from collections.abc import Callable, Collection, Mapping
-from dataclasses import asdict, dataclass, field
+from collections import Counter
+from collections.abc import Callable, Collection, Iterable, Mapping
+from dataclasses import asdict, dataclass, field, replace
 from typing import Any
 from uuid import uuid4
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -22,12 +23,16 @@ from tierhouse.sources.files import Files, escape_glob
 from tierhouse.sources.frames import summary_frame
 
 WRITE_ID = "dwh_write"
-NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
+_SIDE = "dwh_side"
+_NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
+
+# What has been applied to a table, such as extract dates or a stream's last batch. Stored with each version.
+Marks = Mapping[str, Any] | None
 
 
 @dataclass(frozen=True)
 class Version:
-    """One state of a table. `marks` records what has been applied to it, such as extract dates."""
+    """One state of a table."""
 
     number: int = 0
     schema: dict[str, Any] | None = None
@@ -36,9 +41,14 @@ class Version:
     marks: dict[str, Any] = field(default_factory=dict)
 
     def folders_of(self, partitions: Collection) -> list[str]:
-        values = {NULL_PARTITION if value is None else str(value) for value in partitions}
+        values = {None if value is None else str(value) for value in partitions}
         return [folder for folder in self.folders if _partition_value(folder) in values]
 
+    def scattered_partitions(self, min_folders: int) -> set[str | None]:
+        """The partitions whose rows lie in at least that many folders."""
+        counts = Counter(map(_partition_value, self.folders))
+        return {value for value, count in counts.items() if count >= min_folders}
+
 
 @dataclass(frozen=True)
 class Draft:
@@ -50,9 +60,17 @@ class Draft:
     rows: int | None = None
 
     @property
-    def partitions(self) -> list[str]:
+    def partitions(self) -> set[str | None]:
         """The partition values that have rows, as text."""
-        return [_partition_value(folder) for folder in self.folders]
+        return set(map(_partition_value, self.folders))
+
+    def select(self, columns: Iterable[str]) -> Draft:
+        """The same files, of which readers will see only these columns."""
+        return replace(self, schema=StructType([self.schema[name] for name in columns]))
+
+    def union(self, other: Draft) -> Draft:
+        """The rows of both drafts, with the columns of this one."""
+        return replace(self, folders=self.folders + other.folders, rows=self.rows + other.rows)
 
 
 class Table:
@@ -94,25 +112,32 @@ class Table:
         return self.read().count()
 
     def draft(self, df: DataFrame, partition_by: str | None = None) -> Draft:
-        """Write rows next to the table without changing it. Partition values are dates, integers or words."""
-        folder = f"data/{WRITE_ID}=w{uuid4().hex}"
-        if partition_by:
-            # Gives few files per partition, while a crowded partition is still written by many tasks.
-            df = df.hint("rebalance", partition_by)
-        written = Observation()
-        writer = df.observe(written, F.count(F.lit(1)).alias("rows")).write
-        writer.parquet(self._resolve(folder), partitionBy=partition_by)
-        folders = [folder]
+        """Write rows next to the table without changing it. Partition values are dates, integers or words.
+
+        Each task writes a file per partition that it meets, so rows for many partitions should be `clustered`.
+        """
+        folder, counts = self._write(df, partition_by, F.count("*").alias("rows"))
         if partition_by:
-            parts = self._files.names(self._resolve(folder), f"{partition_by}=*")
-            folders = [f"{folder}/{part}" for part in parts]
-        return Draft(df.schema, folders, partition_by, written.get["rows"])
+            folders = [f"{folder}/{part}" for part in self._files.names(self._resolve(folder), f"{partition_by}=*")]
+        else:
+            folders = [folder] if counts["rows"] else []
+        return Draft(df.schema, folders, partition_by, counts["rows"])
+
+    def draft_apart(self, df: DataFrame, condition: Column) -> tuple[Draft, Draft]:
+        """Write, in one pass, a draft of the rows that meet `condition` and one of all others."""
+        sides = ("met", "other")
+        sided = df.withColumn(_SIDE, F.when(condition, sides[0]).otherwise(sides[1]))
+        folder, counts = self._write(sided, _SIDE, *(F.count_if(F.col(_SIDE) == side).alias(side) for side in sides))
+        met, other = (
+            Draft(df.schema, [f"{folder}/{_SIDE}={side}"] if counts[side] else [], rows=counts[side]) for side in sides
+        )
+        return met, other
 
-    def publish(self, draft: Draft, marks: Mapping[str, Any] | None = None) -> None:
+    def publish(self, draft: Draft, marks: Marks = None) -> None:
         """Make the draft the whole table, whatever its earlier rows, columns and marks."""
         self._commit(self.version(), draft, [], dict(marks or {}))
 
-    def publish_partitions(self, draft: Draft, replacing: Collection, marks: Mapping[str, Any] | None = None) -> None:
+    def publish_partitions(self, draft: Draft, replacing: Collection, marks: Marks = None) -> None:
         """Add the draft's rows and drop the earlier rows of the partitions in `replacing`."""
         current = self.version()
         if current.number and current.partition_column != draft.partition_column:
@@ -121,18 +146,15 @@ class Table:
         kept = [folder for folder in current.folders if folder not in dropped]
         self._commit(current, draft, kept, {**current.marks, **(marks or {})})
 
-    def replace(self, df: DataFrame, partition_by: str | None = None, marks: Mapping[str, Any] | None = None) -> None:
+    def replace(self, df: DataFrame, partition_by: str | None = None, marks: Marks = None) -> None:
         """Full refresh."""
         self.publish(self.draft(df, partition_by), marks)
 
-    def append(self, df: DataFrame, partition_by: str | None = None, marks: Mapping[str, Any] | None = None) -> None:
+    def append(self, df: DataFrame, partition_by: str | None = None, marks: Marks = None) -> None:
         self.publish_partitions(self.draft(df, partition_by), (), marks)
 
     def update(
-        self,
-        change: Callable[[DataFrame], DataFrame],
-        partitions: Collection | None = None,
-        marks: Mapping[str, Any] | None = None,
+        self, change: Callable[[DataFrame], DataFrame], partitions: Collection | None = None, marks: Marks = None
     ) -> None:
         """Replace the rows of the listed partitions, or of the whole table, by what `change` makes of them."""
         current = self.version()
@@ -142,11 +164,14 @@ class Table:
         else:
             self.publish_partitions(draft, partitions, marks)
 
-    def mark(self, marks: Mapping[str, Any]) -> None:
-        """Record marks without touching any rows."""
+    def compact(self, min_folders: int = 2) -> None:
+        """Rewrite in large files whatever appends have scattered over at least `min_folders` folders."""
         current = self.version()
-        unchanged = Draft(StructType.fromJson(current.schema), [], current.partition_column)
-        self.publish_partitions(unchanged, (), marks)
+        if current.partition_column is None:
+            if len(current.folders) >= min_folders:
+                self.update(clustered)
+        elif scattered := current.scattered_partitions(min_folders):
+            self.update(lambda rows: clustered(rows, current.partition_column), scattered)
 
     def attach(self, paths: Collection[str], schema: StructType) -> None:
         """Make Parquet data that already lies elsewhere the table's content, without copying it."""
@@ -174,10 +199,14 @@ class Table:
             **self._read_options(version),
         )
 
+    def _write(self, df: DataFrame, partition_by: str | None, *counts: Column) -> tuple[str, dict[str, int]]:
+        folder, observation = f"data/{WRITE_ID}=w{uuid4().hex}", Observation()
+        df.observe(observation, *counts).write.parquet(self._resolve(folder), partitionBy=partition_by)
+        return folder, observation.get
+
     def _commit(self, current: Version, draft: Draft, kept: list[str], marks: dict[str, Any]) -> None:
-        folders = kept + (draft.folders if draft.rows != 0 else [])
         schema = draft.schema.toNullable().jsonValue()
-        version = Version(current.number + 1, schema, folders, draft.partition_column, marks)
+        version = Version(current.number + 1, schema, kept + draft.folders, draft.partition_column, marks)
         self._files.create_text(f"{self.location}/versions/{version.number:012d}.json", json.dumps(asdict(version)))
         if self.catalog_name:
             self.register()
@@ -189,6 +218,11 @@ class Table:
         return f"{self.location}/{folder}" if folder.startswith("data/") else folder
 
 
+def clustered(df: DataFrame, *columns: str) -> DataFrame:
+    """Shuffle rows so that they make few files per partition, while a crowded one is still written by many tasks."""
+    return df.hint("rebalance", *columns)
+
+
 def drop_catalog_entry(spark: SparkSession, name: str) -> None:
     """Forget a view or an external table. A managed table is refused, since dropping it deletes its files."""
     if not spark.catalog.tableExists(name):
@@ -199,8 +233,9 @@ def drop_catalog_entry(spark: SparkSession, name: str) -> None:
     spark.sql(f"DROP {'VIEW' if kind == 'VIEW' else 'TABLE'} {name}")
 
 
-def _partition_value(folder: str) -> str:
-    return folder.rpartition("=")[2]
+def _partition_value(folder: str) -> str | None:
+    value = folder.rpartition("=")[2]
+    return None if value == _NULL_PARTITION else value
 
 
 def _one_pattern(paths: list[str]) -> str:

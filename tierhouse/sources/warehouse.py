@@ -15,6 +15,7 @@ from tierhouse.sources.tables import Table
 BRONZE, SILVER, GOLD = "bronze", "silver", "gold"
 # Rejected rows and check results.
 QUALITY = "quality"
+LAYERS = (BRONZE, SILVER, GOLD, QUALITY)
 
 
 class Warehouse:
@@ -32,7 +33,7 @@ class Warehouse:
         self.catalog_prefix = catalog_prefix
         self.table = cache(self._open_table)
         if catalog_prefix is not None:
-            for layer in (BRONZE, SILVER, GOLD, QUALITY):
+            for layer in LAYERS:
                 folder = f"{self.location}/{layer}".replace("'", "\\'")
                 spark.sql(f"CREATE NAMESPACE IF NOT EXISTS {self.namespace(layer)} LOCATION '{folder}'")
 
@@ -50,6 +51,11 @@ class Warehouse:
     def catalog_name(self, layer: str, table: str) -> str:
         return f"{self.namespace(layer)}.`{table}`"
 
+    def tables(self, layer: str) -> list[Table]:
+        """The tables that have been published in a layer."""
+        found = (self.table(layer, name) for name in self.files.names(f"{self.location}/{layer}"))
+        return [table for table in found if table.exists()]
+
     def read_layer(self, layer: str) -> Layer:
         """The stored bronze or silver tables."""
         return Layer(lambda table: self.table(layer, table).read())
@@ -62,9 +68,8 @@ class Warehouse:
 
     def register(self, layer: str) -> None:
         """Enter a layer's stored tables in the catalog, as a session without a metastore needs at its start."""
-        for name in self.files.names(f"{self.location}/{layer}"):
-            if self.table(layer, name).exists():
-                self.table(layer, name).register()
+        for table in self.tables(layer):
+            table.register()
 
     def _open_table(self, layer: str, name: str) -> Table:
         catalog_name = None if self.catalog_prefix is None else self.catalog_name(layer, name)

@@ -11,11 +11,11 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
 from tierhouse.sources.files import escape_glob
-from tierhouse.sources.tables import Table
+from tierhouse.sources.tables import Draft, Table, clustered
 
 BUCKET = "dwh_bucket"
-DEFAULT_BUCKETS = 8
 DEFAULT_BATCH_BYTES = 64 << 30
+_MIN_BUCKETS, _MAX_BUCKETS = 8, 4096
 
 
 def read_parquet_stream(
@@ -49,7 +49,11 @@ class Batch:
 
     def append(self, table: Table, rows: DataFrame, partition_by: str | None = None) -> None:
         if not self._is_in(table):
-            table.append(rows, partition_by, self._marks())
+            self.append_draft(table, table.draft(rows, partition_by))
+
+    def append_draft(self, table: Table, draft: Draft) -> None:
+        if not self._is_in(table):
+            table.publish_partitions(draft, (), self._marks())
 
     def upsert(
         self,
@@ -57,26 +61,28 @@ class Batch:
         rows: DataFrame,
         keys: Sequence[str],
         combine: Callable[[DataFrame], DataFrame],
-        buckets: int = DEFAULT_BUCKETS,
+        buckets: int | None = None,
     ) -> None:
         """Fold `rows` into a table that is stored in hash buckets of `keys`, rewriting only the buckets hit.
 
         `combine` reduces the rows of each key to their stored form, and has to accept its own output as input.
-        The first batch fixes the table's number of buckets.
+        The first batch fixes the table's number of buckets: `buckets`, or else one per core of the cluster.
         """
         current = table.version()
-        buckets = current.marks.get("buckets", buckets)
+        cores = table.spark.sparkContext.defaultParallelism
+        buckets = current.marks.get("buckets") or buckets or min(max(cores, _MIN_BUCKETS), _MAX_BUCKETS)
+        bucket = F.pmod(F.xxhash64(*keys), F.lit(buckets)).cast("int")
 
-        def stored_form(df: DataFrame) -> DataFrame:
-            return combine(df).withColumn(BUCKET, F.pmod(F.xxhash64(*keys), F.lit(buckets)).cast("int"))
+        def write(df: DataFrame) -> Draft:
+            return table.draft(clustered(combine(df).withColumn(BUCKET, bucket), BUCKET), BUCKET)
 
         # Written even for a replay, because a stateful stream commits its state only if the batch is read.
-        draft = table.draft(stored_form(rows), BUCKET)
+        draft = write(rows)
         if self._is_in(table):
             return
         hit = draft.partitions
         if current.folders_of(hit):
-            draft = table.draft(stored_form(table.read(hit).unionByName(table.read_draft(draft))), BUCKET)
+            draft = write(table.read(hit).unionByName(table.read_draft(draft)))
         table.publish_partitions(draft, hit, {**self._marks(), "buckets": buckets})
 
     def _marks(self) -> dict[str, int]:

@@ -73,8 +73,9 @@ def stream_order_totals(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_quality_monitor(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rule violations per daily sales extract, counted while its rows arrive."""
     table, silver = Warehouse.temporary(spark).table(QUALITY, "sales_extract_monitor"), silver_of(spark, data_dir)
-    ids, numbers = silver.customers.select("cst_id"), current_only(silver.products, "prd_end_dt").select("sls_prd_key")
-    known = gather(spark, [lambda: materialize(ids, "customer-ids"), lambda: materialize(numbers.distinct(), "products")])
+    ids = silver.customers.select("cst_id")
+    numbers = current_only(silver.products, "prd_end_dt").select("sls_prd_key").distinct()
+    known = gather(spark, [lambda: materialize(ids, "customer-ids"), lambda: materialize(numbers, "product-numbers")])
     totals.monitor_quality(_sales_extracts(spark, data_dir), *known, table, _once(spark)).awaitTermination()
     return table.read().drop(BUCKET)
 

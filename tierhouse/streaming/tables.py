@@ -11,15 +11,15 @@ from pyspark.sql.streaming import StreamingQuery
 from tierhouse.functions.amounts import total
 from tierhouse.operators.versions import latest_per_key
 from tierhouse.plans import cleaning
-from tierhouse.plans.bronze import find_bad_lines, quarantine
+from tierhouse.plans.bronze import quarantine
 from tierhouse.plans.star import fact_sales
 from tierhouse.schemas import EXTRACT_DT, FEEDS, Feed
 from tierhouse.session import gather
-from tierhouse.sources.csv import REASONS, good_rows, parse_delivered_lines
+from tierhouse.sources.csv import REASONS, bad_lines, draft_lines, parse_delivered_lines
 from tierhouse.sources.frames import union_all
 from tierhouse.sources.tables import Table
 from tierhouse.sources.warehouse import BRONZE, Warehouse
-from tierhouse.streaming.batches import DEFAULT_BUCKETS, Batch, Schedule, start
+from tierhouse.streaming.batches import Batch, Schedule, start
 
 SOURCE_FILE = "dwh_file_name"
 
@@ -27,14 +27,16 @@ SOURCE_FILE = "dwh_file_name"
 def ingest_bronze(lines: DataFrame, warehouse: Warehouse, schedule: Schedule) -> StreamingQuery:
     """Append a stream of (feed, file_name, line_no, line_text) to the bronze tables and the quarantine."""
 
-    def append_feed(batch: Batch, feed: Feed) -> None:
-        rows = good_rows(parse_delivered_lines(batch.rows, feed))
-        batch.append(warehouse.table(BRONZE, feed.table), rows.select(*feed.columns, F.col("file_name").alias(SOURCE_FILE)))
+    def append_feed(batch: Batch, feed: Feed) -> DataFrame:
+        table = warehouse.table(BRONZE, feed.table)
+        parsed = parse_delivered_lines(batch.rows, feed).withColumn(SOURCE_FILE, F.col("file_name"))
+        rows, rejects = draft_lines(table, parsed)
+        batch.append_draft(table, rows.select([*feed.columns, SOURCE_FILE]))
+        return bad_lines(table.read_draft(rejects))
 
     def write(batch: Batch) -> None:
-        appends = [partial(append_feed, batch, feed) for feed in FEEDS.values()]
-        rejects = partial(batch.append, quarantine(warehouse), find_bad_lines(batch.rows), "feed")
-        gather(warehouse.spark, [*appends, rejects])
+        rejects = gather(warehouse.spark, (partial(append_feed, batch, feed) for feed in FEEDS.values()))
+        batch.append(quarantine(warehouse), union_all(rejects), partition_by="feed")
 
     return start(lines, schedule, write)
 
@@ -64,7 +66,7 @@ def append_facts(
 
 
 def keep_latest_customers(
-    raw_customers: DataFrame, table: Table, schedule: Schedule, buckets: int = DEFAULT_BUCKETS
+    raw_customers: DataFrame, table: Table, schedule: Schedule, buckets: int | None = None
 ) -> StreamingQuery:
     """Keep each customer's winning record in `table`, with the number of records seen for the customer."""
 
@@ -72,12 +74,13 @@ def keep_latest_customers(
         winners = latest_per_key(records.select(*cleaning.CUSTOMER_COLUMNS), ["cst_id"], cleaning.customer_precedence())
         return winners.join(records.groupBy("cst_id").agg(total("records_seen").alias("records_seen")), "cst_id")
 
-    records = cleaning.clean_customer_records(raw_customers.dropna(subset="cst_id")).withColumn("records_seen", F.lit(1))
+    identified = raw_customers.dropna(subset="cst_id")
+    records = cleaning.clean_customer_records(identified).withColumn("records_seen", F.lit(1))
     return start(records, schedule, lambda batch: batch.upsert(table, batch.rows, ["cst_id"], combine, buckets))
 
 
 def keep_product_versions(
-    raw_products: DataFrame, table: Table, schedule: Schedule, buckets: int = DEFAULT_BUCKETS
+    raw_products: DataFrame, table: Table, schedule: Schedule, buckets: int | None = None
 ) -> StreamingQuery:
     """Keep all product versions in `table`, closing the intervals again wherever a new one lands."""
 

@@ -17,7 +17,7 @@ from tierhouse.quality.suites import SALES_AMOUNTS, plausible_raw_date
 from tierhouse.schemas import EXTRACT_DT, SALES_DATES
 from tierhouse.session import session_settings
 from tierhouse.sources.tables import Table
-from tierhouse.streaming.batches import DEFAULT_BUCKETS, Batch, Schedule, start
+from tierhouse.streaming.batches import Batch, Schedule, start
 
 # State that grows with the data belongs on disk, and only each batch's changes need to reach the checkpoint.
 _DISK_STATE = {
@@ -25,6 +25,7 @@ _DISK_STATE = {
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
 
 
@@ -41,7 +42,7 @@ def keep_daily_sales(raw_sales: DataFrame, table: Table, schedule: Schedule) ->
 
 
 def keep_order_totals(
-    raw_sales: DataFrame, table: Table, schedule: Schedule, buckets: int = DEFAULT_BUCKETS
+    raw_sales: DataFrame, table: Table, schedule: Schedule, buckets: int | None = None
 ) -> StreamingQuery:
     """Keep one row per order in `table`: the totals of its latest delivery, and the days of all deliveries."""
     lines = clean_sales(raw_sales.dropna(subset="sls_ord_num")).select(
@@ -52,7 +53,11 @@ def keep_order_totals(
         F.lit(1).alias("line_count"),
         F.col("sls_sales").alias("total_sales"),
     )
-    return start(lines, schedule, lambda batch: batch.upsert(table, batch.rows, ["order_number"], _latest_delivery, buckets))
+
+    def write(batch: Batch) -> None:
+        batch.upsert(table, batch.rows, ["order_number"], _latest_delivery, buckets)
+
+    return start(lines, schedule, write)
 
 
 def order_totals(stored: DataFrame) -> DataFrame:
@@ -96,6 +101,7 @@ def _add_up(batch: Batch, table: Table, rows: DataFrame, day: str) -> None:
 
 
 def _latest_delivery(rows: DataFrame) -> DataFrame:
+    """Reduce lines and stored rows to a row per order. Its list has a day once, however many lines there are."""
     all_days = F.array_sort(F.array_distinct(F.flatten(F.collect_set("delivery_days")))).alias("delivery_days")
     deliveries = rows.groupBy("order_number", EXTRACT_DT).agg(
         all_days,
