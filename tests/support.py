@@ -2,19 +2,39 @@
 
 from __future__ import annotations
 
+import io
 import os
 from collections import Counter
+from collections.abc import Callable, Iterable, Mapping, Sequence
+from concurrent.futures import Future, ThreadPoolExecutor
+from contextlib import redirect_stdout
 from pathlib import Path
 
 import duckdb
 import pyarrow as pa
+import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
+from tierhouse.definitions import Definitions
 from tierhouse.schemas import FEEDS
 from tierhouse.session import build_session
-from tierhouse.sources.layers import CSV_LINES
+from tierhouse.sources.layers import CSV_LINES, CSV_LINES_SCHEMA
 
-TABLES = [*FEEDS, *(feed.updates for feed in FEEDS.values() if feed.updates), CSV_LINES]
+SCHEMAS = {
+    **{feed.table: feed.schema for feed in FEEDS.values()},
+    **{feed.updates: feed.updates_schema for feed in FEEDS.values() if feed.updates},
+    CSV_LINES: CSV_LINES_SCHEMA,
+}
+DEFINITIONS = Definitions()
+
+# With these settings, small test data takes the plans that large data would.
+AS_IF_LARGE = {
+    "spark.sql.autoBroadcastJoinThreshold": "-1",
+    "spark.sql.adaptive.coalescePartitions.enabled": "false",
+    "spark.sql.shuffle.partitions": "3",
+}
 
 
 def data_dir(scale: str) -> str:
@@ -33,32 +53,72 @@ def local_session(scratch: Path) -> SparkSession:
     return spark
 
 
+def write_parquet(path: Path, schema: StructType, rows: Iterable[Sequence]) -> None:
+    records = [dict(zip(schema.names, row, strict=True)) for row in rows]
+    path.parent.mkdir(parents=True, exist_ok=True)
+    pq.write_table(pa.Table.from_pylist(records, to_arrow_schema(schema)), path)
+
+
+def write_extract(folder: Path, tables: Mapping[str, Iterable[Sequence]]) -> str:
+    """Write all tables of an extract; those that aren't given are empty."""
+    for name, schema in SCHEMAS.items():
+        write_parquet(folder / f"{name}.parquet", schema, tables.get(name, ()))
+    return str(folder)
+
+
 def run_sql(folder: str, sql: str) -> pa.Table:
     """Run a query in DuckDB over the extract in `folder`."""
     with duckdb.connect() as connection:
-        for table in TABLES:
+        for table in SCHEMAS:
             path = Path(folder, f"{table}.parquet")
             files = path / "*.parquet" if path.is_dir() else path
             connection.execute(f"CREATE VIEW {table} AS FROM '{files}'")
         return connection.sql(sql).to_arrow_table()
 
 
+def expected(folder: str, name: str) -> pa.Table:
+    """A result as its SQL file defines it."""
+    return run_sql(folder, DEFINITIONS.sql(name))
+
+
+def run_queries(spark: SparkSession, folder: str, queries: Mapping[str, Callable]) -> dict[str, Future[pa.Table]]:
+    """Run queries a few at a time, as on small tables they are mostly planning."""
+    with ThreadPoolExecutor(5) as pool:
+        return {name: pool.submit(lambda q: q(spark, folder).toArrow(), query) for name, query in queries.items()}
+
+
 def bag(rows: DataFrame | pa.Table) -> Counter:
     """The rows as a multiset of tuples, with doubles cut to twelve digits."""
-    table = rows.toArrow() if isinstance(rows, DataFrame) else rows
     columns = (
         [value if value is None else float(f"{value:.12g}") for value in column.to_pylist()]
         if pa.types.is_floating(column.type)
         else column.to_pylist()
-        for column in table.columns
+        for column in _as_table(rows).columns
     )
     return Counter(zip(*columns))
 
 
-def assert_same(actual: DataFrame, expected: DataFrame | pa.Table) -> None:
-    """The same column names and types in the same order, and the same rows as often."""
-    found, wanted = actual.toArrow(), expected.toArrow() if isinstance(expected, DataFrame) else expected
-    assert [(field.name, field.type) for field in found.schema] == [(field.name, field.type) for field in wanted.schema]
-    found_rows, wanted_rows = bag(found), bag(wanted)
-    extra, missing = found_rows - wanted_rows, wanted_rows - found_rows
+def assert_rows(actual: DataFrame | pa.Table, rows: Iterable[tuple]) -> None:
+    """The same rows as often, in any order."""
+    found, wanted = bag(actual), Counter(rows)
+    extra, missing = found - wanted, wanted - found
     assert not extra and not missing, f"extra: {extra.most_common(3)}, missing: {missing.most_common(3)}"
+
+
+def assert_same(actual: DataFrame | pa.Table, wanted: DataFrame | pa.Table) -> None:
+    """The same column names and types in the same order, and the same rows as often."""
+    actual, wanted = _as_table(actual), _as_table(wanted)
+    columns = [list(zip(table.schema.names, table.schema.types)) for table in (actual, wanted)]
+    assert columns[0] == columns[1], columns
+    assert_rows(actual, bag(wanted).elements())
+
+
+def plan_of(df: DataFrame) -> str:
+    """The physical plan as text; after an action on `df`, the one that adaptive execution settled on."""
+    with redirect_stdout(io.StringIO()) as text:
+        df.explain()
+    return text.getvalue().partition("== Initial Plan ==")[0]
+
+
+def _as_table(rows: DataFrame | pa.Table) -> pa.Table:
+    return rows.toArrow() if isinstance(rows, DataFrame) else rows

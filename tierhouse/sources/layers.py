@@ -17,6 +17,9 @@ AS_OF = date(2026, 1, 1)
 LOAD_TIME = datetime(2026, 1, 1)
 
 CSV_LINES = "source_csv_lines"
+CSV_LINES_SCHEMA = (
+    StructType().add("feed", "string").add("file_name", "string").add("line_no", "long").add("line_text", "string")
+)
 
 
 class Layer:
@@ -73,10 +76,6 @@ def read_daily_extracts(spark: SparkSession, data_dir: str) -> Layer:
     return Layer(open_updates)
 
 
-def csv_lines_schema() -> StructType:
-    return StructType.fromDDL("feed string, file_name string, line_no bigint, line_text string")
-
-
 def read_csv_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """CSV files that were delivered as a table with one row per line."""
-    return spark.read.schema(csv_lines_schema()).parquet(extract_path(data_dir, CSV_LINES))
+    return spark.read.schema(CSV_LINES_SCHEMA).parquet(extract_path(data_dir, CSV_LINES))

@@ -11,7 +11,7 @@ from tierhouse.plans.gold import described
 from tierhouse.plans.star import dim_customers, dim_products
 from tierhouse.schemas import CUSTOMERS, DIM_CUSTOMERS, DIM_PRODUCTS, FACT_SALES, FEEDS, PRODUCTS, SALES
 from tierhouse.session import gather
-from tierhouse.sources.layers import CSV_LINES, csv_lines_schema, extract_path
+from tierhouse.sources.layers import CSV_LINES, CSV_LINES_SCHEMA, extract_path
 from tierhouse.sources.scratch import materialize, scratch_path
 from tierhouse.sources.warehouse import GOLD, QUALITY, SILVER, Warehouse
 from tierhouse.streaming import tables, totals
@@ -21,7 +21,7 @@ from tierhouse.streaming.batches import BUCKET, Schedule, read_parquet_stream
 def stream_bronze_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the CSV lines into bronze and the quarantine, and report what became of each file's lines."""
     warehouse = Warehouse.temporary(spark)
-    lines = read_parquet_stream(spark, extract_path(data_dir, CSV_LINES), csv_lines_schema())
+    lines = read_parquet_stream(spark, extract_path(data_dir, CSV_LINES), CSV_LINES_SCHEMA)
     tables.ingest_bronze(lines, warehouse, _once(spark)).awaitTermination()
     return tables.ingested_files(warehouse)
 
