@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import io
 import os
+import re
 from collections import Counter
 from collections.abc import Callable, Iterable, Mapping, Sequence
 from concurrent.futures import Future, ThreadPoolExecutor
@@ -81,6 +82,14 @@ def expected(folder: str, name: str) -> pa.Table:
     return run_sql(folder, DEFINITIONS.sql(name))
 
 
+def query_rows(folder: str, sql: str) -> list[tuple]:
+    """The rows of an ad hoc query, which may select from any result that has an SQL file."""
+    used = sorted({word for word in re.findall(r"\w+", sql) if word in DEFINITIONS})
+    named = ", ".join(f"{name} AS ({DEFINITIONS.sql(name)})" for name in used)
+    table = run_sql(folder, f"WITH {named} {sql}" if used else sql)
+    return list(zip(*(column.to_pylist() for column in table.columns)))
+
+
 def run_queries(spark: SparkSession, folder: str, queries: Mapping[str, Callable]) -> dict[str, Future[pa.Table]]:
     """Run queries a few at a time, as on small tables they are mostly planning."""
     with ThreadPoolExecutor(5) as pool:

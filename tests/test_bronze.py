@@ -63,7 +63,7 @@ def test_round_trip_of_all_feeds_and_a_second_load_replaces_the_first(warehouse,
 
 def test_only_the_first_line_of_each_file_is_a_header(warehouse, source):
     erp = source / "source_erp"
-    (erp / "LOC_A101.csv").write_bytes('﻿CID,CNTRY\r\na,"x"\r\n\r\ncid,cntry\r\nb, '.encode())
+    (erp / "LOC_A101.csv").write_bytes('\ufeffCID,CNTRY\r\na,"x"\r\n\r\ncid,cntry\r\nb, '.encode())
     (erp / "loc_a101_blank_header.csv").write_text("\nc,\n")
     (erp / "loc_a101_header_only.csv").write_text("cid,cntry")
     (erp / "loc_a101_empty.csv").write_text("")

@@ -57,7 +57,7 @@ def test_split_key(check):
 
 
 def test_only_spaces_count_as_padding(check):
-    table = {"a": False, "a ": True, " a": True, " ": True, "": False, "a b": False, "\ta": False, "a ": False}
+    table = {"a": False, "a ": True, " a": True, " ": True, "": False, "a b": False, "\ta": False, "a\xa0": False}
     check(text.is_padded, "string", table)
 
 

@@ -63,7 +63,9 @@ def heavy_keys(df: DataFrame, columns: Sequence[str], min_share: float = 0.0045)
         merged = F.call_function("approx_top_k_combine", F.col(name), tracked)
         return F.call_function("approx_top_k_estimate", merged, listed).cast("array<struct<key:string,rows:bigint>>")
 
-    merged = partial.agg(F.sum("_rows").alias("_rows"), *(top(name).alias(name) for name in columns))
+    # Without a group, a task that gets no rows would have to hand on an empty merge, which Spark cannot serialize.
+    everything = partial.groupBy(F.lit(True))
+    merged = everything.agg(F.sum("_rows").alias("_rows"), *(top(name).alias(name) for name in columns))
     keys = merged.unpivot("_rows", list(columns), "column_name", "_top").select("*", F.inline("_top"))
     heavy = keys.where(F.col("key").isNotNull() & (F.col("rows") >= F.col("_rows") * min_share))
     return heavy.selectExpr("column_name", "key AS key_value", "rows AS approx_rows")
