@@ -78,12 +78,12 @@ def test_dense_key_numbers_rows_in_order(spark, random, size):
     assert_rows(keyed, [(key, *row) for key, row in enumerate(sorted(rows, key=nulls_first), start=10)])
 
 
-@pytest.mark.parametrize("sample", ["unnumbered", "(SELECT * FROM unnumbered WHERE false)"])
-def test_dense_key_sql_is_right_whatever_the_sample(spark, random, sample):
-    rows = [(random.choice(KEYS), random.choice([None, *range(3000)])) for _ in range(9000)]
+@pytest.mark.parametrize(("size", "copies"), [(0, 1), (20_000, 1), (2, 120_000)])
+def test_dense_key_sql_numbers_rows_and_their_copies_in_order(spark, random, size, copies):
+    rows = [(random.choice(KEYS), random.choice([None, *range(3000)])) for _ in range(size)]
     summary_frame(spark, rows, "k int, v int").createOrReplaceTempView("unnumbered")
-    query = dense_key_sql("SELECT * FROM unnumbered", ["k", "v"], ["k", "v"], "key", sample=sample, sampled_columns=2)
-    assert_rows(spark.sql(query), [(key, *row) for key, row in enumerate(sorted(rows, key=nulls_first), start=1)])
+    keyed = spark.sql(dense_key_sql("SELECT * FROM unnumbered", ["k", "v"], ["k", "v"], "key", str(copies)))
+    assert_rows(keyed, [(key, *row) for key, row in enumerate(sorted(rows * copies, key=nulls_first), start=1)])
 
 
 def test_latest_per_key_drops_null_keys(spark, random):

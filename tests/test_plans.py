@@ -58,8 +58,9 @@ def test_dense_key_spreads_identical_rows(skewed):
     assert largest_share(dense_key(skewed.select("k"), ["k"], "key"), F.input_file_name) < 0.1
 
 
-def test_close_intervals_spreads_a_hot_key(skewed):
-    versions = skewed.withColumn("start", F.date_from_unix_date(F.pmod(F.hash("v"), F.lit(3))))
+@pytest.mark.parametrize("days", [3, 200])
+def test_close_intervals_spreads_a_hot_key(skewed, days):
+    versions = skewed.withColumn("start", F.date_from_unix_date(F.pmod(F.hash("v"), F.lit(days))))
     assert largest_share(close_intervals(versions, ["k"], "start", ["v"], "end")) < 0.1
 
 

@@ -7,6 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tierhouse.operators.partitions import COPIES_PER_CHUNK
 from tierhouse.sources.scratch import materialize
 
 # monotonically_increasing_id() holds the partition in its high bits and the position in these low ones.
@@ -28,6 +29,7 @@ def dense_key(df: DataFrame, order: Sequence[str], key: str, first: int = 1) ->
     stored = materialize(placed, key)
 
     range_no = F.shiftright(key, _POSITION_BITS).cast("int")
+    # One number per range.
     sizes = dict(stored.groupBy(range_no).count().collect())
     shifts, next_key = [], first
     for number in range(max(sizes, default=0) + 1):
@@ -37,32 +39,37 @@ def dense_key(df: DataFrame, order: Sequence[str], key: str, first: int = 1) ->
     return stored.withColumn(key, F.col(key) + shift)
 
 
-def dense_key_sql(
-    source: str, columns: Sequence[str], order: Sequence[str], key: str, *, sample: str, sampled_columns: int
-) -> str:
+def dense_key_sql(source: str, columns: Sequence[str], order: Sequence[str], key: str, copies: str = "1") -> str:
     """A query that numbers the rows of the query `source` like `dense_key` but stores nothing, for a view.
 
-    `sample` is a cheaper relation that has the first `sampled_columns` of `order`. Its rows with the smallest
-    hashes are the range bounds, which makes them the same wherever they are evaluated. Any bounds give the
-    right keys; good ones give even ranges. A row finds its range by binary search. The offsets have one row per
-    range, and a reader that doesn't ask for the key pays for none of this.
+    A source row stands for as many rows as the expression `copies` says. Identical rows are numbered as one run
+    and multiplied only at the end, in chunks. The runs with the smallest hashes are the range bounds, which makes
+    these the same wherever they are evaluated, and a run finds its range by binary search. Bounds and offsets
+    have one row per range.
     """
-    listed, leading = ", ".join(columns), f"struct({', '.join(order[:sampled_columns])})"
+    listed, ordering = ", ".join(columns), ", ".join(order)
     steps = ", ".join(str(1 << bit) for bit in reversed(range(_RANGE_BITS)))
     search = f"aggregate(array({steps}), 0, (n, step) -> IF(get(_bounds, n + step - 1) <= _place, n + step, n))"
     return f"""
-        WITH bounds AS (
-            SELECT {leading} AS _bound FROM {sample}
-            ORDER BY xxhash64(_bound), _bound LIMIT {(1 << _RANGE_BITS) - 1}
-        ), placed AS (
-            SELECT *, {leading} AS _place, (SELECT sort_array(collect_list(_bound)) FROM bounds) AS _bounds
-            FROM ({source})
+        WITH runs AS (
+            SELECT {listed}, struct({ordering}) AS _place, sum({copies}) AS _copies FROM ({source}) GROUP BY {listed}
+        ), bounds AS (
+            SELECT sort_array(collect_list(_place))
+            FROM (SELECT _place FROM runs ORDER BY xxhash64(_place, _copies), _place LIMIT {(1 << _RANGE_BITS) - 1})
         ), ranged AS (
-            SELECT {listed}, coalesce({search}, 0) AS _range FROM placed
+            SELECT {listed}, _copies, coalesce({search}, 0) AS _range
+            FROM (SELECT *, (SELECT * FROM bounds) AS _bounds FROM runs)
         ), offsets AS (
-            SELECT _range, sum(count(*)) OVER (ORDER BY _range) - count(*) AS _before FROM ranged GROUP BY _range
+            SELECT _range, sum(sum(_copies)) OVER (ORDER BY _range) - sum(_copies) AS _before
+            FROM ranged GROUP BY _range
+        ), numbered AS (
+            SELECT /*+ BROADCAST(offsets) */ {listed}, _copies,
+                _before + sum(_copies) OVER (PARTITION BY _range ORDER BY {ordering} ROWS UNBOUNDED PRECEDING) AS _last
+            FROM ranged LEFT JOIN offsets USING (_range)
+        ), chunks AS (
+            SELECT *, explode(sequence(0, _copies - 1, {COPIES_PER_CHUNK})) AS _start
+            FROM numbered DISTRIBUTE BY {ordering}, _start
         )
-        SELECT /*+ BROADCAST(offsets) */
-            _before + row_number() OVER (PARTITION BY _range ORDER BY {", ".join(order)}) AS {key}, {listed}
-        FROM ranged LEFT JOIN offsets USING (_range)
+        SELECT _last - _copy AS {key}, {listed}
+        FROM chunks LATERAL VIEW explode(sequence(_start, least(_start + {COPIES_PER_CHUNK}, _copies) - 1)) AS _copy
     """

@@ -6,16 +6,17 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 SALTS = 1024
-_COPIES_PER_CHUNK = 100_000
+# The most copies of one row that a task makes in one go.
+COPIES_PER_CHUNK = 100_000
 
 
-def salt(*columns: Column | str) -> Column:
-    """A number below `SALTS` that scatters the rows of a hot key.
+def salt() -> Column:
+    """A number below `SALTS` that keeps a hot key's rows as far apart as they were read, even identical ones.
 
-    Different rows are scattered by their values, identical ones by the partition that they come from. Unlike
-    a random number, it is the same when a lost task is run again.
+    A small input has few salts and a large one many. Unlike a random number, it is the same when a lost task is
+    run again.
     """
-    return F.pmod(F.xxhash64(F.spark_partition_id(), *columns), F.lit(SALTS))
+    return F.spark_partition_id() % SALTS
 
 
 def spread(df: DataFrame, *columns: Column | str) -> DataFrame:
@@ -34,6 +35,6 @@ def repeat_rows(df: DataFrame, copies: str, number: str) -> DataFrame:
     Many copies of one row are made by many tasks.
     """
     last, start = F.col(copies) - 1, F.col("_start")
-    chunks = df.where(last >= 0).withColumn("_start", F.explode(F.sequence(F.lit(0), last, F.lit(_COPIES_PER_CHUNK))))
-    numbers = F.explode(F.sequence(start, F.least(start + _COPIES_PER_CHUNK - 1, last)))
+    chunks = df.where(last >= 0).withColumn("_start", F.explode(F.sequence(F.lit(0), last, F.lit(COPIES_PER_CHUNK))))
+    numbers = F.explode(F.sequence(start, F.least(start + COPIES_PER_CHUNK - 1, last)))
     return spread(chunks, *chunks.columns).withColumn(number, numbers).drop(copies, "_start")

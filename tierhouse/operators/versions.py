@@ -39,11 +39,13 @@ def close_intervals(df: DataFrame, keys: Sequence[str], start: str, tiebreak: Se
     A version that is followed by another of the same day needs nothing more to be closed. Such versions are
     found in salted groups, so the window over a whole key sees at most one version per day and salt.
     """
-    salted = df.withColumn("_salt", salt(*tiebreak))
+    salted = df.withColumn("_salt", salt())
     same_day = Window.partitionBy(*keys, start, "_salt").orderBy(*tiebreak)
     marked = salted.withColumn("_superseded", F.lead(F.lit(True), 1, False).over(same_day))
     superseded = F.col("_superseded")
-    chain = Window.partitionBy(*keys, F.when(superseded, F.col("_salt"))).orderBy(start, *tiebreak)
+    # Superseded versions only pass through the second window, in their small groups.
+    bypass = F.when(superseded, F.hash(start, "_salt"))
+    chain = Window.partitionBy(*keys, bypass).orderBy(start, *tiebreak)
     next_start = F.when(superseded, F.col(start)).otherwise(F.lead(start).over(chain))
     return marked.withColumn(end, F.date_sub(next_start, 1)).drop("_salt", "_superseded")
 
