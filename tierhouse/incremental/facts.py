@@ -13,6 +13,7 @@ from tierhouse.operators.joins import join_on, measured
 from tierhouse.operators.keys import dense_key
 from tierhouse.plans.cleaning import clean_sales
 from tierhouse.plans.gold import AWAITING_CUSTOMER, FACT_PARTITIONS, LATE_CUSTOMER, stored_facts
+from tierhouse.plans.star import key_maps_for
 from tierhouse.schemas import EXTRACT_DT, ORDER_MONTH
 from tierhouse.sources.frames import summary_frame, union_all
 from tierhouse.sources.scratch import job_scratch
@@ -29,8 +30,10 @@ def refresh_facts(table: Table, extracts: DataFrame, customers: DataFrame, produ
     """
     partition_by = _partition_column(table)
     with job_scratch(table.spark):
-        change = Redelivery(table.read(), extracts.withColumnRenamed("sls_ord_num", "order_number"), "order_number")
-        rows = stored_facts(clean_sales(change.incoming), customers, products, partition_by)
+        updates = extracts.withColumnRenamed("sls_ord_num", "order_number")
+        change = Redelivery(table.read(), updates, "order_number", partition_by)
+        lines = clean_sales(change.incoming)
+        rows = stored_facts(lines, *key_maps_for(lines, customers, products), partition_by)
         return change.apply_by_partition(table, rows)
 
 

@@ -15,6 +15,7 @@ from tierhouse.operators.joins import join_on
 from tierhouse.operators.versions import latest_per_key
 from tierhouse.plans.cleaning import ERP_ID_PREFIX
 from tierhouse.plans.star import CUSTOMER_NAMES, renamed
+from tierhouse.session import gather
 from tierhouse.sources.frames import union_all
 from tierhouse.sources.layers import Layer
 from tierhouse.sources.scratch import materialize
@@ -50,13 +51,16 @@ def match_customers(silver: Layer, min_probability: float = 0.9) -> DataFrame:
     what they agree in and are never compared pair by pair.
     """
     people = materialize(_people(silver), "people")
-    by_number = people.where(F.col("customer_number").isNotNull())
-    memberships = [
-        by_number.select("customer_id", F.array("customer_number").alias("link")),
-        _by_name_and_birth(people.dropna(subset=["name", "birth_date"]), min_probability),
-        _by_name_alone(people.dropna(subset="name"), min_probability),
-    ]
-    clusters = connected_components(people.select("customer_id"), union_all(memberships).toDF("node", "link"))
+    by_number = people.dropna(subset="customer_number").select("customer_id", F.array("customer_number").alias("link"))
+    by_name = gather(
+        people.sparkSession,
+        [
+            lambda: _by_name_and_birth(people.dropna(subset=["name", "birth_date"]), min_probability),
+            lambda: _by_name_alone(people.dropna(subset="name"), min_probability),
+        ],
+    )
+    memberships = union_all([by_number, *by_name]).toDF("node", "link")
+    clusters = connected_components(people.select("customer_id"), memberships)
     members = people.join(clusters.toDF("customer_id", "master_id", "merged_ids"), "customer_id")
     return join_on(members.select("customer_id", "master_id", "merged_ids"), _masters(members), ["master_id"]).select(
         "customer_id", "master_id", "merged_ids", *MASTER_ATTRIBUTES

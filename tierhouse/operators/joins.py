@@ -53,6 +53,18 @@ def lookup(
     return join_on(rows, table, keys, "inner").unionByName(unmatched, allowMissingColumns=True)
 
 
+def sought_part(table: DataFrame, sought: DataFrame) -> DataFrame:
+    """Cut a large `table` down to what a small batch will look up in it. `sought` has just the key columns.
+
+    The table is scanned against the broadcast keys instead of being shuffled for every batch. If it is small
+    itself, or the keys are too many, it is returned whole.
+    """
+    if fits_broadcast(table):
+        return table
+    keys = measured(sought.distinct(), "sought-keys")
+    return materialize(table.join(keys, keys.columns, "left_semi"), "sought-rows") if fits_broadcast(keys) else table
+
+
 def fits_broadcast(df: DataFrame) -> bool:
     """Whether the optimizer's size estimate is within the session's broadcast threshold."""
     threshold = df.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()

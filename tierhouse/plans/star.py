@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tierhouse.functions.text import survivorship
-from tierhouse.operators.joins import join_on, lookup, measured
+from tierhouse.operators.joins import join_on, lookup, measured, sought_part
 from tierhouse.operators.keys import dense_key
 from tierhouse.operators.versions import current_only
 from tierhouse.schemas import DIM_CUSTOMERS, DIM_PRODUCTS, FACT_SALES, GOLD_COLUMNS
@@ -114,6 +114,15 @@ def fact_sales(sales: DataFrame, customers: DataFrame, products: DataFrame, carr
     return lines.select(*FACT_COLUMNS, *carry)
 
 
+def key_maps_for(sales: DataFrame, customers: DataFrame, products: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """As much of the two dimensions as `fact_sales` needs for a small batch of silver sales."""
+    lines = sales.withColumnsRenamed(SALES_NAMES)
+    return (
+        sought_part(customers.select("customer_id", "customer_key"), lines.select("customer_id")),
+        sought_part(products.select("product_number", "product_key"), lines.select("product_number")),
+    )
+
+
 class Star:
     """The three gold tables."""
 

@@ -11,6 +11,7 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
 from tierhouse.sources.files import escape_glob
+from tierhouse.sources.scratch import job_scratch
 from tierhouse.sources.tables import Draft, Table, clustered
 
 BUCKET = "dwh_bucket"
@@ -28,6 +29,17 @@ def read_parquet_stream(
     return spark.readStream.schema(schema).option("maxBytesPerTrigger", batch_bytes).parquet(pattern)
 
 
+def first_arrivals(stream: DataFrame) -> DataFrame:
+    """Each distinct row once, in the batch in which it first arrives.
+
+    `dropDuplicates` would send all copies of a row to one task, whereas an aggregate merges them before the shuffle.
+    In a stream, the current time is that of the batch, so a row is new as long as all its copies have one time.
+    """
+    copies = stream.withColumn("_batch_time", F.current_timestamp()).groupBy(*stream.columns)
+    marked = copies.agg((F.min("_batch_time") == F.max("_batch_time")).alias("_is_new"))
+    return marked.where("_is_new").drop("_is_new")
+
+
 @dataclass(frozen=True)
 class Schedule:
     """Where a stream keeps its progress, and how often it looks for rows.
@@ -93,12 +105,14 @@ class Batch:
 
 
 def start(stream: DataFrame, schedule: Schedule, write: Callable[[Batch], None]) -> StreamingQuery:
-    """Start a stream that hands each micro-batch to `write`."""
+    """Start a stream that hands each micro-batch to `write`: new rows or, from an aggregate, the changed ones."""
 
     def write_batch(rows: DataFrame, number: int) -> None:
         # The id lasts as long as the checkpoint, so a stream that starts afresh isn't taken for a replay.
-        write(Batch(rows, number, rows.sparkSession.sparkContext.getLocalProperty("sql.streaming.queryId")))
+        stream_id = rows.sparkSession.sparkContext.getLocalProperty("sql.streaming.queryId")
+        with job_scratch(rows.sparkSession):
+            write(Batch(rows, number, stream_id))
 
     trigger = {"processingTime": schedule.interval} if schedule.interval else {"availableNow": True}
     writer = stream.writeStream.foreachBatch(write_batch).option("checkpointLocation", schedule.checkpoint)
-    return writer.trigger(**trigger).start()
+    return writer.outputMode("update").trigger(**trigger).start()

@@ -12,7 +12,7 @@ from tierhouse.functions.amounts import total
 from tierhouse.operators.versions import latest_per_key
 from tierhouse.plans import cleaning
 from tierhouse.plans.bronze import quarantine
-from tierhouse.plans.star import fact_sales
+from tierhouse.plans.star import fact_sales, key_maps_for
 from tierhouse.schemas import EXTRACT_DT, FEEDS, Feed
 from tierhouse.session import gather
 from tierhouse.sources.csv import REASONS, bad_lines, draft_lines, parse_delivered_lines
@@ -60,7 +60,8 @@ def append_facts(
     """Clean and key arriving sales lines, and append them to `table` as a log of all deliveries."""
 
     def write(batch: Batch) -> None:
-        batch.append(table, fact_sales(cleaning.clean_sales(batch.rows), customers, products, carry=[EXTRACT_DT]))
+        lines = cleaning.clean_sales(batch.rows)
+        batch.append(table, fact_sales(lines, *key_maps_for(lines, customers, products), carry=[EXTRACT_DT]))
 
     return start(raw_sales, schedule, write)
 

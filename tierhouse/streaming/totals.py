@@ -11,13 +11,13 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tierhouse.functions.amounts import total
 from tierhouse.operators import rules
-from tierhouse.operators.joins import join_on
+from tierhouse.operators.joins import join_on, sought_part
 from tierhouse.plans.cleaning import clean_sales
 from tierhouse.quality.suites import SALES_AMOUNTS, plausible_raw_date
 from tierhouse.schemas import EXTRACT_DT, SALES_DATES
 from tierhouse.session import session_settings
 from tierhouse.sources.tables import Table
-from tierhouse.streaming.batches import Batch, Schedule, start
+from tierhouse.streaming.batches import Batch, Schedule, first_arrivals, start
 
 # State that grows with the data belongs on disk, and only each batch's changes need to reach the checkpoint.
 _DISK_STATE = {
@@ -31,7 +31,7 @@ _DISK_STATE = {
 
 def keep_daily_sales(raw_sales: DataFrame, table: Table, schedule: Schedule) -> StreamingQuery:
     """Keep lines, sales and units per order date in `table`, counting a line once however often it arrives."""
-    lines = clean_sales(raw_sales.dropDuplicates()).select(
+    lines = clean_sales(first_arrivals(raw_sales)).select(
         F.col("sls_order_dt").alias("order_date"),
         F.lit(1).alias("line_count"),
         F.col("sls_sales").alias("total_sales"),
@@ -87,7 +87,9 @@ def monitor_quality(
     }
 
     def write(batch: Batch) -> None:
-        linked = join_on(join_on(batch.rows, customers, ["sls_cust_id"]), products, ["sls_prd_key"])
+        linked = batch.rows
+        for known, key in ((customers, "sls_cust_id"), (products, "sls_prd_key")):
+            linked = join_on(linked, sought_part(known, batch.rows.select(key)), [key])
         flags = linked.select(EXTRACT_DT, *(flag.cast("int").alias(name) for name, flag in counted.items()))
         _add_up(batch, table, flags, EXTRACT_DT)
 
