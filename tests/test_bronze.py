@@ -7,14 +7,16 @@ from datetime import date
 
 import pytest
 
-from tests.made_up import odd_tables, write_csv_files
-from tests.support import assert_rows
+from tests.made_up import csv_line, odd_tables, write_csv_files
+from tests.support import assert_rows, write_extract
+from tierhouse.plans import queries
 from tierhouse.plans.bronze import TooManyBadLines, load_bronze, quarantine
 from tierhouse.plans.runs import RunLog
 from tierhouse.schemas import CUSTOMERS, ERP_LOCATIONS, FEEDS, PRODUCTS, SALES
 from tierhouse.session import session_settings
 from tierhouse.sources.csv import parse_lines
 from tierhouse.sources.frames import summary_frame
+from tierhouse.sources.layers import CSV_LINES
 from tierhouse.sources.warehouse import BRONZE
 
 PRODUCT_HEADER = ",".join(FEEDS[PRODUCTS].columns)
@@ -117,3 +119,39 @@ def test_missing_files_fail_the_feed_instead_of_emptying_it(warehouse, source):
     run = load_bronze(warehouse, str(source), tables=[SALES], raise_errors=False)
     assert (run.steps[0].status, run.steps[0].error_kind) == ("failed", "PATH_NOT_FOUND")
     assert not warehouse.table(BRONZE, SALES).exists()
+
+
+def test_only_slips_of_writing_are_mended(spark, tmp_path):
+    mended = {
+        (SALES, "SO1;P ;7;2024-05-06;0;;10;1;10\r"): "SO1,P ,7,20240506,0,,10,1,10",
+        (SALES, "NULL,1.0, 7 ,1,2,3,10.00,1,null,,"): "NULL,1.0,7,1,2,3,10,1,",
+        (SALES, "SO1,P,guest,1,2,3,10,1,10"): None,
+        (SALES, "SO1,P,2024-05-06,1,2,3,10,1,10"): None,
+        (SALES, "SO1,P,7,1,2,3,10.50,1,10"): None,
+        (SALES, "SO1,P,7,1,2,3,10,1"): None,
+        (PRODUCTS, "1,k,a;b,1,R,0000-00-00,Unknown"): "1,k,a;b,1,R,,",
+        (PRODUCTS, "1,k,Tent 2,5,100,,2024-01-01,"): None,
+        (PRODUCTS, "1,k,n,1,R,01/03/2020,"): None,
+        (PRODUCTS, f"1,k,{'n' * 51},1,R,,"): None,
+        (PRODUCTS, PRODUCT_HEADER): None,
+        (ERP_LOCATIONS, "KN-1,Chile,"): "KN-1,Chile",
+        (ERP_LOCATIONS, 'KN-1,"Chile, south"'): None,
+    }
+    lines = [(feed, f"{feed}.csv", line_no, text) for line_no, (feed, text) in enumerate(mended, start=2)]
+    found = queries.bronze_mended_lines(spark, write_extract(tmp_path, {CSV_LINES: lines}))
+    assert_rows(found.select("feed", "line_text", "mended_text"), [(*line, text) for line, text in mended.items()])
+
+
+def test_round_trip_of_lines_that_need_mending(warehouse, source):
+    rows = [tuple(None if value == "" else value for value in row) for row in odd_tables()[SALES]]
+    slips = [
+        csv_line,
+        lambda row: csv_line(row).replace(",", ";"),
+        lambda row: csv_line((*row[:2], *("NULL" if value is None else f" {value} " for value in row[2:]))),
+    ]
+    lines = [slips[no % len(slips)](row) for no, row in enumerate(rows)]
+    (source / "source_crm" / "sales_details.csv").write_text("\n".join(["header", "hopeless", *lines]), "utf-8")
+    (step,) = load_bronze(warehouse, str(source), tables=[SALES], error_limit=1, mend=True).steps
+    assert_rows(warehouse.table(BRONZE, SALES).read(), rows)
+    assert_rows(quarantine(warehouse).read().select("line_no", "line_text"), [(2, "hopeless")])
+    assert (step.rows_written, step.rows_rejected) == (len(rows), 1)

@@ -2,11 +2,18 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 import pytest
 
 from tests.made_up import odd_tables, write_csv_files
+from tests.support import assert_same, expected
 from tierhouse.cli import FAILURE, SUCCESS, main
+from tierhouse.quality.stored import AUDITS
+from tierhouse.session import gather
+from tierhouse.sources.layers import CSV_LINES, extract_path
 from tierhouse.sources.warehouse import GOLD, QUALITY
+from tierhouse.streaming.tables import ingested_files
 
 
 @pytest.fixture
@@ -22,6 +29,14 @@ def test_a_working_day(spark, run, warehouse, odd_extract, tmp_path, capsys):
     assert run("check", "silver", "--findings", "birth_dates") == SUCCESS
     assert "1923-12-31" in capsys.readouterr().out
 
+    assert set(gather(spark, (partial(run, "audit", name) for name in AUDITS))) == {SUCCESS}
+    assert_same(warehouse.table(QUALITY, "audit_reconciliation").read(), expected(odd_extract, "layer_reconciliation"))
+    facts = warehouse.table(GOLD, "fact_sales").count()
+    assert run("gate") == SUCCESS
+    assert f"held_back_sales: {facts - warehouse.table(GOLD, 'valid_sales').count()} rows" in capsys.readouterr().out
+    assert run("export") == SUCCESS
+    assert spark.read.parquet(*capsys.readouterr().out.splitlines()).count() == facts
+
     assert run("daily", odd_extract, "--through", "2026-01-14") == SUCCESS
     assert "crm_sales_details: 3 extracts" in capsys.readouterr().out
     assert [run("gold"), run("reports"), run("compact"), run("log")] == [SUCCESS] * 4
@@ -43,3 +58,8 @@ def test_sound_tables_pass_their_checks(run, tmp_path):
     assert run("build", write_csv_files(tmp_path / "source", {})) == SUCCESS
     assert [run("check", "silver"), run("check", "gold")] == [SUCCESS, SUCCESS]
     assert run("check", "gold", "--findings", "no_such_check") == FAILURE
+
+
+def test_ingest_takes_each_line_once(run, warehouse, odd_extract):
+    assert [run("ingest", extract_path(odd_extract, CSV_LINES)) for _ in range(2)] == [SUCCESS, SUCCESS]
+    assert_same(ingested_files(warehouse), expected(odd_extract, "stream_bronze_ingest"))

@@ -12,7 +12,7 @@ from tierhouse.incremental import facts
 from tierhouse.incremental.daily import MERGES, applied_extracts, apply_daily_extracts
 from tierhouse.incremental.merges import merge_customers, merge_sales
 from tierhouse.plans.extract import star_of, warehouse_of
-from tierhouse.plans.gold import AWAITING_CUSTOMER, load_gold, read_star
+from tierhouse.plans.gold import AWAITING_CUSTOMER, GoldSettings, load_gold, read_star
 from tierhouse.schemas import CREATED_AT, CUSTOMERS, EXTRACT_DT, FACT_SALES, ORDER_MONTH, PRODUCTS, SALES, UPDATED_AT
 from tierhouse.sources.layers import LOAD_TIME, Layer, read_daily_extracts
 from tierhouse.sources.tables import Table
@@ -116,7 +116,7 @@ def test_sales_merge_rewrites_only_months_that_lose_a_line(spark, moving_orders)
 
 def test_fact_refresh_leaves_other_months_alone(spark, moving_orders):
     warehouse = warehouse_of(spark, moving_orders)
-    load_gold(warehouse, partition_facts_by=ORDER_MONTH)
+    load_gold(warehouse, GoldSettings(partition_facts_by=ORDER_MONTH))
     star, table = read_star(warehouse), warehouse.table(GOLD, FACT_SALES)
     january, extracts = table.read(["2025-01-01"]).inputFiles(), read_daily_extracts(spark, moving_orders).sales
 
@@ -140,7 +140,7 @@ def test_keys_are_the_same_whether_added_at_once_or_in_parts(spark, warehouse, o
 @pytest.mark.parametrize("partition_by", [AWAITING_CUSTOMER, ORDER_MONTH])
 def test_rekeying_changes_only_keys_and_only_once(spark, odd_extract, partition_by):
     warehouse = warehouse_of(spark, odd_extract)
-    load_gold(warehouse, partition_facts_by=partition_by)
+    load_gold(warehouse, GoldSettings(partition_facts_by=partition_by))
     table = warehouse.table(GOLD, FACT_SALES)
     before, key_map = table.read(), spark.createDataFrame(expected(odd_extract, "extend_customer_keys"))
     facts.rekey_late_facts(table, key_map)

@@ -11,12 +11,12 @@ from tests.made_up import odd_tables
 from tests.support import DEFINITIONS, assert_rows, assert_same, expected, run_sql, write_extract
 from tierhouse.plans import publishing
 from tierhouse.plans.build import build_from_bronze, summarize_star
-from tierhouse.plans.gold import load_gold, read_star
+from tierhouse.plans.gold import GoldSettings, load_gold, read_star
 from tierhouse.plans.runs import RunLog
 from tierhouse.plans.silver import ImpossibleDates, SilverSettings, impossible_dates, load_silver
 from tierhouse.plans.views import publish_gold_views, read_gold_views
 from tierhouse.reports.tables import load_reports
-from tierhouse.schemas import CREATED_AT, ERP_LOCATIONS, FEEDS, GOLD_COLUMNS, PRODUCTS, SALES, UPDATED_AT
+from tierhouse.schemas import CREATED_AT, CUSTOMERS, ERP_LOCATIONS, FEEDS, GOLD_COLUMNS, PRODUCTS, SALES, UPDATED_AT
 from tierhouse.sources.layers import AS_OF, extract_path
 from tierhouse.sources.warehouse import BRONZE, GOLD, QUALITY, SILVER, Warehouse
 
@@ -95,6 +95,23 @@ def test_display_names(built):
     assert {"shipping_date", "sales_amount"} < set(publishing.with_display_names(read_star(built).facts).columns)
 
 
+def test_rebuilds_can_keep_keys_and_never_reuse_one(warehouse, odd_extract):
+    load_silver(warehouse.attach_bronze(odd_extract), SETTINGS)
+    table = warehouse.table(SILVER, CUSTOMERS)
+    everyone, stars = table.read(), []
+    for wanted in ("cst_id > 3", "cst_id BETWEEN 4 AND 20", "cst_id <= 20"):
+        table.replace(everyone.where(wanted))
+        load_gold(warehouse, GoldSettings(keep_keys=True, one_row_per_line=True))
+        stars.append(read_star(warehouse))
+
+    first, _, last = stars
+    assert_same(last.products, first.products)
+    assert_same(last.customers.where("customer_id > 3"), first.customers.where("customer_id <= 20"))
+    new_keys = sorted(row.customer_key for row in last.customers.where("customer_id <= 3").collect())
+    assert new_keys == list(range(first.customers.count() + 1, new_keys[-1] + 1))
+    assert last.facts.count() == warehouse.table(SILVER, SALES).count()
+
+
 def test_strict_load_stops_at_sales_and_keeps_earlier_tables(warehouse, odd_extract):
     with pytest.raises(ImpossibleDates):
         load_silver(warehouse.attach_bronze(odd_extract), replace(SETTINGS, strict_dates=True))

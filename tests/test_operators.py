@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections import Counter, defaultdict
 from datetime import date, timedelta
 from fractions import Fraction
-from itertools import combinations, zip_longest
+from itertools import combinations, count, zip_longest
 from math import ceil
 from random import Random
 
@@ -14,8 +14,8 @@ from pyspark.sql import functions as F
 
 from tests.support import AS_IF_LARGE, assert_rows
 from tierhouse.operators.components import connected_components
-from tierhouse.operators.joins import join_on, lookup
-from tierhouse.operators.keys import dense_key, dense_key_sql
+from tierhouse.operators.joins import join_on, lookup, sought_part
+from tierhouse.operators.keys import dense_key, dense_key_sql, stable_key
 from tierhouse.operators.pairs import frequent_pairs
 from tierhouse.operators.partitions import repeat_rows
 from tierhouse.operators.quantiles import exact_quantiles
@@ -71,6 +71,13 @@ def test_join_can_match_nulls_and_keys_of_different_width(spark):
     assert_rows(join_on(rows, table, ["k"], nulls_match=True), [(1, "one"), (2, None), (None, "none")])
 
 
+def test_a_large_table_is_cut_down_only_for_a_small_batch(spark):
+    table, few = spark.range(200_000).toDF("k"), summary_frame(spark, [(7,), (7,), (None,), (-1,), (9,)], "k bigint")
+    with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "20k"}):
+        assert_rows(sought_part(table.union(table), few), [(7,), (7,), (9,), (9,)])
+        assert sought_part(table, table) is table and sought_part(few, table) is few
+
+
 @pytest.mark.parametrize("size", [0, 1, 500])
 def test_dense_key_numbers_rows_in_order(spark, random, size):
     rows = [(random.choice(KEYS), random.choice([None, "a", "B", "é"])) for _ in range(size)]
@@ -78,6 +85,16 @@ def test_dense_key_numbers_rows_in_order(spark, random, size):
     assert_rows(keyed, [(key, *row) for key, row in enumerate(sorted(rows, key=nulls_first), start=10)])
 
 
+@pytest.mark.parametrize("earlier_size", [0, 60])
+def test_stable_key_hands_out_earlier_keys_first(spark, random, earlier_size):
+    earlier = [(key, random.choice([*KEYS, 50])) for key in random.sample(range(1, 100), earlier_size)]
+    rows = [(random.choice([None, "a", "b"]), random.choice([*KEYS, 60])) for _ in range(70)]
+    unused, new_keys = grouped((k, key) for key, k in sorted(earlier, reverse=True)), count(100)
+    keyed = [(unused[k].pop()[0] if unused[k] else next(new_keys), v, k) for v, k in sorted(rows, key=nulls_first)]
+    frames = summary_frame(spark, rows, "v string, k int"), summary_frame(spark, earlier, "key bigint, k int")
+    assert_rows(stable_key(*frames, "k", ["v", "k"], "key", first_new=100), keyed)
+
+
 @pytest.mark.parametrize(("size", "copies"), [(0, 1), (20_000, 1), (2, 120_000)])
 def test_dense_key_sql_numbers_rows_and_their_copies_in_order(spark, random, size, copies):
     rows = [(random.choice(KEYS), random.choice([None, *range(3000)])) for _ in range(size)]
@@ -134,7 +151,7 @@ def test_frequent_pairs_are_exact_with_oversized_groups(spark, random, min_share
     members = [(no, item) for no, items in enumerate(groups) for item in items]
     assert_rows(
         frequent_pairs(summary_frame(spark, members, "group int, item int"), min_shared, block_size),
-        [(*pair, count) for pair, count in shared.items() if count >= min_shared],
+        [(*pair, groups) for pair, groups in shared.items() if groups >= min_shared],
     )
 
 

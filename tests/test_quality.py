@@ -6,13 +6,14 @@ from datetime import date
 
 import pytest
 
-from tests.support import assert_rows, expected
+from tests.support import AS_IF_LARGE, assert_rows, expected, write_extract
 from tierhouse.operators import rules
 from tierhouse.plans.extract import star_of
 from tierhouse.plans.star import Star
 from tierhouse.quality import queries
 from tierhouse.quality.suites import Check, Suite, gold_suite
-from tierhouse.schemas import GOLD_COLUMNS
+from tierhouse.schemas import FEEDS, GOLD_COLUMNS, SALES
+from tierhouse.session import session_settings
 from tierhouse.sources.frames import summary_frame
 
 EARLY, LATE = date(1924, 1, 1), date(2026, 1, 1)
@@ -62,6 +63,35 @@ def test_value_rules(spark):
     assert_rows(rules.date_between("d", EARLY, LATE).findings(rows), [(date.min, 1)])
 
 
+def test_dependency_rule(spark):
+    rows = [(1, "b"), (1, "b"), (1, "a"), (2, "b"), (2, "a"), (3, "a"), (3, "a"), (3, None), (None, "a"), (None, "b")]
+    found = rules.determines("k", "v").findings(summary_frame(spark, rows, "k int, v string"))
+    assert_rows(found, [(1, 2, 3, "b", 2), (2, 2, 2, "a", 1)])
+
+
+@pytest.mark.parametrize("settings", [{}, AS_IF_LARGE], ids=["small dimensions", "large dimensions"])
+def test_reference_rule(spark, settings):
+    rows = summary_frame(spark, [(1, 2), (2, 2), (2, 2), (1, 1), (None, 2), (3, None)], "a bigint, b bigint")
+    first, second = summary_frame(spark, [(1,), (1,), (None,)], "a bigint"), summary_frame(spark, [(2,)], "b bigint")
+    with session_settings(spark, settings):
+        assert_rows(
+            rules.references(no_a=("a", first), no_b=("b", second)).findings(rows),
+            [*[(2, 2, True, False)] * 2, (1, 1, False, True), (None, 2, True, False), (3, None, True, True)],
+        )
+
+
+def test_drift_shows_a_day_with_prices_in_cents(spark, tmp_path):
+    def lines(factor: int) -> list[tuple]:
+        prices = range(10 * factor, 200 * factor, factor)
+        return [("SO1", "P", 1, 20250101, 20250104, 20250113, price, 1, price) for price in prices]
+
+    usual_day, odd_day = date(2026, 1, 1), date(2026, 1, 2)
+    extracts = [(*line, usual_day) for line in lines(1)[::3]] + [(*line, odd_day) for line in lines(100)]
+    folder = write_extract(tmp_path, {SALES: lines(1), FEEDS[SALES].updates: extracts})
+    drifted = queries.audit_extract_drift(spark, folder).where("drifted").select("extract_dt", "measure", "distance")
+    assert_rows(drifted, [(odd_day, "amount", 1.0), (odd_day, "price", 1.0)])
+
+
 def test_broken_check_does_not_stop_the_others(spark):
     tables = {"numbers": summary_frame(spark, [(1,), (-1,)], "n int")}
     checks = [

@@ -10,17 +10,22 @@ from datetime import date, datetime
 from pyspark.sql import DataFrame
 
 from tierhouse.incremental.daily import apply_daily_extracts
+from tierhouse.plans import publishing
 from tierhouse.plans.bronze import DEFAULT_ERROR_LIMIT, load_bronze
 from tierhouse.plans.build import build_from_bronze, build_warehouse, stored_suite
-from tierhouse.plans.gold import FACT_PARTITIONS, load_gold, read_star
+from tierhouse.plans.gold import FACT_PARTITIONS, GoldSettings, load_gold, read_star
 from tierhouse.plans.runs import Run, RunLog, describe_error
 from tierhouse.plans.silver import SilverSettings, load_silver
 from tierhouse.plans.views import publish_gold_views
+from tierhouse.quality.stored import AUDITS
 from tierhouse.quality.suites import ERROR, FAIL
 from tierhouse.reports.tables import load_reports
 from tierhouse.session import build_session
-from tierhouse.sources.layers import read_daily_extracts
-from tierhouse.sources.warehouse import GOLD, LAYERS, SILVER, Warehouse
+from tierhouse.sources.layers import CSV_LINES_SCHEMA, read_daily_extracts
+from tierhouse.sources.scratch import job_scratch
+from tierhouse.sources.warehouse import GOLD, LAYERS, QUALITY, SILVER, Warehouse
+from tierhouse.streaming.batches import Schedule, read_parquet_stream
+from tierhouse.streaming.tables import ingest_bronze
 
 SUCCESS, FAILURE = 0, 1
 
@@ -36,23 +41,34 @@ def main(argv: Sequence[str] | None = None) -> int:
 
 def build(warehouse: Warehouse, args: Namespace) -> int:
     """Build all three layers from CSV files and store the outcomes of their checks."""
-    run = build_warehouse(warehouse, args.source, _settings(args), error_limit=args.error_limit, raise_errors=False)
+    settings = _silver_settings(args), _gold_settings(args)
+    run = build_warehouse(
+        warehouse, args.source, *settings, error_limit=args.error_limit, mend=args.mend, raise_errors=False
+    )
     return _report(run)
 
 
 def bronze(warehouse: Warehouse, args: Namespace) -> int:
     """Refresh bronze from CSV files."""
-    return _report(load_bronze(warehouse, args.source, error_limit=args.error_limit, raise_errors=False))
+    run = load_bronze(warehouse, args.source, error_limit=args.error_limit, mend=args.mend, raise_errors=False)
+    return _report(run)
+
+
+def ingest(warehouse: Warehouse, args: Namespace) -> int:
+    """Append to bronze the CSV lines that have arrived as Parquet files since the last time, or keep doing so."""
+    lines = read_parquet_stream(warehouse.spark, args.lines, CSV_LINES_SCHEMA)
+    ingest_bronze(lines, warehouse, Schedule(f"{warehouse.location}/streams/ingest", args.every)).awaitTermination()
+    return SUCCESS
 
 
 def silver(warehouse: Warehouse, args: Namespace) -> int:
     """Refresh silver from bronze."""
-    return _report(load_silver(warehouse, _settings(args), raise_errors=False))
+    return _report(load_silver(warehouse, _silver_settings(args), raise_errors=False))
 
 
 def gold(warehouse: Warehouse, args: Namespace) -> int:
     """Refresh the gold tables from silver."""
-    return _report(load_gold(warehouse, partition_facts_by=args.partition_facts_by, raise_errors=False))
+    return _report(load_gold(warehouse, _gold_settings(args), raise_errors=False))
 
 
 def views(warehouse: Warehouse, args: Namespace) -> int:
@@ -64,7 +80,8 @@ def views(warehouse: Warehouse, args: Namespace) -> int:
 
 def resume(warehouse: Warehouse, args: Namespace) -> int:
     """Bring silver and gold up to date with bronze, keeping what this command's last run finished."""
-    return _report(build_from_bronze(warehouse, _settings(args), resume=True, raise_errors=False))
+    settings = _silver_settings(args), _gold_settings(args)
+    return _report(build_from_bronze(warehouse, *settings, resume=True, raise_errors=False))
 
 
 def reports(warehouse: Warehouse, args: Namespace) -> int:
@@ -72,6 +89,23 @@ def reports(warehouse: Warehouse, args: Namespace) -> int:
     return _report(load_reports(warehouse, read_star(warehouse), args.as_of, raise_errors=False))
 
 
+def export(warehouse: Warehouse, args: Namespace) -> int:
+    """Write the gold tables as one wide sales table for BI tools, and list its folders, one per order year."""
+    target = warehouse.table(GOLD, publishing.FLAT_SALES)
+    publishing.export_flat_sales(read_star(warehouse), target)
+    print(*target.folders(), sep="\n")
+    return SUCCESS
+
+
+def gate(warehouse: Warehouse, args: Namespace) -> int:
+    """Publish the sound fact rows, and hold back the others with a reason."""
+    tables = warehouse.table(GOLD, publishing.VALID_SALES), warehouse.table(QUALITY, publishing.HELD_BACK_SALES)
+    publishing.publish_valid_facts(read_star(warehouse).facts, *tables)
+    for table in tables:
+        print(f"{table.name}: {table.count()} rows")
+    return SUCCESS
+
+
 def daily(warehouse: Warehouse, args: Namespace) -> int:
     """Merge into silver the daily extracts that it doesn't have yet."""
     extracts = read_daily_extracts(warehouse.spark, args.extracts)
@@ -94,6 +128,15 @@ def check(warehouse: Warehouse, args: Namespace) -> int:
     return SUCCESS
 
 
+def audit(warehouse: Warehouse, args: Namespace) -> int:
+    """Store an audit of the loaded layers as a table of the quality layer, and show its first rows."""
+    table = warehouse.table(QUALITY, f"audit_{args.name}")
+    with job_scratch(warehouse.spark):
+        table.replace(AUDITS[args.name](warehouse))
+    table.read().show(args.rows, truncate=False)
+    return SUCCESS
+
+
 def log(warehouse: Warehouse, args: Namespace) -> int:
     """Show the latest entries of the run log."""
     _show_steps(RunLog(warehouse).read().orderBy("logged_at", ascending=False), args.rows, "logged_at", "job", "run_no")
@@ -123,15 +166,19 @@ def _parser() -> ArgumentParser:
         for add_options in options:
             add_options(subparser)
 
-    add(build, _source_options, _silver_options)
+    add(build, _source_options, _silver_options, _gold_options)
     add(bronze, _source_options)
+    add(ingest, _ingest_options)
     add(silver, _silver_options)
     add(gold, _gold_options)
     add(views)
-    add(resume, _silver_options)
+    add(resume, _silver_options, _gold_options)
     add(reports, _as_of_option)
+    add(export)
+    add(gate)
     add(daily, _daily_options, _load_time_option)
     add(check, _check_options, _as_of_option, _rows_option)
+    add(audit, _audit_option, _rows_option)
     add(log, _rows_option)
     add(compact)
     return parser
@@ -140,6 +187,12 @@ def _parser() -> ArgumentParser:
 def _source_options(parser: ArgumentParser) -> None:
     parser.add_argument("source", help="folder with the CSV files")
     parser.add_argument("--error-limit", type=_limit, default=DEFAULT_ERROR_LIMIT, help="bad lines per file, or none")
+    parser.add_argument("--mend", action="store_true", help="also load lines that are only written in the wrong way")
+
+
+def _ingest_options(parser: ArgumentParser) -> None:
+    parser.add_argument("lines", help="folder of Parquet files with feed, file_name, line_no and line_text")
+    parser.add_argument("--every", metavar="INTERVAL", help="keep looking for new files this often, such as '1 minute'")
 
 
 def _silver_options(parser: ArgumentParser) -> None:
@@ -151,6 +204,8 @@ def _silver_options(parser: ArgumentParser) -> None:
 
 def _gold_options(parser: ArgumentParser) -> None:
     parser.add_argument("--partition-facts-by", choices=FACT_PARTITIONS, help="for a fact that is maintained in place")
+    parser.add_argument("--keep-keys", action="store_true", help="don't renumber known customers and products")
+    parser.add_argument("--one-row-per-line", action="store_true", help="don't let repeated keys multiply sales")
 
 
 def _daily_options(parser: ArgumentParser) -> None:
@@ -163,6 +218,10 @@ def _check_options(parser: ArgumentParser) -> None:
     parser.add_argument("--findings", metavar="CHECK", help="show the offending rows or values of this check")
 
 
+def _audit_option(parser: ArgumentParser) -> None:
+    parser.add_argument("name", choices=AUDITS)
+
+
 def _as_of_option(parser: ArgumentParser) -> None:
     parser.add_argument("--as-of", type=date.fromisoformat, default=date.today(), help="the day that counts as today")
 
@@ -181,10 +240,14 @@ def _limit(text: str) -> int | None:
     return None if text == "none" else int(text)
 
 
-def _settings(args: Namespace) -> SilverSettings:
+def _silver_settings(args: Namespace) -> SilverSettings:
     return SilverSettings(args.as_of, args.load_time, args.strict_dates, args.sales_by_month)
 
 
+def _gold_settings(args: Namespace) -> GoldSettings:
+    return GoldSettings(args.partition_facts_by, args.keep_keys, args.one_row_per_line)
+
+
 def _report(run: Run) -> int:
     _show_steps(run.frame(), len(run.steps))
     print(f"{run.job} took {run.seconds:.1f} seconds")

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from tierhouse.functions.amounts import total
 from tierhouse.incremental.deliveries import Redelivery
 from tierhouse.operators.joins import join_on, measured
-from tierhouse.operators.keys import dense_key
+from tierhouse.operators.keys import dense_key, greatest_key
 from tierhouse.plans.cleaning import clean_sales
 from tierhouse.plans.gold import AWAITING_CUSTOMER, FACT_PARTITIONS, LATE_CUSTOMER, stored_facts
 from tierhouse.plans.star import key_maps_for
@@ -60,7 +60,7 @@ def extend_key_map(table: Table, extracts: DataFrame) -> None:
     known = table.read()
     arrivals = extracts.groupBy(F.col("cst_id").alias("customer_id")).agg(F.min(EXTRACT_DT).alias("added_dt"))
     new = join_on(arrivals.dropna(), known.select("customer_id").distinct(), ["customer_id"], "left_anti")
-    last_key = known.agg(F.max("customer_key")).first()[0] or 0
+    last_key = greatest_key(known, "customer_key")
     with job_scratch(table.spark):
         table.append(dense_key(new, ["added_dt", "customer_id"], "customer_key", first=last_key + 1))
 

@@ -9,11 +9,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tierhouse.incremental import daily, facts, history, merges
+from tierhouse.operators.keys import greatest_key
 from tierhouse.plans import cleaning
 from tierhouse.plans.extract import silver_of, star_of, warehouse_of
 from tierhouse.plans.gold import AWAITING_CUSTOMER, described, stored_facts
 from tierhouse.plans.silver import with_audit
-from tierhouse.plans.star import DerivedStar, dim_products
+from tierhouse.plans.star import PRODUCT_KEYS, DerivedStar, product_rows
 from tierhouse.schemas import CUSTOMERS, DELIVERED_ON, EXTRACT_DT, FACT_SALES, ORDER_MONTH, PRODUCTS, SALES
 from tierhouse.session import gather
 from tierhouse.sources.frames import summary_frame
@@ -97,18 +98,26 @@ def rekey_late_facts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def dim_products_rebuild_diff(spark: SparkSession, data_dir: str) -> DataFrame:
     """What a full rebuild after the daily extracts would do to the product dimension."""
-    silver, extracts = silver_of(spark, data_dir), read_daily_extracts(spark, data_dir)
-    products, categories = with_audit(silver.products, LOAD_TIME, updatable=False), silver.categories
     old, new = gather(
         spark,
-        [
-            lambda: dim_products(products, categories),
-            lambda: dim_products(merges.merged_products(products, extracts.products, MERGE_TIME), categories),
-        ],
+        [lambda: star_of(spark, data_dir).products, lambda: PRODUCT_KEYS.afresh(_merged_products(spark, data_dir))],
     )
     return history.product_dimension_diff(old, new)
 
 
+def dim_products_stable_keys(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The product dimension rebuilt after the daily extracts, in which known products keep their keys."""
+    old, rows = gather(spark, [lambda: star_of(spark, data_dir).products, lambda: _merged_products(spark, data_dir)])
+    return PRODUCT_KEYS.continued(rows, old, greatest_key(old, PRODUCT_KEYS.key))
+
+
+def _merged_products(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The rows of the product dimension after the daily extracts, before they are numbered."""
+    silver, extracts = silver_of(spark, data_dir), read_daily_extracts(spark, data_dir)
+    stored = with_audit(silver.products, LOAD_TIME, updatable=False)
+    return product_rows(merges.merged_products(stored, extracts.products, MERGE_TIME), silver.categories)
+
+
 def _customer_versions(spark: SparkSession, data_dir: str) -> DataFrame:
     full, extracts = read_full_extract(spark, data_dir), read_daily_extracts(spark, data_dir)
     return history.customer_versions(full.customers, extracts.customers)

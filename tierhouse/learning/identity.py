@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from tierhouse.functions.text import UNKNOWN, decode, is_blank
 from tierhouse.operators.components import connected_components
 from tierhouse.operators.joins import join_on
+from tierhouse.operators.partitions import spread
 from tierhouse.operators.versions import latest_per_key
 from tierhouse.plans.cleaning import ERP_ID_PREFIX
 from tierhouse.plans.star import CUSTOMER_NAMES, renamed
@@ -61,10 +62,10 @@ def match_customers(silver: Layer, min_probability: float = 0.9) -> DataFrame:
     )
     memberships = union_all([by_number, *by_name]).toDF("node", "link")
     clusters = connected_components(people.select("customer_id"), memberships)
-    members = people.join(clusters.toDF("customer_id", "master_id", "merged_ids"), "customer_id")
-    return join_on(members.select("customer_id", "master_id", "merged_ids"), _masters(members), ["master_id"]).select(
-        "customer_id", "master_id", "merged_ids", *MASTER_ATTRIBUTES
-    )
+    ids = ["customer_id", "master_id", "merged_ids"]
+    members = people.join(clusters.toDF(*ids), "customer_id")
+    alone, merged = members.where(F.col("merged_ids") == 1), members.where(F.col("merged_ids") > 1)
+    return alone.select(*ids, *MASTER_ATTRIBUTES).union(join_on(merged.select(*ids), _masters(merged), ["master_id"]))
 
 
 def repaired_number(number: Column) -> Column:
@@ -115,7 +116,9 @@ def _by_name_and_birth(people: DataFrame, min_probability: float) -> DataFrame:
     name = F.col("name")
     gaps = F.sequence(F.lit(0), F.length(name))
     spellings = F.transform(gaps, lambda gap: F.concat(F.left(name, gap), F.substr(name, gap + 2)))
-    spelled = people.select("customer_id", "birth_date", F.explode(F.array_distinct(spellings)).alias("spelling"))
+    named = spread(people.select("customer_id", "birth_date", name), "customer_id")
+    # Stored, as it is read three times, and as Spark would take it for as small as `people` and might broadcast it.
+    spelled = materialize(named.withColumn("spelling", F.explode(F.array_distinct(spellings))).drop(name), "spellings")
     fields = ["spelling", "birth_date"]
     blocks = spelled.groupBy(*fields).agg(F.count("*").alias("size")).where(F.col("size") > 1)
     count = people.count()

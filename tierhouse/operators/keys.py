@@ -7,7 +7,9 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tierhouse.operators.joins import join_on
 from tierhouse.operators.partitions import COPIES_PER_CHUNK
+from tierhouse.session import gather
 from tierhouse.sources.scratch import materialize
 
 # monotonically_increasing_id() holds the partition in its high bits and the position in these low ones.
@@ -39,6 +41,31 @@ def dense_key(df: DataFrame, order: Sequence[str], key: str, first: int = 1) ->
     return stored.withColumn(key, F.col(key) + shift)
 
 
+def stable_key(
+    df: DataFrame, earlier: DataFrame, natural_key: str, order: Sequence[str], key: str, first_new: int
+) -> DataFrame:
+    """Like `dense_key`, but a row keeps the `key` that its natural key has in `earlier`.
+
+    Where a natural key has several rows, they take its earlier keys in turn, by `order`. All rows that find no
+    earlier key are numbered from `first_new`.
+    """
+    now, before = gather(
+        df.sparkSession,
+        [
+            lambda: _number_within(df, natural_key, order),
+            lambda: _number_within(earlier.select(natural_key, key), natural_key, [key]),
+        ],
+    )
+    matched = join_on(now, before, [natural_key, "_turn"], nulls_match=True).select(key, *df.columns)
+    added = dense_key(matched.where(F.col(key).isNull()).drop(key), order, key, first_new)
+    return matched.where(F.col(key).isNotNull()).union(added)
+
+
+def greatest_key(df: DataFrame, key: str) -> int:
+    """The greatest key in use, or 0."""
+    return df.agg(F.max(key)).first()[0] or 0
+
+
 def dense_key_sql(source: str, columns: Sequence[str], order: Sequence[str], key: str, copies: str = "1") -> str:
     """A query that numbers the rows of the query `source` like `dense_key` but stores nothing, for a view.
 
@@ -73,3 +100,11 @@ def dense_key_sql(source: str, columns: Sequence[str], order: Sequence[str], key
         SELECT _last - _copy AS {key}, {listed}
         FROM chunks LATERAL VIEW explode(sequence(_start, least(_start + {COPIES_PER_CHUNK}, _copies) - 1)) AS _copy
     """
+
+
+def _number_within(df: DataFrame, group: str, order: Sequence[str]) -> DataFrame:
+    """Number each group's rows from 0 in a column `_turn`. Unlike a window, this lets a group span many tasks."""
+    placed = dense_key(df, [group, *order], "_place")
+    starts = placed.groupBy(group).agg(F.min("_place").alias("_start"))
+    started = join_on(placed, starts, [group], nulls_match=True)
+    return started.select(*df.columns, (F.col("_place") - F.col("_start")).alias("_turn"))

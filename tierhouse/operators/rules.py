@@ -57,6 +57,24 @@ class KeyRule:
         return counts.where(repeated if self.nullable else repeated | F.col(self.column).isNull())
 
 
+@dataclass(frozen=True)
+class DependencyRule:
+    """Finds the values of `key` whose rows disagree in `column`, with the commonest value, or else the smallest."""
+
+    key: str
+    column: str
+
+    def findings(self, df: DataFrame) -> DataFrame:
+        votes = df.select(self.key, self.column).dropna().groupBy(self.key, self.column).count()
+        keys = votes.groupBy(self.key).agg(
+            F.count("*").alias("value_count"),
+            F.sum("count").alias("row_count"),
+            F.min_by(self.column, F.struct(-F.col("count"), self.column)).alias("usual_value"),
+            F.max("count").alias("usual_rows"),
+        )
+        return keys.where(F.col("value_count") > 1)
+
+
 @dataclass(frozen=True)
 class ReferenceRule:
     """Finds the rows with a key that its dimension lacks, and adds a flag per dimension that tells which.
@@ -142,5 +160,10 @@ def date_between(column: str, earliest: date, latest: date) -> ValueRule:
     return ValueRule([column], ~F.col(column).between(F.lit(earliest), F.lit(latest)))
 
 
+def determines(key: str, column: str) -> DependencyRule:
+    """Rows with the same `key` must agree in `column`; a null contradicts nothing."""
+    return DependencyRule(key, column)
+
+
 def references(**links: tuple[str, DataFrame]) -> ReferenceRule:
     return ReferenceRule(links)

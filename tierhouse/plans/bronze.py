@@ -10,8 +10,9 @@ from pyspark.sql import functions as F
 
 from tierhouse.plans.runs import LoadRefused, Prepared, Run, Step, run_steps
 from tierhouse.schemas import FEEDS, Feed
-from tierhouse.sources.csv import bad_lines, draft_feed, parse_delivered_lines
+from tierhouse.sources.csv import REJECT_COLUMNS, bad_lines, draft_feed, parse_delivered_lines
 from tierhouse.sources.frames import union_all
+from tierhouse.sources.mending import MENDED_TEXT, mend_lines
 from tierhouse.sources.tables import Table
 from tierhouse.sources.warehouse import BRONZE, QUALITY, Warehouse
 
@@ -31,22 +32,24 @@ def load_bronze(
     source_dir: str,
     *,
     error_limit: int | None = DEFAULT_ERROR_LIMIT,
+    mend: bool = False,
     tables: Iterable[str] = tuple(FEEDS),
     raise_errors: bool = True,
 ) -> Run:
     """Refresh the bronze tables from the CSV files in `source_dir`, keeping bad lines in the quarantine.
 
     A feed fails if one of its files has more than `error_limit` bad lines; None switches the limit off.
+    With `mend`, lines that are only written in the wrong way are loaded after all, and don't count as bad.
     The first failure stops the load and leaves that table and the later ones as they were.
     """
-    steps = bronze_steps(warehouse, source_dir, error_limit, tables)
+    steps = bronze_steps(warehouse, source_dir, error_limit, mend, tables)
     return run_steps(warehouse, "load_bronze", [steps], raise_errors=raise_errors)
 
 
 def bronze_steps(
-    warehouse: Warehouse, source_dir: str, error_limit: int | None, tables: Iterable[str] = tuple(FEEDS)
+    warehouse: Warehouse, source_dir: str, error_limit: int | None, mend: bool, tables: Iterable[str] = tuple(FEEDS)
 ) -> list[Step]:
-    prepare = partial(_prepare, warehouse, source_dir, error_limit)
+    prepare = partial(_prepare, warehouse, source_dir, error_limit, mend)
     return [Step(BRONZE, warehouse.table(BRONZE, table), partial(prepare, FEEDS[table])) for table in tables]
 
 
@@ -60,9 +63,19 @@ def find_bad_lines(lines: DataFrame) -> DataFrame:
     return union_all(bad_lines(parse_delivered_lines(lines, feed)) for feed in FEEDS.values())
 
 
-def _prepare(warehouse: Warehouse, source_dir: str, error_limit: int | None, feed: Feed) -> Prepared:
-    rows, bad = draft_feed(warehouse.table(BRONZE, feed.table), source_dir, feed)
-    held = quarantine(warehouse)
+def preview_mending(bad: DataFrame) -> DataFrame:
+    """Quarantined lines of any feed, each with the text that a load with `mend` would take it for, if any."""
+    feeds = (mend_lines(bad.where(F.col("feed") == name), feed) for name, feed in FEEDS.items())
+    return union_all(lines.select(*REJECT_COLUMNS, MENDED_TEXT) for lines in feeds)
+
+
+def _prepare(warehouse: Warehouse, source_dir: str, error_limit: int | None, mend: bool, feed: Feed) -> Prepared:
+    table, held = warehouse.table(BRONZE, feed.table), quarantine(warehouse)
+    rows, bad = draft_feed(table, source_dir, feed)
+    if mend:
+        retried, is_mended = mend_lines(bad, feed), F.col(MENDED_TEXT).isNotNull()
+        rows = rows.union(table.draft(retried.where(is_mended).select(*feed.columns)))
+        bad = retried.where(~is_mended).select(*REJECT_COLUMNS)
     rejects = held.draft(bad, partition_by="feed")
     may_exceed = error_limit is not None and rejects.rows > error_limit
     return Prepared(

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tierhouse.plans import bronze, gold, publishing, silver
 from tierhouse.plans.cleaning import PRODUCT_COLUMNS
 from tierhouse.plans.extract import silver_of, star_of, warehouse_of
+from tierhouse.plans.star import DerivedStar, fact_sales, without_repeats
 from tierhouse.schemas import CATEGORIES
 from tierhouse.sources.layers import AS_OF, LOAD_TIME, read_csv_lines
 from tierhouse.sources.warehouse import GOLD, QUALITY, SILVER, Warehouse
@@ -19,6 +20,11 @@ def bronze_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
     return quarantine.read()
 
 
+def bronze_mended_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every quarantined line with its mended text, which is null unless the line was only written in the wrong way."""
+    return bronze.preview_mending(bronze_quarantine(spark, data_dir))
+
+
 def silver_customers(spark: SparkSession, data_dir: str) -> DataFrame:
     """The newest record of each customer, with trimmed names and spelled-out codes."""
     return silver_of(spark, data_dir).customers
@@ -78,6 +84,12 @@ def gold_fact_sales(spark: SparkSession, data_dir: str) -> DataFrame:
     return star_of(spark, data_dir).facts
 
 
+def fact_sales_without_fanout(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The sales fact with exactly one row per line, so that its totals equal silver's despite repeated keys."""
+    silver = silver_of(spark, data_dir)
+    return fact_sales(silver.sales, *without_repeats(*DerivedStar(silver).dimensions()))
+
+
 def load_gold_tables(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load silver, store the star schema from it and describe the three stored tables."""
     warehouse = warehouse_of(spark, data_dir)
@@ -87,7 +99,7 @@ def load_gold_tables(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def export_flat_sales(spark: SparkSession, data_dir: str) -> DataFrame:
     """Export one wide sales table for BI tools, in folders by order year, and read it back."""
-    export = Warehouse.temporary(spark).table(GOLD, "flat_sales")
+    export = Warehouse.temporary(spark).table(GOLD, publishing.FLAT_SALES)
     publishing.export_flat_sales(star_of(spark, data_dir), export)
     return export.read()
 
@@ -95,6 +107,7 @@ def export_flat_sales(spark: SparkSession, data_dir: str) -> DataFrame:
 def publish_valid_facts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store sound and faulty fact rows apart, and report how many rows met which fate."""
     warehouse = Warehouse.temporary(spark)
-    published, held_back = warehouse.table(GOLD, "valid_sales"), warehouse.table(QUALITY, "held_back_sales")
+    published = warehouse.table(GOLD, publishing.VALID_SALES)
+    held_back = warehouse.table(QUALITY, publishing.HELD_BACK_SALES)
     publishing.publish_valid_facts(star_of(spark, data_dir).facts, published, held_back)
     return publishing.describe_outcomes(published.read(), held_back.read())

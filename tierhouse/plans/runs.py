@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame
 from tierhouse.session import concurrently
 from tierhouse.sources.frames import summary_frame
 from tierhouse.sources.scratch import job_scratch
-from tierhouse.sources.tables import Draft, Table
+from tierhouse.sources.tables import Draft, Marks, Table
 from tierhouse.sources.warehouse import Warehouse
 
 LOADED, KEPT, FAILED, SKIPPED = "loaded", "kept", "failed", "skipped"
@@ -39,6 +39,7 @@ class Prepared:
     rows: Draft | None = None
     rows_read: int | None = None
     rows_rejected: int | None = None
+    marks: Marks = None
     publish_rejects: Callable[[], None] | None = None
     error: Exception | None = None
     seconds: float | None = None
@@ -196,7 +197,7 @@ def _publish(run: Run, step: Step, prepared: Prepared) -> None:
             prepared.publish_rejects()
         if prepared.error:
             raise prepared.error
-        step.table.publish(prepared.rows)
+        step.table.publish(prepared.rows, prepared.marks)
     except Exception as error:
         run.error = error
         run.record(step, FAILED, **measures)

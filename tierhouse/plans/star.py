@@ -3,15 +3,16 @@
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
+from dataclasses import dataclass
 from functools import cached_property
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tierhouse.functions.text import survivorship
+from tierhouse.functions.text import UNKNOWN, survivorship
 from tierhouse.operators.joins import join_on, lookup, measured, sought_part
-from tierhouse.operators.keys import dense_key
-from tierhouse.operators.versions import current_only
+from tierhouse.operators.keys import dense_key, stable_key
+from tierhouse.operators.versions import current_only, latest_per_key
 from tierhouse.schemas import DIM_CUSTOMERS, DIM_PRODUCTS, FACT_SALES, GOLD_COLUMNS
 from tierhouse.session import gather
 from tierhouse.sources.layers import Layer
@@ -74,6 +75,26 @@ PRODUCT_ORDER = [
 _LINKS = {"customer_id": "_customer", "product_number": "_product"}
 
 
+@dataclass(frozen=True)
+class Numbering:
+    """How the rows of a dimension get their surrogate keys."""
+
+    key: str
+    natural_key: str
+    order: Sequence[str]
+
+    def afresh(self, rows: DataFrame) -> DataFrame:
+        return dense_key(rows, self.order, self.key)
+
+    def continued(self, rows: DataFrame, earlier: DataFrame, last_key: int) -> DataFrame:
+        """Members of the `earlier` dimension keep their keys, and new ones follow `last_key`."""
+        return stable_key(rows, earlier, self.natural_key, self.order, self.key, last_key + 1)
+
+
+CUSTOMER_KEYS = Numbering("customer_key", "customer_id", CUSTOMER_ORDER)
+PRODUCT_KEYS = Numbering("product_key", "product_number", PRODUCT_ORDER)
+
+
 def renamed(df: DataFrame, names: Mapping[str, str]) -> DataFrame:
     """Only the listed columns, under their business names."""
     return df.select(*names).toDF(*names.values())
@@ -95,11 +116,11 @@ def product_rows(products: DataFrame, categories: DataFrame) -> DataFrame:
 
 
 def dim_customers(silver: Layer) -> DataFrame:
-    return dense_key(customer_rows(silver), CUSTOMER_ORDER, "customer_key")
+    return CUSTOMER_KEYS.afresh(customer_rows(silver))
 
 
 def dim_products(products: DataFrame, categories: DataFrame) -> DataFrame:
-    return dense_key(product_rows(products, categories), PRODUCT_ORDER, "product_key")
+    return PRODUCT_KEYS.afresh(product_rows(products, categories))
 
 
 def fact_sales(sales: DataFrame, customers: DataFrame, products: DataFrame, carry: Sequence[str] = ()) -> DataFrame:
@@ -114,6 +135,19 @@ def fact_sales(sales: DataFrame, customers: DataFrame, products: DataFrame, carr
     return lines.select(*FACT_COLUMNS, *carry)
 
 
+def without_repeats(customers: DataFrame, products: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """One row per natural key of each dimension, so that `fact_sales` counts no line twice.
+
+    A customer is represented by their most complete row and a product by its newest, then by the smallest key.
+    """
+    attributes = (F.col(name).cast("string") for name in ("country", "gender", "birth_date"))
+    gaps = sum((value.isNull() | (value == UNKNOWN)).cast("int") for value in attributes)
+    return (
+        latest_per_key(customers, ["customer_id"], [gaps, F.col("customer_key")]),
+        latest_per_key(products, ["product_number"], [F.desc_nulls_last("start_date"), F.col("product_key")]),
+    )
+
+
 def key_maps_for(sales: DataFrame, customers: DataFrame, products: DataFrame) -> tuple[DataFrame, DataFrame]:
     """As much of the two dimensions as `fact_sales` needs for a small batch of silver sales."""
     lines = sales.withColumnsRenamed(SALES_NAMES)

@@ -34,6 +34,17 @@ CODE_COLUMNS = {
     schemas.ERP_LOCATIONS: ["cntry"],
     schemas.CATEGORIES: ["maintenance"],
 }
+# What the star schema takes for granted: in this table, this key has one value in this column.
+DEPENDENCIES = [
+    (schemas.CUSTOMERS, "cst_key", "cst_id"),
+    (schemas.PRODUCTS, "prd_id", "sls_prd_key"),
+    (schemas.PRODUCTS, "sls_prd_key", "cat_id"),
+    (schemas.ERP_CUSTOMERS, "cid", "bdate"),
+    (schemas.ERP_CUSTOMERS, "cid", "gen"),
+    (schemas.ERP_LOCATIONS, "cid", "cntry"),
+    (schemas.CATEGORIES, "id", "cat"),
+    (schemas.CATEGORIES, "id", "subcat"),
+]
 
 
 def primary_key_violations(bronze: Layer, silver: Layer) -> DataFrame:
@@ -59,6 +70,25 @@ def value_domains(silver: Layer) -> DataFrame:
     return ValueRule(columns, F.lit(True)).findings(_cells(silver, CODE_COLUMNS)).orderBy(*columns)
 
 
+def conflicting_attributes(silver: Layer) -> DataFrame:
+    """Keys whose rows contradict each other, with the majority's value. Mere copies need no decision, these do."""
+
+    def conflicts(table: str, key: str, column: str) -> DataFrame:
+        found = rules.determines(key, column).findings(silver[table])
+        return found.select(
+            F.lit(table).alias("table_name"),
+            F.lit(key).alias("key_column"),
+            F.col(key).cast("string").alias("key_value"),
+            F.lit(column).alias("column_name"),
+            "value_count",
+            "row_count",
+            F.col("usual_value").cast("string"),
+            "usual_rows",
+        )
+
+    return union_all(conflicts(*dependency) for dependency in DEPENDENCIES)
+
+
 def implausible_raw_dates(sales: DataFrame, columns: Iterable[str] = schemas.SALES_DATES) -> DataFrame:
     """Raw integer dates outside the plausible range, with their row counts; 0 is shown as null."""
     cells = sales.unpivot([], list(columns), "column_name", "raw_value")

@@ -5,11 +5,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from tierhouse.plans.build import stored_suite
-from tierhouse.plans.cleaning import PRODUCT_COLUMNS, clean_layer
+from tierhouse.plans.cleaning import PRODUCT_COLUMNS, clean_layer, clean_sales
 from tierhouse.plans.extract import silver_of, star_of, warehouse_of
 from tierhouse.plans.gold import load_gold
 from tierhouse.plans.star import DerivedStar
 from tierhouse.quality import audits, checks
+from tierhouse.quality.drift import extract_drift
 from tierhouse.quality.profile import data_catalog, profile_columns
 from tierhouse.quality.suites import SALES_AMOUNTS, gold_suite, silver_suite
 from tierhouse.schemas import FEEDS, GOLD_COLUMNS
@@ -87,6 +88,11 @@ def check_lookup_fanout(spark: SparkSession, data_dir: str) -> DataFrame:
     return checks.lookup_fanout(silver_of(spark, data_dir))
 
 
+def check_conflicting_attributes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Customers, products and categories whose silver rows contradict each other, with the majority's value."""
+    return checks.conflicting_attributes(silver_of(spark, data_dir))
+
+
 def profile_bronze_columns(spark: SparkSession, data_dir: str) -> DataFrame:
     """Nulls, blanks, padding, distinct values and range of every bronze column."""
     bronze = read_full_extract(spark, data_dir)
@@ -152,6 +158,11 @@ def audit_price_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
     return audits.price_outliers(silver_of(spark, data_dir).sales)
 
 
+def audit_extract_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far each daily extract's amounts, quantities, prices and lead times are from the usual ones."""
+    return extract_drift(silver_of(spark, data_dir).sales, clean_sales(read_daily_extracts(spark, data_dir).sales))
+
+
 def _silver_findings(spark: SparkSession, data_dir: str, check: str) -> DataFrame:
     bronze = read_full_extract(spark, data_dir)
     return silver_suite(bronze, clean_layer(bronze, AS_OF), AS_OF).findings(check)

@@ -131,7 +131,7 @@ SALES_DATES = ("sls_order_dt", "sls_ship_dt", "sls_due_dt")
 # The gold columns in table order, with the descriptions that are stored as column comments.
 GOLD_COLUMNS = {
     DIM_CUSTOMERS: {
-        "customer_key": "Surrogate key: 1, 2, 3, ... in order of customer id, renumbered by a full rebuild",
+        "customer_key": "Surrogate key: 1, 2, 3, ... by customer id; a rebuild renumbers unless told not to",
         "customer_id": "The CRM's id; occurs more than once if an ERP list repeats the customer",
         "customer_number": "The number by which the ERP knows the customer",
         "first_name": "Given name without surrounding spaces",
@@ -143,7 +143,7 @@ GOLD_COLUMNS = {
         "create_date": "Day on which the CRM saved the customer's newest record",
     },
     DIM_PRODUCTS: {
-        "product_key": "Surrogate key: 1, 2, 3, ... by start date and number, renumbered by a full rebuild",
+        "product_key": "Surrogate key: 1, 2, 3, ... by start date and number; a rebuild renumbers unless told not to",
         "product_id": "The CRM's id of the product's current version",
         "product_number": "The number under which sales lines refer to the product",
         "product_name": "Name of the current version",

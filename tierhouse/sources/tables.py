@@ -177,6 +177,10 @@ class Table:
         """Make Parquet data that already lies elsewhere the table's content, without copying it."""
         self.publish(Draft(schema, [Files(self.spark, path).qualified(path) for path in paths]))
 
+    def folders(self) -> list[str]:
+        """Where the table's rows lie now, for tools that read Parquet folders themselves."""
+        return list(map(self._resolve, self.version().folders))
+
     def unused_folders(self) -> list[str]:
         """Folders of earlier versions and failed writes. Remove them only while nothing reads or writes."""
         used = {"/".join(folder.split("/")[:2]) for folder in self.version().folders}
