@@ -90,7 +90,7 @@ def test_audit_columns_tell_what_a_customer_merge_did(spark, tmp_path):
         return customer_id, None, name, None, None, None, date(year, 1, 1)
 
     stored = [record(customer_id, "stored", 2025) for customer_id in (1, 2, 3)]
-    updates = [record(1, "stale", 2024), record(2, "corrected", 2025), record(3, "stored", 2025), record(4, "new", 2025)]
+    updates = [record(1, "stale", 2024), record(2, "corrected", 2025), stored[2], record(4, "new", 2025)]
     folder = write_extract(tmp_path, {CUSTOMERS: stored, "crm_cust_updates": [(*row, FIRST_DAY) for row in updates]})
     table = warehouse_of(spark, folder, [CUSTOMERS]).table(SILVER, CUSTOMERS)
     merge_customers(table, read_daily_extracts(spark, folder).customers, MERGED_AT)

@@ -152,6 +152,16 @@ def test_forecast_ignores_the_year_that_it_predicts(spark, results, folder):
     assert_same(blind.drop("actual_lines"), results["category_demand_forecast"].drop_columns("actual_lines"))
 
 
+@pytest.mark.parametrize("year", [FIRST_YEAR + 1, HELD_BACK_YEAR - 1])
+def test_forecast_is_not_misled_by_a_day_with_a_third_of_all_lines(spark, folder, year):
+    star = star_of(spark, folder)
+    flood = star.facts.where(F.hash("order_number") % 2 == 0).withColumn("order_date", F.lit(date(year, 3, 15)))
+    flooded = Star(star.customers, star.products, star.facts.union(flood))
+    rows = demand.forecast_demand(flooded, FIRST_YEAR, HELD_BACK_YEAR).toPandas()
+    errors = rows[["forecast_lines", "prior_year_lines"]].sub(rows.actual_lines, axis=0).abs().sum()
+    assert errors.forecast_lines < errors.prior_year_lines
+
+
 def test_imputed_lines_are_about_as_good_as_the_usual_line_of_the_category(spark):
     folder, test_from = data_dir("sf0.1"), date(HELD_BACK_YEAR, 1, 1)
     products = expected(folder, "gold_dim_products").to_pandas()

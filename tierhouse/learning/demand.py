@@ -5,10 +5,10 @@ from __future__ import annotations
 from itertools import pairwise
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tierhouse.functions.amounts import total
+from tierhouse.functions.amounts import default_null, total
 from tierhouse.plans.star import Star
 from tierhouse.sources.frames import union_all
 from tierhouse.sources.scratch import materialize
@@ -16,6 +16,8 @@ from tierhouse.sources.scratch import materialize
 _MONTHS = range(1, 13)
 # Pearson's statistic over twelve months is about this large for a category that has just the common season.
 _NOISE = len(_MONTHS) - 1.0
+# A spike has more than this multiple of the lines of any comparable month, plus this many.
+_SPIKE_FACTOR, _SPIKE_MARGIN = 2, 20
 
 
 class _Business(NamedTuple):
@@ -31,10 +33,11 @@ def forecast_demand(star: Star, first_year: int, forecast_year: int) -> DataFram
 
     A forecast is the category's last year, grown by the business's damped trend and spread over the months by
     season. Trend and season are learned from all categories together. A category keeps as much of its own season
-    as counting noise cannot explain, so small ones borrow from the rest.
+    as counting noise cannot explain, so small ones borrow from the rest. Spikes are not learned from.
     """
-    counts = materialize(_monthly_lines(star, first_year, forecast_year), "monthly-lines")
-    training = counts.where(F.col("year") < forecast_year).groupBy("year", "month").sum("lines")
+    counts = _with_demand(_monthly_lines(star, first_year, forecast_year), forecast_year)
+    counts = materialize(counts, "monthly-lines")
+    training = counts.where(F.col("year") < forecast_year).groupBy("year", "month").sum("demand")
     overall = {(year, month): lines for year, month, lines in training.collect()}
     history = [[overall.get((year, month), 0) for month in _MONTHS] for year in range(first_year, forecast_year)]
     business = _learn_business(history)
@@ -54,7 +57,7 @@ def forecast_demand(star: Star, first_year: int, forecast_year: int) -> DataFram
         F.make_date(F.lit(forecast_year), month, F.lit(1)).alias("forecast_month"),
         "actual_lines",
         "prior_year_lines",
-        (F.sum("prior_year_lines").over(category) * business.growth * share).alias("forecast_lines"),
+        (F.sum("last_trained").over(category) * business.growth * share).alias("forecast_lines"),
     )
 
 
@@ -64,13 +67,32 @@ def _monthly_lines(star: Star, first_year: int, last_year: int) -> DataFrame:
     return lines.groupBy("category", year.alias("year"), month.alias("month")).agg(F.count("*").alias("lines"))
 
 
+def _with_demand(counts: DataFrame, forecast_year: int) -> DataFrame:
+    """Add `demand`: a training month's lines or, for a spike, the mean of the year's other months.
+
+    A spike dwarfs both the rest of its year and the same month of the other years, as when a source falls back on
+    a default date or sends a line over and over.
+    """
+    lines = F.when(F.col("year") < forecast_year, F.col("lines"))
+
+    def runner_up(shared: str) -> Column:
+        ranking = Window.partitionBy("category", shared).orderBy(lines.desc())
+        return F.nth_value(lines, 2).over(ranking.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing))
+
+    comparable = default_null(F.greatest(runner_up("year"), runner_up("month")))
+    others = (F.sum(lines).over(Window.partitionBy("category", "year")) - lines) / (len(_MONTHS) - 1)
+    demand = F.when(lines > comparable * _SPIKE_FACTOR + _SPIKE_MARGIN, F.ceil(others)).otherwise(lines)
+    return counts.repartition("category").withColumn("demand", demand)
+
+
 def _calendar_months(counts: DataFrame, forecast_year: int) -> DataFrame:
-    """Twelve rows per category: the lines of all training years, of the forecast year and of the one before."""
+    """Twelve rows per category: the demand of all training years and of the last, and the lines to compare with."""
     year, lines = F.col("year"), F.col("lines")
     every_month = counts.select("category").distinct().withColumn("month", F.explode(F.lit(list(_MONTHS))))
     months = union_all([counts, every_month]).groupBy("category", "month")
     return months.agg(
-        total(F.when(year < forecast_year, lines)).alias("trained"),
+        total("demand").alias("trained"),
+        total(F.when(year == forecast_year - 1, F.col("demand"))).alias("last_trained"),
         total(F.when(year == forecast_year, lines)).alias("actual_lines"),
         total(F.when(year == forecast_year - 1, lines)).alias("prior_year_lines"),
     )

@@ -70,8 +70,8 @@ def dense_key_sql(source: str, columns: Sequence[str], order: Sequence[str], key
     """A query that numbers the rows of the query `source` like `dense_key` but stores nothing, for a view.
 
     A source row stands for as many rows as the expression `copies` says. Identical rows are numbered as one run
-    and multiplied only at the end, in chunks. The runs with the smallest hashes are the range bounds, which makes
-    these the same wherever they are evaluated, and a run finds its range by binary search. Bounds and offsets
+    and multiplied only at the end, in chunks. The range bounds are runs drawn by their hashes, which makes
+    them the same wherever they are evaluated, and a run finds its range by binary search. Bounds and offsets
     have one row per range.
     """
     listed, ordering = ", ".join(columns), ", ".join(order)
@@ -80,9 +80,12 @@ def dense_key_sql(source: str, columns: Sequence[str], order: Sequence[str], key
     return f"""
         WITH runs AS (
             SELECT {listed}, struct({ordering}) AS _place, sum({copies}) AS _copies FROM ({source}) GROUP BY {listed}
+        ), drawn AS (
+            SELECT min(struct(_hash, _place))._place AS _bound
+            FROM (SELECT _place, xxhash64(_place, _copies) AS _hash FROM runs)
+            GROUP BY pmod(_hash, {(1 << _RANGE_BITS) - 1})
         ), bounds AS (
-            SELECT sort_array(collect_list(_place))
-            FROM (SELECT _place FROM runs ORDER BY xxhash64(_place, _copies), _place LIMIT {(1 << _RANGE_BITS) - 1})
+            SELECT sort_array(collect_list(_bound)) FROM drawn
         ), ranged AS (
             SELECT {listed}, _copies, coalesce({search}, 0) AS _range
             FROM (SELECT *, (SELECT * FROM bounds) AS _bounds FROM runs)
