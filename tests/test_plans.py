@@ -6,11 +6,13 @@ import pytest
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tests.support import data_dir, plan_of
+from tests.support import assert_rows, data_dir, plan_of, write_extract
+from tierhouse import schemas
 from tierhouse.operators.joins import join_on, lookup
 from tierhouse.operators.keys import dense_key
 from tierhouse.operators.versions import close_intervals
 from tierhouse.plans import queries
+from tierhouse.plans.extract import star_of
 from tierhouse.quality import queries as checks
 from tierhouse.session import session_settings
 
@@ -83,3 +85,31 @@ def test_dimensions_are_broadcast_only_while_they_are_small(spark):
     with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "100"}):
         plan = plan_of(queries.gold_fact_sales(spark, data_dir("sf0.001")))
     assert "Broadcast" not in plan and "SinglePartition" not in plan
+
+
+@pytest.fixture
+def crowded_star(spark, tmp_path):
+    """Made up: 30 sales of one customer and one product, which the ERP's lists repeat 200 and 100 times."""
+    tables = {
+        schemas.CUSTOMERS: [(no, f"KN{no}", None, None, None, None, None) for no in range(20_000)],
+        schemas.ERP_LOCATIONS: [("KN-1", "DE")] * 150 + [("KN-1", None)] * 50,
+        schemas.PRODUCTS: [(1, "SH-TP-AA-1", None, None, None, None, None)],
+        schemas.CATEGORIES: [("SH_TP", "Shelter", None, None)] * 100,
+        schemas.SALES: [("SO1", "AA-1", 1, None, None, None, 10, 1, 10)] * 30 + [(None,) * 9],
+    }
+    return star_of(spark, write_extract(tmp_path, tables))
+
+
+def test_aggregates_count_repeated_dimension_rows_instead_of_multiplying_sales(crowded_star):
+    assert_rows(
+        crowded_star.weighted_sales("country", "category"),
+        [("Germany", "Shelter", 15_000), ("n/a", "Shelter", 5_000)] * 30 + [(None, None, 1)],
+    )
+
+
+def test_sales_are_not_shuffled_for_a_dimension_that_supplies_no_column(spark, crowded_star):
+    with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "20k"}):
+        assert "Exchange hashpartitioning(" in plan_of(crowded_star.sales("sales"))
+        weighted = crowded_star.weighted_sales("sales")
+        assert "SortMergeJoin" not in plan_of(weighted) and "ShuffledHashJoin" not in plan_of(weighted)
+        assert_rows(weighted, [(10, 20_000)] * 30 + [(None, 1)])

@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tierhouse.functions.amounts import default_null, total
-from tierhouse.plans.star import Star
+from tierhouse.plans.star import WEIGHT, Star
 from tierhouse.sources.frames import union_all
 from tierhouse.sources.scratch import materialize
 
@@ -63,8 +63,8 @@ def forecast_demand(star: Star, first_year: int, forecast_year: int) -> DataFram
 
 def _monthly_lines(star: Star, first_year: int, last_year: int) -> DataFrame:
     year, month = F.year("order_date"), F.month("order_date")
-    lines = star.sales("category", "order_date").dropna().where(year.between(first_year, last_year))
-    return lines.groupBy("category", year.alias("year"), month.alias("month")).agg(F.count("*").alias("lines"))
+    lines = star.weighted_sales("category", "order_date").dropna().where(year.between(first_year, last_year))
+    return lines.groupBy("category", year.alias("year"), month.alias("month")).agg(total(WEIGHT).alias("lines"))
 
 
 def _with_demand(counts: DataFrame, forecast_year: int) -> DataFrame:

@@ -4,11 +4,12 @@ from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
-from functools import cached_property
+from functools import cached_property, partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tierhouse.functions.amounts import default_null, total
 from tierhouse.functions.text import UNKNOWN, survivorship
 from tierhouse.operators.joins import join_on, lookup, measured, sought_part
 from tierhouse.operators.keys import dense_key, stable_key
@@ -74,6 +75,9 @@ PRODUCT_ORDER = [
 # Stand-ins for the natural keys in a join, so that the dimension's own column is null where nothing matches.
 _LINKS = {"customer_id": "_customer", "product_number": "_product"}
 
+# How many fact rows a row of `Star.weighted_sales` stands for.
+WEIGHT = "weight"
+
 
 @dataclass(frozen=True)
 class Numbering:
@@ -157,6 +161,11 @@ def key_maps_for(sales: DataFrame, customers: DataFrame, products: DataFrame) ->
     )
 
 
+def weighted_total(measure: str) -> Column:
+    """The total of a measure over the fact rows that weighted rows stand for."""
+    return total(F.col(measure) * F.col(WEIGHT))
+
+
 class Star:
     """The three gold tables."""
 
@@ -171,6 +180,10 @@ class Star:
                 rows = join_on(rows, dimension.select(key, *wanted), [key])
         return rows.select(*columns)
 
+    def weighted_sales(self, *columns: str) -> DataFrame:
+        """`sales` for aggregates: a row stands for `WEIGHT` equal fact rows. Add it up with `weighted_total`."""
+        return self.sales(*columns).withColumn(WEIGHT, F.lit(1).cast("bigint"))
+
 
 class DerivedStar(Star):
     """The star schema computed from silver when it is asked for, with the rows that a gold load would store."""
@@ -196,22 +209,44 @@ class DerivedStar(Star):
 
     def sales(self, *columns: str) -> DataFrame:
         """Takes the attributes along in the key lookups, and numbers a dimension only if its key is wanted."""
-        silver = self._silver
-
-        def customers() -> DataFrame:
-            rows = self.customers if "customer_key" in columns else customer_rows(silver)
-            return _lookup_side(rows, "customer_id", columns)
-
-        def products() -> DataFrame:
-            rows = self.products if "product_key" in columns else product_rows(silver.products, silver.categories)
-            return _lookup_side(rows, "product_number", columns)
-
-        lines = silver.sales.select(*SALES_NAMES).toDF(*(_LINKS.get(name, name) for name in SALES_NAMES.values()))
-        for link, side in zip(_LINKS.values(), gather(lines.sparkSession, [customers, products])):
+        lines = self._lines()
+        for link, side in self._sides(columns, weighted=False):
             lines = lookup(lines, side, [link])
         return lines.select(*columns)
 
+    def weighted_sales(self, *columns: str) -> DataFrame:
+        """Counts a dimension's rows that agree in the wanted columns, instead of repeating the sale for each.
 
-def _lookup_side(dimension: DataFrame, natural_key: str, columns: Sequence[str]) -> DataFrame:
-    wanted = [name for name in dimension.columns if name in columns]
-    return measured(dimension.select(F.col(natural_key).alias(_LINKS[natural_key]), *wanted), natural_key)
+        Of a dimension that supplies no column, only the repeated keys are joined. They are few, so that as a rule
+        the sales need no shuffle for it.
+        """
+        lines = self._lines().withColumn(WEIGHT, F.lit(1).cast("bigint"))
+        for link, side in self._sides(columns, weighted=True):
+            lines = lookup(lines, side, [link])
+            if "_rows" in side.columns:
+                lines = lines.withColumn(WEIGHT, F.col(WEIGHT) * default_null(F.col("_rows"), 1)).drop("_rows")
+        return lines.select(*columns, WEIGHT)
+
+    def _lines(self) -> DataFrame:
+        return self._silver.sales.select(*SALES_NAMES).toDF(*(_LINKS.get(name, name) for name in SALES_NAMES.values()))
+
+    def _sides(self, columns: Sequence[str], *, weighted: bool) -> list[tuple[str, DataFrame]]:
+        sides = (partial(self._side, numbering, columns, weighted) for numbering in (CUSTOMER_KEYS, PRODUCT_KEYS))
+        return gather(self._silver.sales.sparkSession, sides)
+
+    def _side(self, numbering: Numbering, columns: Sequence[str], weighted: bool) -> tuple[str, DataFrame]:
+        """The name of a dimension's link to the sales, and the dimension with that link and the wanted columns."""
+        numbered, link = numbering.key in columns, _LINKS[numbering.natural_key]
+        if numbering is CUSTOMER_KEYS:
+            dimension = self.customers if numbered else customer_rows(self._silver)
+        else:
+            dimension = self.products if numbered else product_rows(self._silver.products, self._silver.categories)
+        wanted = [name for name in dimension.columns if name in columns]
+        side = dimension.select(F.col(numbering.natural_key).alias(link), *wanted)
+        # Numbering has stored the rows, so their size is known, and has made them all different.
+        if numbered:
+            return link, side
+        if weighted:
+            side = side.groupBy(link, *wanted).agg(F.count("*").alias("_rows"))
+            side = side if wanted else side.where(F.col("_rows") > 1)
+        return link, measured(side, numbering.natural_key)

@@ -16,7 +16,7 @@ from tierhouse.operators.quantiles import exact_quantiles
 from tierhouse.operators.rules import any_of
 from tierhouse.operators.versions import current_only, latest_per_key
 from tierhouse.plans import cleaning
-from tierhouse.plans.star import Star
+from tierhouse.plans.star import WEIGHT, Star
 from tierhouse.schemas import SALES_DATES
 from tierhouse.sources.frames import union_all
 from tierhouse.sources.layers import Layer
@@ -28,15 +28,15 @@ def reconcile_layers(raw_sales: DataFrame, sales: DataFrame, star: Star) -> Data
     Silver differs from bronze by the repairs, and gold from silver by the lines that the joins multiply.
     """
 
-    def monthly(layer: str, lines: DataFrame, day: Column, amount: str) -> DataFrame:
+    def monthly(layer: str, lines: DataFrame, day: Column, amount: str, weight: Column) -> DataFrame:
         return lines.groupBy(month_start(day).alias("order_month")).agg(
-            F.count("*").alias(f"{layer}_rows"), F.sum(amount).alias(f"{layer}_amount")
+            F.sum(weight).alias(f"{layer}_rows"), F.sum(F.col(amount) * weight).alias(f"{layer}_amount")
         )
 
     layers = [
-        monthly("bronze", raw_sales, cleaning.cleaned_sales_columns()["sls_order_dt"], "sls_sales"),
-        monthly("silver", sales, F.col("sls_order_dt"), "sls_sales"),
-        monthly("gold", star.sales("order_date", "sales"), F.col("order_date"), "sales"),
+        monthly("bronze", raw_sales, cleaning.cleaned_sales_columns()["sls_order_dt"], "sls_sales", F.lit(1)),
+        monthly("silver", sales, F.col("sls_order_dt"), "sls_sales", F.lit(1)),
+        monthly("gold", star.weighted_sales("order_date", "sales"), F.col("order_date"), "sales", F.col(WEIGHT)),
     ]
     measures = [f"{layer}_{measure}" for measure in ("rows", "amount") for layer in ("bronze", "silver", "gold")]
     months = union_all(layers).groupBy("order_month").agg(*(total(name).alias(name) for name in measures))

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from tierhouse.functions.amounts import total
 from tierhouse.functions.dates import month_start
-from tierhouse.plans.star import Star
+from tierhouse.plans.star import WEIGHT, Star
 from tierhouse.sources.frames import union_all
 
 
@@ -19,10 +19,10 @@ def lead_times(star: Star) -> DataFrame:
     The percentiles are exact. They are read off the number of lines per lead time, which the calendar bounds.
     """
     ordered, shipped, days, lines = F.col("order_date"), F.col("ship_date"), F.col("days"), F.col("lines")
-    shipments = star.sales("country", "order_date", "ship_date", "due_date").where(shipped >= ordered)
+    shipments = star.weighted_sales("country", "order_date", "ship_date", "due_date").where(shipped >= ordered)
     histogram = shipments.groupBy(
         "country", month_start(ordered).alias("order_month"), F.datediff(shipped, ordered).alias("days")
-    ).agg(F.count("*").alias("lines"), F.count_if(shipped > F.col("due_date")).alias("late"))
+    ).agg(total(WEIGHT).alias("lines"), total(F.when(shipped > F.col("due_date"), F.col(WEIGHT))).alias("late"))
 
     group = Window.partitionBy("country", "order_month")
     ranked = histogram.withColumns({"reached": F.sum(lines).over(group.orderBy(days)), "all": F.sum(lines).over(group)})
