@@ -90,18 +90,18 @@ def dense_key_sql(source: str, columns: Sequence[str], order: Sequence[str], key
             SELECT {listed}, _copies, coalesce({search}, 0) AS _range
             FROM (SELECT *, (SELECT * FROM bounds) AS _bounds FROM runs)
         ), offsets AS (
-            SELECT _range, sum(sum(_copies)) OVER (ORDER BY _range) - sum(_copies) AS _before
+            SELECT _range AS _range_no, sum(sum(_copies)) OVER (ORDER BY _range) - sum(_copies) AS _before
             FROM ranged GROUP BY _range
         ), numbered AS (
-            SELECT /*+ BROADCAST(offsets) */ {listed}, _copies,
-                _before + sum(_copies) OVER (PARTITION BY _range ORDER BY {ordering} ROWS UNBOUNDED PRECEDING) AS _last
-            FROM ranged LEFT JOIN offsets USING (_range)
+            SELECT *, sum(_copies) OVER (PARTITION BY _range ORDER BY {ordering} ROWS UNBOUNDED PRECEDING) AS _last
+            FROM ranged
         ), chunks AS (
             SELECT *, explode(sequence(0, _copies - 1, {COPIES_PER_CHUNK})) AS _start
             FROM numbered DISTRIBUTE BY {ordering}, _start
         )
-        SELECT _last - _copy AS {key}, {listed}
-        FROM chunks LATERAL VIEW explode(sequence(_start, least(_start + {COPIES_PER_CHUNK}, _copies) - 1)) AS _copy
+        SELECT /*+ BROADCAST(offsets) */ _before + _last - _copy AS {key}, {listed}
+        FROM chunks LEFT JOIN offsets ON _range = _range_no
+        LATERAL VIEW explode(sequence(_start, least(_start + {COPIES_PER_CHUNK}, _copies) - 1)) AS _copy
     """
 
 

@@ -15,9 +15,19 @@ T = TypeVar("T")
 SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    # Where every shuffled part of a dimension measures less than this, it is hashed and the sales aren't sorted.
+    "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
+    # Also the smallest split of a file. The default leaves a few well compressed megabytes to a single core.
+    "spark.sql.files.openCostInBytes": "512k",
+    # Good and bad lines, or a few order years, go straight to their files instead of being sorted first.
+    "spark.sql.maxConcurrentOutputFileWriters": "8",
+    # One build generates several hundred classes. Kept, and shared with the streams' sessions, they compile once.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    "spark.sql.artifact.isolation.enabled": "false",
     # The JVM never compiles a longer method, so such a stage is faster when Spark splits it up.
     "spark.sql.codegen.hugeMethodLimit": "8000",
     "spark.sql.session.timeZone": "UTC",
+    "spark.sql.ui.explainMode": "simple",
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
     # Recording the Python call site of every column operation takes longer than planning most queries.

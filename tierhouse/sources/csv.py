@@ -138,5 +138,10 @@ def _is_faulty(field: Field, raw: Column) -> Column:
     if field.type == StringType():
         return F.length(raw) > field.max_length
     # A cast forgives padding and shortened dates, so the spelling is checked as well.
-    spelling = _DATE_FORMAT if field.type == DateType() else _INTEGER_FORMAT
-    return (raw != "") & (F.col(field.name).isNull() | ~raw.rlike(spelling))
+    value = F.col(field.name)
+    if field.type == DateType():
+        misspelled = ~raw.rlike(_DATE_FORMAT)
+    else:
+        # Nearly every integer prints as it was written, which is cheaper to see than a pattern match.
+        misspelled = (value.cast("string") != raw) & ~raw.rlike(_INTEGER_FORMAT)
+    return (raw != "") & (value.isNull() | misspelled)
