@@ -7,14 +7,30 @@ from functools import partial
 import pytest
 
 from tests.made_up import odd_tables, write_csv_files
-from tests.support import assert_same, expected
+from tests.support import assert_rows, assert_same, data_dir, expected, query_rows
 from tierhouse.cli import FAILURE, SUCCESS, main
+from tierhouse.learning.stored import MODELS
+from tierhouse.plans.extract import warehouse_of
+from tierhouse.plans.gold import load_gold
 from tierhouse.quality.stored import AUDITS
+from tierhouse.reports.stored import ANALYSES
 from tierhouse.session import gather
 from tierhouse.sources.layers import CSV_LINES, extract_path
 from tierhouse.sources.warehouse import GOLD, QUALITY
 from tierhouse.streaming.tables import ingested_files
 
+# The SQL file that states each analysis, but for the backlog, which covers another period.
+ANALYSIS_SQL = {
+    "sales_cube": "sales_cube",
+    "top_products": "top_products_by_country",
+    "quarterly_margins": "margin_by_category_quarter",
+    "lead_times": "shipping_lead_times",
+    "cohort_retention": "customer_cohort_retention",
+    "rfm_scores": "customer_rfm_scores",
+    "product_pairs": "products_bought_together",
+    "category_sets": "frequent_category_sets",
+}
+
 
 @pytest.fixture
 def run(warehouse):
@@ -63,3 +79,45 @@ def test_sound_tables_pass_their_checks(run, tmp_path):
 def test_ingest_takes_each_line_once(run, warehouse, odd_extract):
     assert [run("ingest", extract_path(odd_extract, CSV_LINES)) for _ in range(2)] == [SUCCESS, SUCCESS]
     assert_same(ingested_files(warehouse), expected(odd_extract, "stream_bronze_ingest"))
+
+
+def test_facts_are_refreshed_in_place_and_only_once(run, warehouse, odd_extract, capsys):
+    warehouse.attach_bronze(odd_extract)
+    assert run("resume", "--as-of", "2026-01-01", "--partition-facts-by", "order_month") == SUCCESS
+    assert [run("facts", odd_extract, *limit) for limit in (["--through", "2026-01-14"], [], [])] == [SUCCESS] * 3
+    assert capsys.readouterr().out.count(" 0 partitions rewritten") == 1
+    assert_rows(
+        warehouse.table(GOLD, "fact_sales").read().groupBy("order_month").count(),
+        query_rows(odd_extract, "SELECT order_month, rows_after FROM refresh_fact_months WHERE rows_after > 0"),
+    )
+
+
+@pytest.fixture(scope="module")
+def loaded(spark):
+    warehouse = warehouse_of(spark, data_dir("sf0.001"))
+    load_gold(warehouse)
+    return warehouse
+
+
+def run_all(warehouse, command: str, names) -> set[int]:
+    calls = (["--warehouse", warehouse.location, command, name, "--as-of", "2026-01-01"] for name in names)
+    return set(gather(warehouse.spark, (partial(main, call) for call in calls)))
+
+
+def test_analyses_of_the_stored_layers_match_their_sql(loaded):
+    folder = data_dir("sf0.001")
+    assert run_all(loaded, "analyze", ANALYSES) == {SUCCESS}
+    for name, sql in ANALYSIS_SQL.items():
+        assert_same(loaded.table(GOLD, f"report_{name}").read(), expected(folder, sql))
+    last_year = query_rows(folder, "FROM open_order_backlog WHERE year(snapshot_date) = 2025")
+    assert_rows(loaded.table(GOLD, "report_open_backlog").read(), last_year)
+
+
+def test_models_look_ahead_from_the_given_day(loaded):
+    assert run_all(loaded, "learn", MODELS) == {SUCCESS}
+    learned = {name: loaded.table(GOLD, f"learned_{name}").read() for name in MODELS}
+    assert not any(rows.isEmpty() for rows in learned.values())
+    assert_rows(learned["demand"].selectExpr("year(forecast_month)").distinct(), [(2026,)])
+    buyers = expected(data_dir("sf0.001"), "customer_rfm_scores").select(["customer_id"])
+    for name in ("segments", "repeat_purchases"):
+        assert_same(learned[name].select("customer_id"), buyers)

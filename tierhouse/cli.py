@@ -4,12 +4,14 @@ from __future__ import annotations
 
 import sys
 from argparse import ArgumentParser, ArgumentTypeError, Namespace
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Collection, Sequence
 from datetime import date, datetime
 
 from pyspark.sql import DataFrame
 
 from tierhouse.incremental.daily import apply_daily_extracts
+from tierhouse.incremental.facts import refresh_facts
+from tierhouse.learning.stored import MODELS
 from tierhouse.plans import publishing
 from tierhouse.plans.bronze import DEFAULT_ERROR_LIMIT, load_bronze
 from tierhouse.plans.build import build_from_bronze, build_warehouse, stored_suite
@@ -19,10 +21,13 @@ from tierhouse.plans.silver import SilverSettings, load_silver
 from tierhouse.plans.views import publish_gold_views
 from tierhouse.quality.stored import AUDITS
 from tierhouse.quality.suites import ERROR, FAIL
+from tierhouse.reports.stored import ANALYSES
 from tierhouse.reports.tables import load_reports
+from tierhouse.schemas import EXTRACT_DT, FACT_SALES
 from tierhouse.session import build_session
 from tierhouse.sources.layers import CSV_LINES_SCHEMA, read_daily_extracts
 from tierhouse.sources.scratch import job_scratch
+from tierhouse.sources.tables import Table
 from tierhouse.sources.warehouse import GOLD, LAYERS, QUALITY, SILVER, Warehouse
 from tierhouse.streaming.batches import Schedule, read_parquet_stream
 from tierhouse.streaming.tables import ingest_bronze
@@ -114,6 +119,15 @@ def daily(warehouse: Warehouse, args: Namespace) -> int:
     return SUCCESS
 
 
+def facts(warehouse: Warehouse, args: Namespace) -> int:
+    """Apply the daily sales extracts to a partitioned fact table, with keys from the stored dimensions."""
+    star, sales = read_star(warehouse), read_daily_extracts(warehouse.spark, args.extracts).sales
+    due = sales.where(sales[EXTRACT_DT] <= args.through)
+    rewritten = refresh_facts(warehouse.table(GOLD, FACT_SALES), due, star.customers, star.products)
+    print(f"{FACT_SALES}: {len(rewritten)} partitions rewritten")
+    return SUCCESS
+
+
 def check(warehouse: Warehouse, args: Namespace) -> int:
     """Run a layer's quality checks, or show what one of them finds."""
     suite = stored_suite(warehouse, args.layer, args.as_of)
@@ -131,10 +145,19 @@ def check(warehouse: Warehouse, args: Namespace) -> int:
 def audit(warehouse: Warehouse, args: Namespace) -> int:
     """Store an audit of the loaded layers as a table of the quality layer, and show its first rows."""
     table = warehouse.table(QUALITY, f"audit_{args.name}")
-    with job_scratch(warehouse.spark):
-        table.replace(AUDITS[args.name](warehouse))
-    table.read().show(args.rows, truncate=False)
-    return SUCCESS
+    return _store_and_show(table, lambda: AUDITS[args.name](warehouse), args.rows)
+
+
+def analyze(warehouse: Warehouse, args: Namespace) -> int:
+    """Store an analysis of the sales as a report table of the gold layer, and show its first rows."""
+    table = warehouse.table(GOLD, f"report_{args.name}")
+    return _store_and_show(table, lambda: ANALYSES[args.name](warehouse, args.as_of), args.rows)
+
+
+def learn(warehouse: Warehouse, args: Namespace) -> int:
+    """Fit a model to the loaded layers, store its results as a table of the gold layer, and show its first rows."""
+    table = warehouse.table(GOLD, f"learned_{args.name}")
+    return _store_and_show(table, lambda: MODELS[args.name](warehouse, args.as_of), args.rows)
 
 
 def log(warehouse: Warehouse, args: Namespace) -> int:
@@ -177,8 +200,11 @@ def _parser() -> ArgumentParser:
     add(export)
     add(gate)
     add(daily, _daily_options, _load_time_option)
+    add(facts, _daily_options)
     add(check, _check_options, _as_of_option, _rows_option)
-    add(audit, _audit_option, _rows_option)
+    add(audit, _name_option(AUDITS), _rows_option)
+    add(analyze, _name_option(ANALYSES), _as_of_option, _rows_option)
+    add(learn, _name_option(MODELS), _as_of_option, _rows_option)
     add(log, _rows_option)
     add(compact)
     return parser
@@ -218,8 +244,11 @@ def _check_options(parser: ArgumentParser) -> None:
     parser.add_argument("--findings", metavar="CHECK", help="show the offending rows or values of this check")
 
 
-def _audit_option(parser: ArgumentParser) -> None:
-    parser.add_argument("name", choices=AUDITS)
+def _name_option(names: Collection[str]) -> Callable[[ArgumentParser], None]:
+    def add_option(parser: ArgumentParser) -> None:
+        parser.add_argument("name", choices=names)
+
+    return add_option
 
 
 def _as_of_option(parser: ArgumentParser) -> None:
@@ -248,6 +277,13 @@ def _gold_settings(args: Namespace) -> GoldSettings:
     return GoldSettings(args.partition_facts_by, args.keep_keys, args.one_row_per_line)
 
 
+def _store_and_show(table: Table, compute: Callable[[], DataFrame], rows: int) -> int:
+    with job_scratch(table.spark):
+        table.replace(compute())
+    table.read().show(rows, truncate=False)
+    return SUCCESS
+
+
 def _report(run: Run) -> int:
     _show_steps(run.frame(), len(run.steps))
     print(f"{run.job} took {run.seconds:.1f} seconds")

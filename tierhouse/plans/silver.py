@@ -14,6 +14,7 @@ from tierhouse.functions.dates import month_start
 from tierhouse.plans.cleaning import clean_sales, clean_table, has_impossible_date
 from tierhouse.plans.runs import LoadRefused, Prepared, Run, Step, run_steps
 from tierhouse.schemas import CREATED_AT, FEEDS, ORDER_MONTH, PRODUCTS, SALES, UPDATED_AT
+from tierhouse.sources.layers import Layer
 from tierhouse.sources.tables import Table, clustered
 from tierhouse.sources.warehouse import BRONZE, QUALITY, SILVER, Warehouse
 
@@ -62,6 +63,11 @@ def silver_steps(warehouse: Warehouse, settings: SilverSettings, tables: Iterabl
     ]
 
 
+def read_silver(warehouse: Warehouse) -> Layer:
+    """The stored silver tables."""
+    return warehouse.read_layer(SILVER)
+
+
 def impossible_dates(warehouse: Warehouse) -> Table:
     """The raw sales lines with an impossible date, as of the latest silver load."""
     return warehouse.table(QUALITY, "impossible_sales_dates")

@@ -7,35 +7,32 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame
 
 from tierhouse.plans.gold import read_star
+from tierhouse.plans.silver import read_silver
 from tierhouse.quality import audits, checks
 from tierhouse.quality.profile import data_catalog, profile_columns
 from tierhouse.schemas import FEEDS, GOLD_COLUMNS
 from tierhouse.sources.layers import Layer
-from tierhouse.sources.warehouse import BRONZE, GOLD, SILVER, Warehouse
+from tierhouse.sources.warehouse import BRONZE, GOLD, Warehouse
 
 
 def _bronze(warehouse: Warehouse) -> Layer:
     return warehouse.read_layer(BRONZE)
 
 
-def _silver(warehouse: Warehouse) -> Layer:
-    return warehouse.read_layer(SILVER)
-
-
 AUDITS: dict[str, Callable[[Warehouse], DataFrame]] = {
     "bronze_profile": lambda house: profile_columns({name: house.table(BRONZE, name).read() for name in FEEDS}),
     "sales_repairs": lambda house: audits.sales_repairs(_bronze(house).sales),
     "dropped_customers": lambda house: audits.dropped_customers(_bronze(house).customers),
     "product_end_dates": lambda house: audits.overruled_end_dates(_bronze(house).products),
-    "crm_erp_keys": lambda house: audits.unshared_customer_numbers(_silver(house)),
-    "gender_sources": lambda house: audits.gender_sources(_silver(house)),
-    "conflicting_attributes": lambda house: checks.conflicting_attributes(_silver(house)),
-    "lookup_fanout": lambda house: checks.lookup_fanout(_silver(house)),
-    "repeated_sales_lines": lambda house: audits.repeated_sales_lines(_silver(house).sales),
-    "contradictory_orders": lambda house: audits.contradictory_orders(_silver(house).sales),
-    "price_outliers": lambda house: audits.price_outliers(_silver(house).sales),
+    "crm_erp_keys": lambda house: audits.unshared_customer_numbers(read_silver(house)),
+    "gender_sources": lambda house: audits.gender_sources(read_silver(house)),
+    "conflicting_attributes": lambda house: checks.conflicting_attributes(read_silver(house)),
+    "lookup_fanout": lambda house: checks.lookup_fanout(read_silver(house)),
+    "repeated_sales_lines": lambda house: audits.repeated_sales_lines(read_silver(house).sales),
+    "contradictory_orders": lambda house: audits.contradictory_orders(read_silver(house).sales),
+    "price_outliers": lambda house: audits.price_outliers(read_silver(house).sales),
     "reconciliation": lambda house: audits.reconcile_layers(
-        _bronze(house).sales, _silver(house).sales, read_star(house)
+        _bronze(house).sales, read_silver(house).sales, read_star(house)
     ),
     "gold_catalog": lambda house: data_catalog({name: house.table(GOLD, name).read() for name in GOLD_COLUMNS}),
 }
