@@ -16,6 +16,8 @@ from tierhouse.sources.scratch import materialize
 
 # A looked-up key with more rows than this is too much for one task.
 CROWDED_KEY_ROWS = 100_000
+# How many rows of such a key a probe expects to draw. That measures its size to within about a tenth.
+_PROBED_ROWS = 100
 
 
 def join_on(
@@ -81,5 +83,7 @@ def measured(df: DataFrame, purpose: str) -> DataFrame:
 
 
 def _has_crowded_key(table: DataFrame, keys: Sequence[str], crowded_rows: int) -> bool:
-    sizes = table.select(*keys).dropna().groupBy(*keys).count()
-    return not sizes.where(F.col("count") > crowded_rows).isEmpty()
+    """Estimated from a sample, which spares a shuffle of all keys. The answer picks a plan, never the result."""
+    share = min(_PROBED_ROWS / crowded_rows, 1.0)
+    sizes = table.select(*keys).dropna().sample(share, seed=0).groupBy(*keys).count()
+    return not sizes.where(F.col("count") > crowded_rows * share).isEmpty()
