@@ -11,6 +11,7 @@ from tierhouse.plans.gold import load_gold
 from tierhouse.plans.star import DerivedStar
 from tierhouse.quality import audits, checks
 from tierhouse.quality.drift import extract_drift
+from tierhouse.quality.extracts import delivery_volumes, sales_restatements
 from tierhouse.quality.profile import data_catalog, profile_columns
 from tierhouse.quality.suites import SALES_AMOUNTS, gold_suite, silver_suite
 from tierhouse.schemas import FEEDS, GOLD_COLUMNS
@@ -163,6 +164,17 @@ def audit_extract_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     return extract_drift(silver_of(spark, data_dir).sales, clean_sales(read_daily_extracts(spark, data_dir).sales))
 
 
+def check_extract_volumes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every day's delivery of each feed, marked if it is missing or far smaller or larger than usual."""
+    extracts = read_daily_extracts(spark, data_dir)
+    return delivery_volumes({table: extracts[table] for table, feed in FEEDS.items() if feed.updates})
+
+
+def audit_sales_restatements(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What each daily extract added to and withdrew from each order month, through late and resent orders."""
+    return sales_restatements(silver_of(spark, data_dir).sales, clean_sales(read_daily_extracts(spark, data_dir).sales))
+
+
 def _silver_findings(spark: SparkSession, data_dir: str, check: str) -> DataFrame:
     bronze = read_full_extract(spark, data_dir)
     return silver_suite(bronze, clean_layer(bronze, AS_OF), AS_OF).findings(check)
