@@ -41,6 +41,14 @@ def dense_key(df: DataFrame, order: Sequence[str], key: str, first: int = 1) ->
     return stored.withColumn(key, F.col(key) + shift)
 
 
+def number_within(df: DataFrame, groups: Sequence[str], order: Sequence[str], number: str) -> DataFrame:
+    """Number each group's rows from 0 in a column `number`. Unlike a window, this lets a group span many tasks."""
+    placed = dense_key(df, [*groups, *order], "_place")
+    starts = placed.groupBy(*groups).agg(F.min("_place").alias("_start"))
+    started = join_on(placed, starts, groups, nulls_match=True)
+    return started.select(*df.columns, (F.col("_place") - F.col("_start")).alias(number))
+
+
 def stable_key(
     df: DataFrame, earlier: DataFrame, natural_key: str, order: Sequence[str], key: str, first_new: int
 ) -> DataFrame:
@@ -52,8 +60,8 @@ def stable_key(
     now, before = gather(
         df.sparkSession,
         [
-            lambda: _number_within(df, natural_key, order),
-            lambda: _number_within(earlier.select(natural_key, key), natural_key, [key]),
+            lambda: number_within(df, [natural_key], order, "_turn"),
+            lambda: number_within(earlier.select(natural_key, key), [natural_key], [key], "_turn"),
         ],
     )
     matched = join_on(now, before, [natural_key, "_turn"], nulls_match=True).select(key, *df.columns)
@@ -103,11 +111,3 @@ def dense_key_sql(source: str, columns: Sequence[str], order: Sequence[str], key
         FROM chunks LEFT JOIN offsets ON _range = _range_no
         LATERAL VIEW explode(sequence(_start, least(_start + {COPIES_PER_CHUNK}, _copies) - 1)) AS _copy
     """
-
-
-def _number_within(df: DataFrame, group: str, order: Sequence[str]) -> DataFrame:
-    """Number each group's rows from 0 in a column `_turn`. Unlike a window, this lets a group span many tasks."""
-    placed = dense_key(df, [group, *order], "_place")
-    starts = placed.groupBy(group).agg(F.min("_place").alias("_start"))
-    started = join_on(placed, starts, [group], nulls_match=True)
-    return started.select(*df.columns, (F.col("_place") - F.col("_start")).alias("_turn"))

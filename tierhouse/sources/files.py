@@ -42,12 +42,15 @@ class Files:
             stream.close()
 
     def create_text(self, path: str, text: str) -> None:
+        self.create(path, text.encode())
+
+    def create(self, path: str, content: bytes) -> None:
         """Create a file that readers see either whole or not at all; it must not exist yet."""
         target = self._path(path)
         pending = self._path(target.getParent(), f".pending-{uuid4().hex}")
         stream = self._system.create(pending, False)
         try:
-            stream.write(text.encode())
+            stream.write(content)
         finally:
             stream.close()
         if self._system.exists(target) or not self._system.rename(pending, target):
