@@ -16,6 +16,7 @@ from tierhouse.sources.frames import summary_frame
 DOCUMENTS = "doc_id long, text string, lang string, source string, n_chars long"
 # Names that the operators use for their own working columns.
 CLASHING = ["row", "key", "group", "id", "cut", "spans", "found", "encoded", "counts", "copy", "node", "_place", "a.b"]
+SYLLABLES = ("ka", "lo", "mi", "ne", "pu", "ra", "si", "to")
 ODD_TEXTS = [
     None,
     "",
@@ -35,7 +36,7 @@ def words_of(text: str | None) -> list[str]:
     return re.findall(r"[^\x20\x09-\x0D]+", text or "")
 
 
-def prose(random: Random, words: int, syllables: Sequence[str] = ("ka", "lo", "mi", "ne", "pu", "ra", "si", "to")) -> str:
+def prose(random: Random, words: int, syllables: Sequence[str] = SYLLABLES) -> str:
     return " ".join("".join(random.choices(syllables, k=random.randint(1, 4))) for _ in range(words))
 
 

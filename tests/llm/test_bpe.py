@@ -13,7 +13,15 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
-from tests.llm.support import ODD_TEXTS, by_id, documents, keeps_clashing_columns, prose, sample_rows, with_clashing_columns
+from tests.llm.support import (
+    ODD_TEXTS,
+    by_id,
+    documents,
+    keeps_clashing_columns,
+    prose,
+    sample_rows,
+    with_clashing_columns,
+)
 from tests.support import assert_rows, data_dir, plan_of
 from tierhouse.llm.bpe import Codec, MergeTable, decode_ids, encode_texts, tokenizer_file
 from tierhouse.llm.queries import TOKENIZER, encoded_documents

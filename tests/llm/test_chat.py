@@ -24,7 +24,8 @@ def trained(row):
 
 
 def test_each_of_three_parties_is_the_assistant_once(spark):
-    rows = [(1, 3, "cy", "Hm."), (1, 0, "system", "Be kind."), (1, 1, "ann", "Hi 🙂"), (1, 2, "bo", "Yo"), (1, 4, "bo", "Bye")]
+    rows = [(1, 3, "cy", "Hm."), (1, 0, "system", "Be kind."), (1, 1, "ann", "Hi 🙂")]
+    rows += [(1, 2, "bo", "Yo"), (1, 4, "bo", "Bye")]
     found = rotated(spark, rows)
     assert {key[2]: trained(row) for key, row in found.items()} == {"ann": ["Hi 🙂"], "bo": ["Yo", "Bye"], "cy": ["Hm."]}
     assert found[1, 0, "bo"].text == (

@@ -29,8 +29,10 @@ def shingles(text, width):
 
 
 def all_links(sets, percent):
-    pairs = ((a, b, len(sets[a] & sets[b])) for a, b in combinations(range(len(sets)), 2) if not sets[a].isdisjoint(sets[b]))
-    return [(a, b, common) for a, b, common in pairs if 100 * common >= percent * (len(sets[a]) + len(sets[b]) - common)]
+    for a, b in combinations(range(len(sets)), 2):
+        common = len(sets[a] & sets[b])
+        if common and 100 * common >= percent * (len(sets[a]) + len(sets[b]) - common):
+            yield a, b, common
 
 
 def components(sets, percent):
@@ -82,7 +84,12 @@ def test_a_group_of_near_copies_is_not_verified_pair_by_pair(spark, monkeypatch)
     random, verified, verify = Random(1), [], JaccardJoin._verified
     centre = prose(random, 300)
     texts = [f"{centre} x{number}" for number in range(600)] + [centre] * 300
-    monkeypatch.setattr(JaccardJoin, "_verified", lambda self, pairs: verified.append(pairs.count()) or verify(self, pairs))
+
+    def counting(join, pairs):
+        verified.append(pairs.count())
+        return verify(join, pairs)
+
+    monkeypatch.setattr(JaccardJoin, "_verified", counting)
     assert_rows(JaccardJoin(documents(spark, texts)).components().select("component_id"), [(0,)] * len(texts))
     assert sum(verified) <= 2 * 601
 

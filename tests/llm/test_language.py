@@ -9,7 +9,15 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
-from tests.llm.support import ODD_TEXTS, by_id, documents, keeps_clashing_columns, prose, sample_rows, with_clashing_columns
+from tests.llm.support import (
+    ODD_TEXTS,
+    by_id,
+    documents,
+    keeps_clashing_columns,
+    prose,
+    sample_rows,
+    with_clashing_columns,
+)
 from tests.support import assert_rows, data_dir
 from tierhouse.llm.language import Training, identify_languages, train_language_model
 from tierhouse.llm.queries import document_languages
@@ -27,7 +35,8 @@ def labelled(random, count, fewest, most):
 @pytest.fixture(scope="module")
 def model(spark):
     texts, languages = labelled(Random(0), 300, 20, 80)
-    return train_language_model(documents(spark, [*texts, None, "123", "unlabelled"], lang=[*languages, "xx", "xx", None]), QUICK)
+    docs = documents(spark, [*texts, None, "123", "unlabelled"], lang=[*languages, "xx", "xx", None])
+    return train_language_model(docs, QUICK)
 
 
 def test_only_labelled_texts_with_letters_teach(model):

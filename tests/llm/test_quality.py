@@ -75,7 +75,8 @@ def test_perplexity_of_seen_and_unseen_texts_with_and_without_broadcast(spark, t
     texts = [*taught, prose(random, 50), "Ωμέγα never seen"]
     textbook = TextbookModel(taught, order)
     for context in {gram[:-1] for gram in textbook.grams("the one Ω")}:
-        assert sum(textbook.probability(context, symbol) for symbol in range(256) if symbol != START) == pytest.approx(1)
+        probabilities = (textbook.probability(context, symbol) for symbol in range(256) if symbol != START)
+        assert sum(probabilities) == pytest.approx(1)
 
     count_model(documents(spark, taught), order).write(str(tmp_path / "model"))
     model = NgramModel.read(spark, str(tmp_path / "model"))

@@ -21,13 +21,16 @@ def best(queries, corpus, k, skip_own_id=True):
     rows = []
     for query_id, query in queries:
         others = ((vec_id, vector) for vec_id, vector in corpus if vec_id != query_id or not skip_own_id)
-        scores = [(max(min(sum(map(int.__mul__, query, vector)), 2**63 - 1), -(2**63)), vec_id) for vec_id, vector in others]
+        products = ((sum(map(int.__mul__, query, vector)), vec_id) for vec_id, vector in others)
+        scores = [(max(min(product, 2**63 - 1), -(2**63)), vec_id) for product, vec_id in products]
         ranked = sorted(scores, key=lambda hit: (-hit[0], hit[1]))[:k]
         rows += [(query_id, rank, vec_id, score) for rank, (score, vec_id) in enumerate(ranked, 1)]
     return rows
 
 
-@pytest.mark.parametrize(("reach", "k", "skip_own_id"), [(1, 20, True), (50, 3, False), (2**31, 5, True), (2**62, 500, True)])
+@pytest.mark.parametrize(
+    ("reach", "k", "skip_own_id"), [(1, 20, True), (50, 3, False), (2**31, 5, True), (2**62, 500, True)]
+)
 def test_matches_brute_force_with_ties_and_huge_values(spark, reach, k, skip_own_id):
     random = Random(k)
     rows = [(n - 50, [random.randint(-reach, reach) for _ in range(random.randint(0, 6))]) for n in range(300)]

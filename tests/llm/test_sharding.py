@@ -39,7 +39,8 @@ def spread_of(shards, measure):
 
 def test_bytes_tokens_and_rows_are_balanced_together_over_several_lanes(spark):
     random = Random(0)
-    texts = [f"{n} " + random.choice(["a ", "longword ", "x"]) * int(random.lognormvariate(3, 1.2)) for n in range(6000)]
+    fillings = ["a ", "longword ", "x"]
+    texts = [f"{n} " + random.choice(fillings) * int(random.lognormvariate(3, 1.2)) for n in range(6000)]
     docs = documents(spark, texts + texts[:300])
     with session_settings(spark, AS_IF_LARGE):
         placed = shard_documents(docs, 5)

@@ -37,7 +37,8 @@ def kept_words(texts, window):
 
 
 def test_levels_double_up_to_the_window():
-    assert [level_lengths(window) for window in (1, 14, 35, 50, 64)] == [[1], [14], [9, 18, 35], [13, 25, 50], [8, 16, 32, 64]]
+    levels = [level_lengths(window) for window in (1, 14, 35, 50, 64)]
+    assert levels == [[1], [14], [9, 18, 35], [13, 25, 50], [8, 16, 32, 64]]
 
 
 @pytest.mark.parametrize("window", [1, 16, 35])

@@ -19,7 +19,9 @@ def read_through(name, ids, separator):
     return rows + [(name, len(rows), start, len(ids) - start, False)] * (start < len(ids))
 
 
-@pytest.mark.parametrize(("dtype", "separator", "block_tokens"), [("<u2", 256, 1), ("<u2", 0, 7), (">u4", 70_000, 1 << 22)])
+@pytest.mark.parametrize(
+    ("dtype", "separator", "block_tokens"), [("<u2", 256, 1), ("<u2", 0, 7), (">u4", 70_000, 1 << 22)]
+)
 def test_documents_are_stitched_across_blocks(spark, tmp_path, dtype, separator, block_tokens):
     files = {
         "random.bin": np.random.default_rng(0).choice([1, 2, 257, separator], 500).tolist(),

@@ -63,7 +63,9 @@ def encode_texts(
         fields = {"n_tokens": ids.lengths, "ids": ids.to_binary() if packed else ids.to_lists()}
         return struct_of(**fields, decoded=codec.decode(ids)) if decode else struct_of(**fields)
 
-    types = {"n_tokens": "long", "ids": "binary" if packed else "array<int>"} | ({"decoded": "string"} if decode else {})
+    types = {"n_tokens": "long", "ids": "binary" if packed else "array<int>"}
+    if decode:
+        types["decoded"] = "string"
     encoder = piecewise_udf(docs.sparkSession, encode, ", ".join(f"{name} {kind}" for name, kind in types.items()))
     return unboxed(boxed(docs, encoded=encoder(whole_text())), **{name: F.col("encoded")[name] for name in types})
 
@@ -171,7 +173,8 @@ class Codec:
         self._decodes_bytes = spec["decoder"] is not None
         names = {token: text for text, token in (model["vocab"] | self._special_ids).items()}
         spell = _token_bytes if self._decodes_bytes else str.encode
-        self._spellings = pa.array([spell(names[n]) if n in names else None for n in range(max(names) + 1)], pa.binary())
+        spellings = [spell(names[token]) if token in names else None for token in range(max(names) + 1)]
+        self._spellings = pa.array(spellings, pa.binary())
         probe = " ".join([_PROBE, *self._special_ids])
         if self.encode(pa.array([probe])).values.tobytes() != self._with_special_tokens(probe):
             raise ValueError("Tokens must not reach across the end of a word")
@@ -185,7 +188,8 @@ class Codec:
         distinct = words.dictionary.cast(pa.string()).to_numpy(zero_copy_only=False)
         known = [cached(word) if len(word) <= LONGEST_CACHED_WORD else cached.__wrapped__(word) for word in distinct]
         ids = Sequences.from_binary(pa.array(known, pa.binary()).take(words.indices), np.intc)
-        return Sequences(ids.values.astype("<i4", copy=False), np.diff(ids.offsets[np.searchsorted(starts, data.offsets)]))
+        lengths = np.diff(ids.offsets[np.searchsorted(starts, data.offsets)])
+        return Sequences(ids.values.astype("<i4", copy=False), lengths)
 
     def decode(self, ids: Sequences) -> pa.Array:
         known = np.append(self._spellings.is_valid().to_numpy(zero_copy_only=False), False)
@@ -193,7 +197,8 @@ class Codec:
         tokens = pa.ListArray.from_arrays(ids.offsets, self._spellings.take(ids.values))
         if not self._decodes_bytes:
             return pc.binary_join(tokens, b" ").view(pa.string())
-        return pa.array([data.decode(errors="replace") for data in pc.binary_join(tokens, b"").to_pylist()], pa.string())
+        joined = pc.binary_join(tokens, b"").to_pylist()
+        return pa.array([data.decode(errors="replace") for data in joined], pa.string())
 
     def _with_special_tokens(self, text: str) -> bytes:
         parts = self._special.split(text)

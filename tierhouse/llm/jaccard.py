@@ -23,7 +23,7 @@ TILE_SIDE = 2048
 
 
 class JaccardJoin:
-    """The links among `docs` (`doc_id`, `text`, ...): pairs whose shingle sets have a similarity of `threshold` or more.
+    """The links among `docs` (`doc_id`, `text`, ...): pairs whose shingle sets are at least `threshold` alike.
 
     Words are separated by ASCII white space, and A to Z count as lower case. A set holds the distinct runs of
     `width` words; a shorter text is a single shingle. A null or wordless text has an empty set and no links.
@@ -79,7 +79,8 @@ class JaccardJoin:
             links = join_on(links, ids.toDF(side, f"{side}_id"), [side])
         ends = F.array_sort(F.array("left_id", "right_id"))
         similarity = F.col("overlap") / (F.col("sizes") - F.col("overlap"))
-        return links.select(ends[0], ends[1], "overlap", similarity).toDF("left_id", "right_id", "overlap", "similarity")
+        links = links.select(ends[0], ends[1], "overlap", similarity)
+        return links.toDF("left_id", "right_id", "overlap", "similarity")
 
     def _linked_members(self) -> DataFrame:
         """The `key` of each document that has a node, with its component as `label`.
@@ -122,7 +123,8 @@ class JaccardJoin:
         """
         early = self._is_link(F.col("rest"), 2 * F.col("size"))
         postings = _postings(nodes).withColumn("early", early)
-        shares = postings.groupBy("token", "component").agg(F.count("*").alias("all"), F.count_if("early").alias("early"))
+        shares = postings.groupBy("token", "component")
+        shares = shares.agg(F.count("*").alias("all"), F.count_if("early").alias("early"))
         tokens = shares.groupBy("token").agg(
             F.struct(F.sum("all").alias("all"), F.sum("early").alias("early")).alias("total"),
             F.max(F.struct("all", "early", "component")).alias("main"),

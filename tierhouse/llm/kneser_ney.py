@@ -7,7 +7,7 @@ none, and stores them in shards of sorted hashes with their logarithms beside th
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator, Mapping
+from collections.abc import Callable, Iterator, Mapping, Sequence
 from dataclasses import dataclass
 from math import ceil, log
 
@@ -191,7 +191,7 @@ def _continuation_counts(longer: DataFrame, length: int) -> DataFrame:
     return ends.groupBy("gram").agg(F.sum(F.when(at_start, F.col("count")).otherwise(1)).alias("count"))
 
 
-def _interpolated(counts: DataFrame, length: int, discounted: tuple[float, ...], shorter: DataFrame | None) -> DataFrame:
+def _interpolated(counts: DataFrame, length: int, discounted: Sequence[float], shorter: DataFrame | None) -> DataFrame:
     """Each n-gram's `probability`, and the `backoff` share that its `context` leaves to the shorter n-grams."""
     discount = F.element_at(F.lit(list(discounted)), F.least("count", F.lit(3)).cast("int"))
     context = Window.partitionBy("context")
@@ -219,7 +219,8 @@ def _in_sorted_arrays(entries: DataFrame, order: int) -> NgramModel:
         hashes = scrambled(shard["entry"].to_numpy().view(np.uint64))
         ascending = np.argsort(hashes)
         logs = shard["log"].to_numpy().astype(np.float32)[ascending]
-        return pa.table({"shard": shard["shard"][:1], "hashes": [hashes[ascending].tobytes()], "logs": [logs.tobytes()]})
+        arrays = {"hashes": [hashes[ascending].tobytes()], "logs": [logs.tobytes()]}
+        return pa.table({"shard": shard["shard"][:1], **arrays})
 
     placed = entries.withColumn("shard", F.arrow_udf(place, "int")("entry")).groupBy("shard")
     table = placed.applyInArrow(arrange, "shard int, hashes binary, logs binary")

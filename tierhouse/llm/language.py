@@ -128,8 +128,8 @@ def _sample(labelled: DataFrame, training: Training) -> dict[str, list[str]]:
     totals = accumulate(row.size for row in drawn)
     affordable = [(row.draw,) for row, total in zip(drawn, totals) if total <= training.max_bytes]
     chosen = F.broadcast(summary_frame(labelled.sparkSession, affordable, "draw long"))
-    sample = {}
-    for row in sorted(rows.join(chosen, "draw", "left_semi").distinct().collect(), key=lambda row: (row.lang, row.draw)):
+    sample, collected = {}, rows.join(chosen, "draw", "left_semi").distinct().collect()
+    for row in sorted(collected, key=lambda row: (row.lang, row.draw)):
         sample.setdefault(row.lang, []).append(row.text)
     return sample
 

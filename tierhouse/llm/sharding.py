@@ -71,7 +71,8 @@ def shard_documents(
 
     groups = store(rows.groupBy("group").agg(*shares), "groups")
     placed = join_on(rows, store(pack_groups(groups, shards, importance), "placements"), ["group"])
-    numbered = number_within(placed.select("row", "id", "size", "n_tokens", "group", "shard"), ["shard"], ["id", "group"], "slot")
+    placed = placed.select("row", "id", "size", "n_tokens", "group", "shard")
+    numbered = number_within(placed, ["shard"], ["id", "group"], "slot")
     return unboxed(numbered, "size", "n_tokens", "shard", "slot")
 
 
