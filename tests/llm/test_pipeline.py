@@ -11,7 +11,7 @@ from tokenizers import Tokenizer
 
 from corpus_pipeline import STAGES, run
 from tests.llm.support import ODD_TEXTS, by_id, documents, edited, keeps_clashing_columns, prose, with_clashing_columns
-from tests.support import data_dir
+from tests.support import data_dir, plan_of
 from tierhouse.llm.bpe import tokenizer_file
 from tierhouse.llm.queries import TOKENIZER
 from tierhouse.llm.tasks import store
@@ -26,7 +26,9 @@ def test_each_stage_acts_on_what_is_planted_and_leaves_the_rest(spark):
     docs = documents(spark, clean + planted, lang=["en"] * 60 + ["de"] * 39 + [None] * 7, source=sources)
     results = []
     for name, stage in STAGES:
-        results.append(store(stage(spark, results[-1] if results else docs, ""), name))
+        result = stage(spark, results[-1] if results else docs, "")
+        assert plan_of(result).count("EvalPython") <= 1
+        results.append(store(result, name))
     assert all(result.dtypes == docs.dtypes for result in results[:-1])
     known, distinct, cut, mixed, encoded = map(by_id, results)
 

@@ -59,7 +59,10 @@ def pieces(values: pa.Array) -> Iterator[slice]:
 
 
 def piecewise_udf(spark: SparkSession, function: Callable[..., pa.Array], returns: str) -> Callable[..., Column]:
-    """An Arrow UDF that calls `function` on pieces of its columns, sized by the first of them."""
+    """An Arrow UDF that calls `function` on pieces of its columns, sized by the first of them.
+
+    It is declared nondeterministic only so that Spark won't copy it into a filter on its result and run it twice.
+    """
     ship_library(spark)
 
     def apply(batches: Iterator[tuple[pa.Array, ...]]) -> Iterator[pa.Array]:
@@ -68,7 +71,7 @@ def piecewise_udf(spark: SparkSession, function: Callable[..., pa.Array], return
             for piece in pieces(columns[0]):
                 yield function(*(column[piece] for column in columns))
 
-    return F.arrow_udf(apply, returns)
+    return F.arrow_udf(apply, returns).asNondeterministic()
 
 
 def struct_of(**fields: np.ndarray | pa.Array) -> pa.StructArray:
