@@ -6,7 +6,7 @@ columns that they were given. An empty table stays empty.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tierhouse.llm.bpe import encode_texts, tokenizer_file
@@ -84,6 +84,6 @@ def _apart(docs: DataFrame) -> DataFrame:
     return boxed(docs, without="text", doc_id=F.col("doc_id"), source=F.col("source"), text=F.col("text"))
 
 
-def _together(result: DataFrame, docs: DataFrame, **changed) -> DataFrame:
+def _together(result: DataFrame, docs: DataFrame, **changed: Column) -> DataFrame:
     """The columns of `docs` again, in their order."""
-    return unboxed(result, "text", **changed).to(docs.schema)
+    return unboxed(result, "text", **changed).to(docs.schema.toNullable())
