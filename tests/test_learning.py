@@ -19,6 +19,7 @@ from tierhouse.learning import buyers, demand, offers, product_lines, queries
 from tierhouse.learning.queries import FIRST_YEAR, HELD_BACK_FROM, HELD_BACK_YEAR
 from tierhouse.plans.extract import silver_of, star_of
 from tierhouse.plans.star import Star
+from tierhouse.sources.frames import summary_frame
 from tierhouse.sources.layers import AS_OF
 
 MODELS = {
@@ -138,7 +139,8 @@ def test_forecast_beats_repeating_last_year(results, folder):
     monthly = "SELECT category, order_month, count(*) FROM star_rows GROUP BY ALL"
     lines = Counter({(category, month): count for category, month, count in query_rows(folder, monthly)})
     rows = results["category_demand_forecast"].to_pandas()
-    assert len(rows) == 12 * rows.category.nunique() and (rows.forecast_lines >= 0).all()
+    trained = {name for name, month in lines if name and month and FIRST_YEAR <= month.year < HELD_BACK_YEAR}
+    assert Counter(rows.category) == dict.fromkeys(trained, 12) and (rows.forecast_lines >= 0).all()
     for category, month, actual, prior, _ in rows.itertuples(index=False):
         assert (actual, prior) == (lines[category, month], lines[category, month.replace(year=HELD_BACK_YEAR - 1)])
     errors = rows[["forecast_lines", "prior_year_lines"]].sub(rows.actual_lines, axis=0).abs().sum()
@@ -162,6 +164,29 @@ def test_forecast_is_not_misled_by_a_day_with_a_third_of_all_lines(spark, folder
     assert errors.forecast_lines < errors.prior_year_lines
 
 
+def test_a_category_of_a_single_month_is_forecast_at_any_size(spark, tmp_path):
+    sizes = {"AA": 1, "BB": 20, "CC": 21, "DD": 10_000}
+    tables = {
+        schemas.PRODUCTS: [(1, f"{name}-XX-{name}", None, None, None, None, None) for name in sizes],
+        schemas.CATEGORIES: [(f"{name}_XX", name, None, None) for name in sizes],
+        schemas.SALES: [("SO1", name, 1, 20241205, None, None, 1, 1, 1) for name in Counter(sizes).elements()],
+    }
+    forecast = queries.category_demand_forecast(spark, write_extract(tmp_path, tables)).toPandas().groupby("category")
+    assert forecast.forecast_lines.count().to_dict() == dict.fromkeys(sizes, 12)
+    assert all(size / 2 <= forecast.forecast_lines.sum()[name] <= 2 * size for name, size in sizes.items())
+
+
+def test_a_rare_word_is_learned_among_a_hundred_thousand_commoner_ones(spark):
+    names = [" ".join(f"w{no // 12}x{word}" for word in range(1000)) for no in range(1200)]
+    rows = [(name, "Road" if no % 2 else "Mountain") for no, name in enumerate(names)]
+    rows += [("rare", "Road"), ("scarce", "Mountain")] * 10 + [("rare", "n/a"), ("scarce", "n/a")]
+    products = summary_frame(spark, rows, "product_name string, product_line string").selectExpr(
+        "*", "1 AS product_key", "product_name AS product_number", "'C' AS category_id", "1 AS cost"
+    )
+    suggested = product_lines.impute_lines(products.withColumn("start_date", F.lit(date(2020, 1, 1))), AS_OF)
+    assert_rows(suggested.select("product_number", "predicted_line"), [("rare", "Road"), ("scarce", "Mountain")])
+
+
 def test_imputed_lines_are_about_as_good_as_the_usual_line_of_the_category(spark):
     folder, test_from = data_dir("sf0.1"), date(HELD_BACK_YEAR, 1, 1)
     products = expected(folder, "gold_dim_products").to_pandas()

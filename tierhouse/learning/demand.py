@@ -8,7 +8,7 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tierhouse.functions.amounts import default_null, total
+from tierhouse.functions.amounts import total
 from tierhouse.plans.star import WEIGHT, Star
 from tierhouse.sources.frames import union_all
 from tierhouse.sources.scratch import materialize
@@ -16,7 +16,7 @@ from tierhouse.sources.scratch import materialize
 _MONTHS = range(1, 13)
 # Pearson's statistic over twelve months is about this large for a category that has just the common season.
 _NOISE = len(_MONTHS) - 1.0
-# A spike has more than this multiple of the lines of any comparable month, plus this many.
+# A month is believed in full up to this multiple of the lines of any comparable month, plus this many.
 _SPIKE_FACTOR, _SPIKE_MARGIN = 2, 20
 
 
@@ -33,7 +33,8 @@ def forecast_demand(star: Star, first_year: int, forecast_year: int) -> DataFram
 
     A forecast is the category's last year, grown by the business's damped trend and spread over the months by
     season. Trend and season are learned from all categories together. A category keeps as much of its own season
-    as counting noise cannot explain, so small ones borrow from the rest. Spikes are not learned from.
+    as counting noise cannot explain, so small ones borrow from the rest. Spikes are damped. Every category with a
+    training line gets twelve rows.
     """
     counts = _with_demand(_monthly_lines(star, first_year, forecast_year), forecast_year)
     counts = materialize(counts, "monthly-lines")
@@ -46,13 +47,15 @@ def forecast_demand(star: Star, first_year: int, forecast_year: int) -> DataFram
     category = Window.partitionBy("category").orderBy("month")
     category = category.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     month, trained_total = F.col("month"), F.col("trained_total")
-    months = _calendar_months(counts, forecast_year).withColumn("trained_total", F.sum("trained").over(category))
+    months = _calendar_months(counts, forecast_year).withColumns(
+        {"trained_total": F.sum("trained").over(category), "was_sold": F.bool_or("was_sold").over(category)}
+    )
 
-    usual, own = F.element_at(F.lit(business.season), month), F.col("trained") / trained_total
+    usual, own = F.element_at(F.lit(business.season), month), F.try_divide("trained", trained_total)
     pearson = F.sum(F.try_divide(trained_total * F.pow(own - usual, 2), usual)).over(category)
     trust = 1 - _NOISE / F.greatest(pearson, F.lit(_NOISE))
     share = (usual + trust * (own - usual)) * F.element_at(F.lit(business.drift), month)
-    return months.where(trained_total > 0).select(
+    return months.where("was_sold").select(
         "category",
         F.make_date(F.lit(forecast_year), month, F.lit(1)).alias("forecast_month"),
         "actual_lines",
@@ -68,10 +71,11 @@ def _monthly_lines(star: Star, first_year: int, last_year: int) -> DataFrame:
 
 
 def _with_demand(counts: DataFrame, forecast_year: int) -> DataFrame:
-    """Add `demand`: a training month's lines or, for a spike, the mean of the year's other months.
+    """Add `demand`: a training month's lines, drawn toward the mean of the year's other months as far as it spikes.
 
     A spike dwarfs both the rest of its year and the same month of the other years, as when a source falls back on
-    a default date or sends a line over and over.
+    a default date or sends a line over and over. The damping sets in gradually, and a month with nothing to compare
+    it with is never damped.
     """
     lines = F.when(F.col("year") < forecast_year, F.col("lines"))
 
@@ -79,10 +83,10 @@ def _with_demand(counts: DataFrame, forecast_year: int) -> DataFrame:
         ranking = Window.partitionBy("category", shared).orderBy(lines.desc())
         return F.nth_value(lines, 2).over(ranking.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing))
 
-    comparable = default_null(F.greatest(runner_up("year"), runner_up("month")))
+    comparable = F.greatest(runner_up("year"), runner_up("month"))
     others = (F.sum(lines).over(Window.partitionBy("category", "year")) - lines) / (len(_MONTHS) - 1)
-    demand = F.when(lines > comparable * _SPIKE_FACTOR + _SPIKE_MARGIN, F.ceil(others)).otherwise(lines)
-    return counts.repartition("category").withColumn("demand", demand)
+    belief = F.pow(F.least(F.lit(1.0), (comparable * _SPIKE_FACTOR + _SPIKE_MARGIN) / lines), 3)
+    return counts.repartition("category").withColumn("demand", F.ceil(belief * lines + (1 - belief) * others))
 
 
 def _calendar_months(counts: DataFrame, forecast_year: int) -> DataFrame:
@@ -91,6 +95,7 @@ def _calendar_months(counts: DataFrame, forecast_year: int) -> DataFrame:
     every_month = counts.select("category").distinct().withColumn("month", F.explode(F.lit(list(_MONTHS))))
     months = union_all([counts, every_month]).groupBy("category", "month")
     return months.agg(
+        F.bool_or(year < forecast_year).alias("was_sold"),
         total("demand").alias("trained"),
         total(F.when(year == forecast_year - 1, F.col("demand"))).alias("last_trained"),
         total(F.when(year == forecast_year, lines)).alias("actual_lines"),

@@ -6,15 +6,16 @@ from datetime import date
 
 from pyspark.ml import Pipeline
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import CountVectorizer, IndexToString, StringIndexerModel
-from pyspark.sql import Column, DataFrame
+from pyspark.ml.feature import HashingTF, IndexToString, StringIndexerModel, VectorAssembler
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tierhouse.functions.text import UNKNOWN
 
 # The L2 penalty, in rows: a word has to be seen about this often before it carries weight.
 _PRIOR_ROWS = 4.0
-_VOCABULARY = 1 << 16
+# Each kind of term is hashed into features of its own. So none is ever dropped, and words cannot crowd out the rest.
+_FEATURES = {"words": 1 << 15, "category": 1 << 12, "cost": 1 << 10}
 
 
 def impute_lines(products: DataFrame, test_from: date) -> DataFrame:
@@ -24,7 +25,7 @@ def impute_lines(products: DataFrame, test_from: date) -> DataFrame:
     with the role `test`, to show how far the suggestions can be trusted; the other labelled rows are learned from.
     """
     role = F.when(F.col("product_line") == UNKNOWN, "missing").when(F.col("start_date") >= F.lit(test_from), "test")
-    rows = products.select("product_key", "product_number", "product_line", role.alias("role"), _terms().alias("terms"))
+    rows = _with_features(products).withColumn("role", role)
     training, wanted = rows.where(F.col("role").isNull()), rows.dropna(subset="role").drop("product_line")
     line_counts = dict(training.groupBy("product_line").count().collect())
     lines = sorted(line_counts)
@@ -34,7 +35,6 @@ def impute_lines(products: DataFrame, test_from: date) -> DataFrame:
     else:
         penalty = _PRIOR_ROWS / sum(line_counts.values())
         stages = [
-            CountVectorizer(inputCol="terms", outputCol="features", binary=True, vocabSize=_VOCABULARY),
             LogisticRegression(family="multinomial", regParam=penalty, standardization=False, maxIter=40, tol=1e-4),
             IndexToString(inputCol="prediction", outputCol="predicted_line", labels=lines),
         ]
@@ -43,9 +43,17 @@ def impute_lines(products: DataFrame, test_from: date) -> DataFrame:
     return predicted.select("product_key", "product_number", "role", "predicted_line")
 
 
-def _terms() -> Column:
-    """The words of the name, the category, and the cost's order of magnitude."""
-    words = F.regexp_extract_all(F.lower(F.coalesce("product_name", F.lit(""))), F.lit(r"[\p{L}\p{N}]+"), 0)
-    magnitude = F.floor(F.log2(F.greatest("cost", F.lit(1))))
-    category, cost = F.concat_ws("=", F.lit("category"), "category_id"), F.concat(F.lit("cost="), magnitude)
-    return F.concat(words, F.array(category, cost))
+def _with_features(products: DataFrame) -> DataFrame:
+    """Add `features` for the words of the name, the category, and the cost's order of magnitude."""
+    terms = {
+        "words": F.regexp_extract_all(F.lower(F.coalesce("product_name", F.lit(""))), F.lit(r"[\p{L}\p{N}]+"), 0),
+        "category": F.array(F.coalesce("category_id", F.lit(""))),
+        "cost": F.array(F.floor(F.log2(F.greatest("cost", F.lit(1))))),
+    }
+    rows = products
+    for kind, size in _FEATURES.items():
+        hasher = HashingTF(inputCol="terms", outputCol=f"{kind}_features", numFeatures=size, binary=True)
+        rows = hasher.transform(rows.withColumn("terms", terms[kind]))
+    rows = VectorAssembler(inputCols=[f"{kind}_features" for kind in _FEATURES], outputCol="features").transform(rows)
+    # The assembler names every feature in the column's metadata, which would travel with each task.
+    return rows.select(*products.columns, F.col("features").alias("features", metadata={"hashed": True}))
