@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections import Counter, defaultdict
 from datetime import date, timedelta
 from fractions import Fraction
-from itertools import combinations, count, zip_longest
+from itertools import combinations, zip_longest
 from math import ceil
 from random import Random
 
@@ -86,13 +86,22 @@ def test_dense_key_numbers_rows_in_order(spark, random, size):
 
 
 @pytest.mark.parametrize("earlier_size", [0, 60])
-def test_stable_key_hands_out_earlier_keys_first(spark, random, earlier_size):
-    earlier = [(key, random.choice([*KEYS, 50])) for key in random.sample(range(1, 100), earlier_size)]
-    rows = [(random.choice([None, "a", "b"]), random.choice([*KEYS, 60])) for _ in range(70)]
-    unused, new_keys = grouped((k, key) for key, k in sorted(earlier, reverse=True)), count(100)
-    keyed = [(unused[k].pop()[0] if unused[k] else next(new_keys), v, k) for v, k in sorted(rows, key=nulls_first)]
-    frames = summary_frame(spark, rows, "v string, k int"), summary_frame(spark, earlier, "key bigint, k int")
-    assert_rows(stable_key(*frames, "k", ["v", "k"], "key", first_new=100), keyed)
+def test_stable_key_leaves_every_key_with_its_owner(spark, random, earlier_size):
+    def row(extra_key):
+        return random.choice([None, "a", "b"]), random.choice([*KEYS, extra_key])
+
+    earlier = {key: row(50) for key in random.sample(range(1, 100), earlier_size)}
+    rows = [row(60) for _ in range(70)]
+    before = summary_frame(spark, [(key, *values) for key, values in earlier.items()], "key bigint, v string, k int")
+    keyed = stable_key(summary_frame(spark, rows, "v string, k int"), before, [["k"]], ["v", "k"], "key", first_new=100)
+    now = {key: (v, k) for key, v, k in keyed.collect()}
+
+    assert Counter(now.values()) == Counter(rows)
+    unchanged = Counter(values for key, values in now.items() if earlier.get(key) == values)
+    assert unchanged == Counter(rows) & Counter(earlier.values())
+    inherited = Counter(k for key, (_, k) in now.items() if key in earlier and earlier[key][1] == k)
+    assert inherited == Counter(k for _, k in rows) & Counter(k for _, k in earlier.values())
+    assert sorted(now)[inherited.total() :] == list(range(100, 170 - inherited.total()))
 
 
 @pytest.mark.parametrize(("size", "copies"), [(0, 1), (20_000, 1), (2, 120_000)])

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tierhouse.learning import buyers, demand, identity, offers, product_lines
 from tierhouse.plans.extract import silver_of, star_of
-from tierhouse.plans.star import customer_rows
+from tierhouse.plans.star import counted_customer_rows
 from tierhouse.sources.layers import AS_OF
 from tierhouse.sources.scratch import materialize
 
@@ -18,7 +18,9 @@ HELD_BACK_FROM = date(HELD_BACK_YEAR, 7, 1)
 
 def customer_identity_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     """Customer ids that are linked, through any chain, by their number or by name and birth date."""
-    return identity.exact_clusters(materialize(customer_rows(silver_of(spark, data_dir)), "customers"))
+    compared = ["customer_number", "first_name", "last_name", "birth_date"]
+    customers = counted_customer_rows(silver_of(spark, data_dir), compared).select("customer_id", *compared)
+    return identity.exact_clusters(materialize(customers, "customers"))
 
 
 def fuzzy_customer_matching(spark: SparkSession, data_dir: str) -> DataFrame:

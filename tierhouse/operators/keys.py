@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -10,6 +11,7 @@ from pyspark.sql import functions as F
 from tierhouse.operators.joins import join_on
 from tierhouse.operators.partitions import COPIES_PER_CHUNK
 from tierhouse.session import gather
+from tierhouse.sources.frames import union_all
 from tierhouse.sources.scratch import materialize
 
 # monotonically_increasing_id() holds the partition in its high bits and the position in these low ones.
@@ -50,23 +52,32 @@ def number_within(df: DataFrame, groups: Sequence[str], order: Sequence[str], nu
 
 
 def stable_key(
-    df: DataFrame, earlier: DataFrame, natural_key: str, order: Sequence[str], key: str, first_new: int
+    df: DataFrame, earlier: DataFrame, matches: Sequence[Sequence[str]], order: Sequence[str], key: str, first_new: int
 ) -> DataFrame:
-    """Like `dense_key`, but a row keeps the `key` that its natural key has in `earlier`.
+    """Like `dense_key`, but a row keeps the `key` of its counterpart in `earlier`.
 
-    Where a natural key has several rows, they take its earlier keys in turn, by `order`. All rows that find no
-    earlier key are numbered from `first_new`.
+    Identical rows are paired first. Of those that are left, rows are paired if they agree in the first list of
+    columns in `matches`, then in the next, and so on; several that agree are paired in turn, by `order`. All rows
+    without a counterpart are numbered from `first_new`.
     """
-    now, before = gather(
-        df.sparkSession,
-        [
-            lambda: number_within(df, [natural_key], order, "_turn"),
-            lambda: number_within(earlier.select(natural_key, key), [natural_key], [key], "_turn"),
-        ],
-    )
-    matched = join_on(now, before, [natural_key, "_turn"], nulls_match=True).select(key, *df.columns)
-    added = dense_key(matched.where(F.col(key).isNull()).drop(key), order, key, first_new)
-    return matched.where(F.col(key).isNotNull()).union(added)
+    spark, columns, kept = df.sparkSession, df.columns, []
+    for agreeing in (columns, *matches):
+        on = [*agreeing, "_turn"]
+        rest = [name for name in order if name not in agreeing]
+        sides = (df, rest), (earlier.select(key, *columns), [*rest, key])
+        now, before = gather(spark, (partial(number_within, side, agreeing, by, "_turn") for side, by in sides))
+        keyed, earlier = gather(
+            spark,
+            [
+                partial(materialize, join_on(now, before.select(key, *on), on, nulls_match=True), "paired"),
+                partial(materialize, join_on(before, now.select(*on), on, "left_anti", nulls_match=True), "unpaired"),
+            ],
+        )
+        kept.append(keyed.dropna(subset=key).select(key, *columns))
+        df = keyed.where(F.col(key).isNull()).select(*columns)
+        if earlier.isEmpty():
+            break
+    return union_all([*kept, dense_key(df, order, key, first_new)])
 
 
 def greatest_key(df: DataFrame, key: str) -> int:
@@ -78,9 +89,9 @@ def dense_key_sql(source: str, columns: Sequence[str], order: Sequence[str], key
     """A query that numbers the rows of the query `source` like `dense_key` but stores nothing, for a view.
 
     A source row stands for as many rows as the expression `copies` says. Identical rows are numbered as one run
-    and multiplied only at the end, in chunks. The range bounds are runs drawn by their hashes, which makes
-    them the same wherever they are evaluated, and a run finds its range by binary search. Bounds and offsets
-    have one row per range.
+    and multiplied only at the end; only a run with very many copies is shuffled again, in chunks. The range bounds
+    are runs drawn by their hashes, which makes them the same wherever they are evaluated, and a run finds its range
+    by binary search. Bounds and offsets have one row per range.
     """
     listed, ordering = ", ".join(columns), ", ".join(order)
     steps = ", ".join(str(1 << bit) for bit in reversed(range(_RANGE_BITS)))
@@ -104,8 +115,11 @@ def dense_key_sql(source: str, columns: Sequence[str], order: Sequence[str], key
             SELECT *, sum(_copies) OVER (PARTITION BY _range ORDER BY {ordering} ROWS UNBOUNDED PRECEDING) AS _last
             FROM ranged
         ), chunks AS (
-            SELECT *, explode(sequence(0, _copies - 1, {COPIES_PER_CHUNK})) AS _start
-            FROM numbered DISTRIBUTE BY {ordering}, _start
+            SELECT *, 0L AS _start FROM numbered WHERE _copies <= {COPIES_PER_CHUNK}
+            UNION ALL (
+                SELECT *, explode(sequence(0, _copies - 1, {COPIES_PER_CHUNK})) AS _start
+                FROM numbered WHERE _copies > {COPIES_PER_CHUNK} DISTRIBUTE BY _range, _last, _start
+            )
         )
         SELECT /*+ BROADCAST(offsets) */ _before + _last - _copy AS {key}, {listed}
         FROM chunks LEFT JOIN offsets ON _range = _range_no

@@ -72,31 +72,37 @@ PRODUCT_ORDER = [
     "product_line",
 ]
 
-# Stand-ins for the natural keys in a join, so that the dimension's own column is null where nothing matches.
-_LINKS = {"customer_id": "_customer", "product_number": "_product"}
-
 # How many fact rows a row of `Star.weighted_sales` stands for.
 WEIGHT = "weight"
+# How many rows of a dimension a row stands for, or a link leads to.
+ROWS = "_rows"
 
 
 @dataclass(frozen=True)
 class Numbering:
-    """How the rows of a dimension get their surrogate keys."""
+    """How the rows of a dimension get their surrogate keys, and the name of the `link` by which sales find them.
+
+    `identity` is what a changed row has to keep, besides its natural key, to count as the same member.
+    """
 
     key: str
     natural_key: str
+    link: str
     order: Sequence[str]
+    identity: Sequence[str]
 
     def afresh(self, rows: DataFrame) -> DataFrame:
         return dense_key(rows, self.order, self.key)
 
     def continued(self, rows: DataFrame, earlier: DataFrame, last_key: int) -> DataFrame:
         """Members of the `earlier` dimension keep their keys, and new ones follow `last_key`."""
-        return stable_key(rows, earlier, self.natural_key, self.order, self.key, last_key + 1)
+        matches = [[self.natural_key, *self.identity], [self.natural_key]]
+        return stable_key(rows, earlier, matches, self.order, self.key, last_key + 1)
 
 
-CUSTOMER_KEYS = Numbering("customer_key", "customer_id", CUSTOMER_ORDER)
-PRODUCT_KEYS = Numbering("product_key", "product_number", PRODUCT_ORDER)
+CUSTOMER_KEYS = Numbering("customer_key", "customer_id", "_customer", CUSTOMER_ORDER, ["country", "birth_date"])
+PRODUCT_KEYS = Numbering("product_key", "product_number", "_product", PRODUCT_ORDER, ["category_id"])
+NUMBERINGS = (CUSTOMER_KEYS, PRODUCT_KEYS)
 
 
 def renamed(df: DataFrame, names: Mapping[str, str]) -> DataFrame:
@@ -113,6 +119,23 @@ def customer_rows(silver: Layer) -> DataFrame:
     return rows.withColumn("gender", gender).select(*CUSTOMER_COLUMNS[1:])
 
 
+def counted_customer_rows(silver: Layer, columns: Sequence[str] = ()) -> DataFrame:
+    """`customer_id` and `columns` of the customer dimension, where a row stands for `ROWS` equal ones.
+
+    Each ERP list is first reduced to its wanted values, so the repeats of the two lists are never multiplied out.
+    """
+    needed = {*columns, "erp_gender"} if "gender" in columns else set(columns)
+    rows = renamed(silver.customers, CUSTOMER_NAMES).withColumn(ROWS, F.lit(1).cast("bigint"))
+    for listed, names in ((silver.erp_customers, ERP_CUSTOMER_NAMES), (silver.erp_locations, ERP_LOCATION_NAMES)):
+        number, *attributes = names.values()
+        counts = renamed(listed, names).groupBy(number, *(name for name in attributes if name in needed)).count()
+        rows = join_on(rows, counts, [number]).withColumn(ROWS, F.col(ROWS) * default_null(F.col("count"), 1))
+        rows = rows.drop("count")
+    if "gender" in columns:
+        rows = rows.withColumn("gender", survivorship(F.col("crm_gender"), F.col("erp_gender")))
+    return rows.select("customer_id", *(name for name in columns if name != "customer_id"), ROWS)
+
+
 def product_rows(products: DataFrame, categories: DataFrame) -> DataFrame:
     """The product dimension before it is numbered: the current versions with their categories."""
     current = renamed(current_only(products, "prd_end_dt"), PRODUCT_NAMES)
@@ -181,8 +204,25 @@ class Star:
         return rows.select(*columns)
 
     def weighted_sales(self, *columns: str) -> DataFrame:
-        """`sales` for aggregates: a row stands for `WEIGHT` equal fact rows. Add it up with `weighted_total`."""
-        return self.sales(*columns).withColumn(WEIGHT, F.lit(1).cast("bigint"))
+        """`sales` for aggregates: a row stands for `WEIGHT` equal fact rows. Add it up with `weighted_total`.
+
+        In place of a dimension's columns, its `Numbering.link` may be named. The weight then holds for each of the
+        dimension's rows that the link leads to. Aggregate by the link, and go on with `members` or `with_row_counts`.
+        """
+        keys = {numbering.link: numbering.key for numbering in NUMBERINGS}
+        rows = self.sales(*(keys.get(name, name) for name in columns)).toDF(*columns)
+        return rows.withColumn(WEIGHT, F.lit(1).cast("bigint"))
+
+    def members(self, numbering: Numbering) -> DataFrame:
+        """A dimension with its link."""
+        return self._dimension(numbering).withColumn(numbering.link, F.col(numbering.key))
+
+    def with_row_counts(self, linked: DataFrame, numbering: Numbering) -> DataFrame:
+        """Add `ROWS`: how many surrogate keys each link stands for; null for none."""
+        return linked.withColumn(ROWS, F.when(F.col(numbering.link).isNotNull(), 1))
+
+    def _dimension(self, numbering: Numbering) -> DataFrame:
+        return self.customers if numbering is CUSTOMER_KEYS else self.products
 
 
 class DerivedStar(Star):
@@ -210,7 +250,7 @@ class DerivedStar(Star):
     def sales(self, *columns: str) -> DataFrame:
         """Takes the attributes along in the key lookups, and numbers a dimension only if its key is wanted."""
         lines = self._lines()
-        for link, side in self._sides(columns, weighted=False):
+        for link, side in self._sides(NUMBERINGS, columns, weighted=False):
             lines = lookup(lines, side, [link])
         return lines.select(*columns)
 
@@ -221,32 +261,53 @@ class DerivedStar(Star):
         the sales need no shuffle for it.
         """
         lines = self._lines().withColumn(WEIGHT, F.lit(1).cast("bigint"))
-        for link, side in self._sides(columns, weighted=True):
+        weighed = [numbering for numbering in NUMBERINGS if numbering.link not in columns]
+        for link, side in self._sides(weighed, columns, weighted=True):
             lines = lookup(lines, side, [link])
-            if "_rows" in side.columns:
-                lines = lines.withColumn(WEIGHT, F.col(WEIGHT) * default_null(F.col("_rows"), 1)).drop("_rows")
+            if ROWS in side.columns:
+                lines = lines.withColumn(WEIGHT, F.col(WEIGHT) * default_null(F.col(ROWS), 1)).drop(ROWS)
         return lines.select(*columns, WEIGHT)
 
-    def _lines(self) -> DataFrame:
-        return self._silver.sales.select(*SALES_NAMES).toDF(*(_LINKS.get(name, name) for name in SALES_NAMES.values()))
+    def members(self, numbering: Numbering) -> DataFrame:
+        """Here a link is the natural key, so all rows with that key share their sales."""
+        return self._dimension(numbering).withColumn(numbering.link, F.col(numbering.natural_key))
+
+    def with_row_counts(self, linked: DataFrame, numbering: Numbering) -> DataFrame:
+        counts = self.counted(numbering).toDF(numbering.link, ROWS)
+        return join_on(linked, measured(counts, numbering.natural_key), [numbering.link])
+
+    def counted(self, numbering: Numbering, columns: Sequence[str] = ()) -> DataFrame:
+        """A dimension's natural key and `columns`, with the number of its `ROWS` that have those values."""
+        if numbering is CUSTOMER_KEYS:
+            return counted_customer_rows(self._silver, columns)
+        grouped = self._unnumbered(numbering).groupBy(*dict.fromkeys([numbering.natural_key, *columns]))
+        return grouped.agg(F.count("*").alias(ROWS))
 
-    def _sides(self, columns: Sequence[str], *, weighted: bool) -> list[tuple[str, DataFrame]]:
-        sides = (partial(self._side, numbering, columns, weighted) for numbering in (CUSTOMER_KEYS, PRODUCT_KEYS))
+    def _lines(self) -> DataFrame:
+        """The links stand in for the natural keys, so that a dimension's own column is null where nothing matches."""
+        links = {numbering.natural_key: numbering.link for numbering in NUMBERINGS}
+        return renamed(self._silver.sales, SALES_NAMES).withColumnsRenamed(links)
+
+    def _unnumbered(self, numbering: Numbering) -> DataFrame:
+        silver = self._silver
+        return customer_rows(silver) if numbering is CUSTOMER_KEYS else product_rows(silver.products, silver.categories)
+
+    def _sides(
+        self, numberings: Sequence[Numbering], columns: Sequence[str], *, weighted: bool
+    ) -> list[tuple[str, DataFrame]]:
+        sides = (partial(self._side, numbering, columns, weighted) for numbering in numberings)
         return gather(self._silver.sales.sparkSession, sides)
 
     def _side(self, numbering: Numbering, columns: Sequence[str], weighted: bool) -> tuple[str, DataFrame]:
         """The name of a dimension's link to the sales, and the dimension with that link and the wanted columns."""
-        numbered, link = numbering.key in columns, _LINKS[numbering.natural_key]
-        if numbering is CUSTOMER_KEYS:
-            dimension = self.customers if numbered else customer_rows(self._silver)
-        else:
-            dimension = self.products if numbered else product_rows(self._silver.products, self._silver.categories)
-        wanted = [name for name in dimension.columns if name in columns]
-        side = dimension.select(F.col(numbering.natural_key).alias(link), *wanted)
+        own = CUSTOMER_COLUMNS if numbering is CUSTOMER_KEYS else PRODUCT_COLUMNS
+        link, wanted = F.col(numbering.natural_key).alias(numbering.link), [name for name in own if name in columns]
         # Numbering has stored the rows, so their size is known, and has made them all different.
-        if numbered:
-            return link, side
+        if numbering.key in wanted:
+            return numbering.link, self._dimension(numbering).select(link, *wanted)
         if weighted:
-            side = side.groupBy(link, *wanted).agg(F.count("*").alias("_rows"))
-            side = side if wanted else side.where(F.col("_rows") > 1)
-        return link, measured(side, numbering.natural_key)
+            side = self.counted(numbering, wanted).select(link, *wanted, ROWS)
+            side = side if wanted else side.where(F.col(ROWS) > 1)
+        else:
+            side = self._unnumbered(numbering).select(link, *wanted)
+        return numbering.link, measured(side, numbering.natural_key)

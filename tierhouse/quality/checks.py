@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -13,7 +13,7 @@ from tierhouse.operators import rules
 from tierhouse.operators.rules import ValueRule
 from tierhouse.operators.versions import current_only
 from tierhouse.plans.cleaning import clean_sales
-from tierhouse.plans.star import customer_rows, product_rows
+from tierhouse.plans.star import CUSTOMER_KEYS, PRODUCT_KEYS, DerivedStar
 from tierhouse.quality.suites import plausible_raw_date
 from tierhouse.sources.frames import union_all
 from tierhouse.sources.layers import Layer
@@ -89,9 +89,10 @@ def conflicting_attributes(silver: Layer) -> DataFrame:
     return union_all(conflicts(*dependency) for dependency in DEPENDENCIES)
 
 
-def implausible_raw_dates(sales: DataFrame, columns: Iterable[str] = schemas.SALES_DATES) -> DataFrame:
+def implausible_raw_dates(sales: DataFrame, columns: Sequence[str] = schemas.SALES_DATES) -> DataFrame:
     """Raw integer dates outside the plausible range, with their row counts; 0 is shown as null."""
-    cells = sales.unpivot([], list(columns), "column_name", "raw_value")
+    offending = sales.where(rules.any_of(plausible_raw_date(name).offends for name in columns))
+    cells = offending.unpivot([], list(columns), "column_name", "raw_value")
     found = ValueRule(["column_name", "raw_value"], plausible_raw_date("raw_value").offends).findings(cells)
     return found.withColumn("raw_value", F.nullif("raw_value", F.lit(0)))
 
@@ -106,22 +107,15 @@ def misordered_sales(raw_sales: DataFrame) -> DataFrame:
 
 
 def lookup_sides(silver: Layer) -> dict[str, tuple[DataFrame, DataFrame]]:
-    """For each join of the gold build, the keys that seek and the keys that are looked up, as `key`."""
-
-    def keys(df: DataFrame, column: str) -> DataFrame:
-        return df.select(F.col(column).alias("key")).dropna()
-
-    numbers = keys(silver.customers, "cst_key")
+    """For each join of the gold build, the keys that seek and the keys that are looked up, each with its row count."""
+    numbers, star = silver.customers.groupBy("cst_key").count(), DerivedStar(silver)
     current = current_only(silver.products, "prd_end_dt")
     return {
-        "erp_customer": (numbers, keys(silver.erp_customers, "cid")),
-        "erp_location": (numbers, keys(silver.erp_locations, "cid")),
-        "category": (keys(current, "cat_id"), keys(silver.categories, "id")),
-        "dim_customer": (keys(silver.sales, "sls_cust_id"), keys(customer_rows(silver), "customer_id")),
-        "dim_product": (
-            keys(silver.sales, "sls_prd_key"),
-            keys(product_rows(silver.products, silver.categories), "product_number"),
-        ),
+        "erp_customer": (numbers, silver.erp_customers.groupBy("cid").count()),
+        "erp_location": (numbers, silver.erp_locations.groupBy("cid").count()),
+        "category": (current.groupBy("cat_id").count(), silver.categories.groupBy("id").count()),
+        "dim_customer": (silver.sales.groupBy("sls_cust_id").count(), star.counted(CUSTOMER_KEYS)),
+        "dim_product": (silver.sales.groupBy("sls_prd_key").count(), star.counted(PRODUCT_KEYS)),
     }
 
 
@@ -129,8 +123,8 @@ def lookup_fanout(silver: Layer) -> DataFrame:
     """Keys that a looked-up table holds more than once, and how many rows each adds to its join."""
 
     def fanout(name: str, seeking: DataFrame, looked_up: DataFrame) -> DataFrame:
-        repeated = rules.unique("key").findings(looked_up).withColumnRenamed("row_count", "lookup_rows")
-        sought = repeated.join(seeking.groupBy("key").count(), "key", "left")
+        repeated = looked_up.toDF("key", "lookup_rows").dropna().where(F.col("lookup_rows") > 1)
+        sought = repeated.join(seeking.toDF("key", "count"), "key", "left")
         seeking_rows = default_null(F.col("count"))
         return sought.select(
             F.lit(name).alias("lookup"),

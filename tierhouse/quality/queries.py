@@ -8,7 +8,7 @@ from tierhouse.plans.build import stored_suite
 from tierhouse.plans.cleaning import PRODUCT_COLUMNS, clean_layer, clean_sales
 from tierhouse.plans.extract import silver_of, star_of, warehouse_of
 from tierhouse.plans.gold import load_gold
-from tierhouse.plans.star import DerivedStar
+from tierhouse.plans.star import DerivedStar, Star
 from tierhouse.quality import audits, checks
 from tierhouse.quality.drift import extract_drift
 from tierhouse.quality.extracts import delivery_volumes, sales_restatements
@@ -16,6 +16,7 @@ from tierhouse.quality.profile import data_catalog, profile_columns
 from tierhouse.quality.suites import SALES_AMOUNTS, gold_suite, silver_suite
 from tierhouse.schemas import FEEDS, GOLD_COLUMNS
 from tierhouse.sources.layers import AS_OF, read_daily_extracts, read_full_extract
+from tierhouse.sources.scratch import materialize
 from tierhouse.sources.warehouse import GOLD, SILVER
 
 
@@ -81,7 +82,9 @@ def check_birth_dates(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def check_fact_references(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fact rows that don't connect to a dimension, with flags that tell which link is missing."""
-    return gold_suite(star_of(spark, data_dir)).findings("fact_references")
+    star = star_of(spark, data_dir)
+    facts = materialize(star.facts, "facts")
+    return gold_suite(Star(star.customers, star.products, facts)).findings("fact_references")
 
 
 def check_lookup_fanout(spark: SparkSession, data_dir: str) -> DataFrame:

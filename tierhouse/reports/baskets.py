@@ -22,7 +22,8 @@ def product_pairs(sales: DataFrame, min_orders: int = 3) -> DataFrame:
     all_orders = members.agg(F.count_distinct("group")).scalar()
     popularity = measured(members.groupBy("item").count().where(F.col("count") >= min_orders), "product-orders")
 
-    pairs = frequent_pairs(members, min_orders).toDF("product_a", "product_b", "pair_orders")
+    popular = join_on(members, popularity.select("item"), ["item"], "left_semi")
+    pairs = frequent_pairs(popular, min_orders).toDF("product_a", "product_b", "pair_orders")
     for side in "ab":
         pairs = join_on(pairs, popularity.toDF(f"product_{side}", f"orders_{side}"), [f"product_{side}"])
     expected = F.col("orders_a").cast("double") * F.col("orders_b")

@@ -11,9 +11,12 @@ from pyspark.sql import functions as F
 from tierhouse.functions.amounts import total
 from tierhouse.functions.dates import month_start
 from tierhouse.operators.quantiles import exact_quantiles
+from tierhouse.sources.frames import calendar, union_all
 from tierhouse.sources.scratch import materialize
 
 _GRADES = 5
+# For so many days a purchase makes its buyer recently active, and active at all.
+_RECENT_DAYS, _ACTIVE_DAYS = 30, 365
 
 
 def purchases(sales: DataFrame) -> DataFrame:
@@ -42,6 +45,47 @@ def cohort_retention(sales: DataFrame) -> DataFrame:
     )
 
 
+def active_buyers(sales: DataFrame, first_day: date, last_day: date) -> DataFrame:
+    """For each day of a period, the distinct buyers of the last 30 and 365 days, and those gained, won back and lapsed.
+
+    A buyer is added on the day on which a spell of activity starts and taken off when it ends, so no purchase is
+    expanded to the days that it covers. The window over a buyer has one row per day at most.
+    """
+    day, timeline = F.col("sls_order_dt"), Window.partitionBy("sls_cust_id").orderBy("sls_order_dt")
+    visits = purchases(sales).where(day <= F.lit(last_day)).select("sls_cust_id", day).distinct()
+    gaps = visits.withColumns(
+        {"since": F.datediff(day, F.lag(day).over(timeline)), "until": F.datediff(F.lead(day).over(timeline), day)}
+    )
+
+    def longer(gap: str, days: int) -> Column:
+        return F.count_if(F.col(gap).isNull() | (F.col(gap) > days))
+
+    measures = ["active_30d", "active_365d", "new_buyers", "returned_buyers", "lapsed_buyers"]
+
+    def change(after_days: int, **amounts: Column) -> Column:
+        named = (amounts.get(name, F.lit(0)).cast("bigint").alias(name) for name in measures)
+        return F.struct(F.date_add(day, after_days).alias("snapshot_date"), *named)
+
+    arrivals = change(
+        0,
+        active_30d=longer("since", _RECENT_DAYS),
+        active_365d=longer("since", _ACTIVE_DAYS),
+        new_buyers=F.count_if(F.col("since").isNull()),
+        returned_buyers=F.count_if(F.col("since") > _ACTIVE_DAYS),
+    )
+    pauses = change(_RECENT_DAYS, active_30d=-longer("until", _RECENT_DAYS))
+    lapsed = longer("until", _ACTIVE_DAYS)
+    lapses = change(_ACTIVE_DAYS, active_365d=-lapsed, lapsed_buyers=lapsed)
+    changes = gaps.groupBy(day).agg(F.array(arrivals, pauses, lapses).alias("changes")).select(F.inline("changes"))
+
+    # All history is booked on the eve of the period, so that the unpartitioned window holds one row per day of it.
+    booked = F.greatest("snapshot_date", F.date_sub(F.lit(first_day), 1)).alias("snapshot_date")
+    days = union_all([changes, calendar(sales.sparkSession, first_day, last_day, "snapshot_date")])
+    daily = days.groupBy(booked).agg(*(total(name).alias(name) for name in measures))
+    running = daily.withColumns({name: F.sum(name).over(Window.orderBy("snapshot_date")) for name in measures[:2]})
+    return running.where(F.col("snapshot_date").between(first_day, last_day))
+
+
 def buyer_measures(sales: DataFrame, as_of: date) -> DataFrame:
     """Days since the last order, orders and spending of everyone who bought before `as_of`."""
     earlier = purchases(sales).where(F.col("sls_order_dt") < F.lit(as_of))

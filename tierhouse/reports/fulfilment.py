@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from tierhouse.functions.amounts import total
 from tierhouse.functions.dates import month_start
 from tierhouse.plans.star import WEIGHT, Star
-from tierhouse.sources.frames import union_all
+from tierhouse.sources.frames import calendar, union_all
 
 
 def lead_times(star: Star) -> DataFrame:
@@ -62,8 +62,7 @@ def open_backlog(sales: DataFrame, first_day: date, last_day: date) -> DataFrame
         change(shipped, -lines, -value, -overdue),
     ]
     changes = spans.select(F.inline(F.array(*steps))).where(F.col("snapshot_date") <= F.lit(last_day))
-    calendar = sales.sparkSession.range((last_day - first_day).days + 1, numPartitions=1)
-    calendar = calendar.select(F.date_add(F.lit(first_day), F.col("id").cast("int")).alias("snapshot_date"))
-    daily = union_all([changes, calendar]).groupBy("snapshot_date").agg(*(total(name).alias(name) for name in measures))
+    days = calendar(sales.sparkSession, first_day, last_day, "snapshot_date")
+    daily = union_all([changes, days]).groupBy("snapshot_date").agg(*(total(name).alias(name) for name in measures))
     # The unpartitioned window holds one row per day of the period.
     return daily.withColumns({name: F.sum(name).over(Window.orderBy("snapshot_date")) for name in measures})

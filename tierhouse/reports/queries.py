@@ -39,6 +39,11 @@ def top_products_by_country(spark: SparkSession, data_dir: str) -> DataFrame:
     return sales.top_products(star_of(spark, data_dir))
 
 
+def sales_growth_bridge(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each category's change in sales on the year before, by price, volume, new and lost products."""
+    return sales.growth_bridge(star_of(spark, data_dir))
+
+
 def sales_at_product_version(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every sales line with the product version, cost and margin of its order date."""
     silver = silver_of(spark, data_dir)
@@ -60,6 +65,11 @@ def open_order_backlog(spark: SparkSession, data_dir: str) -> DataFrame:
     return fulfilment.open_backlog(silver_of(spark, data_dir).sales, *REPORTING_PERIOD)
 
 
+def active_buyers_daily(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The size of the active customer base on each day of the reporting period, and who joined or left it."""
+    return buyers.active_buyers(silver_of(spark, data_dir).sales, *REPORTING_PERIOD)
+
+
 def customer_cohort_retention(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many of each month's first-time buyers come back in each later month."""
     return buyers.cohort_retention(silver_of(spark, data_dir).sales)

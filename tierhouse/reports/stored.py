@@ -12,7 +12,8 @@ from tierhouse.plans.silver import read_silver
 from tierhouse.reports import baskets, buyers, fulfilment, margins, sales
 from tierhouse.sources.warehouse import Warehouse
 
-BACKLOG_PERIOD = timedelta(days=365)
+# How far back the daily snapshots reach.
+SNAPSHOT_PERIOD = timedelta(days=365)
 
 
 def _quarterly_margins(warehouse: Warehouse, as_of: date) -> DataFrame:
@@ -25,16 +26,18 @@ def _category_sets(warehouse: Warehouse, as_of: date) -> DataFrame:
     return baskets.category_sets(silver.sales, silver.products)
 
 
-def _open_backlog(warehouse: Warehouse, as_of: date) -> DataFrame:
-    return fulfilment.open_backlog(read_silver(warehouse).sales, as_of - BACKLOG_PERIOD, as_of - timedelta(days=1))
+def _snapshot_days(as_of: date) -> tuple[date, date]:
+    return as_of - SNAPSHOT_PERIOD, as_of - timedelta(days=1)
 
 
 ANALYSES: dict[str, Callable[[Warehouse, date], DataFrame]] = {
     "sales_cube": lambda house, as_of: sales.sales_cube(read_star(house)),
     "top_products": lambda house, as_of: sales.top_products(read_star(house)),
+    "growth_bridge": lambda house, as_of: sales.growth_bridge(read_star(house)),
     "quarterly_margins": _quarterly_margins,
     "lead_times": lambda house, as_of: fulfilment.lead_times(read_star(house)),
-    "open_backlog": _open_backlog,
+    "open_backlog": lambda house, as_of: fulfilment.open_backlog(read_silver(house).sales, *_snapshot_days(as_of)),
+    "active_buyers": lambda house, as_of: buyers.active_buyers(read_silver(house).sales, *_snapshot_days(as_of)),
     "cohort_retention": lambda house, as_of: buyers.cohort_retention(read_silver(house).sales),
     "rfm_scores": lambda house, as_of: buyers.rfm_scores(read_silver(house).sales, as_of),
     "product_pairs": lambda house, as_of: baskets.product_pairs(read_silver(house).sales),
