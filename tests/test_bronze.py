@@ -128,6 +128,7 @@ def test_only_slips_of_writing_are_mended(spark, tmp_path):
         (SALES, "SO1,P,guest,1,2,3,10,1,10"): None,
         (SALES, "SO1,P,2024-05-06,1,2,3,10,1,10"): None,
         (SALES, "SO1,P,7,1,2,3,10.50,1,10"): None,
+        (SALES, "SO1,P,7,1,2,3,1.000,1,10"): None,
         (SALES, "SO1,P,7,1,2,3,10,1"): None,
         (PRODUCTS, "1,k,a;b,1,R,0000-00-00,Unknown"): "1,k,a;b,1,R,,",
         (PRODUCTS, "1,k,Tent 2,5,100,,2024-01-01,"): None,

@@ -25,6 +25,8 @@ def test_missing_short_and_swollen_deliveries_are_marked(spark):
     busy = [("busy", day(number), sizes.get(number, 0), 10.0, status) for number, status in statuses]
     silent = [("silent", day(number), 0, None, "missing") for number in range(1, 7)]
     assert_rows(delivery_volumes(feeds), busy + silent)
+    stopped = delivery_volumes(feeds, through=day(8)).where("extract_dt > '2026-01-06'")
+    assert_rows(stopped.select("status"), [("missing",)] * 4)
 
 
 def test_a_resend_withdraws_only_the_delivery_before_it(spark):

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Mapping
+from datetime import date
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -14,16 +15,18 @@ from tierhouse.schemas import EXTRACT_DT, ORDER_MONTH
 from tierhouse.sources.frames import union_all
 
 
-def delivery_volumes(extracts: Mapping[str, DataFrame], factor: int = 2) -> DataFrame:
+def delivery_volumes(extracts: Mapping[str, DataFrame], factor: int = 2, through: date | None = None) -> DataFrame:
     """Each feed's rows on every day from the first extract of any feed to the last, against its median delivery.
 
     A day is `missing` without rows, and `low` or `high` if it is off the median by more than `factor`. No rule on
-    rows notices a file that never came, broke off or was sent twice.
+    rows notices a file that never came, broke off or was sent twice. With `through`, extracts are due at least until
+    that day, which also shows when all feeds have stopped.
     """
     keys, rows = ["table_name", EXTRACT_DT], F.col("row_count")
     delivered = union_all(df.select(F.lit(name).alias("table_name"), EXTRACT_DT) for name, df in extracts.items())
     counts = delivered.groupBy(*keys).agg(F.count("*").alias("row_count"))
-    period = counts.agg(F.sequence(F.min(EXTRACT_DT), F.max(EXTRACT_DT)).alias("days"))
+    last = F.greatest(F.max(EXTRACT_DT), F.lit(through).cast("date"))
+    period = counts.agg(F.sequence(F.coalesce(F.min(EXTRACT_DT), last), last).alias("days"))
     due = period.select(F.explode("days").alias(EXTRACT_DT)).withColumn("table_name", F.explode(F.lit(list(extracts))))
     days = union_all([counts, due]).groupBy(*keys).agg(F.sum(rows).alias("row_count"))
 

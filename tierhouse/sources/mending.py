@@ -20,7 +20,8 @@ def mend_lines(bad: DataFrame, feed: Feed) -> DataFrame:
     """Give a feed's bad lines a `mended_text` and the typed columns that it yields. It is null if the line stays bad.
 
     Mended are semicolons in place of all commas, surplus commas after a complete record and, in numbers and dates,
-    padding, null markers, zero decimals and the hyphens of a date that should be an integer.
+    padding, null markers, one or two zero decimals and the hyphens of a date that should be an integer. Three zeros
+    stay, since `1.000` may mean a thousand.
     """
     attempts = bad.select(F.struct(*REJECT_COLUMNS).alias("_rejected"), _rewritten(feed).alias("line_text"))
     mended = F.when(F.col("reason").isNull(), F.col("line_text")).alias(MENDED_TEXT)
@@ -44,5 +45,5 @@ def _rewritten_field(feed: Feed, value: Column, position: Column) -> Column:
         F.when(position.isin(texts), value)
         .when(F.upper(trimmed).isin(*NULL_MARKERS), "")
         .when(position.isin(integer_dates), F.regexp_replace(trimmed, r"\A(\d{4})-(\d\d)-(\d\d)\z", "$1$2$3"))
-        .otherwise(F.regexp_replace(trimmed, r"(?<=\d)\.0+\z", ""))
+        .otherwise(F.regexp_replace(trimmed, r"(?<=\d)\.00?\z", ""))
     )
