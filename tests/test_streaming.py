@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from datetime import date
 from random import Random
 
 import pytest
@@ -11,11 +12,11 @@ from tests.made_up import odd_tables
 from tests.support import SCHEMAS, assert_same, expected, write_parquet
 from tierhouse.plans.cleaning import PRODUCT_COLUMNS
 from tierhouse.plans.extract import star_of
-from tierhouse.schemas import CUSTOMERS, FEEDS, PRODUCTS, SALES
+from tierhouse.schemas import CUSTOMERS, EXTRACT_DT, FEEDS, PRODUCTS, SALES
 from tierhouse.sources.layers import CSV_LINES
 from tierhouse.sources.warehouse import BRONZE, GOLD
 from tierhouse.streaming import tables, totals
-from tierhouse.streaming.batches import BUCKET, Schedule, read_parquet_stream
+from tierhouse.streaming.batches import Schedule, read_parquet_stream
 
 SALES_EXTRACTS = FEEDS[SALES].updates
 
@@ -78,25 +79,62 @@ def test_fact_sales(deliver, table, star, odd_extract):
 
 def test_latest_customers(deliver, table, odd_extract):
     deliver(CUSTOMERS, lambda rows, schedule: tables.keep_latest_customers(rows, table, schedule), table)
-    assert_same(table.read().drop(BUCKET), expected(odd_extract, "stream_latest_customers"))
+    assert_same(tables.latest_customers(table).read(), expected(odd_extract, "stream_latest_customers"))
 
 
 def test_product_versions(deliver, table, odd_extract):
     deliver(PRODUCTS, lambda rows, schedule: tables.keep_product_versions(rows, table, schedule), table)
-    assert_same(table.read().select(*PRODUCT_COLUMNS), expected(odd_extract, "stream_product_versions"))
+    versions = tables.product_versions(table).read()
+    assert_same(versions.select(*PRODUCT_COLUMNS), expected(odd_extract, "stream_product_versions"))
 
 
 def test_daily_sales_count_a_repeated_line_once(deliver, table, odd_extract):
     deliver(SALES, lambda rows, schedule: totals.keep_daily_sales(rows, table, schedule), table, copies=2)
-    assert_same(table.read().drop(BUCKET), expected(odd_extract, "stream_daily_sales"))
+    assert_same(totals.daily_totals(table, "order_date").read(), expected(odd_extract, "stream_daily_sales"))
 
 
 def test_order_totals(deliver, table, odd_extract):
     deliver(SALES_EXTRACTS, lambda rows, schedule: totals.keep_order_totals(rows, table, schedule), table)
-    assert_same(totals.order_totals(table.read()), expected(odd_extract, "stream_order_totals"))
+    assert_same(totals.order_totals(table), expected(odd_extract, "stream_order_totals"))
 
 
 def test_quality_monitor(deliver, table, star, odd_extract):
     known = star.customers.select("customer_id").distinct(), star.products.select("product_number").distinct()
     deliver(SALES_EXTRACTS, lambda rows, schedule: totals.monitor_quality(rows, *known, table, schedule), table)
-    assert_same(table.read().drop(BUCKET), expected(odd_extract, "stream_quality_monitor"))
+    assert_same(totals.daily_totals(table, EXTRACT_DT).read(), expected(odd_extract, "stream_quality_monitor"))
+
+
+DAY = date(2026, 1, 1)
+# For each upsert stream: how it is started and read, and a source row with a given key.
+UPSERTS = {
+    CUSTOMERS: (
+        tables.keep_latest_customers,
+        lambda table: tables.latest_customers(table).read(),
+        lambda key: (key, "KN", "Ada", "Quill", "M", "F", DAY),
+    ),
+    PRODUCTS: (
+        tables.keep_product_versions,
+        lambda table: tables.product_versions(table).read().where("prd_end_dt IS NULL"),
+        lambda key: (key, f"SH-TP-{key}", "Tent", 5, "M", DAY, None),
+    ),
+    SALES_EXTRACTS: (
+        totals.keep_order_totals,
+        totals.order_totals,
+        lambda key: (f"SO{key}", "AA-1", 1, 20260101, None, None, 10, 1, 10, DAY),
+    ),
+}
+
+
+@pytest.mark.parametrize("source", UPSERTS)
+def test_an_upsert_writes_about_as_many_rows_as_its_batch(spark, table, tmp_path, source):
+    keep, read, row = UPSERTS[source]
+    written = []
+    for part, keys in enumerate([range(50_000), range(50_000, 50_040), range(49_990, 50_030)]):
+        write_parquet(tmp_path / "inbox" / f"{part}.parquet", SCHEMAS[source], map(row, keys))
+        stream = read_parquet_stream(spark, str(tmp_path / "inbox"), SCHEMAS[source])
+        keep(stream, table, Schedule(str(tmp_path / "progress"))).awaitTermination()
+        written.append(spark.read.parquet(f"{table.location}/data").count() - sum(written))
+    # The third batch is folded into the second, with which it shares 30 keys. A product keeps both its versions.
+    folded = 80 if source == PRODUCTS else 50
+    assert written == [50_000, 40, 40 + folded] and len(table.version().folders) == 2
+    assert read(table).count() == 50_040

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -10,13 +10,14 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
+from tierhouse.operators.joins import join_on
 from tierhouse.sources.files import escape_glob
 from tierhouse.sources.scratch import job_scratch
-from tierhouse.sources.tables import Draft, Table, clustered
+from tierhouse.sources.tables import Draft, Table
 
-BUCKET = "dwh_bucket"
 DEFAULT_BATCH_BYTES = 64 << 30
-_MIN_BUCKETS, _MAX_BUCKETS = 8, 4096
+# The partition column of an upserted table: 0 for its oldest rows, and higher for each later delta.
+_DELTA = "dwh_delta"
 
 
 def read_parquet_stream(
@@ -51,6 +52,53 @@ class Schedule:
     interval: str | None = None
 
 
+@dataclass(frozen=True)
+class Upserted:
+    """A table of rows per key that takes changes as deltas, so that a batch costs about its own size.
+
+    `combine` reduces the rows of each key to their final form, and has to accept its own output as input. A key
+    may have rows in several deltas, so the table is to be read with `read`. One that stays `small` has no deltas.
+    """
+
+    table: Table
+    keys: Sequence[str]
+    combine: Callable[[DataFrame], DataFrame]
+    small: bool = False
+
+    def read(self) -> DataFrame:
+        """The current rows. Only the keys that a delta holds are combined again."""
+        parts = len(self._sizes())
+        base, deltas = (self.table.read(numbers).drop(_DELTA) for numbers in ([0], range(1, parts)))
+        if parts < 2:
+            return base
+        changed = deltas.select(*self.keys).distinct()
+        touched, others = (join_on(base, changed, self.keys, how, nulls_match=True) for how in ("semi", "anti"))
+        return others.unionByName(self.combine(touched.unionByName(deltas)))
+
+    def draft(self, rows: DataFrame) -> Draft:
+        return self._draft(rows, len(self._sizes()))
+
+    def publish(self, delta: Draft, marks: Mapping[str, int]) -> None:
+        """Add a delta. A stored part is rewritten only once those after it have as many rows, and then with them.
+
+        Both the number of parts and the rewrites of a row so grow only with the logarithm of the table's size.
+        """
+        sizes = self._sizes()
+        outgrown = (number for number, size in enumerate(sizes) if size <= sum(sizes[number + 1 :]) + delta.rows)
+        first = 0 if self.small else next(outgrown, len(sizes))
+        folded = range(first, len(sizes))
+        if folded:
+            delta = self._draft(self.table.read(folded).unionByName(self.table.read_draft(delta)).drop(_DELTA), first)
+        sizes = sizes[:first] + [delta.rows] * bool(delta.rows)
+        self.table.publish_partitions(delta, folded, {**marks, "part_rows": sizes})
+
+    def _draft(self, rows: DataFrame, number: int) -> Draft:
+        return self.table.draft(self.combine(rows).withColumn(_DELTA, F.lit(number)), _DELTA)
+
+    def _sizes(self) -> list[int]:
+        return self.table.version().marks.get("part_rows", [])
+
+
 @dataclass(frozen=True)
 class Batch:
     """A micro-batch. A table records the batch number together with its rows and ignores a replay."""
@@ -67,35 +115,11 @@ class Batch:
         if not self._is_in(table):
             table.publish_partitions(draft, (), self._marks())
 
-    def upsert(
-        self,
-        table: Table,
-        rows: DataFrame,
-        keys: Sequence[str],
-        combine: Callable[[DataFrame], DataFrame],
-        buckets: int | None = None,
-    ) -> None:
-        """Fold `rows` into a table that is stored in hash buckets of `keys`, rewriting only the buckets hit.
-
-        `combine` reduces the rows of each key to their stored form, and has to accept its own output as input.
-        The first batch fixes the table's number of buckets: `buckets`, or else one per core of the cluster.
-        """
-        current = table.version()
-        cores = table.spark.sparkContext.defaultParallelism
-        buckets = current.marks.get("buckets") or buckets or min(max(cores, _MIN_BUCKETS), _MAX_BUCKETS)
-        bucket = F.pmod(F.xxhash64(*keys), F.lit(buckets)).cast("int")
-
-        def write(df: DataFrame) -> Draft:
-            return table.draft(clustered(combine(df).withColumn(BUCKET, bucket), BUCKET), BUCKET)
-
+    def upsert(self, target: Upserted, rows: DataFrame) -> None:
         # Written even for a replay, because a stateful stream commits its state only if the batch is read.
-        draft = write(rows)
-        if self._is_in(table):
-            return
-        hit = draft.partitions
-        if current.folders_of(hit):
-            draft = write(table.read(hit).unionByName(table.read_draft(draft)))
-        table.publish_partitions(draft, hit, {**self._marks(), "buckets": buckets})
+        delta = target.draft(rows)
+        if not self._is_in(target.table):
+            target.publish(delta, self._marks())
 
     def _marks(self) -> dict[str, int]:
         return {f"stream {self.stream_id}": self.number}

@@ -9,13 +9,13 @@ from tierhouse.plans.cleaning import PRODUCT_COLUMNS
 from tierhouse.plans.extract import silver_of
 from tierhouse.plans.gold import described
 from tierhouse.plans.star import dim_customers, dim_products
-from tierhouse.schemas import CUSTOMERS, DIM_CUSTOMERS, DIM_PRODUCTS, FACT_SALES, FEEDS, PRODUCTS, SALES
+from tierhouse.schemas import CUSTOMERS, DIM_CUSTOMERS, DIM_PRODUCTS, EXTRACT_DT, FACT_SALES, FEEDS, PRODUCTS, SALES
 from tierhouse.session import gather
 from tierhouse.sources.layers import CSV_LINES, CSV_LINES_SCHEMA, extract_path
 from tierhouse.sources.scratch import materialize, scratch_path
 from tierhouse.sources.warehouse import GOLD, QUALITY, SILVER, Warehouse
 from tierhouse.streaming import tables, totals
-from tierhouse.streaming.batches import BUCKET, Schedule, read_parquet_stream
+from tierhouse.streaming.batches import Schedule, read_parquet_stream
 
 
 def stream_bronze_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -46,28 +46,28 @@ def stream_latest_customers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Silver customers, built up from a stream of records in any order."""
     table = Warehouse.temporary(spark).table(SILVER, CUSTOMERS)
     tables.keep_latest_customers(_full_extract(spark, data_dir, CUSTOMERS), table, _once(spark)).awaitTermination()
-    return table.read().drop(BUCKET)
+    return tables.latest_customers(table).read()
 
 
 def stream_product_versions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Silver product versions, built up from a stream in which versions may be back-dated."""
     table = Warehouse.temporary(spark).table(SILVER, PRODUCTS)
     tables.keep_product_versions(_full_extract(spark, data_dir, PRODUCTS), table, _once(spark)).awaitTermination()
-    return table.read().select(*PRODUCT_COLUMNS)
+    return tables.product_versions(table).read().select(*PRODUCT_COLUMNS)
 
 
 def stream_daily_sales(spark: SparkSession, data_dir: str) -> DataFrame:
     """Totals per order date from a stream of late and repeated sales lines."""
     table = Warehouse.temporary(spark).table(GOLD, "daily_sales")
     totals.keep_daily_sales(_full_extract(spark, data_dir, SALES), table, _once(spark)).awaitTermination()
-    return table.read().drop(BUCKET)
+    return totals.daily_totals(table, "order_date").read()
 
 
 def stream_order_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """The current total of each order, from a stream in which corrected orders come again whole."""
     table = Warehouse.temporary(spark).table(GOLD, "order_totals")
     totals.keep_order_totals(_sales_extracts(spark, data_dir), table, _once(spark)).awaitTermination()
-    return totals.order_totals(table.read())
+    return totals.order_totals(table)
 
 
 def stream_quality_monitor(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -77,7 +77,7 @@ def stream_quality_monitor(spark: SparkSession, data_dir: str) -> DataFrame:
     numbers = current_only(silver.products, "prd_end_dt").select("sls_prd_key").distinct()
     known = gather(spark, [lambda: materialize(ids, "customer-ids"), lambda: materialize(numbers, "product-numbers")])
     totals.monitor_quality(_sales_extracts(spark, data_dir), *known, table, _once(spark)).awaitTermination()
-    return table.read().drop(BUCKET)
+    return totals.daily_totals(table, EXTRACT_DT).read()
 
 
 def _once(spark: SparkSession) -> Schedule:

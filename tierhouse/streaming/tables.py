@@ -19,7 +19,7 @@ from tierhouse.sources.csv import REASONS, bad_lines, draft_lines, parse_deliver
 from tierhouse.sources.frames import union_all
 from tierhouse.sources.tables import Table
 from tierhouse.sources.warehouse import BRONZE, Warehouse
-from tierhouse.streaming.batches import Batch, Schedule, start
+from tierhouse.streaming.batches import Batch, Schedule, Upserted, start
 
 SOURCE_FILE = "dwh_file_name"
 
@@ -66,26 +66,29 @@ def append_facts(
     return start(raw_sales, schedule, write)
 
 
-def keep_latest_customers(
-    raw_customers: DataFrame, table: Table, schedule: Schedule, buckets: int | None = None
-) -> StreamingQuery:
-    """Keep each customer's winning record in `table`, with the number of records seen for the customer."""
+def latest_customers(table: Table) -> Upserted:
+    """Each customer's winning record, with the number of records seen for the customer."""
 
     def combine(records: DataFrame) -> DataFrame:
         winners = latest_per_key(records.select(*cleaning.CUSTOMER_COLUMNS), ["cst_id"], cleaning.customer_precedence())
         return winners.join(records.groupBy("cst_id").agg(total("records_seen").alias("records_seen")), "cst_id")
 
+    return Upserted(table, ["cst_id"], combine)
+
+
+def keep_latest_customers(raw_customers: DataFrame, table: Table, schedule: Schedule) -> StreamingQuery:
+    """Keep `latest_customers(table)` current."""
     identified = raw_customers.dropna(subset="cst_id")
     records = cleaning.clean_customer_records(identified).withColumn("records_seen", F.lit(1))
-    return start(records, schedule, lambda batch: batch.upsert(table, batch.rows, ["cst_id"], combine, buckets))
+    return start(records, schedule, lambda batch: batch.upsert(latest_customers(table), batch.rows))
 
 
-def keep_product_versions(
-    raw_products: DataFrame, table: Table, schedule: Schedule, buckets: int | None = None
-) -> StreamingQuery:
-    """Keep all product versions in `table`, closing the intervals again wherever a new one lands."""
+def product_versions(table: Table) -> Upserted:
+    """All product versions, whose intervals are closed again wherever a new one lands."""
+    return Upserted(table, [cleaning.SOURCE_KEY], cleaning.close_product_versions)
 
-    def write(batch: Batch) -> None:
-        batch.upsert(table, batch.rows, [cleaning.SOURCE_KEY], cleaning.close_product_versions, buckets)
 
-    return start(cleaning.clean_product_records(raw_products), schedule, write)
+def keep_product_versions(raw_products: DataFrame, table: Table, schedule: Schedule) -> StreamingQuery:
+    """Keep `product_versions(table)` current."""
+    records = cleaning.clean_product_records(raw_products)
+    return start(records, schedule, lambda batch: batch.upsert(product_versions(table), batch.rows))

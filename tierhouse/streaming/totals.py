@@ -17,7 +17,7 @@ from tierhouse.quality.suites import SALES_AMOUNTS, plausible_raw_date
 from tierhouse.schemas import EXTRACT_DT, SALES_DATES
 from tierhouse.session import session_settings
 from tierhouse.sources.tables import Table
-from tierhouse.streaming.batches import Batch, Schedule, first_arrivals, start
+from tierhouse.streaming.batches import Batch, Schedule, Upserted, first_arrivals, start
 
 # State that grows with the data belongs on disk, and only each batch's changes need to reach the checkpoint.
 _DISK_STATE = {
@@ -38,13 +38,11 @@ def keep_daily_sales(raw_sales: DataFrame, table: Table, schedule: Schedule) ->
         F.col("sls_quantity").alias("total_quantity"),
     )
     with session_settings(raw_sales.sparkSession, _DISK_STATE):
-        return start(lines, schedule, lambda batch: _add_up(batch, table, batch.rows, "order_date"))
+        return start(lines, schedule, lambda batch: batch.upsert(daily_totals(table, "order_date"), batch.rows))
 
 
-def keep_order_totals(
-    raw_sales: DataFrame, table: Table, schedule: Schedule, buckets: int | None = None
-) -> StreamingQuery:
-    """Keep one row per order in `table`: the totals of its latest delivery, and the days of all deliveries."""
+def keep_order_totals(raw_sales: DataFrame, table: Table, schedule: Schedule) -> StreamingQuery:
+    """Keep in `table` the totals of each order's latest delivery, and the days of all its deliveries."""
     lines = clean_sales(raw_sales.dropna(subset="sls_ord_num")).select(
         F.col("sls_ord_num").alias("order_number"),
         EXTRACT_DT,
@@ -53,17 +51,23 @@ def keep_order_totals(
         F.lit(1).alias("line_count"),
         F.col("sls_sales").alias("total_sales"),
     )
+    return start(lines, schedule, lambda batch: batch.upsert(_orders(table), batch.rows))
 
-    def write(batch: Batch) -> None:
-        batch.upsert(table, batch.rows, ["order_number"], _latest_delivery, buckets)
 
-    return start(lines, schedule, write)
+def order_totals(table: Table) -> DataFrame:
+    """A row per order from the table of `keep_order_totals`, with a count in place of the delivery days."""
+    deliveries = F.size("delivery_days").cast("bigint").alias("deliveries")
+    orders = _orders(table).read()
+    return orders.select("order_number", EXTRACT_DT, deliveries, "order_date", "line_count", "total_sales")
 
 
-def order_totals(stored: DataFrame) -> DataFrame:
-    """The table of `keep_order_totals` with a count in place of the delivery days."""
-    deliveries = F.size("delivery_days").cast("bigint").alias("deliveries")
-    return stored.select("order_number", EXTRACT_DT, deliveries, "order_date", "line_count", "total_sales")
+def daily_totals(table: Table, day: str) -> Upserted:
+    """The sums of all other columns per `day`. The calendar keeps such a table small."""
+
+    def combine(rows: DataFrame) -> DataFrame:
+        return rows.groupBy(day).agg(*(total(name).alias(name) for name in rows.columns if name != day))
+
+    return Upserted(table, [day], combine, small=True)
 
 
 def monitor_quality(
@@ -91,15 +95,13 @@ def monitor_quality(
         for known, key in ((customers, "sls_cust_id"), (products, "sls_prd_key")):
             linked = join_on(linked, sought_part(known, batch.rows.select(key)), [key])
         flags = linked.select(EXTRACT_DT, *(flag.cast("int").alias(name) for name, flag in counted.items()))
-        _add_up(batch, table, flags, EXTRACT_DT)
+        batch.upsert(daily_totals(table, EXTRACT_DT), flags)
 
     return start(lines, schedule, write)
 
 
-def _add_up(batch: Batch, table: Table, rows: DataFrame, day: str) -> None:
-    """Add all other columns to the stored totals of their day. The calendar keeps such a table small."""
-    sums = [total(name).alias(name) for name in rows.columns if name != day]
-    batch.upsert(table, rows, [day], lambda df: df.groupBy(day).agg(*sums), buckets=1)
+def _orders(table: Table) -> Upserted:
+    return Upserted(table, ["order_number"], _latest_delivery)
 
 
 def _latest_delivery(rows: DataFrame) -> DataFrame:
