@@ -19,10 +19,11 @@ from tierhouse.sources.layers import CSV_LINES, extract_path
 from tierhouse.sources.warehouse import GOLD, QUALITY
 from tierhouse.streaming.tables import ingested_files
 
-# The SQL file that states each analysis, but for the backlog, which covers another period.
+# The SQL file that states each analysis, but for the daily snapshots, which cover another period.
 ANALYSIS_SQL = {
     "sales_cube": "sales_cube",
     "top_products": "top_products_by_country",
+    "growth_bridge": "sales_growth_bridge",
     "quarterly_margins": "margin_by_category_quarter",
     "lead_times": "shipping_lead_times",
     "cohort_retention": "customer_cohort_retention",
@@ -58,8 +59,21 @@ def test_a_working_day(spark, run, warehouse, odd_extract, tmp_path, capsys):
     assert [run("gold"), run("reports"), run("compact"), run("log")] == [SUCCESS] * 4
     assert "load_reports" in capsys.readouterr().out
 
+    facts = warehouse.table(GOLD, "fact_sales").count()
     assert run("--catalog-prefix", "cli_", "views") == SUCCESS
-    assert spark.table("cli_gold.fact_sales").count() == warehouse.table(GOLD, "fact_sales").count()
+    assert spark.table("cli_gold.fact_sales").count() == facts
+
+
+def test_gold_commands_work_on_views_alone(spark, run, warehouse, odd_extract, capsys):
+    warehouse.attach_bronze(odd_extract)
+    run = partial(run, "--catalog-prefix", "only_views_")
+    assert [run("silver", "--as-of", "2026-01-01"), run("views")] == [SUCCESS] * 2
+    assert "silver.crm_sales_details started" in capsys.readouterr().err
+    commands = [["check", "gold"], ["reports", "--as-of", "2026-01-01"], ["export"], ["gate"], ["document"]]
+    assert gather(spark, (partial(run, *command) for command in commands)) == [FAILURE, *[SUCCESS] * 4]
+    assert "|error |" not in capsys.readouterr().out
+    assert_same(warehouse.table(GOLD, "report_customers").read(), expected(odd_extract, "report_customers"))
+    assert_same(warehouse.export("flat_sales").read(), expected(odd_extract, "export_flat_sales"))
 
 
 def test_stopped_load_exits_with_failure_and_can_be_resumed(run, tmp_path, capsys):

@@ -2,24 +2,43 @@
 
 from __future__ import annotations
 
+from collections import Counter
 from datetime import date, datetime
 
 import pytest
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tests.support import assert_rows, assert_same, expected, write_extract
-from tierhouse.incremental import facts
+from tests.support import assert_rows, assert_same, data_dir, expected, write_extract
+from tierhouse.cli import SUCCESS, main
+from tierhouse.incremental import facts, queries
 from tierhouse.incremental.daily import MERGES, applied_extracts, apply_daily_extracts
 from tierhouse.incremental.merges import merge_customers, merge_sales
+from tierhouse.incremental.refresh import refresh_star
 from tierhouse.plans.extract import star_of, warehouse_of
 from tierhouse.plans.gold import AWAITING_CUSTOMER, GoldSettings, load_gold, read_star
-from tierhouse.schemas import CREATED_AT, CUSTOMERS, EXTRACT_DT, FACT_SALES, ORDER_MONTH, PRODUCTS, SALES, UPDATED_AT
+from tierhouse.plans.runs import ORIGIN
+from tierhouse.plans.silver import SilverSettings, load_silver
+from tierhouse.plans.star import DerivedStar
+from tierhouse.quality.suites import gold_suite
+from tierhouse.schemas import (
+    CREATED_AT,
+    CUSTOMERS,
+    DIM_CUSTOMERS,
+    EXTRACT_DT,
+    FACT_SALES,
+    GOLD_COLUMNS,
+    ORDER_MONTH,
+    PRODUCTS,
+    SALES,
+    UPDATED_AT,
+)
 from tierhouse.sources.layers import LOAD_TIME, Layer, read_daily_extracts
 from tierhouse.sources.tables import Table
-from tierhouse.sources.warehouse import GOLD, SILVER
+from tierhouse.sources.warehouse import GOLD, QUALITY, SILVER, Warehouse
 
 MERGED_AT, LATER = datetime(2026, 2, 1), datetime(2026, 3, 1)
-FIRST_DAY, MID_MONTH = date(2026, 1, 1), date(2026, 1, 14)
+BEFORE_ALL, FIRST_DAY, MID_MONTH = date(2025, 12, 31), date(2026, 1, 1), date(2026, 1, 14)
 RESULTS = {CUSTOMERS: "merge_customers", PRODUCTS: "merge_product_versions", SALES: "merge_sales_orders"}
 
 
@@ -130,11 +149,107 @@ def test_fact_refresh_leaves_other_months_alone(spark, moving_orders):
 
 
 def test_keys_are_the_same_whether_added_at_once_or_in_parts(spark, warehouse, odd_extract):
-    table, extracts = warehouse.table(GOLD, "keys"), read_daily_extracts(spark, odd_extract).customers
-    facts.start_key_map(table, star_of(spark, odd_extract).customers)
+    table, extracts = warehouse.table(GOLD, DIM_CUSTOMERS), read_daily_extracts(spark, odd_extract).customers
+    table.replace(star_of(spark, odd_extract).customers)
     for through in (FIRST_DAY, MID_MONTH, date.max, date.max):
-        facts.extend_key_map(table, extracts.where(F.col(EXTRACT_DT) <= through))
-    assert_same(table.read(), expected(odd_extract, "extend_customer_keys"))
+        facts.add_late_customers(table, extracts.where(F.col(EXTRACT_DT) <= through))
+    assert_same(facts.key_map_of(table.read()), expected(odd_extract, "extend_customer_keys"))
+
+
+def test_keys_of_late_customers_are_in_the_dimension_and_outlast_rebuilds(spark, odd_extract):
+    warehouse, extracts = warehouse_of(spark, odd_extract), read_daily_extracts(spark, odd_extract)
+    settings = GoldSettings(partition_facts_by=AWAITING_CUSTOMER, keep_keys=True)
+    load_gold(warehouse, settings)
+    assert main(["--warehouse", warehouse.location, "rekey", odd_extract]) == SUCCESS
+    star = read_star(warehouse)
+    resolved = set(facts.late_facts(star.facts).select("customer_key", "customer_id").dropna().collect())
+    assert resolved
+    assert gold_suite(star).findings("fact_references").where("missing_customer AND customer_key > 0").isEmpty()
+
+    for through in (BEFORE_ALL, date.max):
+        apply_daily_extracts(warehouse, extracts, through, MERGED_AT)
+        load_gold(warehouse, settings)
+        members = read_star(warehouse).customers.select("customer_key", "customer_id").collect()
+        assert resolved <= set(members) and len(dict(members)) == len(members)
+
+
+def test_a_new_version_does_not_swap_the_keys_of_two_products_with_one_number(spark, tmp_path):
+    tent, mug = (1, "SH-TP-X1", "Tent", 5, "M", date(2020, 1, 1), None), (2, "CK-MG-X1", "Mug", 1, "S", FIRST_DAY, None)
+    new_tent = (3, "SH-TP-X1", "Tent", 6, "M", MID_MONTH, None, MID_MONTH)
+    folder = write_extract(tmp_path, {PRODUCTS: [tent, mug], "crm_prd_updates": [new_tent]})
+    keys = queries.dim_products_stable_keys(spark, folder).select("product_key", "product_name", "cost")
+    assert_rows(keys, [(1, "Tent", 6), (2, "Mug", 1)])
+
+
+def assert_keys_are_stable(before: DataFrame, after: DataFrame, natural_key: str) -> None:
+    """Keys are unique, stay with their natural key, and are kept by all unchanged rows and all lone members."""
+    old, new = ({key: tuple(values) for key, *values in df.collect()} for df in (before, after))
+    owner = before.columns.index(natural_key) - 1
+    assert len(new) == after.count() and all(old[key][owner] == new[key][owner] for key in old.keys() & new.keys())
+    unchanged = Counter(values for key, values in new.items() if old.get(key) == values)
+    assert unchanged == Counter(old.values()) & Counter(new.values())
+    rows_before, rows_after = (Counter(values[owner] for values in side.values()) for side in (old, new))
+    assert all(key in new for key, row in old.items() if rows_before[row[owner]] == rows_after[row[owner]] == 1)
+
+
+def test_every_unchanged_product_keeps_its_key(spark):
+    folder = data_dir("sf0.1")
+    rebuilt = queries.dim_products_stable_keys(spark, folder)
+    assert_keys_are_stable(star_of(spark, folder).products, rebuilt, "product_number")
+
+
+def assert_gold_follows_silver(warehouse: Warehouse) -> None:
+    """Apart from the key values, gold is what a full load would make of silver."""
+    stored, rebuilt = read_star(warehouse), DerivedStar(warehouse.read_layer(SILVER))
+    columns = [name for table in GOLD_COLUMNS.values() for name in table if not name.endswith("_key")]
+    assert_same(stored.sales(*columns), rebuilt.sales(*columns))
+    assert_same(stored.customers.drop("customer_key"), rebuilt.customers.drop("customer_key"))
+    assert_same(stored.products.drop("product_key"), rebuilt.products.drop("product_key"))
+
+
+@pytest.mark.parametrize("partition_by", [None, ORDER_MONTH])
+def test_the_star_follows_the_extracts_with_stable_keys_despite_a_stop(spark, odd_extract, monkeypatch, partition_by):
+    def stop(*args):
+        raise OSError("storage went away")
+
+    warehouse, extracts = warehouse_of(spark, odd_extract), read_daily_extracts(spark, odd_extract)
+    load_gold(warehouse, GoldSettings(partition_by))
+    table, before = warehouse.table(GOLD, FACT_SALES), read_star(warehouse)
+    origin = table.version().marks[ORIGIN]
+    with monkeypatch.context() as patch:
+        if partition_by:
+            patch.setattr(table, "publish_partitions", stop)
+        first = refresh_star(warehouse, extracts, MID_MONTH, MERGED_AT, raise_errors=False)
+    assert bool(first.error) == bool(partition_by)
+    halfway = read_star(warehouse)
+    refresh_star(warehouse, extracts, date.max, LATER)
+
+    assert_gold_follows_silver(warehouse)
+    for name in MERGES:
+        assert_merged(warehouse.table(SILVER, name), odd_extract)
+    for earlier, later in ((before, halfway), (halfway, read_star(warehouse))):
+        assert_keys_are_stable(earlier.customers, later.customers, "customer_id")
+        assert_keys_are_stable(earlier.products, later.products, "product_number")
+    assert table.version().marks[ORIGIN] == origin and warehouse.table(QUALITY, "gold_checks").count() == 6
+
+    versions = [table.version() for layer in (SILVER, GOLD) for table in warehouse.tables(layer)]
+    assert main(["--warehouse", warehouse.location, "refresh", odd_extract]) == SUCCESS
+    assert [table.version() for layer in (SILVER, GOLD) for table in warehouse.tables(layer)] == versions
+
+
+def test_refreshing_the_star_leaves_untouched_months_alone_and_notices_a_reload(spark, moving_orders):
+    warehouse, extracts = warehouse_of(spark, moving_orders), read_daily_extracts(spark, moving_orders)
+    load_gold(warehouse, GoldSettings(ORDER_MONTH))
+    table = warehouse.table(GOLD, FACT_SALES)
+    staying = set(table.read(["2025-01-01", "2025-03-01"]).inputFiles())
+    refresh_star(warehouse, extracts, date.max, MERGED_AT)
+    assert staying < set(table.read().inputFiles())
+    months = table.read().select("order_number", F.month(ORDER_MONTH))
+    assert_rows(months, [("jan", 1), ("mar", 3), ("late", 3), ("feb", 4)])
+
+    load_silver(warehouse, SilverSettings(), tables=[SALES])
+    refresh_star(warehouse, extracts, BEFORE_ALL, LATER)
+    assert_rows(table.read().select("order_number"), [("jan",), ("feb",), ("feb",), ("mar",)])
 
 
 @pytest.mark.parametrize("partition_by", [AWAITING_CUSTOMER, ORDER_MONTH])

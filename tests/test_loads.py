@@ -85,14 +85,42 @@ def test_publishing_stores_every_fact_exactly_once(built):
 
 
 def test_export_has_a_folder_per_year(built, odd_extract):
-    export = built.table(GOLD, "flat")
-    publishing.export_flat_sales(read_star(built), export)
+    export = built.export("flat")
+    publishing.export_flat_sales(read_star(built), export, documented_names=True)
     years = run_sql(odd_extract, f"SELECT DISTINCT order_year FROM ({DEFINITIONS.sql('export_flat_sales')})")
-    assert len(export.version().folders) == len(years) and export.read([None]).count()
+    assert len(built.files.names(export.folder, "order_year=*")) == len(years)
+    assert export.read().where("order_year IS NULL AND sales_amount > 0").count()
 
 
-def test_display_names(built):
-    assert {"shipping_date", "sales_amount"} < set(publishing.with_display_names(read_star(built).facts).columns)
+def test_the_documented_star_has_the_catalog_columns_and_leaves_gold_alone(built, odd_extract):
+    for _ in range(2):
+        customers, products, facts = publishing.publish_documented(read_star(built), built)
+    assert " ".join(customers.read().columns) == (
+        "customer_key customer_id customer_number first_name last_name country marital_status gender birthdate"
+        " create_date"
+    )
+    assert " ".join(products.read().columns) == (
+        "product_key product_id product_number product_name category_id category subcategory maintenance_required"
+        " cost product_line start_date"
+    )
+    assert facts.count() == read_star(built).facts.count() and facts.read().schema["sales_amount"].metadata["comment"]
+    assert_star(read_star(built), odd_extract)
+
+
+def test_progress_is_reported_while_the_load_runs(spark, odd_extract, tmp_path):
+    news = []
+
+    def note(line):
+        news.append((*line.split()[1:3], warehouse.table(GOLD, "fact_sales").exists()))
+
+    warehouse = Warehouse(spark, str(tmp_path), progress=note).attach_bronze(odd_extract)
+    build_from_bronze(warehouse, SETTINGS)
+    assert len(news) == 18 and news[0] == (f"silver.{CUSTOMERS}", "started", False)
+    assert news[-3:] == [
+        ("gold.dim_products", "loaded", False),
+        ("gold.fact_sales", "started", False),
+        ("gold.fact_sales", "loaded", True),
+    ]
 
 
 def test_rebuilds_can_keep_keys_and_never_reuse_one(warehouse, odd_extract):
@@ -151,3 +179,10 @@ def test_views_replace_tables_and_follow_a_reload(spark, odd_extract, empty_extr
     for folder, by_month in ((odd_extract, False), (write_extract(tmp_path, odd_tables(seed=3)), True)):
         load_silver(warehouse.attach_bronze(folder), replace(SETTINGS, sales_by_month=by_month))
         assert_star(read_gold_views(warehouse), folder)
+    assert_star(read_star(warehouse), folder)
+    assert_star(read_star(Warehouse(spark, warehouse.location)), folder)
+
+    load_gold(warehouse)
+    load_silver(warehouse.attach_bronze(empty_extract), SETTINGS)
+    assert_star(read_star(warehouse), folder)
+    assert_star(read_gold_views(warehouse), folder)

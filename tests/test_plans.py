@@ -8,13 +8,18 @@ from pyspark.sql import functions as F
 
 from tests.support import assert_rows, data_dir, plan_of, write_extract
 from tierhouse import schemas
+from tierhouse.learning.queries import customer_identity_clusters
 from tierhouse.operators.joins import join_on, lookup
 from tierhouse.operators.keys import dense_key
 from tierhouse.operators.versions import close_intervals
 from tierhouse.plans import queries
 from tierhouse.plans.extract import star_of
+from tierhouse.plans.silver import SilverSettings, load_silver
+from tierhouse.plans.views import publish_gold_views, read_gold_views
 from tierhouse.quality import queries as checks
+from tierhouse.reports import queries as reports
 from tierhouse.session import session_settings
+from tierhouse.sources.warehouse import Warehouse
 
 ROWS = 120_000
 
@@ -113,3 +118,53 @@ def test_sales_are_not_shuffled_for_a_dimension_that_supplies_no_column(spark, c
         weighted = crowded_star.weighted_sales("sales")
         assert "SortMergeJoin" not in plan_of(weighted) and "ShuffledHashJoin" not in plan_of(weighted)
         assert_rows(weighted, [(10, 20_000)] * 30 + [(None, 1)])
+
+
+def test_repeats_of_both_erp_lists_are_multiplied_as_counts(spark, tmp_path):
+    """Made up: the dimension would have ten billion rows for this one customer."""
+    tables = {
+        schemas.CUSTOMERS: [(1, "KN1", "Ada", "Quill", None, None, None)],
+        schemas.ERP_CUSTOMERS: [("KN1", None, "F")] * 100_000,
+        schemas.ERP_LOCATIONS: [("KN-1", "DE")] * 100_000,
+        schemas.SALES: [("SO1", "AA-1", 1, 20250101, None, None, 10, 1, 10)],
+    }
+    folder = write_extract(tmp_path, tables)
+    assert_rows(customer_identity_clusters(spark, folder), [(1, 1, 1)])
+    fanout = checks.check_lookup_fanout(spark, folder).where("lookup = 'dim_customer'")
+    assert_rows(fanout, [("dim_customer", "1", 10**10, 1, 10**10 - 1)])
+    assert_rows(reports.sales_cube(spark, folder).select("line_count").distinct(), [(10**10,)])
+    assert_rows(reports.report_sales_monthly(spark, folder).select("customer_count"), [(10**10,)])
+
+
+def test_no_report_multiplies_sales_lines(spark, tmp_path):
+    """Made up: 1,000 lines whose customer and product have 10,000 rows each, which makes 100 billion fact rows."""
+    tables = {
+        schemas.CUSTOMERS: [(1, "KN1", None, None, None, None, None)],
+        schemas.ERP_LOCATIONS: [("KN-1", "DE")] * 10_000,
+        schemas.PRODUCTS: [(1, "SH-TP-AA-1", None, None, None, None, None)],
+        schemas.CATEGORIES: [("SH_TP", "Shelter", None, None)] * 10_000,
+        schemas.SALES: [(f"SO{no}", "AA-1", 1, 20250101, None, None, 10, 1, 10) for no in range(1000)],
+    }
+    folder, each = write_extract(tmp_path, tables), [(1000, 10_000, 10**8)] * 10_000
+    assert_rows(reports.report_customers(spark, folder).select("order_count", "product_count", "total_sales"), each)
+    assert_rows(reports.report_products(spark, folder).select("order_count", "customer_count", "total_sales"), each)
+    assert_rows(reports.report_sales_monthly(spark, folder).select("line_count", "customer_count"), [(10**11, 10_000)])
+    assert_rows(reports.top_products_by_country(spark, folder).select("total_sales", "share"), [(10**8, 1e-4)] * 5)
+    assert_rows(reports.sales_growth_bridge(spark, folder).select("new_effect"), [(10**12,)])
+
+
+def test_the_fact_view_splits_a_crowded_dimension_key(spark, tmp_path):
+    tables = {
+        schemas.CUSTOMERS: [(1, "KN1", None, None, None, None, None)],
+        schemas.PRODUCTS: [(no, f"{no:05}-{'AA-1' if no % 2 else no}", *[None] * 5) for no in range(60_000)],
+        schemas.SALES: [("SO1", "AA-1", 1, None, None, None, 10, 1, 10)],
+    }
+    warehouse = Warehouse.temporary(spark, in_catalog=True).attach_bronze(write_extract(tmp_path, tables))
+    load_silver(warehouse, SilverSettings())
+    publish_gold_views(warehouse)
+    with session_settings(spark, SCALED_DOWN):
+        assert largest_share(read_gold_views(warehouse).facts) < 0.2
+
+
+def test_raw_dates_are_filtered_in_the_scan(spark):
+    assert "PushedFilters: [Or(" in plan_of(checks.check_raw_sales_dates(spark, data_dir("sf0.001")))

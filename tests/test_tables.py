@@ -10,9 +10,9 @@ from pyspark.sql import functions as F
 
 from tests.support import assert_rows
 from tierhouse.session import gather
+from tierhouse.sources.catalog import define_view
 from tierhouse.sources.frames import summary_frame
 from tierhouse.sources.scratch import SHARED_FOLDER_SETTING, job_scratch, materialize
-from tierhouse.sources.tables import drop_catalog_entry
 from tierhouse.sources.warehouse import GOLD, Warehouse
 
 
@@ -98,10 +98,53 @@ def test_catalog_follows_every_version(spark, frame, partition_by):
     assert_rows(spark.sql(query), [(1, 1), (None, 2)])
 
 
+@pytest.mark.parametrize(("column", "failing"), [("n", "SET LOCATION"), ("m", "new_"), ("m", "old_")])
+def test_failed_registration_leaves_the_old_table_in_sql(spark, frame, monkeypatch, column, failing):
+    table, sql = Warehouse.temporary(spark, in_catalog=True).table(GOLD, "numbers"), spark.sql
+    table.replace(frame((1, 1)))
+
+    def unreliable_sql(statement: str):
+        if failing in statement:
+            raise OSError("the metastore went away")
+        return sql(statement)
+
+    with monkeypatch.context() as patch, pytest.raises(OSError):
+        patch.setattr(spark, "sql", unreliable_sql)
+        table.replace(frame((2, 2)).toDF("part", column))
+    assert_rows(spark.table(table.catalog_name), [(1, 1)])
+    table.register()
+    assert_rows(spark.sql(f"SELECT part, {column} FROM {table.catalog_name}"), [(2, 2)])
+
+
+def test_a_replaced_partition_is_listed_as_unused(table, frame):
+    table.replace(frame((1, 1), (2, 2)), partition_by="part")
+    _, second = table.folders()
+    table.update(lambda rows: rows, [2])
+    assert table.unused_folders() == [second]
+
+
+def test_a_plain_reader_finds_only_the_latest_export(spark, warehouse, frame):
+    export = warehouse.export("numbers")
+    export.replace(frame((2024, 1), (2025, 2), (None, 3)), "part")
+    export.replace(frame((2025, 4)), "part")
+    with pytest.raises(Exception, match="halfway"):
+        export.replace(frame((2026, 5)).withColumn("n", F.raise_error("halfway").cast("int")), "part")
+    assert_rows(spark.read.parquet(export.folder), [(4, 2025)])
+    assert warehouse.files.names(export.folder, "*=*") == ["part=2025"]
+
+
+def test_an_export_does_not_displace_a_foreign_folder(warehouse, frame):
+    export = warehouse.export("numbers")
+    warehouse.files.create_text(f"{export.folder}/notes.txt", "mine")
+    with pytest.raises(FileExistsError):
+        export.replace(frame((1, 1)))
+    assert warehouse.files.read_text(f"{export.folder}/notes.txt") == "mine"
+
+
 def test_managed_tables_are_never_dropped(spark):
     spark.range(1).write.saveAsTable("somebody_elses")
     with pytest.raises(ValueError, match="managed"):
-        drop_catalog_entry(spark, "somebody_elses")
+        define_view(spark, "somebody_elses", {"n": "One"}, "SELECT 1")
     assert spark.table("somebody_elses").count() == 1
 
 

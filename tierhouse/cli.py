@@ -10,7 +10,8 @@ from datetime import date, datetime
 from pyspark.sql import DataFrame
 
 from tierhouse.incremental.daily import apply_daily_extracts
-from tierhouse.incremental.facts import refresh_facts
+from tierhouse.incremental.facts import add_late_customers, key_map_of, refresh_facts, rekey_late_facts
+from tierhouse.incremental.refresh import refresh_star
 from tierhouse.learning.stored import MODELS
 from tierhouse.plans import publishing
 from tierhouse.plans.bronze import DEFAULT_ERROR_LIMIT, load_bronze
@@ -23,7 +24,7 @@ from tierhouse.quality.stored import AUDITS
 from tierhouse.quality.suites import ERROR, FAIL
 from tierhouse.reports.stored import ANALYSES
 from tierhouse.reports.tables import load_reports
-from tierhouse.schemas import EXTRACT_DT, FACT_SALES
+from tierhouse.schemas import DIM_CUSTOMERS, EXTRACT_DT, FACT_SALES
 from tierhouse.session import build_session
 from tierhouse.sources.layers import CSV_LINES_SCHEMA, read_daily_extracts
 from tierhouse.sources.scratch import job_scratch
@@ -40,8 +41,9 @@ _STEP_COLUMNS = ["step_no", "layer", "table_name", "status", "rows_read", "rows_
 def main(argv: Sequence[str] | None = None) -> int:
     """Run one command. The result is the exit status: 1 if a load stopped or a check failed."""
     args = _parser().parse_args(argv)
-    warehouse = Warehouse(build_session(args.master), args.warehouse, args.catalog_prefix)
-    return args.command(warehouse, args)
+    warehouse = Warehouse(build_session(args.master), args.warehouse, args.catalog_prefix, _show_progress)
+    with job_scratch(warehouse.spark):
+        return args.command(warehouse, args)
 
 
 def build(warehouse: Warehouse, args: Namespace) -> int:
@@ -90,15 +92,22 @@ def resume(warehouse: Warehouse, args: Namespace) -> int:
 
 
 def reports(warehouse: Warehouse, args: Namespace) -> int:
-    """Refresh the customer, product and monthly report tables from the gold tables."""
+    """Refresh the customer, product and monthly report tables from gold."""
     return _report(load_reports(warehouse, read_star(warehouse), args.as_of, raise_errors=False))
 
 
 def export(warehouse: Warehouse, args: Namespace) -> int:
-    """Write the gold tables as one wide sales table for BI tools, and list its folders, one per order year."""
-    target = warehouse.table(GOLD, publishing.FLAT_SALES)
-    publishing.export_flat_sales(read_star(warehouse), target)
-    print(*target.folders(), sep="\n")
+    """Write gold as one wide sales table for BI tools, and print its folder, which is the same every time."""
+    target = warehouse.export(publishing.FLAT_SALES)
+    publishing.export_flat_sales(read_star(warehouse), target, documented_names=args.documented_names)
+    print(target.folder)
+    return SUCCESS
+
+
+def document(warehouse: Warehouse, args: Namespace) -> int:
+    """Publish gold in the layer `documented`, under the column names and order of the data catalog."""
+    for table in publishing.publish_documented(read_star(warehouse), warehouse):
+        print(f"{table.name}: {table.count()} rows")
     return SUCCESS
 
 
@@ -119,6 +128,21 @@ def daily(warehouse: Warehouse, args: Namespace) -> int:
     return SUCCESS
 
 
+def refresh(warehouse: Warehouse, args: Namespace) -> int:
+    """Carry new daily extracts through silver into the gold tables, keeping their keys, and check the result."""
+    extracts = read_daily_extracts(warehouse.spark, args.extracts)
+    return _report(refresh_star(warehouse, extracts, args.through, args.load_time, raise_errors=False))
+
+
+def rekey(warehouse: Warehouse, args: Namespace) -> int:
+    """Add the extracts' new customers to the stored dimension, and give their keys to the facts that await them."""
+    dimension = warehouse.table(GOLD, DIM_CUSTOMERS)
+    customers = read_daily_extracts(warehouse.spark, args.extracts).customers
+    add_late_customers(dimension, customers.where(customers[EXTRACT_DT] <= args.through))
+    rekey_late_facts(warehouse.table(GOLD, FACT_SALES), key_map_of(dimension.read()))
+    return SUCCESS
+
+
 def facts(warehouse: Warehouse, args: Namespace) -> int:
     """Apply the daily sales extracts to a partitioned fact table, with keys from the stored dimensions."""
     star, sales = read_star(warehouse), read_daily_extracts(warehouse.spark, args.extracts).sales
@@ -145,19 +169,19 @@ def check(warehouse: Warehouse, args: Namespace) -> int:
 def audit(warehouse: Warehouse, args: Namespace) -> int:
     """Store an audit of the loaded layers as a table of the quality layer, and show its first rows."""
     table = warehouse.table(QUALITY, f"audit_{args.name}")
-    return _store_and_show(table, lambda: AUDITS[args.name](warehouse), args.rows)
+    return _store_and_show(table, AUDITS[args.name](warehouse), args.rows)
 
 
 def analyze(warehouse: Warehouse, args: Namespace) -> int:
     """Store an analysis of the sales as a report table of the gold layer, and show its first rows."""
     table = warehouse.table(GOLD, f"report_{args.name}")
-    return _store_and_show(table, lambda: ANALYSES[args.name](warehouse, args.as_of), args.rows)
+    return _store_and_show(table, ANALYSES[args.name](warehouse, args.as_of), args.rows)
 
 
 def learn(warehouse: Warehouse, args: Namespace) -> int:
     """Fit a model to the loaded layers, store its results as a table of the gold layer, and show its first rows."""
     table = warehouse.table(GOLD, f"learned_{args.name}")
-    return _store_and_show(table, lambda: MODELS[args.name](warehouse, args.as_of), args.rows)
+    return _store_and_show(table, MODELS[args.name](warehouse, args.as_of), args.rows)
 
 
 def log(warehouse: Warehouse, args: Namespace) -> int:
@@ -197,9 +221,12 @@ def _parser() -> ArgumentParser:
     add(views)
     add(resume, _silver_options, _gold_options)
     add(reports, _as_of_option)
-    add(export)
+    add(export, _export_options)
+    add(document)
     add(gate)
     add(daily, _daily_options, _load_time_option)
+    add(refresh, _daily_options, _load_time_option)
+    add(rekey, _daily_options)
     add(facts, _daily_options)
     add(check, _check_options, _as_of_option, _rows_option)
     add(audit, _name_option(AUDITS), _rows_option)
@@ -234,6 +261,10 @@ def _gold_options(parser: ArgumentParser) -> None:
     parser.add_argument("--one-row-per-line", action="store_true", help="don't let repeated keys multiply sales")
 
 
+def _export_options(parser: ArgumentParser) -> None:
+    parser.add_argument("--documented-names", action="store_true", help="name the columns as the data catalog does")
+
+
 def _daily_options(parser: ArgumentParser) -> None:
     parser.add_argument("extracts", help="folder with the daily Parquet extracts")
     parser.add_argument("--through", type=date.fromisoformat, default=date.max, help="last extract day to apply")
@@ -277,13 +308,16 @@ def _gold_settings(args: Namespace) -> GoldSettings:
     return GoldSettings(args.partition_facts_by, args.keep_keys, args.one_row_per_line)
 
 
-def _store_and_show(table: Table, compute: Callable[[], DataFrame], rows: int) -> int:
-    with job_scratch(table.spark):
-        table.replace(compute())
+def _store_and_show(table: Table, result: DataFrame, rows: int) -> int:
+    table.replace(result)
     table.read().show(rows, truncate=False)
     return SUCCESS
 
 
+def _show_progress(line: str) -> None:
+    print(line, file=sys.stderr, flush=True)
+
+
 def _report(run: Run) -> int:
     _show_steps(run.frame(), len(run.steps))
     print(f"{run.job} took {run.seconds:.1f} seconds")

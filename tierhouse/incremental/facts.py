@@ -10,13 +10,23 @@ from pyspark.sql import functions as F
 from tierhouse.functions.amounts import total
 from tierhouse.incremental.deliveries import Redelivery
 from tierhouse.operators.joins import join_on, measured
-from tierhouse.operators.keys import dense_key, greatest_key
-from tierhouse.plans.cleaning import clean_sales
-from tierhouse.plans.gold import AWAITING_CUSTOMER, FACT_PARTITIONS, LATE_CUSTOMER, stored_facts
-from tierhouse.plans.star import key_maps_for
-from tierhouse.schemas import EXTRACT_DT, ORDER_MONTH
+from tierhouse.operators.keys import dense_key
+from tierhouse.operators.versions import latest_per_key
+from tierhouse.plans.cleaning import clean_customer_records, clean_sales, customer_precedence
+from tierhouse.plans.gold import (
+    ADDED_ON,
+    AWAITING_CUSTOMER,
+    FACT_PARTITIONS,
+    LAST_KEY,
+    LATE_CUSTOMER,
+    described,
+    last_key,
+    stored_facts,
+)
+from tierhouse.plans.star import CUSTOMER_NAMES, key_maps_for, renamed
+from tierhouse.schemas import DIM_CUSTOMERS, EXTRACT_DT, ORDER_MONTH
 from tierhouse.sources.frames import summary_frame, union_all
-from tierhouse.sources.scratch import job_scratch
+from tierhouse.sources.scratch import job_scratch, materialize
 from tierhouse.sources.tables import Table
 
 # The day on which a late customer arrived and the fact got its key.
@@ -50,23 +60,35 @@ def compare_months(before: DataFrame, after: DataFrame, rewritten: Iterable[str
     return months.agg(*measures, (F.count("rewritten") > 0).alias("rewritten"))
 
 
-def start_key_map(table: Table, customers: DataFrame) -> None:
-    """Freeze the keys of the customer dimension, as the start of a map that only ever grows."""
-    table.replace(customers.select("customer_key", "customer_id", F.lit(None).cast("date").alias("added_dt")))
+def add_late_customers(dimension: Table, extracts: DataFrame) -> None:
+    """Append to the stored customer dimension the ids that it lacks, with the next free keys in order of arrival.
 
-
-def extend_key_map(table: Table, extracts: DataFrame) -> None:
-    """Append the customer ids that the map lacks, with the next free keys in order of arrival."""
-    known = table.read()
-    arrivals = extracts.groupBy(F.col("cst_id").alias("customer_id")).agg(F.min(EXTRACT_DT).alias("added_dt"))
-    new = join_on(arrivals.dropna(), known.select("customer_id").distinct(), ["customer_id"], "left_anti")
-    last_key = greatest_key(known, "customer_key")
-    with job_scratch(table.spark):
-        table.append(dense_key(new, ["added_dt", "customer_id"], "customer_key", first=last_key + 1))
+    The dimension is the only source of keys, so facts that get these keys find their rows, and loads that keep keys
+    respect them. The rows get their ERP attributes from the first such load after silver has the customer.
+    """
+    known = dimension.read()
+    ids = known.select(F.col("customer_id").alias("cst_id")).distinct()
+    with job_scratch(dimension.spark):
+        records = join_on(clean_customer_records(extracts.dropna(subset="cst_id")), ids, ["cst_id"], "left_anti")
+        records = materialize(records, "late-customers")
+        if records.isEmpty():
+            return
+        firsts = latest_per_key(records, ["cst_id"], [F.col(EXTRACT_DT), *customer_precedence()])
+        new = renamed(firsts, CUSTOMER_NAMES | {"cst_gndr": "gender", EXTRACT_DT: ADDED_ON})
+        last = last_key(dimension, "customer_key")
+        keyed = dense_key(new, [ADDED_ON, "customer_id"], "customer_key", first=last + 1)
+        draft = dimension.draft(described(union_all([known.limit(0), keyed]), DIM_CUSTOMERS))
+        dimension.publish_partitions(draft, (), {LAST_KEY: last + draft.rows})
+
+
+def key_map_of(customers: DataFrame) -> DataFrame:
+    """The customer dimension's keys and ids, with `added_dt` for those that `add_late_customers` gave out."""
+    added = F.col(ADDED_ON) if ADDED_ON in customers.columns else F.lit(None).cast("date")
+    return customers.select("customer_key", "customer_id", added.alias("added_dt"))
 
 
 def rekey_late_facts(table: Table, key_map: DataFrame) -> None:
-    """Fill in the key of facts whose customer has since been added to the map.
+    """Fill in the key of facts whose customer has since been added; `key_map` is `key_map_of` the dimension.
 
     Only partitions with such a fact are rewritten. That is a single small one if the table is partitioned by
     `AWAITING_CUSTOMER`.

@@ -9,13 +9,23 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tierhouse.incremental import daily, facts, history, merges
+from tierhouse.incremental.refresh import refresh_star
 from tierhouse.operators.keys import greatest_key
 from tierhouse.plans import cleaning
 from tierhouse.plans.extract import silver_of, star_of, warehouse_of
-from tierhouse.plans.gold import AWAITING_CUSTOMER, described, stored_facts
+from tierhouse.plans.gold import AWAITING_CUSTOMER, GoldSettings, described, load_gold, read_star, stored_facts
 from tierhouse.plans.silver import with_audit
 from tierhouse.plans.star import PRODUCT_KEYS, DerivedStar, product_rows
-from tierhouse.schemas import CUSTOMERS, DELIVERED_ON, EXTRACT_DT, FACT_SALES, ORDER_MONTH, PRODUCTS, SALES
+from tierhouse.schemas import (
+    CUSTOMERS,
+    DELIVERED_ON,
+    DIM_CUSTOMERS,
+    EXTRACT_DT,
+    FACT_SALES,
+    ORDER_MONTH,
+    PRODUCTS,
+    SALES,
+)
 from tierhouse.session import gather
 from tierhouse.sources.frames import summary_frame
 from tierhouse.sources.layers import AS_OF, LOAD_TIME, read_daily_extracts, read_full_extract
@@ -63,6 +73,17 @@ def apply_daily_extracts(spark: SparkSession, data_dir: str, cut_offs: Sequence[
     return summary_frame(spark, rows, schema)
 
 
+def refresh_star_incrementally(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store silver and gold, carry the daily extracts through both in two runs, and read the fact with its members."""
+    warehouse, extracts = warehouse_of(spark, data_dir, sales_by_month=True), read_daily_extracts(spark, data_dir)
+    load_gold(warehouse, GoldSettings(partition_facts_by=ORDER_MONTH))
+    for run_no, through in enumerate(CUT_OFFS[:2], start=1):
+        refresh_star(warehouse, extracts, through, MERGE_TIME + timedelta(days=run_no))
+    line = ["order_number", "order_date", "sales", "quantity", "customer_key", "product_key"]
+    customer = ["customer_id", "last_name", "marital_status", "country"]
+    return read_star(warehouse).sales(*line, *customer, "product_number", "category", "cost")
+
+
 def refresh_fact_months(spark: SparkSession, data_dir: str) -> DataFrame:
     """Apply the sales extracts to a fact table stored by month, and compare each month before and after."""
     star, table = _store_facts(Warehouse.temporary(spark), data_dir, ORDER_MONTH)
@@ -84,7 +105,7 @@ def sales_at_customer_version(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def extend_customer_keys(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The customer key map after new customers were added to it; the dimension's keys stay as they were."""
+    """The keys of the stored customer dimension after new customers were added to it; earlier keys stay."""
     return _extended_key_map(Warehouse.temporary(spark), star_of(spark, data_dir).customers, data_dir)
 
 
@@ -132,7 +153,7 @@ def _store_facts(warehouse: Warehouse, data_dir: str, partition_by: str) -> tupl
 
 
 def _extended_key_map(warehouse: Warehouse, customers: DataFrame, data_dir: str) -> DataFrame:
-    table = warehouse.table(GOLD, "customer_keys")
-    facts.start_key_map(table, customers)
-    facts.extend_key_map(table, read_daily_extracts(warehouse.spark, data_dir).customers)
-    return table.read()
+    table = warehouse.table(GOLD, DIM_CUSTOMERS)
+    table.replace(described(customers, DIM_CUSTOMERS))
+    facts.add_late_customers(table, read_daily_extracts(warehouse.spark, data_dir).customers)
+    return facts.key_map_of(table.read())

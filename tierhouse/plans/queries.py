@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tierhouse.operators.joins import join_on
 from tierhouse.plans import bronze, gold, publishing, silver
 from tierhouse.plans.cleaning import PRODUCT_COLUMNS
 from tierhouse.plans.extract import silver_of, star_of, warehouse_of
@@ -99,11 +100,19 @@ def load_gold_tables(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def export_flat_sales(spark: SparkSession, data_dir: str) -> DataFrame:
     """Export one wide sales table for BI tools, in folders by order year, and read it back."""
-    export = Warehouse.temporary(spark).table(GOLD, publishing.FLAT_SALES)
+    export = Warehouse.temporary(spark).export(publishing.FLAT_SALES)
     publishing.export_flat_sales(star_of(spark, data_dir), export)
     return export.read()
 
 
+def publish_documented_star(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Publish the star under the data catalog's names, and read the fact back with a column of each dimension."""
+    tables = publishing.publish_documented(star_of(spark, data_dir), Warehouse.temporary(spark))
+    customers, products, facts = (table.read() for table in tables)
+    facts = join_on(facts, customers.select("customer_key", "birthdate"), ["customer_key"])
+    return join_on(facts, products.select("product_key", "maintenance_required"), ["product_key"])
+
+
 def publish_valid_facts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store sound and faulty fact rows apart, and report how many rows met which fate."""
     warehouse = Warehouse.temporary(spark)

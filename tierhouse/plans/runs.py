@@ -9,6 +9,7 @@ from dataclasses import asdict, astuple, dataclass, replace
 from datetime import UTC, datetime
 from functools import partial
 from typing import Any
+from uuid import uuid4
 
 from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame
@@ -20,6 +21,8 @@ from tierhouse.sources.tables import Draft, Marks, Table
 from tierhouse.sources.warehouse import Warehouse
 
 LOADED, KEPT, FAILED, SKIPPED = "loaded", "kept", "failed", "skipped"
+# A mark that each full refresh of a table draws anew, and that updates in place keep.
+ORIGIN = "origin"
 
 LOG_SCHEMA = (
     "job string, run_no int, step_no int, layer string, table_name string, status string, rows_read bigint,"
@@ -34,13 +37,17 @@ class LoadRefused(Exception):
 
 @dataclass(frozen=True)
 class Prepared:
-    """A step's output before anyone can see it. With an `error`, only its rejects will be published."""
+    """A step's output before anyone can see it. With an `error`, only its rejects will be published.
+
+    A step without `rows` has updated its table in place or, if it was `up_to_date`, had nothing to do.
+    """
 
     rows: Draft | None = None
     rows_read: int | None = None
     rows_rejected: int | None = None
     marks: Marks = None
     publish_rejects: Callable[[], None] | None = None
+    up_to_date: bool = False
     error: Exception | None = None
     seconds: float | None = None
 
@@ -111,7 +118,7 @@ class Run:
     """One run of a job: a log entry per step, the seconds that it took, and the error that stopped it, if any."""
 
     def __init__(self, warehouse: Warehouse, job: str):
-        self.spark, self.job = warehouse.spark, job
+        self.spark, self.job, self._progress = warehouse.spark, job, warehouse.progress
         self._log, self._started = RunLog(warehouse), time.monotonic()
         self.number = self._log.last_run_no(job) + 1
         self.steps: list[LogEntry] = []
@@ -127,9 +134,13 @@ class Run:
         entries = self._log.entries(self.job, self.number - 1)
         return {(entry.layer, entry.table_name): entry for entry in entries if entry.status in (LOADED, KEPT)}
 
+    def announce(self, step: Step, news: str) -> None:
+        self._progress(f"{self.job}: {step.layer}.{step.table.name} {news}")
+
     def record(self, step: Step, status: str, **details: Any) -> None:
         entry = self._write(len(self.steps) + 1, status, layer=step.layer, table_name=step.table.name, **details)
         self.steps.append(entry)
+        self.announce(step, status if entry.seconds is None else f"{status} after {entry.seconds:.1f} seconds")
 
     def finish(self) -> None:
         self.seconds = time.monotonic() - self._started
@@ -170,6 +181,8 @@ def _run_stage(run: Run, stage: Sequence[Step], finished: Mapping[tuple[str, str
     earlier = {step: finished.get((step.layer, step.table.name)) for step in stage}
     kept = {step: entry for step, entry in earlier.items() if entry and entry.state == step.state()}
     due = [] if run.error else [step for step in stage if step not in kept]
+    for step in due:
+        run.announce(step, "started")
     with concurrently(run.spark, (partial(_prepare, step) for step in due)) as futures:
         preparing = dict(zip(due, futures))
         for step in stage:
@@ -197,12 +210,14 @@ def _publish(run: Run, step: Step, prepared: Prepared) -> None:
             prepared.publish_rejects()
         if prepared.error:
             raise prepared.error
-        step.table.publish(prepared.rows, prepared.marks)
+        if prepared.rows:
+            step.table.publish(prepared.rows, {ORIGIN: uuid4().hex, **(prepared.marks or {})})
     except Exception as error:
         run.error = error
         run.record(step, FAILED, **measures)
     else:
-        run.record(step, LOADED, rows_written=prepared.rows.rows, state=step.state(), **measures)
+        written = prepared.rows.rows if prepared.rows else None
+        run.record(step, KEPT if prepared.up_to_date else LOADED, rows_written=written, state=step.state(), **measures)
 
 
 def describe_error(error: Exception) -> tuple[str, str]:

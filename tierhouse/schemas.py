@@ -169,8 +169,8 @@ GOLD_COLUMNS = {
     },
 }
 
-# Longer names that BI tools may show for some gold columns.
-DISPLAY_NAMES = {
+# The names under which the data catalog lists some gold columns for analysts.
+DOCUMENTED_NAMES = {
     "birth_date": "birthdate",
     "maintenance": "maintenance_required",
     "ship_date": "shipping_date",

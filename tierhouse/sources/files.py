@@ -53,8 +53,13 @@ class Files:
             stream.write(content)
         finally:
             stream.close()
-        if self._system.exists(target) or not self._system.rename(pending, target):
-            raise FileExistsError(f"{path} was created by another writer")
+        self.rename(pending.toString(), path)
+
+    def rename(self, source: str, target: str) -> None:
+        """Give a file or folder a name that nothing has yet."""
+        self._system.mkdirs(self._path(target).getParent())
+        if self.exists(target) or not self._system.rename(self._path(source), self._path(target)):
+            raise FileExistsError(f"{target} was created by another writer")
 
     @contextmanager
     def temporary_folder(self, parent: str) -> Iterator[str]:

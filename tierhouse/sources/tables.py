@@ -19,6 +19,7 @@ from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from tierhouse.sources.catalog import point_table
 from tierhouse.sources.files import Files, escape_glob
 from tierhouse.sources.frames import summary_frame
 
@@ -32,7 +33,7 @@ Marks = Mapping[str, Any] | None
 
 @dataclass(frozen=True)
 class Version:
-    """One state of a table."""
+    """One state of a table. It has no schema before the first write, and while a view stands in for the table."""
 
     number: int = 0
     schema: dict[str, Any] | None = None
@@ -91,12 +92,20 @@ class Table:
         return Version(**json.loads(self._files.read_text(f"{self.location}/versions/{newest}")))
 
     def exists(self) -> bool:
-        return self.version().number > 0
+        return self.version().schema is not None
+
+    def is_view(self) -> bool:
+        version = self.version()
+        return version.number > 0 and version.schema is None
+
+    def yield_to_view(self) -> None:
+        """Record that a view has taken the table's name, so that nobody reads the table's last rows in its place."""
+        self._store(Version(self.version().number + 1))
 
     def read(self, partitions: Collection | None = None) -> DataFrame:
         """The table as it is now, or only the listed partitions. Later writes don't affect the result."""
         version = self.version()
-        if version.number == 0:
+        if version.schema is None:
             raise FileNotFoundError(f"No table has been published at {self.location}")
         folders = version.folders if partitions is None else version.folders_of(partitions)
         return self.read_draft(Draft(StructType.fromJson(version.schema), folders, version.partition_column))
@@ -140,7 +149,7 @@ class Table:
     def publish_partitions(self, draft: Draft, replacing: Collection, marks: Marks = None) -> None:
         """Add the draft's rows and drop the earlier rows of the partitions in `replacing`."""
         current = self.version()
-        if current.number and current.partition_column != draft.partition_column:
+        if current.schema and current.partition_column != draft.partition_column:
             raise ValueError(f"{self.name} is partitioned by {current.partition_column}")
         dropped = set(current.folders_of(replacing))
         kept = [folder for folder in current.folders if folder not in dropped]
@@ -182,10 +191,18 @@ class Table:
         return list(map(self._resolve, self.version().folders))
 
     def unused_folders(self) -> list[str]:
-        """Folders of earlier versions and failed writes. Remove them only while nothing reads or writes."""
-        used = {"/".join(folder.split("/")[:2]) for folder in self.version().folders}
-        written = (f"data/{name}" for name in self._files.names(f"{self.location}/data"))
-        return [self._resolve(folder) for folder in written if folder not in used]
+        """Folders of earlier versions, replaced partitions and failed writes.
+
+        Remove them only while nothing reads or writes.
+        """
+        used, unused = set(self.version().folders), []
+        partly_used = {folder.rpartition("/")[0] for folder in used}
+        for write in (f"data/{name}" for name in self._files.names(f"{self.location}/data")):
+            if write in partly_used:
+                unused += (f"{write}/{part}" for part in self._files.names(self._resolve(write), "*=*"))
+            else:
+                unused.append(write)
+        return [self._resolve(folder) for folder in unused if folder not in used]
 
     def register(self) -> None:
         """Point the catalog name at the current version, as an external table."""
@@ -194,14 +211,8 @@ class Table:
         if version.partition_column and version.folders:
             schema.add(WRITE_ID, "string")
         paths = [escape_glob(self._resolve(folder)) for folder in version.folders]
-        drop_catalog_entry(self.spark, self.catalog_name)
-        self.spark.catalog.createTable(
-            self.catalog_name,
-            path=_one_pattern(paths or [f"{self.location}/data/empty"]),
-            source="parquet",
-            schema=schema,
-            **self._read_options(version),
-        )
+        location = _one_pattern(paths or [f"{self.location}/data/empty"])
+        point_table(self.spark, self.catalog_name, location, schema, self._read_options(version))
 
     def _write(self, df: DataFrame, partition_by: str | None, *counts: Column) -> tuple[str, dict[str, int]]:
         folder, observation = f"data/{WRITE_ID}=w{uuid4().hex}", Observation()
@@ -210,11 +221,13 @@ class Table:
 
     def _commit(self, current: Version, draft: Draft, kept: list[str], marks: dict[str, Any]) -> None:
         schema = draft.schema.toNullable().jsonValue()
-        version = Version(current.number + 1, schema, kept + draft.folders, draft.partition_column, marks)
-        self._files.create_text(f"{self.location}/versions/{version.number:012d}.json", json.dumps(asdict(version)))
+        self._store(Version(current.number + 1, schema, kept + draft.folders, draft.partition_column, marks))
         if self.catalog_name:
             self.register()
 
+    def _store(self, version: Version) -> None:
+        self._files.create_text(f"{self.location}/versions/{version.number:012d}.json", json.dumps(asdict(version)))
+
     def _read_options(self, content: Version | Draft) -> dict[str, str]:
         return {"basePath": f"{self.location}/data"} if content.partition_column and content.folders else {}
 
@@ -227,16 +240,6 @@ def clustered(df: DataFrame, *columns: str) -> DataFrame:
     return df.hint("rebalance", *columns)
 
 
-def drop_catalog_entry(spark: SparkSession, name: str) -> None:
-    """Forget a view or an external table. A managed table is refused, since dropping it deletes its files."""
-    if not spark.catalog.tableExists(name):
-        return
-    kind = spark.catalog.getTable(name).tableType
-    if kind not in ("VIEW", "EXTERNAL"):
-        raise ValueError(f"{name} is a {kind.lower()} table that the warehouse did not create")
-    spark.sql(f"DROP {'VIEW' if kind == 'VIEW' else 'TABLE'} {name}")
-
-
 def _partition_value(folder: str) -> str | None:
     value = folder.rpartition("=")[2]
     return None if value == _NULL_PARTITION else value

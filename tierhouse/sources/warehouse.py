@@ -2,11 +2,15 @@
 
 from __future__ import annotations
 
+import logging
+from collections.abc import Callable
 from functools import cache
 
 from pyspark.sql import SparkSession
 
 from tierhouse.schemas import FEEDS
+from tierhouse.sources.catalog import quoted
+from tierhouse.sources.exports import Export
 from tierhouse.sources.files import Files
 from tierhouse.sources.layers import Layer, extract_path
 from tierhouse.sources.scratch import scratch_path
@@ -15,18 +19,29 @@ from tierhouse.sources.tables import Table
 BRONZE, SILVER, GOLD = "bronze", "silver", "gold"
 # Rejected rows and check results.
 QUALITY = "quality"
-LAYERS = (BRONZE, SILVER, GOLD, QUALITY)
+# The star schema as analysts know it from the data catalog.
+DOCUMENTED = "documented"
+LAYERS = (BRONZE, SILVER, GOLD, QUALITY, DOCUMENTED)
 
 
 class Warehouse:
     """The tables under `location`.
 
-    With a `catalog_prefix`, the namespaces `<prefix>bronze`, `<prefix>silver`, `<prefix>gold` and
-    `<prefix>quality` are created if missing and every table published from here on can be queried in SQL.
-    An empty prefix gives the plain layer names.
+    With a `catalog_prefix`, a namespace per layer (`<prefix>bronze`, `<prefix>silver` and so on) is created if
+    missing, and every table published from here on can be queried in SQL. An empty prefix gives the plain layer names.
+
+    Loads call `progress` with a line of text whenever a table starts or ends, possibly from several threads. By
+    default the line goes to the logger `tierhouse`.
     """
 
-    def __init__(self, spark: SparkSession, location: str, catalog_prefix: str | None = None):
+    def __init__(
+        self,
+        spark: SparkSession,
+        location: str,
+        catalog_prefix: str | None = None,
+        progress: Callable[[str], None] = logging.getLogger("tierhouse").info,
+    ):
+        self.progress = progress
         self.spark = spark
         self.files = Files(spark, location)
         self.location = self.files.qualified(location)
@@ -34,8 +49,8 @@ class Warehouse:
         self.table = cache(self._open_table)
         if catalog_prefix is not None:
             for layer in LAYERS:
-                folder = f"{self.location}/{layer}".replace("'", "\\'")
-                spark.sql(f"CREATE NAMESPACE IF NOT EXISTS {self.namespace(layer)} LOCATION '{folder}'")
+                folder = quoted(f"{self.location}/{layer}")
+                spark.sql(f"CREATE NAMESPACE IF NOT EXISTS {self.namespace(layer)} LOCATION {folder}")
 
     @classmethod
     def temporary(cls, spark: SparkSession, *, in_catalog: bool = False) -> Warehouse:
@@ -56,6 +71,9 @@ class Warehouse:
         found = (self.table(layer, name) for name in self.files.names(f"{self.location}/{layer}"))
         return [table for table in found if table.exists()]
 
+    def export(self, name: str) -> Export:
+        return Export(self.spark, f"{self.location}/exports/{name}")
+
     def read_layer(self, layer: str) -> Layer:
         """The stored bronze or silver tables."""
         return Layer(lambda table: self.table(layer, table).read())
