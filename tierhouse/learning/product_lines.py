@@ -34,8 +34,10 @@ def impute_lines(products: DataFrame, test_from: date) -> DataFrame:
         predicted = wanted.withColumn("predicted_line", F.lit(lines[0] if lines else UNKNOWN))
     else:
         penalty = _PRIOR_ROWS / sum(line_counts.values())
+        # Category and cost stand in for an intercept, with which the solver stalls if all lines are equally common.
+        settings = {"fitIntercept": False, "standardization": False, "maxIter": 40, "tol": 1e-4}
         stages = [
-            LogisticRegression(family="multinomial", regParam=penalty, standardization=False, maxIter=40, tol=1e-4),
+            LogisticRegression(family="multinomial", regParam=penalty, **settings),
             IndexToString(inputCol="prediction", outputCol="predicted_line", labels=lines),
         ]
         labelled = StringIndexerModel.from_labels(lines, inputCol="product_line", outputCol="label").transform(training)
