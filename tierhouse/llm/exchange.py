@@ -4,12 +4,17 @@ A row per n-gram would cost some forty bytes and a sort in each direction. Here
 hashes into shards. A block asks each shard about its distinct hashes in one packed row, and the shard answers with
 one value per hash, in the same order. The block then meets its answers and computes its n-grams again. However
 common an n-gram is, its shard hears of it only once per block.
+
+With millions of shards, a block would have just a hash or so for each. So beyond `MAX_FAN_OUT` shards, a group of
+blocks asks one relay per range of shards, and the relay merges their questions and asks on their behalf. Everyone
+then talks to about the square root of the shard count, which keeps rows at a hundred hashes or more up to 100 TB.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable, Sequence
-from math import ceil
+from dataclasses import dataclass
+from math import ceil, sqrt
 
 import numpy as np
 import pyarrow as pa
@@ -25,8 +30,11 @@ BLOCK_BYTES = 4 << 20
 SMALLEST_BLOCK_BYTES = 256 << 10
 # What a row weighs besides its text.
 ROW_BYTES = 32
+MAX_FAN_OUT = 1 << 15
 HIGHEST_CLASS = 63
-ANSWERS = "block int, shard int, answers binary"
+
+QUESTIONS = "asker int, asked int, hashes binary, counts binary"
+ANSWERS = "asker int, asked int, answers binary"
 
 HashesOf = Callable[[pa.Table], np.ndarray]
 LookUp = Callable[[np.ndarray], np.ndarray]
@@ -35,56 +43,48 @@ Finish = Callable[[pa.Table, LookUp], pa.Table]
 _HALF = np.uint64(32)
 
 
-class Exchange:
-    """Rows with a `text`, grouped into blocks by the columns `by`, in which no value may be hot.
+@dataclass(frozen=True)
+class Shards:
+    """How hashes are looked up. `answer` turns `QUESTIONS`, grouped by the shard `asked`, into `ANSWERS` of `dtype`.
 
-    With `short`, only the low half of a hash travels. About one hash in ten thousand then gets the answer of
-    another in its shard as well.
+    There are `count` shards, or else one per block. With `short`, only the low half of a hash travels to its shard.
+    About one hash in ten thousand is then taken for another there.
     """
 
-    def __init__(self, rows: DataFrame, by: Sequence[str], shards: int | None = None, short: bool = False):
-        spark = rows.sparkSession
-        ship_library(spark)
-        size = rows.agg(F.sum(text_bytes() + ROW_BYTES)).first()[0] or 1
-        partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
-        blocks = max(ceil(size / BLOCK_BYTES), min(partitions, ceil(size / SMALLEST_BLOCK_BYTES)))
-        self._blocks = rows.withColumn("block", F.pmod(F.xxhash64(*by), F.lit(blocks)).cast("int")).groupBy("block")
-        self._shards, self._short = shards or blocks, short
-
-    def questions(self, hashes_of: HashesOf) -> GroupedData:
-        """By shard: from each `block`, its distinct `hashes` there and their `counts` in the block."""
-        shards, short = self._shards, self._short
-
-        def ask(block):
-            hashes, counts = np.unique(_addresses(hashes_of(block), shards, short), return_counts=True)
-            targets, lengths = np.unique(hashes >> _HALF if short else shard_of(hashes, shards), return_counts=True)
-            return pa.table(
-                {
-                    "block": pa.repeat(block["block"][0], len(targets)),
-                    "shard": targets.astype(np.int32),
-                    "hashes": Sequences(hashes.astype(np.uint32) if short else hashes, lengths).to_binary(),
-                    "counts": Sequences(counts.astype(np.uint32), lengths).to_binary(),
-                }
-            )
-
-        return self._blocks.applyInArrow(ask, "block int, shard int, hashes binary, counts binary").groupBy("shard")
+    answer: Callable[[GroupedData], DataFrame]
+    dtype: type
+    count: int | None = None
+    short: bool = False
 
-    def deliver(self, answers: DataFrame, dtype: type, finish: Finish, schema: str) -> DataFrame:
-        """Call `finish` with each block and a function from the hashes that it asked about to their answers."""
-        shards, short = self._shards, self._short
 
-        def meet(block, received):
-            values = Sequences.from_binary(received.sort_by("shard")["answers"], dtype).values
-
-            def look_up(hashes: np.ndarray) -> np.ndarray:
-                asked, places = np.unique(_addresses(hashes, shards, short), return_inverse=True)
-                if len(asked) != len(values):
-                    raise RuntimeError("The texts changed between two passes; store them first")
-                return values[places]
-
-            return finish(block, look_up)
+def with_answers(
+    rows: DataFrame, by: Sequence[str], hashes_of: HashesOf, shards: Shards, finish: Finish, schema: str
+) -> DataFrame:
+    """Call `finish` with each block and a function from the block's `hashes_of` to their answers.
 
-        return self._blocks.cogroup(answers.groupBy("block")).applyInArrow(meet, schema)
+    `rows` have a `text`, and are put into blocks by the columns `by`, in which no value may be hot.
+    """
+    spark = rows.sparkSession
+    ship_library(spark)
+    size = rows.agg(F.sum(text_bytes() + ROW_BYTES)).first()[0] or 1
+    partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    count = max(ceil(size / BLOCK_BYTES), min(partitions, ceil(size / SMALLEST_BLOCK_BYTES)))
+    blocks = rows.withColumn("block", F.pmod(F.xxhash64(*by), F.lit(count)).cast("int")).groupBy("block")
+    shard_count = shards.count or count
+    per_relay = ceil(sqrt(shard_count)) if shard_count > MAX_FAN_OUT else None
+    route = _Route(shard_count, per_relay, shards.short, shards.dtype)
+
+    def meet(block, received):
+        return finish(block, lambda hashes: route.answers_for(route.addresses(hashes), received))
+
+    asked = blocks.applyInArrow(lambda block: route.ask(block, hashes_of(block)), QUESTIONS).groupBy("asked")
+    if per_relay:
+        answered = shards.answer(asked.applyInArrow(lambda relay: route.pass_on(relay), QUESTIONS).groupBy("asked"))
+        relays = asked.cogroup(answered.groupBy("asker"))
+        answers = relays.applyInArrow(lambda relay, received: route.pass_back(relay, received), ANSWERS)
+    else:
+        answers = shards.answer(asked)
+    return blocks.cogroup(answers.groupBy("asker")).applyInArrow(meet, schema)
 
 
 def with_frequencies(
@@ -98,17 +98,16 @@ def with_frequencies(
 
     def count(questions):
         hashes = Sequences.from_binary(questions["hashes"], np.uint64 if exact else np.uint32)
-        codes = pa.array(hashes.values).dictionary_encode().indices.to_numpy()
-        totals = np.bincount(codes, Sequences.from_binary(questions["counts"], np.uint32).values)
+        _, places, totals = _merged(hashes.values, questions)
         classes = np.minimum(np.ceil(2 * np.log2(totals)), HIGHEST_CLASS).astype(np.uint8)
-        return answers_to(questions, Sequences(classes[codes], hashes.lengths))
+        return answers_to(questions, Sequences(classes[places], hashes.lengths))
 
-    exchange = Exchange(rows, by, short=not exact)
-    return exchange.deliver(exchange.questions(hashes_of).applyInArrow(count, ANSWERS), np.uint8, finish, schema)
+    counters = Shards(lambda asked: asked.applyInArrow(count, ANSWERS), np.uint8, short=not exact)
+    return with_answers(rows, by, hashes_of, counters, finish, schema)
 
 
 def answers_to(questions: pa.Table, values: Sequences) -> pa.Table:
-    return questions.select(["block", "shard"]).append_column("answers", values.to_binary())
+    return questions.select(["asker", "asked"]).append_column("answers", values.to_binary())
 
 
 def shard_of(hashes: np.ndarray, shards: int) -> np.ndarray:
@@ -116,5 +115,65 @@ def shard_of(hashes: np.ndarray, shards: int) -> np.ndarray:
     return (hashes >> _HALF) * np.uint64(shards) >> _HALF
 
 
-def _addresses(hashes: np.ndarray, shards: int, short: bool) -> np.ndarray:
-    return shard_of(hashes, shards) << _HALF | hashes.astype(np.uint32) if short else hashes
+@dataclass(frozen=True)
+class _Route:
+    """The way of a hash from its block to its shard and back. It travels as an address, which sorts by shard."""
+
+    shards: int
+    shards_per_relay: int | None
+    short: bool
+    dtype: type
+
+    def addresses(self, hashes: np.ndarray) -> np.ndarray:
+        return shard_of(hashes, self.shards) << _HALF | hashes.astype(np.uint32) if self.short else hashes
+
+    def ask(self, block: pa.Table, hashes: np.ndarray) -> pa.Table:
+        number = block["block"][0].as_py()
+        addresses, counts = np.unique(self.addresses(hashes), return_counts=True)
+        if not self.shards_per_relay:
+            return self._ask_shards(number, addresses, counts)
+        # As many blocks share their relays as there are ranges, so a relay gets about one block's worth.
+        ranges = ceil(self.shards / self.shards_per_relay)
+        relays = number // ranges * ranges + self._shards_of(addresses) // self.shards_per_relay
+        return _packed(number, relays, addresses, counts)
+
+    def pass_on(self, questions: pa.Table) -> pa.Table:
+        addresses, _, totals = _merged(Sequences.from_binary(questions["hashes"], np.uint64).values, questions)
+        return self._ask_shards(questions["asked"][0].as_py(), addresses, totals)
+
+    def pass_back(self, questions: pa.Table, received: pa.Table) -> pa.Table:
+        addresses = Sequences.from_binary(questions["hashes"], np.uint64)
+        return answers_to(questions, Sequences(self.answers_for(addresses.values, received), addresses.lengths))
+
+    def answers_for(self, addresses: np.ndarray, received: pa.Table) -> np.ndarray:
+        values = Sequences.from_binary(received.sort_by("asked")["answers"], self.dtype).values
+        distinct, places = np.unique(addresses, return_inverse=True)
+        if len(distinct) != len(values):
+            raise RuntimeError("The texts changed between two passes; store them first")
+        return values[places]
+
+    def _ask_shards(self, asker: int, addresses: np.ndarray, counts: np.ndarray) -> pa.Table:
+        sent = addresses.astype(np.uint32) if self.short else addresses
+        return _packed(asker, self._shards_of(addresses), sent, counts)
+
+    def _shards_of(self, addresses: np.ndarray) -> np.ndarray:
+        return addresses >> _HALF if self.short else shard_of(addresses, self.shards)
+
+
+def _packed(asker: int, asked: np.ndarray, hashes: np.ndarray, counts: np.ndarray) -> pa.Table:
+    """One row of `QUESTIONS` for each run of the ascending `asked`."""
+    targets, lengths = np.unique(asked, return_counts=True)
+    return pa.table(
+        {
+            "asker": np.full(len(targets), asker, np.int32),
+            "asked": targets.astype(np.int32),
+            "hashes": Sequences(hashes, lengths).to_binary(),
+            "counts": Sequences(np.minimum(counts, 2**32 - 1).astype(np.uint32), lengths).to_binary(),
+        }
+    )
+
+
+def _merged(hashes: np.ndarray, questions: pa.Table) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The distinct hashes of several askers, where each of `hashes` is among them, and their total counts."""
+    distinct, places = np.unique(hashes, return_inverse=True)
+    return distinct, places, np.bincount(places, Sequences.from_binary(questions["counts"], np.uint32).values)

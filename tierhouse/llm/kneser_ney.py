@@ -9,15 +9,16 @@ from __future__ import annotations
 
 from collections.abc import Callable, Iterator, Mapping, Sequence
 from dataclasses import dataclass
+from functools import partial
 from math import ceil, log
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, GroupedData, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tierhouse.llm.documents import Identity, boxed, unboxed, whole_text
-from tierhouse.llm.exchange import ANSWERS, Exchange, LookUp, answers_to, shard_of
+from tierhouse.llm.exchange import ANSWERS, LookUp, Shards, answers_to, shard_of, with_answers
 from tierhouse.llm.sequences import Sequences, contiguous, scrambled
 from tierhouse.llm.tasks import pieces, piecewise_udf, ship_library, store
 from tierhouse.operators.joins import join_on
@@ -83,8 +84,8 @@ def count_model(docs: DataFrame, order: int = 5) -> NgramModel:
     if not 1 <= order <= 7:
         raise ValueError("The order must be from 1 to 7")
     ship_library(docs.sparkSession)
-    partial = docs.select(whole_text()).mapInArrow(lambda batches: _count(batches, order), "gram long, count long")
-    counts = {order: store(partial.groupBy("gram").agg(F.sum("count").alias("count")), "n-grams")}
+    by_task = docs.select(whole_text()).mapInArrow(lambda batches: _count(batches, order), "gram long, count long")
+    counts = {order: store(by_task.groupBy("gram").agg(F.sum("count").alias("count")), "n-grams")}
     for length in range(order - 1, 0, -1):
         counts[length] = store(_continuation_counts(counts[length + 1], length), "n-grams")
     rare = union_all(own.where("count <= 4").withColumn("length", F.lit(length)) for length, own in counts.items())
@@ -131,12 +132,13 @@ def with_perplexity(docs: DataFrame, model: NgramModel, broadcast_bytes: int = B
         scores = perplexities(contiguous(block["text"]), order, SortedArrays(hashes, look_up(hashes)).find)
         return pa.table({"key": block["key"], "perplexity": scores})
 
+    def consult(asked: GroupedData) -> DataFrame:
+        return asked.cogroup(model.table.groupBy("shard")).applyInArrow(answer, ANSWERS)
+
     identity = Identity.of(docs)
     texts = identity.at_most(1, docs.select(identity.key.alias("key"), whole_text().alias("text")))
-    exchange = Exchange(texts, ["key"], model.shards)
-    questions = exchange.questions(lambda block: _wanted_hashes(block, order))
-    answers = questions.cogroup(model.table.groupBy("shard")).applyInArrow(answer, ANSWERS)
-    scores = store(exchange.deliver(answers, np.float32, score_block, "key long, perplexity double"), "perplexities")
+    wanted, shards = partial(_wanted_hashes, order=order), Shards(consult, np.float32, model.shards)
+    scores = store(with_answers(texts, ["key"], wanted, shards, score_block, "key long, perplexity double"), "scores")
     return unboxed(join_on(boxed(docs, key=identity.key), scores, ["key"]), "perplexity")
 
 
