@@ -13,7 +13,7 @@ from math import log
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tierhouse.llm.documents import boxed, unboxed, whole_text
@@ -36,6 +36,8 @@ class QualityRules:
     fence: float = 3.0
     # but at least by this factor, however alike a language's documents are.
     least_margin: float = 1.1
+    # The perplexity of fewer words than this scatters more, so their band is wider by the root of the ratio.
+    settled_words: int = 100
 
 
 def judge_quality(docs: DataFrame, rules: QualityRules = QualityRules(), model: NgramModel | None = None) -> DataFrame:
@@ -47,7 +49,8 @@ def judge_quality(docs: DataFrame, rules: QualityRules = QualityRules(), model:
     - `n_repeat_words`, those covered by a window of words that the text holds twice or more;
     - `base_failed`, whether it has too few words or too many repeated ones;
     - its `perplexity` under `model`, by default one counted from all of `docs`, and its language's band from
-      `min_perplexity` to `max_perplexity`, drawn from all documents of that language that pass the base rules;
+      `min_perplexity` to `max_perplexity`, drawn from all documents of that language that pass the base rules
+      and widened if the text is short;
     - `kept`, whether it passes those rules and lies within the band.
 
     A null text is an empty one, and null is a language of its own. Every row counts, repeated or not. Input
@@ -61,21 +64,13 @@ def judge_quality(docs: DataFrame, rules: QualityRules = QualityRules(), model:
     failed = (words < rules.min_words) | (100 * repeated > rules.max_repeat_percent * words)
     rows = store(rows.select("row", "lang", "perplexity", "counts.*").withColumn("base_failed", failed), "text-counts")
 
-    bands = store(perplexity_bands(rows.where(~F.col("base_failed")), rules), "perplexity-bands")
+    quartiles = store(_quartiles(rows.where(~F.col("base_failed"))), "perplexity-quartiles")
+    banded = join_on(rows, quartiles, ["lang"], nulls_match=True).withColumns(_band(rules))
     in_band = F.col("perplexity").between(F.col("min_perplexity"), F.col("max_perplexity"))
-    judged = join_on(rows, bands, ["lang"], nulls_match=True).withColumn("kept", ~F.col("base_failed") & in_band)
+    judged = banded.withColumn("kept", ~F.col("base_failed") & in_band)
     return unboxed(judged, *COUNTS, "base_failed", "kept", "perplexity", "min_perplexity", "max_perplexity")
 
 
-def perplexity_bands(scored: DataFrame, rules: QualityRules = QualityRules()) -> DataFrame:
-    """Per `lang`, Tukey's fences on the logarithm of the `perplexity`, from exact quartiles to three decimals."""
-    rounded = scored.select("lang", F.round("perplexity", 3).alias("perplexity"))
-    quartiles = exact_quantiles(rounded, ["lang"], "perplexity", {"first": Fraction(1, 4), "third": Fraction(3, 4)})
-    margin = F.exp(F.greatest(rules.fence * F.log(F.col("third") / F.col("first")), F.lit(log(rules.least_margin))))
-    lower, upper = F.col("first") / margin, F.col("third") * margin
-    return quartiles.select("lang", lower.alias("min_perplexity"), upper.alias("max_perplexity"))
-
-
 def text_counts(texts: pa.Array, window: int) -> pa.StructArray:
     data, words = Sequences.from_binary(texts), word_prints(texts)
 
@@ -91,6 +86,20 @@ def text_counts(texts: pa.Array, window: int) -> pa.StructArray:
     )
 
 
+def _quartiles(scored: DataFrame) -> DataFrame:
+    """Per `lang`, the exact `first` and `third` quartile of the perplexity, to three decimals."""
+    rounded = scored.select("lang", F.round("perplexity", 3).alias("perplexity"))
+    return exact_quantiles(rounded, ["lang"], "perplexity", {"first": Fraction(1, 4), "third": Fraction(3, 4)})
+
+
+def _band(rules: QualityRules) -> dict[str, Column]:
+    """Tukey's fences on the logarithm of the perplexity."""
+    reach = F.greatest(rules.fence * F.log(F.col("third") / F.col("first")), F.lit(log(rules.least_margin)))
+    shortness = F.greatest(F.try_divide(F.lit(rules.settled_words), "n_words"), F.lit(1.0))
+    margin = F.exp(reach * F.sqrt(shortness))
+    return {"min_perplexity": F.col("first") / margin, "max_perplexity": F.col("third") * margin}
+
+
 def _repeated_lines(texts: pa.Array) -> np.ndarray:
     lists = pc.split_pattern(texts, "\n")
     encoded = lists.flatten().dictionary_encode()

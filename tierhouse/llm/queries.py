@@ -10,7 +10,7 @@ from tierhouse.llm.chat import rotate_perspectives
 from tierhouse.llm.jaccard import JaccardJoin
 from tierhouse.llm.language import identify_languages, train_language_model
 from tierhouse.llm.mixing import mix_sources
-from tierhouse.llm.quality import judge_quality
+from tierhouse.llm.quality import COUNTS, judge_quality
 from tierhouse.llm.search import quantized, top_k_search
 from tierhouse.llm.sharding import shard_documents
 from tierhouse.llm.substrings import remove_repeated_passages
@@ -54,7 +54,8 @@ def balanced_shards(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's counts, perplexity and verdict."""
-    return judge_quality(read_table(spark, data_dir, "documents").select("doc_id", "text", "lang")).drop("lang")
+    judged = judge_quality(read_table(spark, data_dir, "documents").select("doc_id", "text", "lang"))
+    return judged.select("doc_id", *COUNTS, "base_failed", "kept", "perplexity", "min_perplexity", "max_perplexity")
 
 
 def near_duplicate_components(spark: SparkSession, data_dir: str) -> DataFrame:
