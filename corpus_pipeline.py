@@ -2,10 +2,14 @@
 
 Every stage takes (spark, docs, sf_dir) and works on all that the stage before it kept. All but the last return the
 columns that they were given. An empty table stays empty.
+
+    spark-submit corpus_pipeline.py CORPUS_FOLDER OUTPUT_FOLDER
 """
 
 from __future__ import annotations
 
+from argparse import ArgumentParser
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -16,7 +20,9 @@ from tierhouse.llm.language import UNDETERMINED, identify_languages, train_langu
 from tierhouse.llm.mixing import mix_sources
 from tierhouse.llm.queries import MIX_BUDGET, TOKENIZER, read_table
 from tierhouse.llm.substrings import remove_repeated_passages
-from tierhouse.llm.tasks import store
+from tierhouse.session import build_session
+from tierhouse.sources.files import escape_glob
+from tierhouse.sources.scratch import job_scratch, scratch_path
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -72,13 +78,27 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to the `documents` in `sf_dir`. Each result is written to the shared folder and read again."""
+    """Apply the stages to the `documents` in `sf_dir`.
+
+    Each result is written to the shared folder and read again. What a stage stored on the way is removed after it.
+    """
     docs = read_table(spark, sf_dir, "documents")
     for name, stage in STAGES:
-        docs = store(stage(spark, docs, sf_dir), name)
+        path = scratch_path(spark, name)
+        with job_scratch(spark):
+            stage(spark, docs, sf_dir).write.parquet(path)
+        docs = spark.read.parquet(escape_glob(path))
     return docs
 
 
+def main() -> None:
+    parser = ArgumentParser(description="Turn a corpus of documents into training tokens.")
+    parser.add_argument("corpus", help="folder that holds documents.parquet")
+    parser.add_argument("output", help="new folder for the tokens, as Parquet")
+    args = parser.parse_args()
+    run(build_session(), args.corpus).write.parquet(args.output)
+
+
 def _apart(docs: DataFrame) -> DataFrame:
     """Show an operator only what it reads, so that its results cannot replace any other column."""
     return boxed(docs, without="text", doc_id=F.col("doc_id"), source=F.col("source"), text=F.col("text"))
@@ -87,3 +107,7 @@ def _apart(docs: DataFrame) -> DataFrame:
 def _together(result: DataFrame, docs: DataFrame, **changed: Column) -> DataFrame:
     """The columns of `docs` again, in their order."""
     return unboxed(result, "text", **changed).to(docs.schema.toNullable())
+
+
+if __name__ == "__main__":
+    main()
