@@ -49,7 +49,8 @@ def remove_repeated_passages(docs: DataFrame, window: int = 35) -> DataFrame:
             break
 
     spans = stretches.groupBy("key").agg(F.sort_array(F.collect_list(F.array("start", "end"))).alias("spans"))
-    marked = join_on(boxed(docs, key=identity.key), store(spans, "repeated-spans"), ["key"])
+    # Spans grow with the corpus but are tiny beside their texts. Hashing them per partition spares sorting the texts.
+    marked = join_on(boxed(docs, key=identity.key), store(spans, "repeated-spans").hint("shuffle_hash"), ["key"])
     cut = piecewise_udf(docs.sparkSession, _cut_texts, _CUT)(whole_text("row.text"), "spans")
     return unboxed(
         marked.withColumn("cut", cut),
