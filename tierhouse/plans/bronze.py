@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from tierhouse.plans.runs import LoadRefused, Prepared, Run, Step, run_steps
 from tierhouse.schemas import FEEDS, Feed
-from tierhouse.sources.csv import REJECT_COLUMNS, bad_lines, draft_feed, parse_delivered_lines
+from tierhouse.sources.csv import REJECT_COLUMNS, bad_lines, check_delivered_lines, draft_feed
 from tierhouse.sources.frames import union_all
 from tierhouse.sources.mending import MENDED_TEXT, mend_lines
 from tierhouse.sources.tables import Table
@@ -60,7 +60,7 @@ def quarantine(warehouse: Warehouse) -> Table:
 
 def find_bad_lines(lines: DataFrame) -> DataFrame:
     """Validate a table of delivered lines without loading it; lines of unknown feeds are ignored."""
-    return union_all(bad_lines(parse_delivered_lines(lines, feed)) for feed in FEEDS.values())
+    return bad_lines(check_delivered_lines(lines))
 
 
 def preview_mending(bad: DataFrame) -> DataFrame:

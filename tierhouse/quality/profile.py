@@ -8,7 +8,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, StringType, StructField
 
-from tierhouse.functions.amounts import total
 from tierhouse.functions.text import is_blank, is_padded
 from tierhouse.sources.frames import summary_frame, union_all
 

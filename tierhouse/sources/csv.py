@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, StringType
 
 from tierhouse.operators.joins import join_on
-from tierhouse.schemas import Feed, Field
+from tierhouse.schemas import FEEDS, Feed, Field
 from tierhouse.sources.files import Files, escape_glob
 from tierhouse.sources.scratch import materialize
 from tierhouse.sources.tables import Draft, Table
@@ -31,10 +31,8 @@ def parse_lines(lines: DataFrame, feed: Feed) -> DataFrame:
 
     Adds the feed's columns, and `reason` and `bad_column`, which are null for a good line.
     """
-    fields, values, fault = _parsing_columns(feed)
-    # Going through generators keeps the optimizer from repeating the split and the checks in every later filter.
-    split = lines.withColumn("_fields", F.explode(F.array(fields)))
-    return split.withColumns(values).select(*lines.columns, *feed.columns, F.inline(F.array(fault)))
+    typed = _with_fields(lines).withColumns(_typed_values(feed))
+    return typed.select(*lines.columns, *feed.columns, F.inline(F.array(_first_fault(feed, typed=True))))
 
 
 def parse_delivered_lines(lines: DataFrame, feed: Feed) -> DataFrame:
@@ -42,6 +40,14 @@ def parse_delivered_lines(lines: DataFrame, feed: Feed) -> DataFrame:
     return parse_lines(lines.where((F.col("feed") == feed.table) & _is_data_line()), feed)
 
 
+def check_delivered_lines(lines: DataFrame) -> DataFrame:
+    """Add `reason` and `bad_column` to the data lines of all feeds in one scan, without typing the good ones."""
+    fault = F.lit(None)
+    for feed in FEEDS.values():
+        fault = F.when(F.col("feed") == feed.table, _first_fault(feed, typed=False)).otherwise(fault)
+    return _with_fields(lines.where(_is_data_line())).select(*lines.columns, F.inline(F.array(fault)))
+
+
 def bad_lines(parsed: DataFrame) -> DataFrame:
     return parsed.where(F.col("reason").isNotNull()).select(*REJECT_COLUMNS)
 
@@ -113,32 +119,44 @@ def _scan_files(spark: SparkSession, source_dir: str, feed: Feed) -> tuple[str,
     return base, lines
 
 
-@cache
-def _parsing_columns(feed: Feed) -> tuple[Column, dict[str, Column], Column]:
-    """Expressions that split a line, type its fields and name its first fault."""
+def _with_fields(lines: DataFrame) -> DataFrame:
+    """Going through generators keeps the optimizer from repeating the split, or the checks, in every later filter."""
     text = F.col("line_text")
     unterminated = F.when(text.endswith("\r"), F.left(text, F.length(text) - 1)).otherwise(text)
-    raw = {field: F.get("_fields", position) for position, field in enumerate(feed.fields)}
-    values = {field.name: F.when(value != "", value.try_cast(field.type)) for field, value in raw.items()}
+    return lines.withColumn("_fields", F.explode(F.array(F.split(unterminated, ","))))
+
+
+def _raw_fields(feed: Feed) -> dict[Field, Column]:
+    return {field: F.get("_fields", position) for position, field in enumerate(feed.fields)}
+
+
+@cache
+def _typed_values(feed: Feed) -> dict[str, Column]:
+    return {field.name: F.when(raw != "", raw.try_cast(field.type)) for field, raw in _raw_fields(feed).items()}
+
+
+@cache
+def _first_fault(feed: Feed, *, typed: bool) -> Column:
+    """The reason and column of a split line's first fault. If the line is `typed`, its values are at hand."""
 
     def found(reason: str, column: str | None) -> Column:
         return F.struct(F.lit(reason).alias("reason"), F.lit(column).cast("string").alias("bad_column"))
 
-    fault = F.when(F.size("_fields") != len(feed.fields), found("field_count", None))
+    raw, fault = _raw_fields(feed), F.when(F.size("_fields") != len(feed.fields), found("field_count", None))
     for field in sorted(feed.fields, key=lambda field: REASONS.index(_reason(field))):
-        fault = fault.when(_is_faulty(field, raw[field]), found(_reason(field), field.name))
-    return F.split(unterminated, ","), values, fault
+        value = F.col(field.name) if typed else raw[field].try_cast(field.type)
+        fault = fault.when(_is_faulty(field, raw[field], value), found(_reason(field), field.name))
+    return fault
 
 
 def _reason(field: Field) -> str:
     return {StringType(): "too_long", DateType(): "bad_date"}.get(field.type, "bad_integer")
 
 
-def _is_faulty(field: Field, raw: Column) -> Column:
+def _is_faulty(field: Field, raw: Column, value: Column) -> Column:
     if field.type == StringType():
         return F.length(raw) > field.max_length
     # A cast forgives padding and shortened dates, so the spelling is checked as well.
-    value = F.col(field.name)
     if field.type == DateType():
         misspelled = ~raw.rlike(_DATE_FORMAT)
     else:
