@@ -28,7 +28,8 @@ def count_tokens(
     in a row enclose an empty document, an empty file has none, and stray bytes after the last whole id are ignored.
 
     Files are read once, in blocks, each by any task. A scan over the blocks' summaries then tells each block how
-    many documents ended before it and where the last one did, however many blocks a document spans.
+    many documents ended before it and where the last one did, however many blocks a document spans. Spark cannot
+    read part of a binary file, so the tasks use Arrow's file systems, which need their own access to the store.
     """
     ship_library(spark)
     files = spark.read.format("binaryFile").load(path)
