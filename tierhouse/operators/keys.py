@@ -80,6 +80,14 @@ def stable_key(
     return union_all([*kept, dense_key(df, order, key, first_new)])
 
 
+def changed_groups(before: DataFrame, after: DataFrame, group: str) -> DataFrame:
+    """The values of `group` whose rows differ in the columns of `after`. Only a sum of hashes per value is shuffled."""
+    # The hash skips nulls, so their places are hashed as well.
+    content = F.xxhash64(*after.columns, *map(F.isnull, after.columns)).cast("decimal(20)")
+    signed = after.select(group, content.alias("_hash")).union(before.select(group, -content))
+    return signed.groupBy(group).agg(F.sum("_hash").alias("_hash")).where(F.col("_hash") != 0).select(group)
+
+
 def greatest_key(df: DataFrame, key: str) -> int:
     """The greatest key in use, or 0."""
     return df.agg(F.max(key)).first()[0] or 0

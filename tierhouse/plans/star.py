@@ -12,11 +12,12 @@ from pyspark.sql import functions as F
 from tierhouse.functions.amounts import default_null, total
 from tierhouse.functions.text import UNKNOWN, survivorship
 from tierhouse.operators.joins import join_on, lookup, measured, sought_part
-from tierhouse.operators.keys import dense_key, stable_key
+from tierhouse.operators.keys import changed_groups, dense_key, stable_key
 from tierhouse.operators.versions import current_only, latest_per_key
 from tierhouse.schemas import DIM_CUSTOMERS, DIM_PRODUCTS, FACT_SALES, GOLD_COLUMNS
 from tierhouse.session import gather
 from tierhouse.sources.layers import Layer
+from tierhouse.sources.scratch import materialize
 
 CUSTOMER_COLUMNS = list(GOLD_COLUMNS[DIM_CUSTOMERS])
 PRODUCT_COLUMNS = list(GOLD_COLUMNS[DIM_PRODUCTS])
@@ -95,9 +96,15 @@ class Numbering:
         return dense_key(rows, self.order, self.key)
 
     def continued(self, rows: DataFrame, earlier: DataFrame, last_key: int) -> DataFrame:
-        """Members of the `earlier` dimension keep their keys, and new ones follow `last_key`."""
-        matches = [[self.natural_key, *self.identity], [self.natural_key]]
-        return stable_key(rows, earlier, matches, self.order, self.key, last_key + 1)
+        """Members of the `earlier` dimension keep their keys, and new ones follow `last_key`.
+
+        Only the members that have changed are sorted and paired; the others pass through.
+        """
+        natural, rows = [self.natural_key], materialize(rows, "unnumbered")
+        changed = materialize(changed_groups(earlier, rows, self.natural_key), "changed-members")
+        now, before = (join_on(side, changed, natural, "left_semi", nulls_match=True) for side in (rows, earlier))
+        keyed = stable_key(now, before, [[*natural, *self.identity], natural], self.order, self.key, last_key + 1)
+        return keyed.union(join_on(earlier, changed, natural, "left_anti", nulls_match=True).select(*keyed.columns))
 
 
 CUSTOMER_KEYS = Numbering("customer_key", "customer_id", "_customer", CUSTOMER_ORDER, ["country", "birth_date"])
