@@ -32,9 +32,11 @@ from tierhouse.llm.tasks import piecewise_udf, struct_of
 CACHED_WORDS, CACHED_PAIRS, LONGEST_CACHED_WORD = 1 << 18, 1 << 17, 64
 
 # A tokenizer must split this text the same whether it gets it whole or word by word.
-_PROBE = "One, two.\n\n3 it's  (x)\té  ... end. \r\n"
+_PROBE = "One, two.\n\n3 it's  (x) camelCase\té  ... end. \r\n"
 # The last character of a word is a symbol of its own, moved up by so many code points.
 _WORD_END = 0x1000
+# Letters below this code point are normalized the same wherever they stand.
+_END_OF_LATIN = 0x250
 
 
 def tokenizer_file(name: str, folder: str | None = None) -> Path:
@@ -108,27 +110,41 @@ class MergeTable:
         if any(left in spellings and right in spellings for left, right in premature):
             raise ValueError("Each merge must come after the merges that make its parts")
 
-        self._compatible = lru_cache(CACHED_PAIRS)(self._stay_apart)
+        # For each token: whether it may follow another, as far as that has been worked out.
+        self._may_follow, self._known_pairs = {token: {} for token in spellings}, 0
         self._automaton = ahocorasick.Automaton()
         for token, spelling in spellings.items():
-            self._automaton.add_word(spelling, (token, len(spelling)))
+            self._automaton.add_word(spelling, (token, len(spelling), self._may_follow[token]))
         self._automaton.make_automaton()
 
     def encode(self, word: str) -> list[int]:
         if self._marks_ends:
             word = word[:-1] + _at_word_end(word[-1])
-        compatible, last_tokens, back_pointers, settled = self._compatible, [], [], -1
-        for end, (token, length) in self._automaton.iter(word):
-            if end > settled and (length > end or compatible(last_tokens[end - length], token)):
-                last_tokens.append(token)
-                back_pointers.append(end - length)
-                settled = end
+        last_tokens, back_pointers, settled = [], [], -1
+        for end, (token, length, may_follow) in self._automaton.iter(word):
+            if end == settled:
+                continue
+            before = end - length
+            if before >= 0:
+                compatible = may_follow.get(last_tokens[before])
+                if not (self._compatible(last_tokens[before], token) if compatible is None else compatible):
+                    continue
+            last_tokens.append(token)
+            back_pointers.append(before)
+            settled = end
         ids = []
         while settled >= 0:
             ids.append(last_tokens[settled])
             settled = back_pointers[settled]
         return ids[::-1]
 
+    def _compatible(self, left: int, right: int) -> bool:
+        self._known_pairs += 1
+        if self._known_pairs % CACHED_PAIRS == 0:
+            for known in self._may_follow.values():
+                known.clear()
+        return self._may_follow[right].setdefault(left, self._stay_apart(left, right))
+
     def _stay_apart(self, left: int, right: int) -> bool:
         """Whether two tokens are the encoding of their joint text.
 
@@ -162,6 +178,8 @@ class Codec:
         steps = tokenizers.Tokenizer.from_str(json.dumps(bare))
         self._normalize = steps.normalizer.normalize_str if steps.normalizer else str
         self._split = steps.pre_tokenizer.pre_tokenize_str
+        self._images = self._latin_images()
+        self._latin_word = re.compile(f" ?[{''.join(chr(point) for point in self._images if point != ord(' '))}]+")
         self._special_ids = {token["content"]: token["id"] for token in added}
         longest_first = sorted(self._special_ids, key=len, reverse=True)
         self._special = re.compile(f"({'|'.join(map(re.escape, longest_first)) or '(?!)'})")
@@ -202,16 +220,26 @@ class Codec:
 
     def _with_special_tokens(self, text: str) -> bytes:
         parts = self._special.split(text)
+        if len(parts) == 1:
+            return self._as_ordinary_text(text)
         ids = [self._as_ordinary_text(parts[0])]
         for place in range(1, len(parts), 2):
             ids += [array("i", [self._special_ids[parts[place]]]), self._as_ordinary_text(parts[place + 1])]
         return b"".join(ids)
 
     def _as_ordinary_text(self, text: str) -> bytes:
-        ids = array("i")
-        for word, _ in self._split(self._normalize(text)):
-            ids.fromlist(self._table.encode(word))
-        return ids.tobytes()
+        if self._latin_word.fullmatch(text):
+            return array("i", self._table.encode(text.translate(self._images))).tobytes()
+        return b"".join(array("i", self._table.encode(word)) for word in self._words(text))
+
+    def _words(self, text: str) -> list[str]:
+        return [word for word, _ in self._split(self._normalize(text))]
+
+    def _latin_images(self) -> dict[int, str]:
+        """What the library makes of a leading space and of each Latin letter, so that most words need no call."""
+        inside = {point: self._words(f"a{chr(point)}a") for point in range(_END_OF_LATIN) if chr(point).isalpha()}
+        images = {point: words[0][1:-1] for point, words in inside.items() if len(words) == 1}
+        return images | {ord(" "): self._words(" a")[0][:-1]}
 
 
 @lru_cache(2)
