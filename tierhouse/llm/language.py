@@ -17,7 +17,8 @@ from pyspark.sql import functions as F
 
 from tierhouse.llm.documents import boxed, text_bytes, unboxed, whole_text
 from tierhouse.llm.sequences import Sequences, scrambled, split_words
-from tierhouse.llm.tasks import pieces, piecewise_udf, struct_of
+from tierhouse.llm.tasks import pieces, piecewise_udf, store, struct_of
+from tierhouse.operators.joins import join_on
 from tierhouse.sources.frames import summary_frame
 
 UNDETERMINED = "und"
@@ -122,8 +123,11 @@ def _sample(labelled: DataFrame, training: Training) -> dict[str, list[str]]:
     """Texts by language. Their sizes are fetched first, so that no more than `max_bytes` is ever collected."""
     usable = F.col("lang").isNotNull() & F.col("text").rlike(r"\p{L}") & (text_bytes() <= training.max_bytes // 8)
     rows = labelled.where(usable).select("lang", whole_text().alias("text"), F.xxhash64("lang", "text").alias("draw"))
-    distinct = rows.select("lang", "draw", text_bytes().alias("size")).distinct()
-    turns = distinct.withColumn("turn", F.row_number().over(Window.partitionBy("lang").orderBy("draw")))
+    distinct = store(rows.select("lang", "draw", text_bytes().alias("size")).distinct(), "labelled-texts")
+    # Draws are uniform, so a text's turn is about known beforehand. Only those with a chance meet in the window.
+    counted = join_on(distinct, distinct.groupBy("lang").count(), ["lang"])
+    early = counted.where((F.col("draw") / 2.0**64 + 0.5) * F.col("count") < 2 * training.texts_per_language + 100)
+    turns = early.withColumn("turn", F.row_number().over(Window.partitionBy("lang").orderBy("draw")))
     drawn = turns.where(F.col("turn") <= training.texts_per_language).orderBy("turn", "draw").take(training.max_texts)
     totals = accumulate(row.size for row in drawn)
     affordable = [(row.draw,) for row, total in zip(drawn, totals) if total <= training.max_bytes]
