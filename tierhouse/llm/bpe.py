@@ -57,7 +57,7 @@ def encode_texts(
     A null text is an empty one. Rows are independent and nothing is shuffled. Input columns named like a result
     are replaced.
     """
-    definition = _read_definition(tokenizer)
+    definition = Path(tokenizer).read_text(encoding="utf-8")
 
     def encode(texts: pa.Array) -> pa.StructArray:
         codec = _codec(definition)
@@ -78,7 +78,7 @@ def decode_ids(rows: DataFrame, tokenizer: str | Path) -> DataFrame:
     Null and unknown ids are skipped, and null `ids` give an empty text. A tokenizer without a decoder gives its
     tokens separated by spaces, as the tokenizers library does.
     """
-    definition = _read_definition(tokenizer)
+    definition = Path(tokenizer).read_text(encoding="utf-8")
 
     def decode(ids: pa.Array) -> pa.Array:
         if not pa.types.is_list(ids.type):
@@ -169,9 +169,9 @@ class Codec:
 
     def __init__(self, definition: str):
         spec = json.loads(definition)
-        model, added = spec["model"], spec["added_tokens"]
         if not _is_supported(spec):
             raise ValueError("Only plain byte-level BPE tokenizers are supported")
+        model, added = spec["model"], spec["added_tokens"]
         merges = [merge.split(" ") if isinstance(merge, str) else merge for merge in model["merges"]]
         self._table = MergeTable(model["vocab"], merges, model.get("end_of_word_suffix") or "")
         bare = spec | {"model": model | {"vocab": {}, "merges": []}, "added_tokens": [], "post_processor": None}
@@ -244,17 +244,10 @@ class Codec:
 
 @lru_cache(2)
 def _codec(definition: str) -> Codec:
-    """Built once per Python worker, so that its caches serve all of the worker's tasks."""
+    """Built from the file's content once per Python worker, so that its caches serve all of the worker's tasks."""
     return Codec(definition)
 
 
-def _read_definition(tokenizer: str | Path) -> str:
-    """The file's content, which travels with the tasks. An unsupported one is refused before any of them starts."""
-    definition = Path(tokenizer).read_text(encoding="utf-8")
-    _codec(definition)
-    return definition
-
-
 def _is_supported(spec: dict) -> bool:
     model = spec["model"]
     return (

@@ -2,12 +2,14 @@
 
 from __future__ import annotations
 
+import pickle
 import sys
 import unicodedata
 from collections.abc import Sequence
 from dataclasses import dataclass, replace
 from functools import lru_cache
 from itertools import accumulate, product
+from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
@@ -17,7 +19,7 @@ from pyspark.sql import functions as F
 
 from tierhouse.llm.documents import boxed, text_bytes, unboxed, whole_text
 from tierhouse.llm.sequences import Sequences, scrambled, split_words
-from tierhouse.llm.tasks import pieces, piecewise_udf, store, struct_of
+from tierhouse.llm.tasks import pieces, piecewise_udf, ship_library, store, struct_of
 from tierhouse.operators.joins import join_on
 from tierhouse.sources.frames import summary_frame
 
@@ -102,14 +104,26 @@ def identify_languages(docs: DataFrame, model: LanguageModel, min_score: float =
 
 
 def train_language_model(labelled: DataFrame, training: Training = Training()) -> LanguageModel:
-    """Fit a model to `text` and `lang`, on a sample within the bounds of `training`.
+    """Fit a model to `text` and `lang`, in one task, on a sample within the bounds of `training`.
 
     Rows without a language or a letter teach nothing, and copies count once. The sample is drawn by hashes of the
     content and takes the languages in turn, so it depends on neither ids nor partitioning.
     """
+
+    def fit(batches):
+        texts = {}
+        for row in sorted((row for batch in batches for row in batch.to_pylist()), key=itemgetter("lang", "draw")):
+            texts.setdefault(row["lang"], []).append(row["text"])
+        yield pa.record_batch({"model": [pickle.dumps(_fitted(texts, training))]})
+
     sample = _sample(labelled, training)
-    if not sample:
+    if sample is None:
         return LanguageModel((UNDETERMINED,), np.zeros((1, 1), np.float32), np.zeros((1, 1), np.float32))
+    ship_library(labelled.sparkSession)
+    return pickle.loads(sample.repartition(1).mapInArrow(fit, "model binary").collect()[0].model)
+
+
+def _fitted(sample: dict[str, list[str]], training: Training) -> LanguageModel:
     random = np.random.default_rng(training.seed)
     held_back = [texts[CALIBRATION_EVERY - 1 :: CALIBRATION_EVERY] for texts in sample.values()]
     taught = [[text for n, text in enumerate(texts, 1) if n % CALIBRATION_EVERY] for texts in sample.values()]
@@ -119,8 +133,8 @@ def train_language_model(labelled: DataFrame, training: Training = Training()) -
     return _calibrated(LanguageModel(tuple(sample), np.asfortranarray(embeddings), weights), held_back, random)
 
 
-def _sample(labelled: DataFrame, training: Training) -> dict[str, list[str]]:
-    """Texts by language. Their sizes are fetched first, so that no more than `max_bytes` is ever collected."""
+def _sample(labelled: DataFrame, training: Training) -> DataFrame | None:
+    """`lang`, `text` and `draw` of the sample, if any. Sizes are fetched first, so it never exceeds `max_bytes`."""
     usable = F.col("lang").isNotNull() & F.col("text").rlike(r"\p{L}") & (text_bytes() <= training.max_bytes // 8)
     rows = labelled.where(usable).select("lang", whole_text().alias("text"), F.xxhash64("lang", "text").alias("draw"))
     distinct = store(rows.select("lang", "draw", text_bytes().alias("size")).distinct(), "labelled-texts")
@@ -131,11 +145,10 @@ def _sample(labelled: DataFrame, training: Training) -> dict[str, list[str]]:
     drawn = turns.where(F.col("turn") <= training.texts_per_language).orderBy("turn", "draw").take(training.max_texts)
     totals = accumulate(row.size for row in drawn)
     affordable = [(row.draw,) for row, total in zip(drawn, totals) if total <= training.max_bytes]
+    if not affordable:
+        return None
     chosen = F.broadcast(summary_frame(labelled.sparkSession, affordable, "draw long"))
-    sample, collected = {}, rows.join(chosen, "draw", "left_semi").distinct().collect()
-    for row in sorted(collected, key=lambda row: (row.lang, row.draw)):
-        sample.setdefault(row.lang, []).append(row.text)
-    return sample
+    return rows.join(chosen, "draw", "left_semi").distinct()
 
 
 class _Excerpts:
@@ -221,8 +234,8 @@ def _subwords(words: pa.Array, buckets: int) -> tuple[np.ndarray, np.ndarray]:
 @lru_cache(1)
 def _character_kinds() -> np.ndarray:
     """The first letter of every code point's Unicode category."""
-    categories = "".join(map(unicodedata.category, map(chr, range(sys.maxunicode + 1))))
-    return np.frombuffer(categories[::2].encode(), np.uint8)
+    kinds = (ord(unicodedata.category(chr(point))[0]) for point in range(sys.maxunicode + 1))
+    return np.fromiter(kinds, np.uint8)
 
 
 def _softmax(logits: np.ndarray) -> np.ndarray:

@@ -10,11 +10,15 @@ from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 from heapq import heappop, heappush
+from itertools import accumulate, chain
 from math import ceil, gcd, inf
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tierhouse.functions.amounts import divide_whole
 from tierhouse.llm.documents import Identity, boxed, text_bytes, unboxed
 from tierhouse.llm.tasks import store
 from tierhouse.operators.joins import join_on
@@ -79,10 +83,11 @@ def mix_sources(
         return periods * period + slots[name][turn]
 
     length = min(map(first_unfilled_slot, quotas), default=0) if budget is None else ceil(budget * total / block_size)
-    plan = [(name, sizes[name], quota) for name, quota in quotas.items()]
-    plan = summary_frame(spark, plan, "source string, supply long, quota long")
-    turns = [(name, turn, slot) for name, own in slots.items() for turn, slot in enumerate(own)]
-    turns = summary_frame(spark, turns, "source string, turn long, slot_in_period long")
+    first_turns = accumulate(quotas.values(), initial=0)
+    plan = [(name, sizes[name], quota, first) for (name, quota), first in zip(quotas.items(), first_turns)]
+    plan = summary_frame(spark, plan, "source string, supply long, quota long, first_turn long")
+    turns = {"turn": np.arange(period), "slot_in_period": np.fromiter(chain(*slots.values()), np.int64)}
+    turns = spark.createDataFrame(pa.table(turns))
 
     placed = join_on(_with_offsets(units, max(counts), seed), F.broadcast(plan), ["source"], nulls_match=True)
     placed = placed.withColumn("epoch", F.explode(F.sequence(F.lit(0), F.lit(epochs - 1))))
@@ -146,13 +151,15 @@ def _with_offsets(units: DataFrame, most_units: int, seed: int) -> DataFrame:
 
 
 def _scheduled(blocks: DataFrame, turns: DataFrame, period: int) -> DataFrame:
-    blocks = blocks.withColumn("turn", F.col("block") % F.col("quota"))
-    period_start = F.expr("block div quota") * period
-    return join_on(blocks, F.broadcast(turns), ["source", "turn"], nulls_match=True).withColumns(
+    """`turns` lists the slots of one period, source by source."""
+    period_start, quota = divide_whole(F.col("block"), F.col("quota")) * period, F.col("quota")
+    own_turn = F.col("block") % quota
+    blocks = blocks.withColumn("turn", F.col("first_turn") + own_turn)
+    return blocks.join(F.broadcast(turns), "turn", "left").withColumns(
         {
-            "weight": F.col("quota") / period,
-            "release": period_start + F.expr(f"turn * {period} div quota"),
-            "deadline": period_start + F.expr(f"((turn + 1) * {period} + quota - 1) div quota"),
+            "weight": quota / period,
+            "release": period_start + divide_whole(own_turn * period, quota),
+            "deadline": period_start + divide_whole((own_turn + 1) * period + quota - 1, quota),
             "slot": period_start + F.col("slot_in_period"),
         }
     )
