@@ -19,7 +19,8 @@ from tests.llm.support import (
     with_clashing_columns,
     words_of,
 )
-from tests.support import assert_rows, data_dir
+from tests.support import assert_rows, assert_same, data_dir
+from tierhouse.llm import exchange, kneser_ney
 from tierhouse.llm.kneser_ney import END, FALLBACK_DISCOUNTS, START, NgramModel, count_model, discounts, with_perplexity
 from tierhouse.llm.quality import COUNTS, judge_quality
 from tierhouse.llm.queries import document_quality
@@ -86,6 +87,25 @@ def test_perplexity_of_seen_and_unseen_texts_with_and_without_broadcast(spark, t
         assert [found[number].perplexity for number in range(len(texts))] == pytest.approx(wanted, rel=1e-5)
 
 
+@pytest.mark.parametrize("max_fan_out", [exchange.MAX_FAN_OUT, 1])
+def test_a_busy_shard_answers_in_copies(spark, monkeypatch, max_fan_out):
+    random = Random(0)
+    docs = documents(spark, [prose(random, 100) for _ in range(400)])
+    model = count_model(docs, 3)
+    wanted = with_perplexity(docs, model).toArrow()
+    monkeypatch.setattr(exchange, "BLOCK_BYTES", 250_000 // (25 * model.shards))
+    monkeypatch.setattr(exchange, "MAX_FAN_OUT", max_fan_out)
+    most_askers = 5 * model.shards
+
+    def bounded(questions, values):
+        if len(questions) > most_askers:
+            raise MemoryError(f"{len(questions)} askers in one group")
+        return exchange.answers_to(questions, values)
+
+    monkeypatch.setattr(kneser_ney, "answers_to", bounded)
+    assert_same(with_perplexity(docs, model, broadcast_bytes=0), wanted)
+
+
 def test_each_language_has_its_own_band(spark):
     random = Random(0)
     plain = [prose(random, 300) for _ in range(60)]
@@ -94,7 +114,8 @@ def test_each_language_has_its_own_band(spark):
     dull = " ".join("z" * random.randint(30, 90) for _ in range(100))
     junk = [prose(random, 100, ascii_letters), prose(random, 300, "bcdfghjqvwxyz"), dull]
     docs = documents(spark, plain + varied + junk, lang=["en"] * 60 + [None] * 60 + ["en"] * 3)
-    found = by_id(judge_quality(docs))
+    found = by_id(judge_quality(docs, keep_text=True))
+    assert [found[number].text for number in sorted(found) if found[number].kept] == plain + varied
     assert [number for number in sorted(found) if not found[number].kept] == [120, 121, 122]
     assert not any(row.base_failed for row in found.values())
     assert found[121].perplexity > found[121].max_perplexity and found[122].perplexity < found[122].min_perplexity

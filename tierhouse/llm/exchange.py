@@ -18,7 +18,7 @@ from math import ceil, sqrt
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, GroupedData
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tierhouse.llm.documents import text_bytes
@@ -45,13 +45,14 @@ _HALF = np.uint64(32)
 
 @dataclass(frozen=True)
 class Shards:
-    """How hashes are looked up. `answer` turns `QUESTIONS`, grouped by the shard `asked`, into `ANSWERS` of `dtype`.
+    """How hashes are looked up. `answer` turns `QUESTIONS` into `ANSWERS` of `dtype`.
 
-    There are `count` shards, or else one per block. With `short`, only the low half of a hash travels to its shard.
-    About one hash in ten thousand is then taken for another there.
+    There are `count` shards, or else one per block. `answer` is also told the load: how many blocks' worth of
+    questions each shard is `asked`. With `short`, only the low half of a hash travels to its shard. About one hash
+    in ten thousand is then taken for another there.
     """
 
-    answer: Callable[[GroupedData], DataFrame]
+    answer: Callable[[DataFrame, float], DataFrame]
     dtype: type
     count: int | None = None
     short: bool = False
@@ -77,13 +78,15 @@ def with_answers(
     def meet(block, received):
         return finish(block, lambda hashes: route.answers_for(route.addresses(hashes), received))
 
-    asked = blocks.applyInArrow(lambda block: route.ask(block, hashes_of(block)), QUESTIONS).groupBy("asked")
+    questions = blocks.applyInArrow(lambda block: route.ask(block, hashes_of(block)), QUESTIONS)
+    load = count / shard_count
     if per_relay:
-        answered = shards.answer(asked.applyInArrow(lambda relay: route.pass_on(relay), QUESTIONS).groupBy("asked"))
+        asked = questions.groupBy("asked")
+        answered = shards.answer(asked.applyInArrow(lambda relay: route.pass_on(relay), QUESTIONS), load)
         relays = asked.cogroup(answered.groupBy("asker"))
         answers = relays.applyInArrow(lambda relay, received: route.pass_back(relay, received), ANSWERS)
     else:
-        answers = shards.answer(asked)
+        answers = shards.answer(questions, load)
     return blocks.cogroup(answers.groupBy("asker")).applyInArrow(meet, schema)
 
 
@@ -102,7 +105,7 @@ def with_frequencies(
         classes = np.minimum(np.ceil(2 * np.log2(totals)), HIGHEST_CLASS).astype(np.uint8)
         return answers_to(questions, Sequences(classes[places], hashes.lengths))
 
-    counters = Shards(lambda asked: asked.applyInArrow(count, ANSWERS), np.uint8, short=not exact)
+    counters = Shards(lambda asked, _: asked.groupBy("asked").applyInArrow(count, ANSWERS), np.uint8, short=not exact)
     return with_answers(rows, by, hashes_of, counters, finish, schema)
 
 

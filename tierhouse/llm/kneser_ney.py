@@ -14,7 +14,7 @@ from math import ceil, log
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, GroupedData, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tierhouse.llm.documents import Identity, boxed, unboxed, whole_text
@@ -31,6 +31,8 @@ FALLBACK_DISCOUNTS = (0.5, 1.0, 1.5)
 SHARD_ENTRIES = 1 << 19
 ENTRY_BYTES = 12
 BROADCAST_BYTES = 64 << 20
+# One copy of a shard answers about so many blocks' worth of questions.
+BLOCKS_PER_COPY = 2
 # A task hands its counts on when it holds this many.
 _BUFFERED_COUNTS = 1 << 21
 
@@ -115,7 +117,8 @@ def with_perplexity(docs: DataFrame, model: NgramModel, broadcast_bytes: int = B
     """Add the `perplexity` per byte of each whole `text` and its end mark; null is empty.
 
     A model of up to `broadcast_bytes` is sent to the texts. A larger one stays in its shards, and blocks of texts
-    ask them for their distinct n-grams. Both ways give the same numbers.
+    ask them for their distinct n-grams. Both ways give the same numbers. A corpus grows much faster than its model,
+    so each shard answers in as many copies as it takes to bound a task's questions.
     """
     spark, order = docs.sparkSession, model.order
     if model.entries * ENTRY_BYTES <= broadcast_bytes:
@@ -132,14 +135,17 @@ def with_perplexity(docs: DataFrame, model: NgramModel, broadcast_bytes: int = B
         scores = perplexities(contiguous(block["text"]), order, SortedArrays(hashes, look_up(hashes)).find)
         return pa.table({"key": block["key"], "perplexity": scores})
 
-    def consult(asked: GroupedData) -> DataFrame:
-        return asked.cogroup(model.table.groupBy("shard")).applyInArrow(answer, ANSWERS)
+    def consult(questions: DataFrame, load: float) -> DataFrame:
+        copies = ceil(load / BLOCKS_PER_COPY)
+        dealt = questions.withColumn("copy", F.pmod(F.hash("asker"), F.lit(copies)))
+        copied = model.table.withColumn("copy", F.explode(F.sequence(F.lit(0), F.lit(copies - 1))))
+        return dealt.groupBy("asked", "copy").cogroup(copied.groupBy("shard", "copy")).applyInArrow(answer, ANSWERS)
 
     identity = Identity.of(docs)
     texts = identity.at_most(1, docs.select(identity.key.alias("key"), whole_text().alias("text")))
     wanted, shards = partial(_wanted_hashes, order=order), Shards(consult, np.float32, model.shards)
     scores = store(with_answers(texts, ["key"], wanted, shards, score_block, "key long, perplexity double"), "scores")
-    return unboxed(join_on(boxed(docs, key=identity.key), scores, ["key"]), "perplexity")
+    return unboxed(join_on(boxed(docs, key=identity.key), scores.hint("shuffle_hash"), ["key"]), "perplexity")
 
 
 def perplexities(texts: pa.Array, order: int, find: Callable[[np.ndarray], np.ndarray]) -> np.ndarray:

@@ -40,10 +40,12 @@ class QualityRules:
     settled_words: int = 100
 
 
-def judge_quality(docs: DataFrame, rules: QualityRules = QualityRules(), model: NgramModel | None = None) -> DataFrame:
+def judge_quality(
+    docs: DataFrame, rules: QualityRules = QualityRules(), model: NgramModel | None = None, *, keep_text: bool = False
+) -> DataFrame:
     """Measure and judge every whole text of `docs` (`doc_id`, `text`, `lang`, ...).
 
-    Returns each row without its text, and with
+    Returns each row, without its text unless `keep_text`, and with
     - `n_words`, separated by ASCII white space, and `word_chars`, the code points in them;
     - `n_symbols`, the characters among `SYMBOLS`, and `n_dup_lines`, the lines with a word that equal an earlier one;
     - `n_repeat_words`, those covered by a window of words that the text holds twice or more;
@@ -59,7 +61,8 @@ def judge_quality(docs: DataFrame, rules: QualityRules = QualityRules(), model:
     scored = with_perplexity(docs, model or count_model(docs))
     returns = ", ".join(f"{name} long" for name in COUNTS)
     count = piecewise_udf(docs.sparkSession, partial(text_counts, window=rules.repeat_window), returns)
-    rows = boxed(scored, without="text", lang=F.col("lang"), perplexity=F.col("perplexity"), counts=count(whole_text()))
+    measures = {"lang": F.col("lang"), "perplexity": F.col("perplexity"), "counts": count(whole_text())}
+    rows = boxed(scored, without=None if keep_text else "text", **measures)
     words, repeated = F.col("n_words"), F.col("n_repeat_words")
     failed = (words < rules.min_words) | (100 * repeated > rules.max_repeat_percent * words)
     rows = store(rows.select("row", "lang", "perplexity", "counts.*").withColumn("base_failed", failed), "text-counts")
