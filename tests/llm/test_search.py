@@ -41,6 +41,23 @@ def test_matches_brute_force_with_ties_and_huge_values(spark, reach, k, skip_own
     assert "Join" not in plan_of(found) and "Cartesian" not in plan_of(found)
 
 
+@pytest.mark.parametrize("k", [4, 60])
+def test_many_waves_agree_with_brute_force(spark, k):
+    random = Random(k)
+    rows = [(n, [random.randint(-2, 2) for _ in range(3)]) for n in range(300)]
+    rows += [(n, [2**60 + n % 2, 0, 0]) for n in range(300, 312)]
+    queries, corpus = summary_frame(spark, rows[::20], VECTORS), summary_frame(spark, rows, VECTORS)
+    assert_rows(top_k_search(queries, corpus, k, block_rows=4, tile_cells=45), best(rows[::20], rows, k))
+
+
+def test_a_score_from_other_segments_prunes_what_the_segments_own_cannot():
+    vectors = np.rint(np.random.default_rng(0).normal(0, 3, (1024, 8)))
+    alone, informed = (BlockIndex(np.arange(1024), vectors, 32) for _ in range(2))
+    alone.search(vectors[:50], 10, None)
+    informed.search(vectors[:50], 10, None, to_beat=(10_000, 0))
+    assert alone.blocks_scored > 500 and informed.blocks_scored == 0
+
+
 def test_blocks_are_pruned_where_documents_cluster():
     random = np.random.default_rng(0)
     vectors = np.rint(np.eye(8)[random.integers(8, size=4096)] * 100 + random.normal(0, 3, (4096, 8)))

@@ -5,7 +5,9 @@ term; summed against a query, these bound the score of anything in the block. A
 forward index in the order of their bounds, until the bounds fall below its k-th best score.
 
 Spark cuts the corpus into segments and the queries into batches, so that neither has to fit anywhere whole. Each
-task searches one segment for one batch, and the segments' results are merged per query.
+task searches one segment for one batch. Segments are searched in growing waves, and a query enters each wave with
+its k-th best of the earlier ones. That prunes blocks which a segment's own k-th best could not, and leaves a
+bounded number of hits per query and wave to be merged, instead of k per segment.
 """
 
 from __future__ import annotations
@@ -16,19 +18,23 @@ from math import ceil, sqrt
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, GroupedData, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tierhouse.llm.tasks import ship_library, store
+from tierhouse.operators.joins import join_on
 from tierhouse.operators.partitions import spread
 
 # The most components in a segment or a batch.
 TILE_CELLS = 1 << 22
 BLOCK_ROWS = 64
+# Each wave multiplies the number of searched segments by this.
+WAVE_GROWTH = 4
 # Queries advance together, so many at a time and by at most so many blocks, which makes scoring a matrix product.
 _QUERIES_AT_ONCE, _WIDEST_STEP = 2048, 32
 
 _LONG = np.iinfo(np.int64)
+_HITS_DDL = "query_id long, vec_id long, score long"
 _HITS = pa.schema([("query_id", pa.int64()), ("vec_id", pa.int64()), ("score", pa.int64())])
 
 
@@ -64,20 +70,22 @@ def top_k_search(
     ship_library(spark)
     queries, corpus = store(_usable(queries), "queries"), store(_usable(corpus), "vectors")
     batches, segments = (_parts(side, tile_cells) for side in (queries, corpus))
+    queries, corpus = queries.withColumn("batch", _part_of(batches)), corpus.withColumn("segment", _part_of(segments))
+    search = partial(_search_tile, k=k, skip_own_id=skip_own_id, block_rows=block_rows)
 
-    def tiles(side: DataFrame, own: str, own_parts: int, other: str, other_parts: int):
-        side = side.withColumn(own, F.pmod(F.xxhash64("vec_id"), F.lit(own_parts)).cast("int"))
-        side = side.withColumn(other, F.explode(F.sequence(F.lit(0), F.lit(other_parts - 1))))
-        return spread(side, "batch", "segment").groupBy("batch", "segment")
+    def hits_in(wave: range, asking: DataFrame) -> DataFrame:
+        offering = corpus.where(F.col("segment").between(wave[0], wave[-1]))
+        tiles = _tiles(asking, "segment", wave).cogroup(_tiles(offering, "batch", range(batches)))
+        return tiles.applyInArrow(lambda batch, segment: search(batch, segment), _HITS_DDL)
 
-    asking = tiles(queries, "batch", batches, "segment", segments)
-    offering = tiles(corpus, "segment", segments, "batch", batches)
-    search = partial(_search_tile, k=k, skip_own_id=skip_own_id, block_rows=block_rows)
-    hits = asking.cogroup(offering).applyInArrow(
-        lambda batch, segment: search(batch, segment), "query_id long, vec_id long, score long"
-    )
-    rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id"))
-    return hits.select("query_id", rank.alias("rank"), "vec_id", "score").where(F.col("rank") <= k)
+    wave, unknown = range(min(_fewest_parts(spark), segments)), F.lit(None).cast("long")
+    best = _ranked(hits_in(wave, queries.withColumns({"kth_score": unknown, "kth_id": unknown})), k)
+    while wave.stop < segments:
+        wave, best = range(wave.stop, min(wave.stop * WAVE_GROWTH, segments)), store(best, "best-so-far")
+        kth = best.where(F.col("rank") == k).select("query_id", "score", "vec_id").toDF("vec_id", "kth_score", "kth_id")
+        informed = store(join_on(queries, kth, ["vec_id"]), "queries")
+        best = _ranked(hits_in(wave, informed).unionByName(best.drop("rank")), k)
+    return best
 
 
 class BlockIndex:
@@ -92,11 +100,16 @@ class BlockIndex:
         self._minima = np.array([own.min(axis=0) for own in self._vectors], vectors.dtype)
         self.blocks_scored = 0
 
-    def search(self, queries: np.ndarray, k: int, own_ids: np.ndarray | None) -> tuple[np.ndarray, np.ndarray]:
-        """The best scores and their ids, a row per query; places that stay empty score minus infinity."""
+    def search(
+        self, queries: np.ndarray, k: int, own_ids: np.ndarray | None, to_beat: tuple = (-np.inf, _LONG.max)
+    ) -> tuple[np.ndarray, np.ndarray]:
+        """The best scores and their ids, a row per query.
+
+        `to_beat` is a score and an id, or a column of each. It fills the places for which nothing better is found.
+        """
         bounds = _clamped(np.maximum(queries, 0) @ self._maxima.T + np.minimum(queries, 0) @ self._minima.T)
         order = np.argsort(-bounds, axis=1)
-        scores, ids = np.full((len(queries), k), -np.inf, queries.dtype), np.full((len(queries), k), _LONG.max)
+        scores, ids = np.full((len(queries), k), to_beat[0], queries.dtype), np.full((len(queries), k), to_beat[1])
         done = 0
         while done < len(self._ids):
             step = order[:, done : done + min(done + 1, _WIDEST_STEP)]
@@ -134,7 +147,26 @@ def _usable(vectors: DataFrame) -> DataFrame:
 def _parts(side: DataFrame, tile_cells: int) -> int:
     """Enough parts to keep each within `tile_cells`, and to give every core a tile."""
     rows, terms = side.agg(F.count("*"), F.max(F.size("vector"))).first()
-    return max(ceil(rows * (terms or 1) / tile_cells), ceil(sqrt(side.sparkSession.sparkContext.defaultParallelism)))
+    return max(ceil(rows * (terms or 1) / tile_cells), _fewest_parts(side.sparkSession))
+
+
+def _fewest_parts(spark: SparkSession) -> int:
+    return ceil(sqrt(spark.sparkContext.defaultParallelism))
+
+
+def _part_of(parts: int) -> Column:
+    return F.pmod(F.xxhash64("vec_id"), F.lit(parts)).cast("int")
+
+
+def _tiles(side: DataFrame, other: str, other_parts: range) -> GroupedData:
+    """Send each row of a batch or segment to its tile with each of the `other` side's parts."""
+    side = side.withColumn(other, F.explode(F.sequence(F.lit(other_parts[0]), F.lit(other_parts[-1]))))
+    return spread(side, "batch", "segment").groupBy("batch", "segment")
+
+
+def _ranked(hits: DataFrame, k: int) -> DataFrame:
+    rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id"))
+    return hits.select("query_id", rank.alias("rank"), "vec_id", "score").where(F.col("rank") <= k)
 
 
 def _search_tile(batch: pa.Table, segment: pa.Table, k: int, skip_own_id: bool, block_rows: int) -> pa.Table:
@@ -147,12 +179,14 @@ def _search_tile(batch: pa.Table, segment: pa.Table, k: int, skip_own_id: bool,
     exact = np.float64 if largest[0] * largest[1] * terms < 2**53 else object
     index = BlockIndex(segment["vec_id"].to_numpy(), vectors.astype(exact), block_rows)
 
+    kth_scores = np.array([-np.inf if score is None else score for score in batch["kth_score"].to_pylist()], exact)
+    kth_ids = batch["kth_id"].fill_null(_LONG.max).to_numpy()
     query_ids, found = batch["vec_id"].to_numpy(), []
     for start in range(0, len(batch), _QUERIES_AT_ONCE):
         part = slice(start, start + _QUERIES_AT_ONCE)
-        own_ids = query_ids[part] if skip_own_id else None
-        scores, ids = index.search(queries[part].astype(exact), min(k, len(segment)), own_ids)
-        rows, places = np.nonzero(scores > -np.inf)
+        own_ids, to_beat = query_ids[part] if skip_own_id else None, (kth_scores[part, None], kth_ids[part, None])
+        scores, ids = index.search(queries[part].astype(exact), min(k, len(segment)), own_ids, to_beat)
+        rows, places = np.nonzero(_beats(scores, ids, *to_beat))
         found.append(pa.table([query_ids[part][rows], ids[rows, places], scores[rows, places].astype(np.int64)], _HITS))
     return pa.concat_tables(found)
 
