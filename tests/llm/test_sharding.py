@@ -6,6 +6,9 @@ from collections import defaultdict
 from random import Random
 from zlib import crc32
 
+import pyarrow.parquet as pq
+import pytest
+from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 
 from tests.llm.support import (
@@ -19,7 +22,7 @@ from tests.llm.support import (
 )
 from tests.support import AS_IF_LARGE, assert_rows, assert_same, data_dir
 from tierhouse.llm.queries import balanced_shards
-from tierhouse.llm.sharding import shard_documents
+from tierhouse.llm.sharding import shard_documents, write_shards
 from tierhouse.session import session_settings
 
 
@@ -71,8 +74,27 @@ def test_given_token_counts_may_be_null(spark):
     assert_rows(placed.select("n_tokens", "shard", "slot"), [(0, 0, 0), (0, 1, 0)])
 
 
-def test_empty_table(spark):
+def test_empty_table(spark, tmp_path):
     assert shard_documents(documents(spark, []), 40).collect() == []
+    assert write_shards(documents(spark, []), str(tmp_path / "shards"), 40).collect() == []
+
+
+def test_written_shards_hold_every_row_once_in_the_order_of_the_slots(spark, tmp_path):
+    texts = [*ODD_TEXTS, *(f"text number {n}" for n in range(189))] * 2
+    docs = documents(spark, texts, doc_id=[None, *range(199)] * 2, source=["web"] * 200 + [None] * 200)
+    folder = tmp_path / "shards"
+    with session_settings(spark, AS_IF_LARGE):
+        manifest = write_shards(with_clashing_columns(docs), str(folder), 3, tokens=F.col("n_chars"), part_bytes=1500)
+    written = spark.read.parquet(str(folder))
+    assert_same(written.select(*docs.columns), docs)
+    assert keeps_clashing_columns(written) and manifest.count() == 3
+    for shard in manifest.collect():
+        files = [file for n in range(shard.n_parts) for file in folder.glob(f"shard={shard.shard}/part={n}/*.parquet")]
+        rows = [row for file in files for row in pq.ParquetFile(file).read().to_pylist()]
+        assert len(files) == shard.n_parts > 1 and [row["slot"] for row in rows] == list(range(shard.n_rows))
+        assert sum(row["n_chars"] for row in rows) == shard.n_tokens
+    with pytest.raises(AnalysisException, match="already exists"):
+        write_shards(documents(spark, ["other"]), str(folder), 1)
 
 
 def test_query_on_the_sample(spark):

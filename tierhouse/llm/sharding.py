@@ -17,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tierhouse.llm.documents import boxed, text_bytes, unboxed, whole_text
+from tierhouse.llm.documents import Identity, boxed, text_bytes, unboxed, whole_text
 from tierhouse.llm.sequences import Sequences, is_space
 from tierhouse.llm.tasks import piecewise_udf, ship_library, store
 from tierhouse.operators.joins import join_on
@@ -30,6 +30,8 @@ RECORD_BYTES = 16
 HEAVY_SHARE = 1 / 64
 # With so many groups for each shard, a lane can even out its part.
 LANE_GROUPS_PER_SHARD = 256
+# A shard is written in parts of about this size, before compression.
+PART_BYTES = 256 << 20
 
 _SIZES = ("size", "n_tokens", "n_rows")
 
@@ -76,6 +78,29 @@ def shard_documents(
     return unboxed(numbered, "size", "n_tokens", "shard", "slot")
 
 
+def write_shards(
+    docs: DataFrame, path: str, shards: int, *, tokens: Column | None = None, part_bytes: int = PART_BYTES
+) -> DataFrame:
+    """Write `docs` to the new folder `path` as `shard_documents` places them; an existing folder is refused.
+
+    A shard is a run of Parquet files `shard=S/part=P`, each written by its own task and holding consecutive slots
+    in order. Rows keep their columns and gain `slot`; input columns named `shard`, `part` or `slot` are replaced.
+    Returns a row per shard that got any document, with its `size`, `n_tokens`, `n_rows` and `n_parts`.
+    """
+    identity, given = Identity.of(docs), {} if tokens is None else {"tokens": tokens}
+    rows = boxed(docs, without="text", doc_id=F.col("doc_id"), text=F.col("text"), key=identity.key, **given)
+    placed = store(shard_documents(rows, shards, tokens=F.col("tokens") if given else None), "slots")
+    mean_size = placed.agg(F.avg("size")).first()[0] or RECORD_BYTES
+    placed = placed.withColumn("part", F.expr(f"slot div {ceil(part_bytes / mean_size)}"))
+
+    texts = identity.at_most(1, rows.select("key", "text"))
+    filled = unboxed(join_on(texts, placed.hint("shuffle_hash"), ["key"], "inner"), "text", "shard", "part", "slot")
+    ordered = spread(filled, "shard", "part").sortWithinPartitions("shard", "part", "slot")
+    ordered.write.partitionBy("shard", "part").parquet(path)
+    totals = (F.sum(name).alias(name) for name in ("size", "n_tokens"))
+    return placed.groupBy("shard").agg(*totals, F.count("*").alias("n_rows"), (F.max("part") + 1).alias("n_parts"))
+
+
 def pack_groups(groups: DataFrame, shards: int, importance: Sequence[float]) -> DataFrame:
     """The `shard` of each `group`, from its `size`, `n_tokens` and `n_rows`, which each add up to `shards` or to 0."""
     spark, weights = groups.sparkSession, np.array(importance, np.float64)
