@@ -6,10 +6,10 @@ import pytest
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tests.support import assert_rows, data_dir, plan_of, write_extract
+from tests.support import assert_rows, assert_same, data_dir, plan_of, write_extract
 from tierhouse import schemas
 from tierhouse.learning.queries import customer_identity_clusters
-from tierhouse.operators.joins import join_on, lookup
+from tierhouse.operators.joins import expanding_lookup, join_on, lookup
 from tierhouse.operators.keys import dense_key
 from tierhouse.operators.versions import close_intervals
 from tierhouse.plans import queries
@@ -61,6 +61,19 @@ def test_lookup_splits_a_hot_key_of_the_looked_up_table(spark, skewed):
     assert largest_share(lookup(spark.range(ROWS).toDF("k"), skewed, ["k"], crowded_rows=1000)) < 0.1
 
 
+@pytest.mark.parametrize("broadcast", ["10m", "-1"])
+def test_expanding_lookup_splits_identical_rows_by_their_output(spark, broadcast):
+    rows = spark.range(3000, numPartitions=1).selectExpr("IF(id % 3 = 0, 0, nullif(id, 1)) AS k", "'same' AS v")
+    keys = "CASE WHEN id < 300 THEN 0 WHEN id < 500 THEN -1 WHEN id >= 700 THEN id div 2 END AS k"
+    table = spark.range(1000).selectExpr(keys, "id % 2 AS w")
+    settings = {"spark.sql.autoBroadcastJoinThreshold": broadcast, "spark.sql.shuffle.partitions": "48"}
+    with session_settings(spark, settings):
+        plain, tiled = rows.join(table, "k", "left"), expanding_lookup(rows, table, ["k"], tile_side=32)
+        assert largest_share(plain) > 0.9 and largest_share(tiled) < 0.1
+        assert_same(tiled, plain)
+        assert expanding_lookup(rows.limit(0), table, ["k"]).collect() == []
+
+
 def test_dense_key_spreads_identical_rows(skewed):
     assert largest_share(dense_key(skewed.select("k"), ["k"], "key"), F.input_file_name) < 0.1
 
@@ -105,6 +118,13 @@ def crowded_star(spark, tmp_path):
     return star_of(spark, write_extract(tmp_path, tables))
 
 
+def test_the_fact_multiplies_the_repeats_of_both_dimensions_in_tiles(crowded_star):
+    facts = crowded_star.facts
+    copies = facts.groupBy("customer_key", "product_key").count()
+    assert_rows(copies.groupBy(F.col("count").alias("copies")).count(), [(30, 20_000), (1, 1)])
+    assert "_left_lane" in plan_of(facts)
+
+
 def test_aggregates_count_repeated_dimension_rows_instead_of_multiplying_sales(crowded_star):
     assert_rows(
         crowded_star.weighted_sales("country", "category"),

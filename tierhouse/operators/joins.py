@@ -8,16 +8,22 @@ oversized partitions. These functions shape the join so that the split is always
 from __future__ import annotations
 
 from collections.abc import Sequence
+from math import ceil
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tierhouse.operators.partitions import spread
 from tierhouse.sources.scratch import materialize
 
 # A looked-up key with more rows than this is too much for one task.
 CROWDED_KEY_ROWS = 100_000
 # How many rows of such a key a probe expects to draw. That measures its size to within about a tenth.
 _PROBED_ROWS = 100
+# A key with more matches than this makes a task's output far larger than its input.
+MANY_MATCHES = 100
+# Such keys are joined in tiles with about so many rows on each side, and a task puts out about so many rows.
+TILE_SIDE, TASK_ROWS = 1024, 1 << 24
 
 
 def join_on(
@@ -46,15 +52,30 @@ def lookup(
     Spark cannot split the right side of a left join. If `table` has a crowded key, the matches come from an
     inner join, which splits on either side, and the rest from an anti join.
     """
-    if fits_broadcast(table):
-        added = [name for name in table.columns if name not in keys]
-        return rows.join(table, list(keys), "left").select(*rows.columns, *added)
-    if not _has_crowded_key(table, keys, crowded_rows):
-        return join_on(rows, table, keys)
+    if fits_broadcast(table) or not _has_crowded_key(table, keys, crowded_rows):
+        return _left_join(rows, table, keys)
     unmatched = join_on(rows, table.select(*keys).distinct(), keys, "left_anti")
     return join_on(rows, table, keys, "inner").unionByName(unmatched, allowMissingColumns=True)
 
 
+def expanding_lookup(
+    rows: DataFrame, table: DataFrame, keys: Sequence[str], *, tile_side: int = TILE_SIDE
+) -> DataFrame:
+    """A `lookup` whose tasks are sized by their output, at the price of counting the keys of `table`.
+
+    Adaptive execution only sees the input, in which a best seller with a few hundred matches looks harmless. Such
+    keys are taken out of both sides and joined in tiles; all other rows take a plain left join.
+    """
+    counts = table.select(*keys).dropna().groupBy(*keys).count()
+    multiplying = counts.where(F.col("count") > MANY_MATCHES).select(*keys)
+    if multiplying.isEmpty():
+        return _left_join(rows, table, keys)
+    multiplying = materialize(multiplying, "multiplying-keys")
+    others = (join_on(side, multiplying, keys, "left_anti") for side in (rows, table))
+    theirs = (materialize(join_on(side, multiplying, keys, "left_semi"), "multiplying-rows") for side in (rows, table))
+    return _left_join(*others, keys).unionByName(_join_in_tiles(*theirs, keys, tile_side))
+
+
 def sought_part(table: DataFrame, sought: DataFrame) -> DataFrame:
     """Cut a large `table` down to what a small batch will look up in it. `sought` has just the key columns.
 
@@ -82,6 +103,33 @@ def measured(df: DataFrame, purpose: str) -> DataFrame:
     return df if fits_broadcast(df) else materialize(df, purpose)
 
 
+def _left_join(rows: DataFrame, table: DataFrame, keys: Sequence[str]) -> DataFrame:
+    if not fits_broadcast(table):
+        return join_on(rows, table, keys)
+    added = [name for name in table.columns if name not in keys]
+    return rows.join(table, list(keys), "left").select(*rows.columns, *added)
+
+
+def _join_in_tiles(left: DataFrame, right: DataFrame, keys: Sequence[str], tile_side: int) -> DataFrame:
+    """Inner join of two stored tables. A row goes into one lane of its own side and into every lane of the other."""
+    lefts = left.groupBy(*keys).agg(F.count("*").alias("_left"))
+    rights = right.groupBy(*keys).agg(F.count("*").alias("_right"))
+    sizes = materialize(lefts.join(rights, list(keys)), "key-sizes")
+    tasks = ceil((sizes.agg(F.sum(F.col("_left") * F.col("_right"))).first()[0] or 0) / TASK_ROWS)
+    tile = [*keys, "_left_lane", "_right_lane"]
+
+    def tiled(side: DataFrame, own: str, other: str) -> DataFrame:
+        # The place in its file parts even identical rows, and is the same when a lost task is run again.
+        placed = side.withColumn("_place", F.xxhash64("_metadata.file_name", "_metadata.row_index"))
+        own_lane = F.pmod("_place", F.ceil(F.col(own) / tile_side)).alias(f"{own}_lane")
+        other_lane = F.explode(F.sequence(F.lit(0), F.ceil(F.col(other) / tile_side) - 1)).alias(f"{other}_lane")
+        laned = join_on(placed, sizes, keys, "inner").select(*side.columns, own_lane, other_lane)
+        return spread(laned, *tile, at_least=tasks)
+
+    joined = tiled(left, "_left", "_right").join(tiled(right, "_right", "_left").hint("merge"), tile)
+    return joined.drop("_left_lane", "_right_lane")
+
+
 def _has_crowded_key(table: DataFrame, keys: Sequence[str], crowded_rows: int) -> bool:
     """Estimated from a sample, which spares a shuffle of all keys. The answer picks a plan, never the result."""
     share = min(_PROBED_ROWS / crowded_rows, 1.0)

@@ -19,14 +19,14 @@ def salt() -> Column:
     return F.spark_partition_id() % SALTS
 
 
-def spread(df: DataFrame, *columns: Column | str) -> DataFrame:
+def spread(df: DataFrame, *columns: Column | str, at_least: int = 1) -> DataFrame:
     """Distribute rows that are about to multiply.
 
     The partition count is stated, because adaptive execution would merge such small partitions again.
     """
     session = df.sparkSession
     count = max(int(session.conf.get("spark.sql.shuffle.partitions")), session.sparkContext.defaultParallelism)
-    return df.repartition(count, *columns)
+    return df.repartition(max(count, at_least), *columns)
 
 
 def repeat_rows(df: DataFrame, copies: str, number: str) -> DataFrame:

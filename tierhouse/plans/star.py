@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 from functools import cached_property, partial
 
@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from tierhouse.functions.amounts import default_null, total
 from tierhouse.functions.text import UNKNOWN, survivorship
-from tierhouse.operators.joins import join_on, lookup, measured, sought_part
+from tierhouse.operators.joins import expanding_lookup, join_on, lookup, measured, sought_part
 from tierhouse.operators.keys import changed_groups, dense_key, stable_key
 from tierhouse.operators.versions import current_only, latest_per_key
 from tierhouse.schemas import DIM_CUSTOMERS, DIM_PRODUCTS, FACT_SALES, GOLD_COLUMNS
@@ -157,15 +157,21 @@ def dim_products(products: DataFrame, categories: DataFrame) -> DataFrame:
     return PRODUCT_KEYS.afresh(product_rows(products, categories))
 
 
-def fact_sales(sales: DataFrame, customers: DataFrame, products: DataFrame, carry: Sequence[str] = ()) -> DataFrame:
+def fact_sales(
+    sales: DataFrame,
+    customers: DataFrame,
+    products: DataFrame,
+    carry: Sequence[str] = (),
+    join: Callable[[DataFrame, DataFrame, Sequence[str]], DataFrame] = expanding_lookup,
+) -> DataFrame:
     """Silver sales with surrogate keys in place of natural ones, followed by the columns in `carry`.
 
     No line is lost: an unknown customer or product gives a null key, and one that its dimension lists twice
-    gives two rows.
+    gives two rows. For a small batch, the plain `lookup` as `join` spares counting the dimensions' keys.
     """
     lines = sales.withColumnsRenamed(SALES_NAMES)
-    lines = lookup(lines, customers.select("customer_id", "customer_key"), ["customer_id"])
-    lines = lookup(lines, products.select("product_number", "product_key"), ["product_number"])
+    lines = join(lines, customers.select("customer_id", "customer_key"), ["customer_id"])
+    lines = join(lines, products.select("product_number", "product_key"), ["product_number"])
     return lines.select(*FACT_COLUMNS, *carry)
 
 
@@ -258,7 +264,7 @@ class DerivedStar(Star):
         """Takes the attributes along in the key lookups, and numbers a dimension only if its key is wanted."""
         lines = self._lines()
         for link, side in self._sides(NUMBERINGS, columns, weighted=False):
-            lines = lookup(lines, side, [link])
+            lines = expanding_lookup(lines, side, [link])
         return lines.select(*columns)
 
     def weighted_sales(self, *columns: str) -> DataFrame:

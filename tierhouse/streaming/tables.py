@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tierhouse.functions.amounts import total
+from tierhouse.operators.joins import lookup
 from tierhouse.operators.versions import latest_per_key
 from tierhouse.plans import cleaning
 from tierhouse.plans.bronze import quarantine
@@ -61,7 +62,8 @@ def append_facts(
 
     def write(batch: Batch) -> None:
         lines = cleaning.clean_sales(batch.rows)
-        batch.append(table, fact_sales(lines, *key_maps_for(lines, customers, products), carry=[EXTRACT_DT]))
+        key_maps = key_maps_for(lines, customers, products)
+        batch.append(table, fact_sales(lines, *key_maps, carry=[EXTRACT_DT], join=lookup))
 
     return start(raw_sales, schedule, write)
 
