@@ -113,18 +113,21 @@ def discounts(grams_with_count: Mapping[int, int]) -> tuple[float, ...]:
     return estimated if min(estimated) > 0 else FALLBACK_DISCOUNTS
 
 
-def with_perplexity(docs: DataFrame, model: NgramModel, broadcast_bytes: int = BROADCAST_BYTES) -> DataFrame:
+def with_perplexity(
+    docs: DataFrame, model: NgramModel, broadcast_bytes: int = BROADCAST_BYTES, *, keep_text: bool = True
+) -> DataFrame:
     """Add the `perplexity` per byte of each whole `text` and its end mark; null is empty.
 
     A model of up to `broadcast_bytes` is sent to the texts. A larger one stays in its shards, and blocks of texts
     ask them for their distinct n-grams. Both ways give the same numbers. A corpus grows much faster than its model,
-    so each shard answers in as many copies as it takes to bound a task's questions.
+    so each shard answers in as many copies as it takes to bound a task's questions. Without `keep_text` the texts
+    are left out of the result, which spares shuffling them once more to meet their scores.
     """
-    spark, order = docs.sparkSession, model.order
+    spark, order, dropped = docs.sparkSession, model.order, None if keep_text else "text"
     if model.entries * ENTRY_BYTES <= broadcast_bytes:
         arrays = spark.sparkContext.broadcast(SortedArrays.of(model.table.toArrow()))
         score = piecewise_udf(spark, lambda texts: pa.array(perplexities(texts, order, arrays.value.find)), "double")
-        return unboxed(boxed(docs, perplexity=score(whole_text())), "perplexity")
+        return unboxed(boxed(docs, dropped, perplexity=score(whole_text())), "perplexity")
 
     def answer(questions, shard):
         hashes = Sequences.from_binary(questions["hashes"], np.uint64)
@@ -145,7 +148,7 @@ def with_perplexity(docs: DataFrame, model: NgramModel, broadcast_bytes: int = B
     texts = identity.at_most(1, docs.select(identity.key.alias("key"), whole_text().alias("text")))
     wanted, shards = partial(_wanted_hashes, order=order), Shards(consult, np.float32, model.shards)
     scores = store(with_answers(texts, ["key"], wanted, shards, score_block, "key long, perplexity double"), "scores")
-    return unboxed(join_on(boxed(docs, key=identity.key), scores.hint("shuffle_hash"), ["key"]), "perplexity")
+    return unboxed(join_on(boxed(docs, dropped, key=identity.key), scores.hint("shuffle_hash"), ["key"]), "perplexity")
 
 
 def perplexities(texts: pa.Array, order: int, find: Callable[[np.ndarray], np.ndarray]) -> np.ndarray:

@@ -58,11 +58,11 @@ def judge_quality(
     A null text is an empty one, and null is a language of its own. Every row counts, repeated or not. Input
     columns named like a result are replaced.
     """
-    scored = with_perplexity(docs, model or count_model(docs))
     returns = ", ".join(f"{name} long" for name in COUNTS)
     count = piecewise_udf(docs.sparkSession, partial(text_counts, window=rules.repeat_window), returns)
-    measures = {"lang": F.col("lang"), "perplexity": F.col("perplexity"), "counts": count(whole_text())}
-    rows = boxed(scored, without=None if keep_text else "text", **measures)
+    read = {name: F.col(name) for name in ("doc_id", "text", "lang")}
+    counted = boxed(docs, without=None if keep_text else "text", counts=count(whole_text()), **read)
+    rows = with_perplexity(counted, model or count_model(docs), keep_text=False)
     words, repeated = F.col("n_words"), F.col("n_repeat_words")
     failed = (words < rules.min_words) | (100 * repeated > rules.max_repeat_percent * words)
     rows = store(rows.select("row", "lang", "perplexity", "counts.*").withColumn("base_failed", failed), "text-counts")
