@@ -4,6 +4,8 @@ from __future__ import annotations
 
 from collections import defaultdict
 
+import pytest
+
 from tests.llm.support import sample_rows, with_clashing_columns
 from tests.support import AS_IF_LARGE, data_dir, plan_of
 from tierhouse.llm.chat import rotate_perspectives
@@ -65,6 +67,11 @@ def test_empty_table(spark):
     assert rotated(spark, []) == {}
 
 
+def test_parts_cannot_be_empty(spark):
+    with pytest.raises(ValueError, match="at least one"):
+        rotated(spark, [], max_messages=0)
+
+
 def test_query_on_the_sample_trains_on_every_message_once(spark):
     wanted = defaultdict(list)
     for turn in sorted(sample_rows("conversations"), key=lambda turn: turn["turn"]):

@@ -27,8 +27,11 @@ def rotate_perspectives(turns: DataFrame, speaker: str = "role", max_messages: i
 
     Messages are ordered by turn, nulls first, then by speaker and text; repeated rows are repeated messages. A null
     text is empty, a null or blank speaker is `unknown`, and rows without an id are one conversation. Markers within
-    a text or name are broken by a space, so that nobody can speak for another.
+    a text or name are broken by a space, so that nobody can speak for another. White space within a name becomes
+    an underscore, and speakers whose names then agree are one participant.
     """
+    if max_messages < 1:
+        raise ValueError("A part holds at least one message")
     name = F.regexp_replace(F.trim(_defused(F.col(speaker).cast("string"))), r"\s+", "_")
     messages = turns.select(
         "conv_id",

@@ -61,6 +61,8 @@ def mix_sources(
     """
     if weights is not None and not all(0 <= weight < inf for weight in weights.values()):
         raise ValueError("Weights must be finite and not negative")
+    if epochs < 1 or (block_size is not None and block_size < 1):
+        raise ValueError("The epochs and the block size must be positive")
     spark, source = docs.sparkSession, F.col("source").cast("string")
     size = text_bytes() + 1 if size is None else F.greatest(size.cast("long"), F.lit(1))
     rows = boxed(docs, source=source, key=Identity.of(docs).key, size=size)
