@@ -23,7 +23,7 @@ from tests.support import assert_rows, assert_same, data_dir
 from tierhouse.llm import exchange, kneser_ney
 from tierhouse.llm.kneser_ney import END, FALLBACK_DISCOUNTS, START, NgramModel, count_model, discounts, with_perplexity
 from tierhouse.llm.quality import COUNTS, judge_quality
-from tierhouse.llm.queries import document_quality
+from tierhouse.llm.queries import document_quality, read_table
 
 
 class TextbookModel:
@@ -142,3 +142,12 @@ def test_query_on_the_sample_keeps_what_is_labelled_good(spark):
     good = [found[label["doc_id"]] for label in sample_rows("labels") if label["quality"]]
     passed = [row.kept for row in good if not row.base_failed]
     assert sum(passed) >= 0.97 * len(passed)
+
+
+def test_a_model_of_trusted_texts_rejects_junk_that_is_common_in_the_corpus(spark):
+    docs, labels = (read_table(spark, data_dir("sf0.1"), name) for name in ("documents", "labels"))
+    labelled = docs.join(labels, "doc_id")
+    model = count_model(labelled.where("quality = 1 and doc_id % 2 = 0"))
+    unseen = judge_quality(labelled.where("doc_id % 2 = 1"), model=model).where("not base_failed")
+    kept = dict(unseen.selectExpr("quality", "int(kept)").groupBy("quality").avg("kept").collect())
+    assert kept[1] > 0.97 and kept[0] < 0.5, kept

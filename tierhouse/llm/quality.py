@@ -1,6 +1,7 @@
 """Quality rules: counts that expose short and repetitive texts, and bands of perplexity for each language.
 
-A perplexity far above a language's usual one marks gibberish or markup, and one far below marks boilerplate.
+A perplexity far above a language's usual one marks gibberish or markup, and one far below marks boilerplate. A model
+counted from the corpus itself also learns whatever junk is common there; one counted from trusted texts does not.
 """
 
 from __future__ import annotations
