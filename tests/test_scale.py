@@ -7,10 +7,12 @@ from datetime import date
 import pytest
 from pyspark.sql import DataFrame
 
-from tests.support import SCHEMAS, assert_same, write_parquet
+from tests.support import SCHEMAS, assert_same, expected, write_parquet
+from tests.test_plans import largest_share
 from tierhouse import schemas
-from tierhouse.plans.extract import star_of
-from tierhouse.plans.gold import read_star
+from tierhouse.incremental import queries as incremental
+from tierhouse.plans.extract import silver_of, star_of
+from tierhouse.plans.gold import AWAITING_CUSTOMER, read_star, stored_facts
 from tierhouse.plans.publishing import FLAT_COLUMNS
 from tierhouse.plans.silver import SilverSettings, load_silver
 from tierhouse.plans.views import publish_gold_views
@@ -83,3 +85,9 @@ def test_flat_sales_of_views_leave_the_lines_of_frequent_members_in_place(spark,
         wanted = star_of(spark, marketplace).sales(*FLAT_COLUMNS).toArrow()
     assert_same(flat, wanted)
     assert LINES < shuffled_rows(flat) < 1.75 * LINES
+
+
+def test_no_task_stores_all_facts_of_a_frequent_member(spark, marketplace):
+    sales, dimensions = silver_of(spark, marketplace).sales, star_of(spark, marketplace).dimensions()
+    assert largest_share(stored_facts(sales, *dimensions, AWAITING_CUSTOMER)) < 0.15
+    assert_same(incremental.rekey_late_facts(spark, marketplace), expected(marketplace, "rekey_late_facts"))

@@ -92,21 +92,31 @@ def join_by_frequency(
 
 
 def lookup(
-    rows: DataFrame, table: DataFrame, keys: Sequence[str], *, crowded_rows: int = CROWDED_KEY_ROWS
+    rows: DataFrame,
+    table: DataFrame,
+    keys: Sequence[str],
+    *,
+    origin: DataFrame | None = None,
+    crowded_rows: int = CROWDED_KEY_ROWS,
 ) -> DataFrame:
     """Left join to a table whose keys may repeat: one row per match, and nulls for a row without any.
 
     Spark cannot split the right side of a left join. If `table` has a crowded key, the matches come from an
-    inner join, which splits on either side, and the rest from an anti join.
+    inner join, which splits on either side, and the rest from an anti join. `origin` is as in `left_join`.
     """
     if fits_broadcast(table) or not _has_crowded_key(table, keys, crowded_rows):
-        return left_join(rows, table, keys)
+        return left_join(rows, table, keys, origin=origin)
     unmatched = join_on(rows, table.select(*keys).distinct(), keys, "left_anti")
     return join_on(rows, table, keys, "inner").unionByName(unmatched, allowMissingColumns=True)
 
 
 def expanding_lookup(
-    rows: DataFrame, table: DataFrame, keys: Sequence[str], *, tile_side: int = TILE_SIDE
+    rows: DataFrame,
+    table: DataFrame,
+    keys: Sequence[str],
+    *,
+    origin: DataFrame | None = None,
+    tile_side: int = TILE_SIDE,
 ) -> DataFrame:
     """A `lookup` whose tasks are sized by their output, at the price of counting the keys of `table`.
 
@@ -116,11 +126,11 @@ def expanding_lookup(
     counts = table.select(*keys).dropna().groupBy(*keys).count()
     multiplying = counts.where(F.col("count") > MANY_MATCHES).select(*keys)
     if multiplying.isEmpty():
-        return left_join(rows, table, keys)
+        return left_join(rows, table, keys, origin=origin)
     multiplying = materialize(multiplying, "multiplying-keys")
     others = (join_on(side, multiplying, keys, "left_anti") for side in (rows, table))
     theirs = (materialize(join_on(side, multiplying, keys, "left_semi"), "multiplying-rows") for side in (rows, table))
-    return left_join(*others, keys).unionByName(_join_in_tiles(*theirs, keys, tile_side))
+    return left_join(*others, keys, origin=origin).unionByName(_join_in_tiles(*theirs, keys, tile_side))
 
 
 def sought_part(table: DataFrame, sought: DataFrame) -> DataFrame:

@@ -162,16 +162,16 @@ def fact_sales(
     customers: DataFrame,
     products: DataFrame,
     carry: Sequence[str] = (),
-    join: Callable[[DataFrame, DataFrame, Sequence[str]], DataFrame] = expanding_lookup,
+    join: Callable[..., DataFrame] = expanding_lookup,
 ) -> DataFrame:
     """Silver sales with surrogate keys in place of natural ones, followed by the columns in `carry`.
 
     No line is lost: an unknown customer or product gives a null key, and one that its dimension lists twice
     gives two rows. For a small batch, the plain `lookup` as `join` spares counting the dimensions' keys.
     """
-    lines = sales.withColumnsRenamed(SALES_NAMES)
-    lines = join(lines, customers.select("customer_id", "customer_key"), ["customer_id"])
-    lines = join(lines, products.select("product_number", "product_key"), ["product_number"])
+    origin = sales.withColumnsRenamed(SALES_NAMES)
+    lines = join(origin, customers.select("customer_id", "customer_key"), ["customer_id"], origin=origin)
+    lines = join(lines, products.select("product_number", "product_key"), ["product_number"], origin=origin)
     return lines.select(*FACT_COLUMNS, *carry)
 
 
