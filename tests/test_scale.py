@@ -11,9 +11,10 @@ from tests.support import SCHEMAS, assert_same, expected, write_parquet
 from tests.test_plans import largest_share
 from tierhouse import schemas
 from tierhouse.incremental import queries as incremental
+from tierhouse.plans import queries
 from tierhouse.plans.extract import silver_of, star_of
 from tierhouse.plans.gold import AWAITING_CUSTOMER, read_star, stored_facts
-from tierhouse.plans.publishing import FLAT_COLUMNS
+from tierhouse.plans.publishing import FLAT_COLUMNS, judge_facts
 from tierhouse.plans.silver import SilverSettings, load_silver
 from tierhouse.plans.views import publish_gold_views
 from tierhouse.session import session_settings
@@ -91,3 +92,8 @@ def test_no_task_stores_all_facts_of_a_frequent_member(spark, marketplace):
     sales, dimensions = silver_of(spark, marketplace).sales, star_of(spark, marketplace).dimensions()
     assert largest_share(stored_facts(sales, *dimensions, AWAITING_CUSTOMER)) < 0.15
     assert_same(incremental.rekey_late_facts(spark, marketplace), expected(marketplace, "rekey_late_facts"))
+
+
+def test_no_task_gates_all_facts_of_a_frequent_member(spark, marketplace):
+    assert largest_share(judge_facts(star_of(spark, marketplace).facts)) < 0.15
+    assert_same(queries.publish_valid_facts(spark, marketplace), expected(marketplace, "publish_valid_facts"))

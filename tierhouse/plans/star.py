@@ -262,9 +262,9 @@ class DerivedStar(Star):
 
     def sales(self, *columns: str) -> DataFrame:
         """Takes the attributes along in the key lookups, and numbers a dimension only if its key is wanted."""
-        lines = self._lines()
+        lines = origin = self._lines()
         for link, side in self._sides(NUMBERINGS, columns, weighted=False):
-            lines = expanding_lookup(lines, side, [link])
+            lines = expanding_lookup(lines, side, [link], origin=origin)
         return lines.select(*columns)
 
     def weighted_sales(self, *columns: str) -> DataFrame:
