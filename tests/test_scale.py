@@ -7,10 +7,13 @@ from datetime import date
 import pytest
 from pyspark.sql import DataFrame
 
-from tests.support import SCHEMAS, assert_same, expected, write_parquet
+from tests.support import SCHEMAS, assert_rows, assert_same, expected, plan_of, write_parquet
 from tests.test_plans import largest_share
 from tierhouse import schemas
 from tierhouse.incremental import queries as incremental
+from tierhouse.operators import rules
+from tierhouse.operators.joins import fits_broadcast
+from tierhouse.operators.keys import stable_key
 from tierhouse.plans import queries
 from tierhouse.plans.extract import silver_of, star_of
 from tierhouse.plans.gold import AWAITING_CUSTOMER, read_star, stored_facts
@@ -18,6 +21,7 @@ from tierhouse.plans.publishing import FLAT_COLUMNS, judge_facts
 from tierhouse.plans.silver import SilverSettings, load_silver
 from tierhouse.plans.views import publish_gold_views
 from tierhouse.session import session_settings
+from tierhouse.sources.scratch import materialize
 from tierhouse.sources.warehouse import Warehouse
 
 LINES, MEMBERS, FILES = 60_000, 10_000, 8
@@ -97,3 +101,36 @@ def test_no_task_stores_all_facts_of_a_frequent_member(spark, marketplace):
 def test_no_task_gates_all_facts_of_a_frequent_member(spark, marketplace):
     assert largest_share(judge_facts(star_of(spark, marketplace).facts)) < 0.15
     assert_same(queries.publish_valid_facts(spark, marketplace), expected(marketplace, "publish_valid_facts"))
+
+
+def test_changed_members_are_paired_without_being_collected(spark, monkeypatch):
+    plans = []
+
+    def recorded(df: DataFrame, purpose: str) -> DataFrame:
+        plans.append(df._jdf.queryExecution().executedPlan().toString())
+        return materialize(df, purpose)
+
+    monkeypatch.setattr("tierhouse.operators.keys.materialize", recorded)
+    earlier = spark.range(100).selectExpr("id + 1 AS key", "id AS k", "0L AS v")
+    rows = spark.range(110).selectExpr("id AS k", "id % 2 AS v")
+    with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "10m"}):
+        keyed = stable_key(rows, earlier, [["k"]], ["k", "v"], "key", first_new=101)
+    assert_rows(keyed, [(no + 1, no, no % 2) for no in range(110)])
+    assert not any("Broadcast" in plan for plan in plans)
+    assert sum("rangepartitioning" in plan for plan in plans) == 1
+
+
+def test_a_crowded_member_is_paired_in_turn_with_an_ordinary_one(spark):
+    earlier = spark.range(3).selectExpr("id + 1 AS key", "0 AS k")
+    keyed = stable_key(spark.range(200_000).selectExpr("0 AS k"), earlier, [], ["k"], "key", first_new=4)
+    assert_rows(keyed, [(no + 1, 0) for no in range(200_000)])
+
+
+def test_references_do_not_broadcast_the_keys_of_a_large_dimension(spark):
+    dimension = materialize(spark.range(5000).selectExpr("id AS k", "sha1(string(id)) AS v"), "members")
+    facts = spark.range(4990, 5003).selectExpr("nullif(id, 5002) AS k")
+    with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "150k"}):
+        assert fits_broadcast(dimension.select("k")) and not fits_broadcast(dimension)
+        found = rules.references(missing=("k", dimension)).findings(facts)
+        assert_rows(found, [(5000, True), (5001, True), (None, True)])
+    assert "Broadcast" in plan_of(found) and not set(found.inputFiles()) & set(dimension.inputFiles())
