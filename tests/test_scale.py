@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from datetime import date
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import DataFrame
 
@@ -134,3 +135,11 @@ def test_references_do_not_broadcast_the_keys_of_a_large_dimension(spark):
         found = rules.references(missing=("k", dimension)).findings(facts)
         assert_rows(found, [(5000, True), (5001, True), (None, True)])
     assert "Broadcast" in plan_of(found) and not set(found.inputFiles()) & set(dimension.inputFiles())
+
+
+def test_the_export_keeps_the_lines_of_a_product_together(spark, marketplace):
+    export = queries.export_flat_sales(spark, marketplace)
+    assert_same(export, expected(marketplace, "export_flat_sales"))
+    for path in export.inputFiles():
+        numbers = pq.read_table(path)["product_number"].drop_null().to_pylist()
+        assert numbers == sorted(numbers) and len(numbers) < 0.1 * LINES
