@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 from datetime import date
 
 import pyarrow.parquet as pq
@@ -21,6 +22,7 @@ from tierhouse.plans.gold import AWAITING_CUSTOMER, read_star, stored_facts
 from tierhouse.plans.publishing import FLAT_COLUMNS, judge_facts
 from tierhouse.plans.silver import SilverSettings, load_silver
 from tierhouse.plans.views import publish_gold_views
+from tierhouse.reports import queries as reports
 from tierhouse.session import session_settings
 from tierhouse.sources.scratch import materialize
 from tierhouse.sources.warehouse import Warehouse
@@ -143,3 +145,11 @@ def test_the_export_keeps_the_lines_of_a_product_together(spark, marketplace):
     for path in export.inputFiles():
         numbers = pq.read_table(path)["product_number"].drop_null().to_pylist()
         assert numbers == sorted(numbers) and len(numbers) < 0.1 * LINES
+
+
+def test_the_cube_sorts_orders_in_tasks_of_bounded_size(spark, marketplace):
+    with session_settings(spark, {"spark.sql.adaptive.advisoryPartitionSizeInBytes": "256k"}):
+        cube = reports.sales_cube(spark, marketplace)
+        assert_same(cube, expected(marketplace, "sales_cube"))
+    tasks = int(re.search(r"hashpartitioning\(order_number#\d+, (\d+)\)", plan_of(cube))[1])
+    assert LINES / tasks <= 2048
