@@ -153,3 +153,9 @@ def test_the_cube_sorts_orders_in_tasks_of_bounded_size(spark, marketplace):
         assert_same(cube, expected(marketplace, "sales_cube"))
     tasks = int(re.search(r"hashpartitioning\(order_number#\d+, (\d+)\)", plan_of(cube))[1])
     assert LINES / tasks <= 2048
+
+
+def test_the_documented_star_is_read_back_with_frequent_members_in_place(spark, marketplace):
+    facts = queries.publish_documented_star(spark, marketplace)
+    assert_same(facts, expected(marketplace, "publish_documented_star"))
+    assert LINES < shuffled_rows(facts) < 1.75 * LINES

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tierhouse.operators.joins import join_on
+from tierhouse.operators.joins import left_join
 from tierhouse.plans import bronze, gold, publishing, silver
 from tierhouse.plans.cleaning import PRODUCT_COLUMNS
 from tierhouse.plans.extract import silver_of, star_of, warehouse_of
@@ -109,8 +109,8 @@ def publish_documented_star(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish the star under the data catalog's names, and read the fact back with a column of each dimension."""
     tables = publishing.publish_documented(star_of(spark, data_dir), Warehouse.temporary(spark))
     customers, products, facts = (table.read() for table in tables)
-    facts = join_on(facts, customers.select("customer_key", "birthdate"), ["customer_key"])
-    return join_on(facts, products.select("product_key", "maintenance_required"), ["product_key"])
+    lines = left_join(facts, customers.select("customer_key", "birthdate"), ["customer_key"], origin=facts)
+    return left_join(lines, products.select("product_key", "maintenance_required"), ["product_key"], origin=facts)
 
 
 def publish_valid_facts(spark: SparkSession, data_dir: str) -> DataFrame:
