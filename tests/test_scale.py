@@ -159,3 +159,9 @@ def test_the_documented_star_is_read_back_with_frequent_members_in_place(spark,
     facts = queries.publish_documented_star(spark, marketplace)
     assert_same(facts, expected(marketplace, "publish_documented_star"))
     assert LINES < shuffled_rows(facts) < 1.75 * LINES
+
+
+def test_no_task_finds_the_versions_for_all_sales_of_a_frequent_buyer(spark, marketplace):
+    sales = incremental.sales_at_customer_version(spark, marketplace)
+    assert largest_share(sales) < 0.15
+    assert_same(sales, expected(marketplace, "sales_at_customer_version"))

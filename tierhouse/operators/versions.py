@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tierhouse.operators.joins import join_on
+from tierhouse.operators.joins import join_by_frequency, join_on, measured
 from tierhouse.operators.partitions import salt
 from tierhouse.sources.scratch import materialize
 
@@ -79,15 +79,20 @@ def as_of_lookup(events: DataFrame, versions: DataFrame, key: str, day: str, sta
     if long_histories.isEmpty():
         located = events.withColumn("_page", F.lit(0).cast("bigint"))
     else:
-        located = join_on(events, long_histories, [key]).withColumn("_page", _page(F.col(day)))
-    candidates = paged.drop("_first", "_last").withColumnsRenamed({key: "_their_key", "_page": "_their_page"})
+        bounded = join_on(events, measured(long_histories, "long-histories"), [key])
+        located = bounded.withColumn("_page", _page(F.col(day)))
     matches = [
         F.col(key) == F.col("_their_key"),
         F.col("_page") == F.col("_their_page"),
         F.col(day) >= F.col(start),
         F.col("_until").isNull() | (F.col(day) < F.col("_until")),
     ]
-    return located.join(candidates, matches, "left").select(*events.columns, *versions.drop(key).columns)
+
+    def in_force(rows: DataFrame, candidates: DataFrame) -> DataFrame:
+        candidates = candidates.withColumnsRenamed({key: "_their_key", "_page": "_their_page"})
+        return rows.join(candidates, matches, "left").select(*events.columns, *versions.drop(key).columns)
+
+    return join_by_frequency(located, paged.drop("_first", "_last"), [key], in_force, origin=events)
 
 
 def _page(day: Column) -> Column:
