@@ -22,6 +22,7 @@ from tierhouse.plans.gold import AWAITING_CUSTOMER, read_star, stored_facts
 from tierhouse.plans.publishing import FLAT_COLUMNS, judge_facts
 from tierhouse.plans.silver import SilverSettings, load_silver
 from tierhouse.plans.views import publish_gold_views
+from tierhouse.quality import queries as checks
 from tierhouse.reports import queries as reports
 from tierhouse.session import session_settings
 from tierhouse.sources.scratch import materialize
@@ -165,3 +166,10 @@ def test_no_task_finds_the_versions_for_all_sales_of_a_frequent_buyer(spark, mar
     sales = incremental.sales_at_customer_version(spark, marketplace)
     assert largest_share(sales) < 0.15
     assert_same(sales, expected(marketplace, "sales_at_customer_version"))
+
+
+def test_the_profile_gathers_one_column_per_task_and_sorts_no_values(spark, marketplace):
+    profile = checks.profile_bronze_columns(spark, marketplace)
+    plan = plan_of(profile)
+    assert "ReadSchema: struct<sls_ord_num:string>" in plan and "SortAggregate(key=[column_no" not in plan
+    assert_same(profile, expected(marketplace, "profile_bronze_columns"))

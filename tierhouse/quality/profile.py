@@ -30,47 +30,51 @@ def data_catalog(tables: Mapping[str, DataFrame]) -> DataFrame:
 
 
 def _profile(tables: Mapping[str, DataFrame]) -> DataFrame:
-    """Each table is read once. Values are counted before the shuffle, and all statistics come from those counts."""
-    columns, cells = [], []
+    """Meant for stored tables, whose columns are read twice.
+
+    All statistics but one are running totals of a scan. For the distinct values, a task reads a single column and
+    drops its repeats before the shuffle; nothing is sorted.
+    """
+    columns, cells, totals = [], [], []
     for table, df in tables.items():
         numbered = list(enumerate(df.schema, start=len(columns)))
-        cells.append(df.select(F.inline(F.array(*(_cell(no, field) for no, field in numbered)))))
+        cells += [df.select(F.lit(no).alias("column_no"), *_cell(field)) for no, field in numbered]
+        scanned = df.agg(F.array(*(_totals(no, field) for no, field in numbered)).alias("columns"))
+        totals.append(scanned.select(F.inline("columns")))
         columns += [
             (no, table, position, field.name, field.dataType.simpleString(), field.metadata.get("comment"))
             for position, (no, field) in enumerate(numbered, start=1)
         ]
-    statistics = _statistics(union_all(cells).groupBy("column_no", "text", "number").count())
+    values = union_all(cells).dropna(how="all", subset=["text", "number"]).distinct()
     return (
-        summary_frame(statistics.sparkSession, columns, _COLUMNS_SCHEMA)
-        .join(statistics, "column_no", "left")
-        .fillna(0, subset=[name for name in statistics.columns if name.endswith("_count")])
+        summary_frame(values.sparkSession, columns, _COLUMNS_SCHEMA)
+        .join(union_all(totals), "column_no", "left")
+        .join(values.groupBy("column_no").agg(F.count("*").alias("distinct_count")), "column_no", "left")
+        .fillna(0, subset=["distinct_count"])
         .withColumns({"min_value": _shown(F.col("least")), "max_value": _shown(F.col("greatest"))})
     )
 
 
-def _statistics(value_counts: DataFrame) -> DataFrame:
-    text, number, rows = F.col("text"), F.col("number"), F.col("count")
-    is_null = text.isNull() & number.isNull()
-    return value_counts.groupBy("column_no").agg(
-        F.sum(rows).alias("row_count"),
-        F.sum(F.when(is_null, rows)).alias("null_count"),
-        F.count_if(~is_null).alias("distinct_count"),
+def _totals(column_no: int, field: StructField) -> Column:
+    text, number = _cell(field)
+    return F.struct(
+        F.lit(column_no).alias("column_no"),
+        F.count("*").alias("row_count"),
+        F.count_if(text.isNull() & number.isNull()).alias("null_count"),
         F.struct(F.min(text).alias("text"), F.min(number).alias("number")).alias("least"),
         F.struct(F.max(text).alias("text"), F.max(number).alias("number")).alias("greatest"),
-        F.sum(F.when(is_blank(text), rows)).alias("blank_count"),
-        F.sum(F.when(is_padded(text) & ~is_blank(text), rows)).alias("padded_count"),
+        F.count_if(is_blank(text)).alias("blank_count"),
+        F.count_if(is_padded(text) & ~is_blank(text)).alias("padded_count"),
         F.max(F.length(text)).alias("max_length"),
     )
 
 
-def _cell(column_no: int, field: StructField) -> Column:
+def _cell(field: StructField) -> tuple[Column, Column]:
     """A value as text or as a number, so that each kind keeps its own order."""
     value, nothing = F.col(field.name), F.lit(None)
     text = value if field.dataType == StringType() else nothing
     number = {StringType(): nothing, DateType(): F.unix_date(value)}.get(field.dataType, value)
-    return F.struct(
-        F.lit(column_no).alias("column_no"), text.cast("string").alias("text"), number.cast("bigint").alias("number")
-    )
+    return text.cast("string").alias("text"), number.cast("bigint").alias("number")
 
 
 def _shown(extreme: Column) -> Column:
