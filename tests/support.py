@@ -131,5 +131,17 @@ def plan_of(df: DataFrame) -> str:
     return text.getvalue().partition("== Initial Plan ==")[0]
 
 
+def executed_nodes(df: DataFrame) -> list:
+    """After an action on `df`, the operators that ran, without subqueries. A reused shuffle counts once."""
+
+    def below(node) -> list:
+        if node.nodeName().endswith("QueryStage"):
+            return below(node.plan())
+        children = node.children()
+        return [node, *(lower for no in range(children.size()) for lower in below(children.apply(no)))]
+
+    return below(df._jdf.queryExecution().executedPlan().executedPlan())
+
+
 def _as_table(rows: DataFrame | pa.Table) -> pa.Table:
     return rows.toArrow() if isinstance(rows, DataFrame) else rows

Read the sales once per reading of the gold views

Symptom: load_gold_views scanned the sales three times per reading of the fact view, joined and ranged each dimension repeatedly, and counted every bronze table again after loading it.
Evidence: On 5 million sales lines it read 70,279,988 rows in 86 scans and 115 stages. Two sales scans per reading only listed unknown keys, and the customer joins ran four times.
Fix: Drop the repeated passes. The fact view uses left joins and salts only crowded members, key offsets come from the numbered rows, large runs are cut before numbering, and silver takes row counts from its writes where cleaning keeps every row.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1990 -> 1582 s, shuffle 5.85 -> 5.76 GB, spill 0.00 -> 0.00 GB, read 3.86 -> 2.89 GB, longest task 19 -> 16 s, peak JVM execution memory of a task 470 -> 470 MB; at 6 GB of input CPU 8810 -> 6722 s, shuffle 36.27 -> 34.95 GB, spill 0.00 -> 0.00 GB, read 23.31 -> 17.38 GB, longest task 19 -> 20 s, peak JVM execution memory of a task 772 -> 772 MB; with hot keys, at 1 GB of input CPU 1913 -> 1660 s, shuffle 5.53 -> 5.45 GB, spill 0.00 -> 0.00 GB, read 3.72 -> 2.81 GB, longest task 17 -> 17 s, peak JVM execution memory of a task 772 -> 772 MB.

@@ -16,7 +16,7 @@ from tierhouse.sources.scratch import materialize
 
 # monotonically_increasing_id() holds the partition in its high bits and the position in these low ones.
 _POSITION_BITS = 33
-# A view cuts its rows into at most 2 ** _RANGE_BITS ranges.
+# A view cuts its rows into at most 2 ** _RANGE_BITS ranges, and masses of identical rows into as many more.
 _RANGE_BITS = 12
 
 
@@ -107,39 +107,36 @@ def dense_key_sql(source: str, columns: Sequence[str], order: Sequence[str], key
     """A query that numbers the rows of the query `source` like `dense_key` but stores nothing, for a view.
 
     A source row stands for as many rows as the expression `copies` says. Identical rows are numbered as one run
-    and multiplied only at the end; only a run with very many copies is shuffled again, in chunks. The range bounds
-    are runs drawn by their hashes, which makes them the same wherever they are evaluated, and a run finds its range
-    by binary search. Bounds and offsets have one row per range.
+    and multiplied only at the end; very many are cut into several runs, which get ranges of their own. The range
+    bounds are runs drawn by their hashes, which makes them the same wherever they are evaluated, and a run finds its
+    range by binary search. Bounds and offsets have one row per range. The offsets come from the numbered runs, so that
+    a reader of just the key and columns of `order` gets both from one shuffle.
     """
     listed, ordering = ", ".join(columns), ", ".join(order)
-    steps = ", ".join(str(1 << bit) for bit in reversed(range(_RANGE_BITS)))
+    draws = (1 << _RANGE_BITS) - 1
+    steps = ", ".join(str(1 << bit) for bit in reversed(range(_RANGE_BITS + 1)))
     search = f"aggregate(array({steps}), 0, (n, step) -> IF(get(_bounds, n + step - 1) <= _place, n + step, n))"
     return f"""
         WITH runs AS (
-            SELECT {listed}, struct({ordering}) AS _place, sum({copies}) AS _copies FROM ({source}) GROUP BY {listed}
+            SELECT {listed}, struct({ordering}, _start) AS _place, least(_rows - _start, {COPIES_PER_CHUNK}) AS _copies
+            FROM (SELECT {listed}, sum({copies}) AS _rows FROM ({source}) GROUP BY {listed})
+            LATERAL VIEW explode(sequence(0, _rows - 1, {COPIES_PER_CHUNK})) AS _start
         ), drawn AS (
-            SELECT min(struct(_hash, _place))._place AS _bound
-            FROM (SELECT _place, xxhash64(_place, _copies) AS _hash FROM runs)
-            GROUP BY pmod(_hash, {(1 << _RANGE_BITS) - 1})
+            SELECT min(struct(xxhash64(_place), _place))._place AS _bound
+            FROM runs GROUP BY pmod(xxhash64(_place), {draws}) + IF(_place._start = 0, 0, {draws})
         ), bounds AS (
             SELECT sort_array(collect_list(_bound)) FROM drawn
         ), ranged AS (
             SELECT {listed}, _copies, coalesce({search}, 0) AS _range
             FROM (SELECT *, (SELECT * FROM bounds) AS _bounds FROM runs)
-        ), offsets AS (
-            SELECT _range AS _range_no, sum(sum(_copies)) OVER (ORDER BY _range) - sum(_copies) AS _before
-            FROM ranged GROUP BY _range
         ), numbered AS (
             SELECT *, sum(_copies) OVER (PARTITION BY _range ORDER BY {ordering} ROWS UNBOUNDED PRECEDING) AS _last
             FROM ranged
-        ), chunks AS (
-            SELECT *, 0L AS _start FROM numbered WHERE _copies <= {COPIES_PER_CHUNK}
-            UNION ALL (
-                SELECT *, explode(sequence(0, _copies - 1, {COPIES_PER_CHUNK})) AS _start
-                FROM numbered WHERE _copies > {COPIES_PER_CHUNK} DISTRIBUTE BY _range, _last, _start
-            )
+        ), offsets AS (
+            SELECT _range AS _range_no, sum(max(_last)) OVER (ORDER BY _range) - max(_last) AS _before
+            FROM numbered GROUP BY _range
         )
         SELECT /*+ BROADCAST(offsets) */ _before + _last - _copy AS {key}, {listed}
-        FROM chunks LEFT JOIN offsets ON _range = _range_no
-        LATERAL VIEW explode(sequence(_start, least(_start + {COPIES_PER_CHUNK}, _copies) - 1)) AS _copy
+        FROM numbered LEFT JOIN offsets ON _range = _range_no
+        LATERAL VIEW explode(sequence(0, _copies - 1)) AS _copy
     """

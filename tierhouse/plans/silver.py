@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from tierhouse.functions.dates import month_start
 from tierhouse.plans.cleaning import clean_sales, clean_table, has_impossible_date
 from tierhouse.plans.runs import LoadRefused, Prepared, Run, Step, run_steps
-from tierhouse.schemas import CREATED_AT, FEEDS, ORDER_MONTH, PRODUCTS, SALES, UPDATED_AT
+from tierhouse.schemas import CREATED_AT, CUSTOMERS, FEEDS, ORDER_MONTH, PRODUCTS, SALES, UPDATED_AT
 from tierhouse.sources.layers import Layer
 from tierhouse.sources.tables import Table, clustered
 from tierhouse.sources.warehouse import BRONZE, QUALITY, SILVER, Warehouse
@@ -94,7 +94,9 @@ def _prepare(warehouse: Warehouse, table: str, settings: SilverSettings) -> Prep
     if table == SALES:
         return _prepare_sales(raw, target, impossible_dates(warehouse), settings)
     rows = with_audit(clean_table(table, raw, settings.as_of), settings.load_time, updatable=table != PRODUCTS)
-    return Prepared(target.draft(rows), rows_read=raw.count())
+    draft = target.draft(rows)
+    # Only customers lose rows in cleaning. The write has counted those of any other table.
+    return Prepared(draft, rows_read=raw.count() if table == CUSTOMERS else draft.rows)
 
 
 def _prepare_sales(raw: DataFrame, target: Table, quarantine: Table, settings: SilverSettings) -> Prepared:
@@ -111,7 +113,7 @@ def _prepare_sales(raw: DataFrame, target: Table, quarantine: Table, settings: S
     rejects = quarantine.draft(target.read_draft(rows).dropna(subset=_RAW_LINE).select(f"{_RAW_LINE}.*"))
     return Prepared(
         rows.select(name for name in rows.schema.names if name != _RAW_LINE),
-        rows_read=raw.count(),
+        rows_read=rows.rows,
         rows_rejected=rejects.rows,
         publish_rejects=partial(quarantine.publish, rejects),
     )
