@@ -14,7 +14,7 @@ from tests.test_plans import largest_share
 from tierhouse import schemas
 from tierhouse.incremental import queries as incremental
 from tierhouse.operators import rules
-from tierhouse.operators.joins import fits_broadcast
+from tierhouse.operators.joins import Origin, fits_broadcast, left_join
 from tierhouse.operators.keys import stable_key
 from tierhouse.plans import queries
 from tierhouse.plans.extract import silver_of, star_of
@@ -148,6 +148,35 @@ def test_the_export_keeps_the_lines_of_a_product_together(spark, marketplace):
         assert numbers == sorted(numbers) and len(numbers) < 0.1 * LINES
 
 
+@pytest.mark.parametrize("name", ["export_flat_sales", "load_gold_tables"])
+def test_the_joins_with_both_dimensions_count_and_sample_the_sales_once(spark, marketplace, monkeypatch, name):
+    frame, passes = type(spark.range(0)), []
+
+    def recorded(action):
+        def run(df: DataFrame, *args):
+            if any(schemas.SALES in path for path in df.inputFiles()):
+                passes.append(action.__name__)
+            return action(df, *args)
+
+        return run
+
+    monkeypatch.setattr(frame, "count", recorded(frame.count))
+    monkeypatch.setattr("tierhouse.operators.joins.materialize", recorded(materialize))
+    assert_same(getattr(queries, name)(spark, marketplace), expected(marketplace, name))
+    assert passes == ["count", "materialize"]
+
+
+@pytest.mark.parametrize("size", [0, 3000])
+def test_joins_that_share_a_sample_keep_null_unknown_and_repeated_keys(spark, size):
+    rows = spark.range(size).selectExpr("nullif(id % 50, 1) - 5 AS a", "IF(id % 2 = 0, NULL, id % 700) AS b")
+    tables = {key: spark.range(1200).selectExpr(f"nullif(id div 2, 3) AS {key}", f"id AS {key}_key") for key in "ab"}
+    origin, joined, plain = Origin.for_joins(rows, tables), rows, rows
+    for key, table in tables.items():
+        joined, plain = left_join(joined, table, [key], origin=origin), plain.join(table, key, "left")
+    assert_same(joined, plain.select(*joined.columns))
+    assert origin.sample.inputFiles()
+
+
 def test_the_cube_sorts_orders_in_tasks_of_bounded_size(spark, marketplace):
     with session_settings(spark, {"spark.sql.adaptive.advisoryPartitionSizeInBytes": "256k"}):
         cube = reports.sales_cube(spark, marketplace)

@@ -7,8 +7,8 @@ oversized partitions. These functions shape the join so that the split is always
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
-from functools import partial
+from collections.abc import Callable, Mapping, Sequence
+from functools import cached_property, partial
 from math import ceil
 
 from pyspark.sql import DataFrame
@@ -32,6 +32,25 @@ _HASHED_BYTES = 16 << 20
 _FILE_BYTES = 128 << 20
 
 
+class Origin:
+    """Rows before any join, and a sample of their `keys` that is drawn when a join first needs it."""
+
+    def __init__(self, rows: DataFrame, keys: Sequence[str], *, shared: bool = False):
+        self.rows, self._keys, self._shared = rows, keys, shared
+
+    @classmethod
+    def for_joins(cls, rows: DataFrame, tables: Mapping[str, DataFrame]) -> Origin:
+        """For rows that meet `tables` in turn, each on the key that it is listed under. The joins share one sample."""
+        return cls(rows, list(tables), shared=sum(not fits_broadcast(table) for table in tables.values()) > 1)
+
+    @cached_property
+    def sample(self) -> DataFrame:
+        """Its size follows the broadcast threshold, not the rows. It is stored only if several joins read it."""
+        draws = _room_for_frequent_keys(self.rows) * _DRAWS_PER_FREQUENT_KEY
+        drawn = self.rows.select(*self._keys).sample(min(draws / max(self.rows.count(), 1), 1.0), seed=0)
+        return materialize(drawn, "key-sample") if self._shared else drawn
+
+
 def join_on(
     rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "left", *, nulls_match: bool = False
 ) -> DataFrame:
@@ -50,7 +69,9 @@ def join_on(
     return rows.join(table.withColumnsRenamed(theirs), [same_hash, *conditions], how).drop(*theirs.values())
 
 
-def left_join(rows: DataFrame, table: DataFrame, keys: Sequence[str], *, origin: DataFrame | None = None) -> DataFrame:
+def left_join(
+    rows: DataFrame, table: DataFrame, keys: Sequence[str], *, origin: DataFrame | Origin | None = None
+) -> DataFrame:
     """Left join to a table with few rows per key. Given the `origin` of the rows, it is a `join_by_frequency`."""
     if fits_broadcast(table):
         added = [name for name in table.columns if name not in keys]
@@ -64,24 +85,26 @@ def join_by_frequency(
     table: DataFrame,
     keys: Sequence[str],
     join: Callable[[DataFrame, DataFrame], DataFrame],
-    origin: DataFrame,
+    origin: DataFrame | Origin,
 ) -> DataFrame:
     """`join(rows, table)`, a left or inner join on at least `keys`, without shuffling the rows of frequent keys.
 
     Adaptive execution splits a hot partition only once it has hundreds of compressed megabytes, which is millions
     of rows for one task. Here the rows of the commonest keys stay where they were read and meet their part of
     `table`, which is small enough for a broadcast. The keys are counted in `origin`: `rows` before any other join.
-    It is scanned several times, so it should come straight from storage.
+    It is scanned several times, so it should come straight from storage. Consecutive joins can share an `Origin`.
     """
     if fits_broadcast(table):
         return join(rows, table)
-    whole, names = _hashed(table, origin), [f"_frequent_{key}" for key in keys]
+    if not isinstance(origin, Origin):
+        origin = Origin(origin, keys)
+    whole, names = _hashed(table, origin.rows), [f"_frequent_{key}" for key in keys]
     listed = [F.col(key).eqNullSafe(F.col(name)) for key, name in zip(keys, names)]
     # Few files, as their footers count towards the size that decides on a broadcast.
     files = min(_estimated_bytes(table) // _FILE_BYTES + 1, _shuffle_partitions(table))
-    room = _broadcast_threshold(table) // _BYTES_PER_FREQUENT_KEY
+    room = _room_for_frequent_keys(table)
     while room > 0:
-        frequent = _frequent_keys(origin, keys, room).toDF(*names)
+        frequent = _frequent_keys(origin.sample, keys, room).toDF(*names)
         part = materialize(table.join(frequent, listed, "left_semi").repartition(files), "frequent-rows")
         if fits_broadcast(frequent) and fits_broadcast(part):
             staying, moving = (rows.join(frequent, listed, how) for how in ("left_semi", "left_anti"))
@@ -96,7 +119,7 @@ def lookup(
     table: DataFrame,
     keys: Sequence[str],
     *,
-    origin: DataFrame | None = None,
+    origin: DataFrame | Origin | None = None,
     crowded_rows: int = CROWDED_KEY_ROWS,
 ) -> DataFrame:
     """Left join to a table whose keys may repeat: one row per match, and nulls for a row without any.
@@ -115,7 +138,7 @@ def expanding_lookup(
     table: DataFrame,
     keys: Sequence[str],
     *,
-    origin: DataFrame | None = None,
+    origin: DataFrame | Origin | None = None,
     tile_side: int = TILE_SIDE,
 ) -> DataFrame:
     """A `lookup` whose tasks are sized by their output, at the price of counting the keys of `table`.
@@ -187,10 +210,13 @@ def _shuffle_partitions(df: DataFrame) -> int:
     return int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
 
-def _frequent_keys(rows: DataFrame, keys: Sequence[str], most: int) -> DataFrame:
+def _room_for_frequent_keys(df: DataFrame) -> int:
+    return _broadcast_threshold(df) // _BYTES_PER_FREQUENT_KEY
+
+
+def _frequent_keys(sample: DataFrame, keys: Sequence[str], most: int) -> DataFrame:
     """The commonest keys of a sample. They pick a plan, never the result."""
-    share = min(most * _DRAWS_PER_FREQUENT_KEY / max(rows.count(), 1), 1.0)
-    repeated = rows.select(*keys).sample(share, seed=0).groupBy(*keys).count().where(F.col("count") > 1)
+    repeated = sample.groupBy(*keys).count().where(F.col("count") > 1)
     return materialize(repeated.orderBy(F.desc("count")).limit(most).select(*keys), "frequent-keys")
 
 

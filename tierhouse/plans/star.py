@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from tierhouse.functions.amounts import default_null, total
 from tierhouse.functions.text import UNKNOWN, survivorship
-from tierhouse.operators.joins import expanding_lookup, join_on, left_join, lookup, measured, sought_part
+from tierhouse.operators.joins import Origin, expanding_lookup, join_on, left_join, lookup, measured, sought_part
 from tierhouse.operators.keys import changed_groups, dense_key, stable_key
 from tierhouse.operators.versions import current_only, latest_per_key
 from tierhouse.schemas import DIM_CUSTOMERS, DIM_PRODUCTS, FACT_SALES, GOLD_COLUMNS
@@ -170,9 +170,14 @@ def fact_sales(
     No line is lost: an unknown customer or product gives a null key, and one that its dimension lists twice
     gives two rows. For a small batch, the plain `lookup` as `join` spares counting the dimensions' keys.
     """
-    origin = sales.withColumnsRenamed(SALES_NAMES)
-    lines = join(origin, customers.select("customer_id", "customer_key"), ["customer_id"], origin=origin)
-    lines = join(lines, products.select("product_number", "product_key"), ["product_number"], origin=origin)
+    lines = sales.withColumnsRenamed(SALES_NAMES)
+    sides = {
+        "customer_id": customers.select("customer_id", "customer_key"),
+        "product_number": products.select("product_number", "product_key"),
+    }
+    origin = Origin.for_joins(lines, sides)
+    for natural_key, side in sides.items():
+        lines = join(lines, side, [natural_key], origin=origin)
     return lines.select(*FACT_COLUMNS, *carry)
 
 
@@ -267,8 +272,9 @@ class DerivedStar(Star):
 
     def sales(self, *columns: str) -> DataFrame:
         """Takes the attributes along in the key lookups, and numbers a dimension only if its key is wanted."""
-        lines = origin = self._lines()
-        for link, side in self._sides(NUMBERINGS, columns, weighted=False):
+        lines, sides = self._lines(), dict(self._sides(NUMBERINGS, columns, weighted=False))
+        origin = Origin.for_joins(lines, sides)
+        for link, side in sides.items():
             lines = expanding_lookup(lines, side, [link], origin=origin)
         return lines.select(*columns)
 
