@@ -6,8 +6,9 @@ from datetime import date
 
 import pytest
 
-from tests.support import AS_IF_LARGE, assert_rows, expected, write_extract
+from tests.support import AS_IF_LARGE, assert_rows, expected, plan_of, write_extract
 from tierhouse.operators import rules
+from tierhouse.operators.joins import unmatched_keys
 from tierhouse.plans.extract import star_of
 from tierhouse.plans.star import Star
 from tierhouse.quality import queries
@@ -15,6 +16,7 @@ from tierhouse.quality.suites import Check, Suite, gold_suite
 from tierhouse.schemas import FEEDS, GOLD_COLUMNS, SALES
 from tierhouse.session import session_settings
 from tierhouse.sources.frames import summary_frame
+from tierhouse.sources.scratch import materialize
 
 EARLY, LATE = date(1924, 1, 1), date(2026, 1, 1)
 
@@ -80,6 +82,38 @@ def test_reference_rule(spark, settings):
         )
 
 
+def test_references_compare_only_keys_outside_a_dimension_without_gaps(spark, monkeypatch):
+    compared = []
+    monkeypatch.setattr(rules, "unmatched_keys", lambda *sides: compared.extend(sides) or unmatched_keys(*sides))
+    facts = materialize(spark.range(103).selectExpr("nullif(id, 102) AS k"), "facts")
+    with session_settings(spark, AS_IF_LARGE):
+        found = rules.references(missing=("k", spark.range(1, 101).toDF("k"))).findings(facts)
+        assert_rows(found, [(0, True), (101, True), (None, True)])
+    used, known = compared
+    assert_rows(used, [("k", 0), ("k", 101)])
+    assert known.isEmpty() and "Or(LessThan(k,1),GreaterThan(k,100))" in plan_of(used)
+
+
+@pytest.mark.parametrize(
+    ("kind", "values", "members"),
+    [
+        ("bigint", [1, 2, 2, 3, None], [1, 1, 3]),
+        ("bigint", [1, 2, 3, None], [1, None, 3]),
+        ("bigint", [1, None], [None]),
+        ("bigint", [1, None], []),
+        ("bigint", [], [1, 2]),
+        ("double", [1.0, 1.5, None], [1, 2]),
+    ],
+    ids=["repeat beside a gap", "null beside a gap", "only null", "no members", "no rows", "fractions"],
+)
+def test_references_find_keys_in_a_gap(spark, kind, values, members):
+    rows = summary_frame(spark, [(value, 1) for value in values], f"a {kind}, b bigint")
+    first, second = summary_frame(spark, [(key,) for key in members], "a bigint"), spark.range(3).toDF("b")
+    with session_settings(spark, AS_IF_LARGE):
+        found = rules.references(no_a=("a", first), no_b=("b", second)).findings(rows)
+        assert_rows(found, [(value, 1, True, False) for value in values if value is None or value not in members])
+
+
 def test_drift_shows_a_day_with_prices_in_cents(spark, tmp_path):
     def lines(factor: int) -> list[tuple]:
         prices = range(10 * factor, 200 * factor, factor)

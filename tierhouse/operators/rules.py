@@ -11,6 +11,7 @@ from typing import Protocol
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import IntegralType
 
 from tierhouse.functions.amounts import is_inconsistent_amount
 from tierhouse.functions.text import is_padded
@@ -97,14 +98,34 @@ class ReferenceRule:
 
     def _flag_if_dangling(self, df: DataFrame) -> DataFrame:
         """Only distinct keys meet the dimensions. The rows are matched against the few keys that lead nowhere."""
-        used = df.unpivot([], [key for key, _ in self.links.values()], "link", "value")
-        known = union_all(dimension.unpivot([], key, "link", "value") for key, dimension in self.links.values())
+        in_doubt = self._keys_in_doubt(df)
+        doubted = (F.when(doubt, F.col(key)).alias(key) for key, doubt in in_doubt.items())
+        used = df.where(any_of(in_doubt.values())).select(*doubted).unpivot([], list(in_doubt), "link", "value")
+        known = union_all(
+            dimension.where(in_doubt[key]).unpivot([], key, "link", "value") for key, dimension in self.links.values()
+        )
         dangling = materialize(unmatched_keys(used, known), "dangling-keys")
         for flag, (key, _) in self.links.items():
             lost = dangling.where(F.col("link") == key).select(F.col("value").alias(key), F.lit(True).alias(flag))
             df = join_on(df, lost, [key]).withColumn(flag, F.coalesce(flag, F.col(key).isNull()))
         return df
 
+    def _keys_in_doubt(self, df: DataFrame) -> dict[str, Column]:
+        """Per key column, whether a value has to be compared with the dimension's keys.
+
+        If those are counted to be whole numbers without a gap, any value between their ends is known. Parquet's
+        statistics then let a scan skip the row groups that hold no other.
+        """
+        in_doubt = {key: F.lit(True) for key, _ in self.links.values()}
+        known = union_all(dimension.unpivot([], key, "link", "value") for key, dimension in self.links.values())
+        fields = [known.schema["value"], *df.select(*in_doubt).schema]
+        if all(isinstance(field.dataType, IntegralType) for field in fields):
+            spans = known.dropna().distinct().groupBy("link").agg(F.min("value"), F.max("value"), F.count("*"))
+            for key, first, last, size in spans.collect():
+                if size == last - first + 1:
+                    in_doubt[key] = ~F.col(key).between(first, last)
+        return in_doubt
+
 
 def any_of(conditions: Iterable[Column]) -> Column:
     return reduce(operator.or_, conditions)
